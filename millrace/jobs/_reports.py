@@ -1,0 +1,33 @@
+"""What the jobs share for reporting on their input."""
+
+from typing import Any
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.plans.checkpoints import observed
+from millrace.sources.delimited import tsv_line
+
+Report = dict[str, Any]
+
+
+def write_table(rows: DataFrame, path: str) -> int:
+    """Write Parquet files to a new folder and return the number of rows."""
+    counted, observation = observed(rows, written=F.count("*"))
+    counted.write.parquet(path)
+    return observation.get["written"]
+
+
+def rejects_path(output: str) -> str:
+    """The quarantine folder that belongs to an output."""
+    return f"{output.rstrip('/')}-rejected"
+
+
+def set_aside(rows: DataFrame, output: str) -> int:
+    """Write unusable rows to the quarantine folder of ``output`` and return their number."""
+    return write_table(rows, rejects_path(output))
+
+
+def first_lines(ordered: DataFrame, count: int) -> list[str]:
+    """The first few rows as tab-separated lines, to show in a report."""
+    return [line for (line,) in ordered.limit(count).select(tsv_line(ordered.schema)).collect()]
