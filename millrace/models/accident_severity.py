@@ -2,14 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import day_number, wall_clock_time
 from millrace.models.classification import chance_of_yes, with_both_labels
-from millrace.plans.checkpoints import checkpoint
 
 MILD = ("1", "2")
 SEVERE = ("3", "4")
@@ -30,47 +29,36 @@ def split_accidents(accidents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable.where(~is_held_out), usable.where(is_held_out)
 
 
-def _with_factors(accidents: DataFrame) -> DataFrame:
+def _with_features(accidents: DataFrame) -> DataFrame:
     time = wall_clock_time(F.col("start_time"))
-    return accidents.withColumns({"weekday": day_number(time), "hour": F.hour(time)})
-
-
-def _with_features(factors: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=_FACTORS, categoricalCols=_FACTORS, outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(factors)
+    hasher = FeatureHasher(
+        inputCols=_FACTORS, categoricalCols=_FACTORS, outputCol="features", numFeatures=_HASHED_FEATURES
+    )
+    return hasher.transform(accidents.withColumns({"weekday": day_number(time), "hour": F.hour(time)}))
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """A logistic regression on hashed factors, so a missing or unseen state simply adds nothing."""
+    """Naive Bayes on hashed factors: one pass to fit, a fixed size, and room for missing or unseen states."""
 
-    regression: LogisticRegressionModel
+    classifier: NaiveBayesModel
 
     @classmethod
     def fit(cls, accidents: DataFrame) -> "SeverityModel":
-        """Learn from accidents marked ``severe``.
-
-        They are read once and counted per combination of factors; the optimiser iterates over those counts.
-        """
-        cells = (
-            _with_factors(accidents)
-            .groupBy(*_FACTORS, F.col("severe").cast("double").alias("label"))
-            .agg(F.count("*").alias("accidents"))
-        )
-        examples = checkpoint(_with_features(with_both_labels(cells).fillna({"accidents": 1})))
-        learner = LogisticRegression(weightCol="accidents", regParam=1e-3, standardization=False, maxIter=25, tol=1e-4)
-        return cls(learner.fit(examples))
+        """Learn from accidents marked ``severe``."""
+        examples = accidents.select("state_code", "start_time", F.col("severe").cast("double").alias("label"))
+        return cls(NaiveBayes(smoothing=0.1).fit(_with_features(with_both_labels(examples))))
 
     def score(self, accidents: DataFrame) -> DataFrame:
         """Add ``p_severe`` to rows with a ``state_code`` and a ``start_time``."""
-        scored = self.regression.transform(_with_features(_with_factors(accidents)))
+        scored = self.classifier.transform(_with_features(accidents))
         return scored.select(*accidents.columns, chance_of_yes().alias("p_severe"))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self.regression.save(path)
+        self.classifier.save(path)
 
     @classmethod
     def load(cls, path: str) -> "SeverityModel":
         """Read a saved model."""
-        return cls(LogisticRegressionModel.load(path))
+        return cls(NaiveBayesModel.load(path))

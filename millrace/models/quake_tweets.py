@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from millrace.functions.text import mentions_any, words
 from millrace.models.classification import chance_of_yes, with_both_labels
 from millrace.operators.tweets import QUAKE_KEYWORDS, record_text
-from millrace.plans.checkpoints import checkpoint
 
 _HASHED_FEATURES = 2**16
 
@@ -38,28 +37,26 @@ def _with_features(tweets: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class QuakeTweetModel:
-    """A logistic regression on hashed words, whose size does not grow with the vocabulary."""
+    """Naive Bayes on hashed words: one pass to fit, and a size that does not grow with the vocabulary."""
 
-    regression: LogisticRegressionModel
+    classifier: NaiveBayesModel
 
     @classmethod
     def fit(cls, tweets: DataFrame) -> "QuakeTweetModel":
         """Learn ``has_keyword`` from the words of ``text`` that hold no keyword."""
         labelled = with_both_labels(tweets.select("text", F.col("has_keyword").cast("double").alias("label")))
-        examples = checkpoint(_with_features(labelled).select("label", "features"))
-        learner = LogisticRegression(regParam=3e-3, standardization=False, maxIter=25, tol=1e-4)
-        return cls(learner.fit(examples))
+        return cls(NaiveBayes(smoothing=0.1).fit(_with_features(labelled)))
 
     def score(self, tweets: DataFrame) -> DataFrame:
         """Add ``p_quake`` to rows with a ``text``."""
-        scored = self.regression.transform(_with_features(tweets))
+        scored = self.classifier.transform(_with_features(tweets))
         return scored.select(*tweets.columns, chance_of_yes().alias("p_quake"))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self.regression.save(path)
+        self.classifier.save(path)
 
     @classmethod
     def load(cls, path: str) -> "QuakeTweetModel":
         """Read a saved model."""
-        return cls(LogisticRegressionModel.load(path))
+        return cls(NaiveBayesModel.load(path))

@@ -4,7 +4,6 @@ Going through the movie costs one row per credit, where the graph's edges would
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -12,94 +11,99 @@ from pyspark.sql import functions as F
 
 from millrace.operators.costars import casts
 from millrace.operators.pagerank import DAMPING, ITERATIONS
-from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure
+from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure, write_and_count
 from millrace.plans.ids import unique_ids
-from millrace.plans.joins import FAN_OUT_SLICE, HotKeys, Lookup, PartitionedTable, expanding_join, lookup_join
+from millrace.plans.iteration import Holder, fixed_layout
+from millrace.plans.joins import FAN_OUT_SLICE, LOOKUP_SLICE, HotKeys, Lookup, PartitionedTable, lookup_join
 from millrace.plans.ranking import top_per_group
 
 # The levels of a search are gathered into one table this often, which keeps their union's plan short.
 _LEVELS_PER_CHECKPOINT = 32
 
 
-def _numbered_casts(credits: DataFrame) -> DataFrame:
-    """``casts`` with a compact id for the movie."""
-    cast = checkpoint(casts(credits).withColumn("movie", F.to_json("movie")))
-    movie_id = unique_ids(cast.select("movie").distinct(), "movie")
-    return cast.withColumn("movie", movie_id(F.col("movie")))
+@dataclass(frozen=True)
+class _CastGraph:
+    """The ``casts`` with a compact id for each movie, and what is known of their size and skew."""
+
+    cast: DataFrame
+    size: int
+    stars: DataFrame
+    movies: DataFrame
+
+    @classmethod
+    def of(cls, credits: DataFrame) -> "_CastGraph":
+        cast, measured = checkpoint_and_measure(
+            casts(credits).withColumn("movie", F.to_json("movie")), size=F.count("*")
+        )
+        stars = checkpoint(cast.groupBy("star").agg(F.count("*").alias("movies")))
+        movies = checkpoint(
+            cast.groupBy("movie").agg(F.count("*").alias("stars"), F.sum("credits").alias("cast_credits"))
+        )
+        movie_id = unique_ids(movies, "movie")(F.col("movie"))
+        return cls(cast.withColumn("movie", movie_id), measured["size"], stars, movies.withColumn("movie", movie_id))
+
+    def prolific_stars(self) -> HotKeys:
+        return HotKeys.among(self.stars, ["star"], "movies", LOOKUP_SLICE)
+
+    def large_casts(self, size: int = LOOKUP_SLICE) -> HotKeys:
+        return HotKeys.among(self.movies, ["movie"], "stars", size)
 
 
-@dataclass(frozen=True)
 class _Ballot:
     """Lets every star's partners vote for a label, with the product of the two stars' credits as weight.
 
     Labels are tallied per movie and each tally goes to the movie's cast. That would be quadratic for
-    a crowd, a movie with a huge cast, so a star gets only the leading tallies of their largest crowd
-    and looks up the rest for just the labels that their other movies name. No other label can win.
+    a crowd, a movie with a huge cast, so a star gets only the leading labels of their largest crowd
+    and looks up its tally for just those and the labels of their other movies. No other label can win.
     """
 
-    crowds: HotKeys
-    largest_crowd: Lookup | None
+    def __init__(self, cast: DataFrame, crowds: HotKeys, hold: Holder = PartitionedTable.of):
+        self._crowds = crowds
+        self._largest_crowd = None
+        if crowds.slice_columns:
+            membership = F.struct("_slices", F.col("movie").alias("crowd"), F.col("credits").alias("crowd_credits"))
+            largest = self._in_crowds(cast).groupBy("star").agg(F.max(membership).alias("largest"))
+            self._largest_crowd = Lookup.of(largest.select("star", "largest.crowd", "largest.crowd_credits"))
+            elsewhere = ~F.col("movie").eqNullSafe(F.col("crowd"))
+            cast = self._largest_crowd.join_to(cast, ["star"], "left").where(elsewhere)
+        self._readers = hold(cast.select("movie", "star", "credits"), crowds)
+
+    def leading_labels(self, labelled_cast: DataFrame, k: int) -> DataFrame:
+        """``star``, ``label``, ``votes`` and ``pos`` for each star's ``k`` leading labels."""
+        tallies = labelled_cast.groupBy("movie", "label").agg(F.sum("credits").alias("tally"))
+        own = F.col("credits")
+        votes = self._readers.join(tallies).select("star", "label", (own * F.col("tally")).alias("votes"))
+        # A tally includes the star who reads it, which this takes out again.
+        votes = votes.union(labelled_cast.select("star", "label", -own * own))
+        totals = self._totals(votes) if self._largest_crowd is None else self._totals_with_crowds(votes, tallies, k)
+        return top_per_group(totals.where(F.col("votes") > 0), ["star"], [F.desc("votes"), "label"], k)
 
-    @classmethod
-    def among(cls, cast: DataFrame, crowd_size: int) -> "_Ballot":
-        crowds = HotKeys.find(cast, ["movie"], crowd_size)
-        if not crowds.slice_columns:
-            return cls(crowds, None)
-        membership = F.struct("_slices", F.col("movie").alias("crowd"), F.col("credits").alias("crowd_credits"))
-        largest = (
-            crowds.with_slice_count(cast)
-            .where(F.col("_slices") > 1)
-            .groupBy("star")
-            .agg(F.max(membership).alias("largest"))
+    def _totals_with_crowds(self, votes: DataFrame, tallies: DataFrame, k: int) -> DataFrame:
+        tallies, _ = write_and_count(
+            self._in_crowds(tallies).select(F.col("movie").alias("crowd"), "label", "tally"), "crowd-tallies"
         )
-        return cls(crowds, Lookup.of(largest.select("star", "largest.crowd", "largest.crowd_credits")))
-
-    def leading_labels(self, cast: DataFrame, k: int) -> DataFrame:
-        """``star``, ``label``, ``votes`` and ``pos`` for the ``k`` leading labels, from casts with a ``label``."""
-        tallies = cast.groupBy("movie", "label").agg(F.sum("credits").alias("tally"))
-        # A tally includes the star who reads it, which this takes out again.
-        own_votes = cast.select("star", "label", (-F.col("credits") * F.col("credits")).alias("votes"))
-        if self.largest_crowd is None:
-            votes = self._summed(own_votes, self._handed_out(cast, tallies))
-        else:
-            votes = self._votes_around_crowds(cast, checkpoint(tallies), own_votes, k)
-        return top_per_group(votes.where(F.col("votes") > 0), ["star"], [F.desc("votes"), "label"], k)
-
-    def _handed_out(self, cast: DataFrame, tallies: DataFrame) -> DataFrame:
-        readers = self.crowds.scatter(cast.select("movie", "star", "credits"))
-        met = expanding_join(readers, self.crowds.replicate(tallies), ["movie", *self.crowds.slice_columns])
-        return met.select("star", "label", (F.col("credits") * F.col("tally")).alias("votes"))
-
-    def _votes_around_crowds(self, cast: DataFrame, tallies: DataFrame, own_votes: DataFrame, k: int) -> DataFrame:
-        cast = self.largest_crowd.join_to(cast, ["star"], "left")
-        in_largest = F.col("movie").eqNullSafe(F.col("crowd"))
         # One more than k, since the star's own label may be among the leaders.
-        leaders = top_per_group(tallies, ["movie"], [F.desc("tally"), "label"], k + 1)
-        candidates = self._summed(
-            own_votes,
-            self._handed_out(cast.where(~in_largest), tallies),
-            self._handed_out(cast.where(in_largest), leaders.withColumn("tally", F.lit(0))),
-        )
-        crowd_tallies = (
-            self.crowds.with_slice_count(tallies)
-            .where(F.col("_slices") > 1)
-            .select(F.col("movie").alias("crowd"), "label", "tally")
-        )
-        candidates = self.largest_crowd.join_to(checkpoint(candidates), ["star"], "left")
+        leaders = top_per_group(tallies, ["crowd"], [F.desc("tally"), "label"], k + 1)
+        nominations = lookup_join(self._largest_crowd.rows, leaders, ["crowd"]).select("star", "label", F.lit(0))
+        candidates = self._largest_crowd.join_to(checkpoint(self._totals(votes.union(nominations))), ["star"], "left")
         from_crowd = F.coalesce(F.col("crowd_credits") * F.col("tally"), F.lit(0))
-        return lookup_join(candidates, crowd_tallies, ["crowd", "label"], "left").select(
+        return lookup_join(candidates, tallies, ["crowd", "label"], "left").select(
             "star", "label", (F.col("votes") + from_crowd).alias("votes")
         )
 
+    def _in_crowds(self, rows: DataFrame) -> DataFrame:
+        return self._crowds.with_slice_count(rows).where(F.col("_slices") > 1)
+
     @staticmethod
-    def _summed(*votes: DataFrame) -> DataFrame:
-        return reduce(DataFrame.unionByName, votes).groupBy("star", "label").agg(F.sum("votes").alias("votes"))
+    def _totals(votes: DataFrame) -> DataFrame:
+        return votes.groupBy("star", "label").agg(F.sum("votes").alias("votes"))
 
 
 def top_costars(credits: DataFrame, k: int = 3, crowd_size: int = FAN_OUT_SLICE) -> DataFrame:
     """Each star's ``k`` most frequent partners, with the co-star count. The smaller name wins a tie."""
     cast = checkpoint(casts(credits))
-    leading = _Ballot.among(cast, crowd_size).leading_labels(cast.withColumn("label", F.col("star")), k)
+    ballot = _Ballot(cast, HotKeys.find(cast, ["movie"], crowd_size))
+    leading = ballot.leading_labels(cast.withColumn("label", F.col("star")), k)
     return leading.select("star", "pos", F.col("label").alias("partner"), F.col("votes").alias("cnt"))
 
 
@@ -109,17 +113,16 @@ def communities(credits: DataFrame, iterations: int = 10, crowd_size: int = FAN_
     Stars start with their own name. In each iteration all take the label that is most common among
     their partners, counted once per shared movie; the smallest label wins a tie.
     """
-    cast = _numbered_casts(credits).withColumn("credits", F.lit(1))
-    ballot = _Ballot.among(cast, crowd_size)
-    stars = cast.select("star").distinct()
-    labels = stars.withColumn("label", F.col("star"))
-    with PartitionedTable(cast, "star") as by_star:
+    graph = _CastGraph.of(credits)
+    cast = graph.cast.withColumn("credits", F.lit(1))
+    labels = graph.stars.select("star", F.col("star").alias("label"))
+    with fixed_layout(credits.sparkSession, graph.size) as hold:
+        by_star = hold(cast, graph.prolific_stars())
+        ballot = _Ballot(cast, graph.large_casts(crowd_size), hold)
         for _ in range(iterations):
             labels = checkpoint(ballot.leading_labels(by_star.join(labels), 1).select("star", "label"))
     # Stars without a partner got no vote and keep their own name.
-    members = checkpoint(
-        stars.join(labels, "star", "left").select("star", F.coalesce("label", "star").alias("community"))
-    )
+    members = graph.stars.join(labels, "star", "left").select("star", F.coalesce("label", "star").alias("community"))
     sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
     return lookup_join(members, sizes, ["community"]).select("star", "community", "community_size")
 
@@ -129,49 +132,57 @@ def separation(credits: DataFrame, origin: str | None = None) -> DataFrame:
 
     The default origin is the star with the most movies; the smallest name wins a tie.
     """
-    cast = _numbered_casts(credits).drop("credits")
-    stars = checkpoint(cast.groupBy("star").agg(F.count("*").alias("movies")))
-    if origin is None and (most_prolific := stars.orderBy(F.desc("movies"), "star").first()):
+    graph = _CastGraph.of(credits)
+    if origin is None and (most_prolific := graph.stars.orderBy(F.desc("movies"), "star").first()):
         origin = most_prolific.star
-    frontier = previous = stars.where(F.col("star") == origin).select("star")
+    cast = graph.cast.drop("credits")
+    frontier = previous = graph.stars.where(F.col("star") == origin).select("star")
     reached = frontier.withColumn("hops", F.lit(0))
-    with PartitionedTable(cast, "star") as by_star, PartitionedTable(cast, "movie") as by_movie:
+    with fixed_layout(credits.sparkSession, graph.size) as hold:
+        by_star, by_movie = hold(cast, graph.prolific_stars()), hold(cast, graph.large_casts())
         for hops in count(1):
             movies = by_star.join(frontier, "left_semi").select("movie").distinct()
-            partners = by_movie.join(movies, "left_semi").select("star").distinct()
+            unseen = by_movie.join(movies, "left_semi").select("star").distinct()
             # A partner is at most one hop nearer than the frontier, so older levels need no check.
-            unseen = partners.join(frontier.union(previous).hint("merge"), "star", "left_anti")
-            previous, (frontier, measured) = frontier, checkpoint_and_measure(unseen, stars=F.count("*"))
+            for level in (frontier, previous):
+                unseen = unseen.join(level.hint("merge"), "star", "left_anti")
+            previous = frontier
+            frontier, measured = checkpoint_and_measure(unseen, stars=F.count("*"))
             if not measured["stars"]:
                 break
             reached = reached.union(frontier.withColumn("hops", F.lit(hops)))
             if hops % _LEVELS_PER_CHECKPOINT == 0:
                 reached = checkpoint(reached)
-    return stars.join(reached, "star", "left").select("star", F.lit(origin).cast("string").alias("origin"), "hops")
+    named_origin = F.lit(origin).cast("string").alias("origin")
+    return graph.stars.join(reached.hint("merge"), "star", "left").select("star", named_origin, "hops")
 
 
 def star_ranks(credits: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """The PageRank, ``star_rank``, of every star with a partner, weighted by co-star counts.
 
     In each iteration stars pay their rank into their movies, and every movie pays its sum out to its
-    cast. What a star would get back of their own payment is then taken off.
+    cast. What a star gets back of their own payment, the echo, is then taken off.
     """
-    cast = _numbered_casts(credits).withColumn("credits", F.col("credits").cast("double"))
-    own, size = F.col("credits"), F.col("cast_size")
-    sizes = cast.groupBy("movie").agg(F.sum(own).alias("cast_size"))
-    shared = checkpoint(lookup_join(cast, sizes, ["movie"]).where(size > own))
+    graph = _CastGraph.of(credits)
+    own, others = F.col("credits").cast("double"), F.col("cast_credits") - F.col("credits")
     stars, measured = checkpoint_and_measure(
-        shared.groupBy("star").agg(F.sum(own * (size - own)).alias("weight"), F.sum(own * own).alias("echo")),
+        lookup_join(graph.cast, graph.movies, ["movie"])
+        .groupBy("star")
+        .agg(F.sum(own * others).alias("weight"), F.sum(own * own).alias("echo"))
+        .where(F.col("weight") > 0),
         stars=F.count("*"),
     )
     even_share = 1 / max(measured["stars"], 1)
     ranks = stars.withColumn("star_rank", F.lit(even_share))
     payment = F.col("star_rank") / F.col("weight")
-    shared = shared.drop("cast_size")
-    with PartitionedTable(shared, "star") as by_star, PartitionedTable(shared, "movie") as by_movie:
+    pot = F.sum(own * payment).alias("pot")
+    payout, echo = (own * F.col("pot")).alias("income"), -F.col("echo") * payment
+    new_rank = ((1 - damping) * even_share + damping * F.sum("income")).alias("star_rank")
+    with fixed_layout(credits.sparkSession, graph.size) as hold:
+        by_star, by_movie = hold(graph.cast, graph.prolific_stars()), hold(graph.cast, graph.large_casts())
+        ranked_stars = hold(stars, HotKeys(["star"]))
         for _ in range(iterations):
-            pots = by_star.join(ranks).groupBy("movie").agg(F.sum(own * payment).alias("pot"))
-            incomes = by_movie.join(pots).groupBy("star").agg(F.sum(own * F.col("pot")).alias("income"))
-            rank = (1 - damping) * even_share + damping * (F.col("income") - F.col("echo") * payment)
-            ranks = checkpoint(ranks.join(incomes.hint("merge"), "star").withColumn("star_rank", rank).drop("income"))
+            pots = by_star.join(ranks).groupBy("movie").agg(pot)
+            incomes = by_movie.join(pots).select("star", payout).union(ranks.select("star", echo))
+            ranks = checkpoint(ranked_stars.join(incomes.groupBy("star").agg(new_rank)))
     return ranks.select("star", "star_rank")

@@ -5,7 +5,8 @@ ranks and partial sums, and is checkpointed; the totals that the next one needs
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from millrace.operators.links import degrees, edges
 from millrace.plans.checkpoints import checkpoint_and_measure
 from millrace.plans.ids import unique_ids
-from millrace.plans.joins import PartitionedTable
+from millrace.plans.iteration import fixed_layout
+from millrace.plans.joins import LOOKUP_SLICE, HotKeys, PartitionedTable
 from millrace.plans.ranking import Order, number_rows
 
 # The standard run: ten updates, following a link with this probability.
@@ -36,62 +38,85 @@ def rank_pages(ranks: DataFrame) -> DataFrame:
     return number_rows(ranks, rank_order())
 
 
+@dataclass(frozen=True)
 class _Walk:
-    """A random walk that follows a link or jumps to one of the landing pages, all equally likely."""
-
-    def __init__(self, links: DataFrame, damping: float, landing_urls: DataFrame | None = None):
-        if not 0 <= damping <= 1:
-            raise ValueError(f"damping is a probability, but is {damping}")
-        pages = degrees(links).select("url", "out_degree")
-        if landing_urls is None:
-            pages = pages.withColumn("lands", F.lit(1))
-        else:
-            landing = landing_urls.select("url", F.lit(1).alias("lands")).distinct()
-            pages = pages.join(landing, "url", "left").fillna({"lands": 0})
-        pages, counted = checkpoint_and_measure(
-            pages, landing=F.sum("lands"), linking=F.sum(F.when(F.col("out_degree") > 0, F.col("lands")))
-        )
-        page_id = unique_ids(pages, "url")
-        self.damping = damping
-        self.landing_pages = counted["landing"] or 0
-        self.linking_share = (counted["linking"] or 0) / max(self.landing_pages, 1)
-        self.pages = pages.withColumn("id", page_id(F.col("url")))
-        encoded = edges(links).groupBy(page_id(F.col("src")).alias("id"), page_id(F.col("dst")).alias("target"))
-        self.links = PartitionedTable(encoded.agg(F.count("*").alias("links")), "id")
-
-    def even_ranks(self) -> DataFrame:
-        """All rank spread over the landing pages."""
-        return self.pages.select("id", "out_degree", (F.col("lands") / max(self.landing_pages, 1)).alias("rank"))
+    """A random walk that follows a link or jumps to one of the landing pages, all equally likely.
+
+    Its ranks are tables of ``id``, ``out_degree`` and ``rank``.
+    """
+
+    damping: float
+    urls: DataFrame
+    pages: PartitionedTable
+    links: PartitionedTable
+    landing_pages: int
+    linking_landing_pages: int
+
+    def start(self) -> tuple[DataFrame, float]:
+        """All rank spread over the landing pages, and how much of it lies on pages with out-links."""
+        share = 1 / max(self.landing_pages, 1)
+        ranks = self.pages.rows.select("id", "out_degree", (F.col("lands") * share).alias("rank"))
+        return ranks, self.linking_landing_pages * share
 
     def jump(self, linking_rank: float) -> float:
         """What each landing page gets, given the total rank of the pages with out-links."""
-        return (1 - self.damping * linking_rank) / max(self.landing_pages, 1)
+        return (1 - self.damping * linking_rank) / self.landing_pages
 
     def step(self, ranks: DataFrame, jump: float) -> DataFrame:
-        """The ranks after one more move."""
-        shares = ranks.where(F.col("out_degree") > 0).select("id", (F.col("rank") / F.col("out_degree")).alias("share"))
+        """The ranks after one more move. Tasks add up their shares per target, so a hub is never hot."""
         inflow = (
-            self.links.join(shares)
+            self.links.join(ranks)
             .groupBy(F.col("target").alias("id"))
-            .agg(F.sum(F.col("links") * F.col("share")).alias("inflow"))
+            .agg(F.sum(F.col("rank") / F.col("out_degree")).alias("inflow"))
         )
-        rank = self.damping * F.coalesce("inflow", F.lit(0.0)) + jump * F.col("lands")
-        return self.pages.join(inflow.hint("merge"), "id", "left").select("id", "out_degree", rank.alias("rank"))
+        # Inside an array the jump stays out of the generated code, which is then compiled only once.
+        landed = F.array(F.lit(0.0), F.lit(jump))[F.col("lands")]
+        rank = self.damping * F.coalesce("inflow", F.lit(0.0)) + landed
+        return self.pages.join(inflow, "left").select("id", "out_degree", rank.alias("rank"))
 
     def by_id(self, ranks: DataFrame) -> DataFrame:
-        """Ranks by URL in the form that ``step`` takes. A page without one starts at 0."""
+        """Ranks by URL in the walk's own form. A page without one starts at 0."""
         rank = F.coalesce("page_rank", F.lit(0.0))
-        return self.pages.join(ranks, "url", "left").select("id", "out_degree", rank.alias("rank"))
+        return self.urls.join(ranks.hint("merge"), "url", "left").select("id", "out_degree", rank.alias("rank"))
 
     def by_url(self, ranks: DataFrame) -> DataFrame:
         """``url`` and ``page_rank``."""
-        return self.pages.join(ranks.select("id", "rank"), "id").select("url", F.col("rank").alias("page_rank"))
+        return self.urls.join(ranks.hint("merge"), "id").select("url", F.col("rank").alias("page_rank"))
+
+
+@contextmanager
+def _random_walk(links: DataFrame, damping: float, topic: DataFrame | None = None) -> Iterator[_Walk]:
+    if not 0 <= damping <= 1:
+        raise ValueError(f"damping is a probability, but is {damping}")
+    pages = degrees(links).select("url", "out_degree")
+    if topic is None:
+        pages = pages.withColumn("lands", F.lit(1))
+    else:
+        pages = pages.join(topic.select("url", F.lit(1).alias("lands")).distinct(), "url", "left").fillna(0)
+    pages, counted = checkpoint_and_measure(
+        pages,
+        links=F.coalesce(F.sum("out_degree"), F.lit(0)),
+        landing=F.count_if(F.col("lands") == 1),
+        linking=F.count_if((F.col("lands") == 1) & (F.col("out_degree") > 0)),
+    )
+    page_id = unique_ids(pages, "url")
+    pages = pages.withColumn("id", page_id(F.col("url")))
+    encoded = edges(links).select(page_id(F.col("src")).alias("id"), page_id(F.col("dst")).alias("target"))
+    index_pages = HotKeys.among(pages, ["id"], "out_degree", LOOKUP_SLICE)
+    with fixed_layout(links.sparkSession, counted["links"]) as hold:
+        held = hold(pages.drop("url"), HotKeys(["id"])), hold(encoded, index_pages)
+        yield _Walk(damping, pages, *held, counted["landing"], counted["linking"])
 
 
 def _linking_rank() -> Column:
     return F.coalesce(F.sum(F.when(F.col("out_degree") > 0, F.col("rank"))), F.lit(0.0))
 
 
+def _saved(ranks: DataFrame) -> tuple[DataFrame, float]:
+    ranks, measured = checkpoint_and_measure(ranks, linking=_linking_rank())
+    return ranks, measured["linking"]
+
+
 def pagerank(
     links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING, topic: DataFrame | None = None
 ) -> DataFrame:
@@ -101,15 +126,13 @@ def pagerank(
     ``url`` column, the walk starts on and jumps to those pages only; if none is in the graph, there
     are no ranks.
     """
-    walk = _Walk(links, damping, topic)
-    with walk.links:
-        ranks, linking_rank = walk.even_ranks(), walk.linking_share
+    with _random_walk(links, damping, topic) as walk:
+        ranks, linking_rank = walk.start()
         if not walk.landing_pages:
             return walk.by_url(ranks).limit(0)
         for _ in range(iterations):
-            ranks, measured = checkpoint_and_measure(walk.step(ranks, walk.jump(linking_rank)), linking=_linking_rank())
-            linking_rank = measured["linking"]
-    return walk.by_url(ranks)
+            ranks, linking_rank = _saved(walk.step(ranks, walk.jump(linking_rank)))
+        return walk.by_url(ranks)
 
 
 @dataclass(frozen=True)
@@ -145,15 +168,11 @@ def converged_pagerank(
     """
     if damping >= 1 or tolerance <= 0:
         raise ValueError("ranks only settle with a damping below 1 and a tolerance above 0")
-    walk = _Walk(links, damping)
     slowest_decay = damping**_STEPS_PER_CHECK
-    with walk.links:
-        ranks, linking_rank = walk.even_ranks(), walk.linking_share
+    with _random_walk(links, damping) as walk:
+        ranks, linking_rank = _saved(walk.by_id(start.ranks)) if start else walk.start()
         if not walk.landing_pages:
             return Progress(walk.by_url(ranks), 0, 0.0)
-        if start:
-            ranks, measured = checkpoint_and_measure(walk.by_id(start.ranks), linking=_linking_rank())
-            linking_rank = measured["linking"]
         iterations, last_change, extrapolations = start.iterations if start else 0, None, 0
         while True:
             jump, moved = walk.jump(min(linking_rank, 1.0)), ranks

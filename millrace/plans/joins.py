@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,24 +53,32 @@ class HotKeys:
     """
 
     keys: Sequence[str]
-    slice_column: str
-    slice_counts: DataFrame | None
+    slice_counts: DataFrame | None = None
+    slice_column: str = "_slice"
 
     @classmethod
-    def find(
-        cls, rows: DataFrame, keys: Sequence[str], slice_rows: int, slice_column: str = "_slice"
-    ) -> "HotKeys":
-        """Count the rows per key and keep the keys with more than ``slice_rows``."""
-        largest = (
-            rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-            .count()
-            .where(F.col("count") > slice_rows)
+    def find(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int) -> "HotKeys":
+        """Count the rows per key, and keep the keys with more than ``slice_rows``."""
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+        return cls._largest(sizes, keys, slice_rows)
+
+    @classmethod
+    def among(cls, counted: DataFrame, keys: Sequence[str], count: str, slice_rows: int) -> "HotKeys":
+        """Like ``find``, from a table that has the ``count`` of rows for each key already."""
+        sizes = counted.select(F.xxhash64(*keys).alias("_key_hash"), F.col(count).alias("count"))
+        return cls._largest(sizes, keys, slice_rows)
+
+    @classmethod
+    def _largest(cls, sizes: DataFrame, keys: Sequence[str], slice_rows: int) -> "HotKeys":
+        slice_counts, measured = checkpoint_and_measure(
+            sizes.where(F.col("count") > slice_rows)
             .orderBy(F.desc("count"), "_key_hash")
             .limit(MAX_HOT_KEYS)
-            .select("_key_hash", F.ceil(F.col("count") / slice_rows).cast("int").alias("_slices"))
+            .groupBy("_key_hash")
+            .agg(F.ceil(F.sum("count") / slice_rows).cast("int").alias("_slices")),
+            keys=F.count("*"),
         )
-        slice_counts, measured = checkpoint_and_measure(largest, keys=F.count("*"))
-        return cls(keys, slice_column, slice_counts if measured["keys"] else None)
+        return cls(keys, slice_counts if measured["keys"] else None)
 
     @property
     def slice_columns(self) -> list[str]:
@@ -155,8 +163,8 @@ def many_to_many_join(
 
     Such a key becomes a grid of left slices by right slices, and each tile is joined on its own.
     """
-    hot_left = HotKeys.find(left, keys, slice_rows, "_left_slice")
-    hot_right = HotKeys.find(right, keys, slice_rows, "_right_slice")
+    hot_left = HotKeys.find(left, keys, slice_rows)
+    hot_right = replace(HotKeys.find(right, keys, slice_rows), slice_column="_right_slice")
     tile = [*keys, *hot_left.slice_columns, *hot_right.slice_columns]
     joined = expanding_join(
         hot_right.replicate(hot_left.scatter(left)), hot_left.replicate(hot_right.scatter(right)), tile
@@ -174,31 +182,21 @@ def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return left.join(right.hint("merge"), list(keys))
 
 
+@dataclass(frozen=True)
 class PartitionedTable:
-    """A large table that an iterative job joins again and again on the same key.
+    """A table that is salted, partitioned and sorted on a key, so that joins on that key do not move it."""
 
-    It is salted, shuffled, sorted and cached once, so each join moves only the other side. Spark
-    rebuilds lost partitions from lineage. Leaving the ``with`` block frees the cache.
-    """
+    rows: DataFrame
+    hot: HotKeys
 
-    def __init__(self, rows: DataFrame, key: str, slice_rows: int = LOOKUP_SLICE):
-        self._hot = HotKeys.find(rows, [key], slice_rows)
-        self._columns = [key, *self._hot.slice_columns]
-        self._rows = (
-            self._hot.scatter(rows)
-            .repartition(shuffle_partitions(rows.sparkSession), *self._columns)
-            .sortWithinPartitions(*self._columns)
-            .persist()
-        )
-        self._rows.count()
+    @classmethod
+    def of(cls, rows: DataFrame, hot: HotKeys) -> "PartitionedTable":
+        """Lay the rows out by the keys and slices of ``hot``."""
+        columns = [*hot.keys, *hot.slice_columns]
+        partitioned = hot.scatter(rows).repartition(shuffle_partitions(rows.sparkSession), *columns)
+        return cls(partitioned.sortWithinPartitions(*columns), hot)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table to one with few rows per key; inner or any left kind."""
-        joined = self._rows.join(self._hot.replicate(other).hint("merge"), self._columns, how)
-        return joined.drop(self._hot.slice_column)
-
-    def __enter__(self) -> "PartitionedTable":
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        self._rows.unpersist()
+        """Join the table to another; inner or any left kind."""
+        columns = [*self.hot.keys, *self.hot.slice_columns]
+        return self.rows.join(self.hot.replicate(other).hint("merge"), columns, how).drop(self.hot.slice_column)

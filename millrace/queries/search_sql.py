@@ -73,5 +73,6 @@ FROM (SELECT *, coalesce(page_rank, 0) AS r, text_score * (1 + ln(1 + (SELECT co
 QUALIFY pos <= 10"""
 
 SEARCH_RANK_COMPARISON = f"""
+WITH by_text AS ({SEARCH_ARTICLES}), by_rank AS ({SEARCH_WITH_PAGERANK})
 SELECT query_id, article_id, url, by_text.pos AS pos_text, by_rank.pos AS pos_ranked
-FROM ({SEARCH_ARTICLES}) by_text FULL JOIN ({SEARCH_WITH_PAGERANK}) by_rank USING (query_id, article_id, url)"""
+FROM by_text FULL JOIN by_rank USING (query_id, article_id, url)"""
