@@ -9,6 +9,10 @@ from pyspark.sql.types import DataType
 # The characters that trimming removes: the space and every control character below it.
 BLANKS = "".join(map(chr, range(0x21)))
 
+# How files spell numbers.
+INTEGER = r"[+-]?[0-9]+"
+DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
 
 def strip(text: Column | str) -> Column:
     """The text without characters up to U+0020 at either end. No-break spaces stay."""

@@ -68,6 +68,22 @@ def ngrams(tokens: Column, n: int) -> Column:
     return let(tokens, slide)
 
 
+def token_windows(tokens: Column, n: int) -> Column:
+    """For each token, a struct of it and the ``n - 1`` after it, ``token1`` and so on; null past the end.
+
+    Unlike ``ngrams`` this has no lambda, so Spark compiles it. ``tokens`` is evaluated ``n`` times.
+    """
+    check_ngram_size(n)
+    shifted = [F.slice(tokens, place, F.size(tokens)).alias(f"token{place}") for place in range(2, n + 1)]
+    return F.arrays_zip(tokens.alias("token1"), *shifted)
+
+
+def window_ngram(n: int) -> Column:
+    """The n-gram that a row of ``token_windows`` starts with, or null if the text ends before it does."""
+    later = [part for place in range(2, n + 1) for part in (F.lit(" "), F.col(f"token{place}"))]
+    return F.concat("token1", *later)
+
+
 def mentions_any(text: Column | str, keywords: Sequence[str]) -> Column:
     """Whether the text holds a keyword in any case, even inside a word. False for null."""
     lowered = F.lower(text)

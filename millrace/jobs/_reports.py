@@ -5,8 +5,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.records import tsv_line
 from millrace.plans.checkpoints import observed
-from millrace.sources.delimited import tsv_line
 
 Report = dict[str, Any]
 

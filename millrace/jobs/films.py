@@ -5,6 +5,7 @@ from functools import cache, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.records import fits_tsv
 from millrace.functions.titles import GOOD_SCORE, GOOD_VOTES
 from millrace.jobs._reports import Report, set_aside, write_table
 from millrace.models.movie_scores import CastModel, cast_shares, split_movies
@@ -15,7 +16,7 @@ from millrace.operators.lines import FILE_ORDER
 from millrace.operators.ratings import good_and_bad_counts, good_movie_counts
 from millrace.operators.words import count_order
 from millrace.plans.checkpoints import checkpoint
-from millrace.sources.delimited import fits_tsv, read_complete_tsv, read_tsv, stream_tsv, write_split, write_tsv, write_tuples
+from millrace.sources.delimited import read_complete_tsv, read_tsv, stream_tsv, write_split, write_tsv, write_tuples
 from millrace.sources.lines import read_numbered_lines, write_lines
 from millrace.sources.schemas import CREDITS, RATINGS
 from millrace.sources.stored import StoredTable

@@ -1,58 +1,71 @@
-"""Connected components by randomised contraction.
+"""Connected components by repeated contraction.
 
-See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+Every task joins up the links that it holds, a bounded number at a time, and names each piece by its
+smallest vertex. Pieces that share a vertex are the links of the next, much smaller graph. This is the
+filtering idea of Lattanzi, Moseley, Suri and Vassilvitskii, SPAA 2011.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.links import edges, vertices
-from millrace.plans.checkpoints import checkpoint, write_and_count
+from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure
 from millrace.plans.ids import unique_ids
-from millrace.plans.joins import Lookup, lookup_join
-
+from millrace.plans.joins import lookup_join
 
-def _undirected(rows: DataFrame, one: Column, other: Column) -> tuple[DataFrame, int]:
-    ties = rows.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
-    return write_and_count(ties.where(F.col("low") != F.col("high")).distinct(), "contracted-links")
+# Arrow batches that a task joins up at once: two million links at Spark's default batch size.
+BATCHES_AT_ONCE = 200
 
 
-def _leaders(ties: DataFrame, seed: int) -> DataFrame:
-    """For every vertex, the one among itself and its neighbours that comes first in a shuffled order."""
-    first_end = F.when(F.xxhash64("low", F.lit(seed)) < F.xxhash64("high", F.lit(seed)), F.col("low"))
-    offers = ties.select(F.explode(F.array("low", "high")).alias("id"), first_end.otherwise(F.col("high")).alias("leader"))
-    return offers.groupBy("id").agg(F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader"))
+def _pieces(ties: DataFrame, batches_at_once: int) -> DataFrame:
+    """``id`` and ``piece`` for each vertex of every chunk of the two-column ``ties``."""
 
+    # An inner function travels to the executors as a whole, so they do not need this package.
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_at_once)):
+            ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
+            ids, places = np.unique(ends, return_inverse=True)
+            root, unjoined = np.arange(len(ids)), places.reshape(2, -1)
+            while unjoined.size:
+                np.minimum.at(root, unjoined.max(axis=0), unjoined.min(axis=0))
+                while not np.array_equal(root, further := root[root]):
+                    root = further
+                unjoined = root[unjoined]
+                unjoined = unjoined[:, unjoined[0] != unjoined[1]]
+            yield pa.record_batch({"id": ids, "piece": ids[root]})
 
-def _follow(members: DataFrame, merges: Lookup) -> DataFrame:
-    """Move each member's ``leader`` on to the vertex that it was merged into later, if any."""
-    followed = merges.renamed("leader", "next_leader").join_to(members, ["leader"], "left")
-    return followed.withColumn("leader", F.coalesce("next_leader", "leader")).select(*members.columns)
+    return ties.mapInArrow(join_up, "id bigint, piece bigint")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``url`` with its ``component``, named by its smallest URL, and the ``component_size``.
+def _leaders(ties: DataFrame, batches_at_once: int) -> DataFrame:
+    """``id`` and ``leader``, the smallest id of its component, for every vertex of the ties.
 
-    In every step, vertices with the same leader merge and the graph is rewritten without repeats
-    or loops. It loses a constant share of its vertices on average, so the steps get cheaper and
-    their number is logarithmic, even for a long chain. The merges are then traced back.
+    Even a hub has only one row per chunk, so the window over a vertex stays small.
     """
+    is_seam = F.col("piece") != F.col("leader")
+    pieces, measured = checkpoint_and_measure(
+        _pieces(ties, batches_at_once).withColumn("leader", F.min("piece").over(Window.partitionBy("id"))).distinct(),
+        seams=F.count_if(is_seam),
+    )
+    leaders = pieces.where(~is_seam).drop("piece")
+    if not measured["seams"]:
+        return leaders
+    merges = _leaders(pieces.where(is_seam).drop("id").distinct(), batches_at_once).toDF("leader", "merged_into")
+    followed = lookup_join(leaders, merges, ["leader"], "left")
+    return followed.select("id", F.coalesce("merged_into", "leader").alias("leader"))
+
+
+def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
+    """Each ``url`` with its ``component``, named by its smallest URL, and the ``component_size``."""
     pages = checkpoint(vertices(links))
     page_id = unique_ids(pages, "url")
-    ties, remaining = _undirected(edges(links), page_id(F.col("src")), page_id(F.col("dst")))
-    steps: list[Lookup] = []
-    while remaining:
-        leaders = Lookup.of(_leaders(ties, seed=len(steps)))
-        steps.append(leaders)
-        for end in ("low", "high"):
-            ties = leaders.renamed(end, f"{end}_leader").join_to(ties, [end])
-        ties, remaining = _undirected(ties, F.col("low_leader"), F.col("high_leader"))
-
-    while len(steps) > 1:
-        later = steps.pop()
-        steps[-1] = Lookup.of(_follow(steps[-1].rows, later))
-    members = pages.withColumn("leader", page_id(F.col("url")))
-    if steps:
-        members = checkpoint(_follow(members, steps[0]))
-    components = members.groupBy("leader").agg(F.min("url").alias("component"), F.count("*").alias("component_size"))
-    return lookup_join(members, components, ["leader"]).drop("leader")
+    ties = edges(links).select(page_id(F.col("src")).alias("src"), page_id(F.col("dst")).alias("dst"))
+    leaders = _leaders(ties, batches_at_once).hint("merge")
+    members = checkpoint(pages.withColumn("id", page_id(F.col("url"))).join(leaders, "id").drop("id"))
+    names = members.groupBy("leader").agg(F.min("url").alias("component"), F.count("*").alias("component_size"))
+    return lookup_join(members, names, ["leader"]).drop("leader")

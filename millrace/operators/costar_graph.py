@@ -9,13 +9,15 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.operators.costar_votes import Ballot
 from millrace.operators.costars import casts
 from millrace.operators.pagerank import DAMPING, ITERATIONS
-from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure, write_and_count
+from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure
 from millrace.plans.ids import unique_ids
-from millrace.plans.iteration import Holder, fixed_layout
-from millrace.plans.joins import FAN_OUT_SLICE, LOOKUP_SLICE, HotKeys, Lookup, PartitionedTable, lookup_join
-from millrace.plans.ranking import top_per_group
+from millrace.plans.iteration import fixed_layout
+from millrace.plans.joins import lookup_join
+from millrace.plans.ranking import number_rows
+from millrace.plans.skew import FAN_OUT_SLICE, LOOKUP_SLICE, HotKeys
 
 # The levels of a search are gathered into one table this often, which keeps their union's plan short.
 _LEVELS_PER_CHECKPOINT = 32
@@ -23,7 +25,10 @@ _LEVELS_PER_CHECKPOINT = 32
 
 @dataclass(frozen=True)
 class _CastGraph:
-    """The ``casts`` with a compact id for each movie, and what is known of their size and skew."""
+    """The ``casts`` with a number for each ``movie`` and ``star``, so that iterations shuffle no text.
+
+    ``stars`` has each star's ``name`` and ``movies``, and ``movies`` their ``stars`` and ``cast_credits``.
+    """
 
     cast: DataFrame
     size: int
@@ -31,16 +36,24 @@ class _CastGraph:
     movies: DataFrame
 
     @classmethod
-    def of(cls, credits: DataFrame) -> "_CastGraph":
-        cast, measured = checkpoint_and_measure(
-            casts(credits).withColumn("movie", F.to_json("movie")), size=F.count("*")
-        )
-        stars = checkpoint(cast.groupBy("star").agg(F.count("*").alias("movies")))
+    def of(cls, credits: DataFrame, in_name_order: bool = False) -> "_CastGraph":
+        """Stars are numbered by a hash or, at the price of a sort and a join, from 1 ``in_name_order``."""
+        named = casts(credits).select(F.to_json("movie").alias("movie"), F.col("star").alias("name"), "credits")
+        named, measured = checkpoint_and_measure(named, size=F.count("*"))
+        stars = named.groupBy("name").agg(F.count("*").alias("movies"))
+        if in_name_order:
+            stars = number_rows(stars, ["name"], name="star")
+            cast = lookup_join(named, stars.drop("movies"), ["name"])
+        else:
+            stars = checkpoint(stars)
+            star_id = unique_ids(stars, "name")(F.col("name"))
+            stars, cast = stars.withColumn("star", star_id), named.withColumn("star", star_id)
         movies = checkpoint(
-            cast.groupBy("movie").agg(F.count("*").alias("stars"), F.sum("credits").alias("cast_credits"))
+            named.groupBy("movie").agg(F.count("*").alias("stars"), F.sum("credits").alias("cast_credits"))
         )
-        movie_id = unique_ids(movies, "movie")(F.col("movie"))
-        return cls(cast.withColumn("movie", movie_id), measured["size"], stars, movies.withColumn("movie", movie_id))
+        movie_id = unique_ids(movies, "movie")(F.col("movie")).alias("movie")
+        cast = cast.select(movie_id, "star", "credits")
+        return cls(cast, measured["size"], stars, movies.withColumn("movie", movie_id))
 
     def prolific_stars(self) -> HotKeys:
         return HotKeys.among(self.stars, ["star"], "movies", LOOKUP_SLICE)
@@ -48,63 +61,9 @@ class _CastGraph:
     def large_casts(self, size: int = LOOKUP_SLICE) -> HotKeys:
         return HotKeys.among(self.movies, ["movie"], "stars", size)
 
-
-class _Ballot:
-    """Lets every star's partners vote for a label, with the product of the two stars' credits as weight.
-
-    Labels are tallied per movie and each tally goes to the movie's cast. That would be quadratic for
-    a crowd, a movie with a huge cast, so a star gets only the leading labels of their largest crowd
-    and looks up its tally for just those and the labels of their other movies. No other label can win.
-    """
-
-    def __init__(self, cast: DataFrame, crowds: HotKeys, hold: Holder = PartitionedTable.of):
-        self._crowds = crowds
-        self._largest_crowd = None
-        if crowds.slice_columns:
-            membership = F.struct("_slices", F.col("movie").alias("crowd"), F.col("credits").alias("crowd_credits"))
-            largest = self._in_crowds(cast).groupBy("star").agg(F.max(membership).alias("largest"))
-            self._largest_crowd = Lookup.of(largest.select("star", "largest.crowd", "largest.crowd_credits"))
-            elsewhere = ~F.col("movie").eqNullSafe(F.col("crowd"))
-            cast = self._largest_crowd.join_to(cast, ["star"], "left").where(elsewhere)
-        self._readers = hold(cast.select("movie", "star", "credits"), crowds)
-
-    def leading_labels(self, labelled_cast: DataFrame, k: int) -> DataFrame:
-        """``star``, ``label``, ``votes`` and ``pos`` for each star's ``k`` leading labels."""
-        tallies = labelled_cast.groupBy("movie", "label").agg(F.sum("credits").alias("tally"))
-        own = F.col("credits")
-        votes = self._readers.join(tallies).select("star", "label", (own * F.col("tally")).alias("votes"))
-        # A tally includes the star who reads it, which this takes out again.
-        votes = votes.union(labelled_cast.select("star", "label", -own * own))
-        totals = self._totals(votes) if self._largest_crowd is None else self._totals_with_crowds(votes, tallies, k)
-        return top_per_group(totals.where(F.col("votes") > 0), ["star"], [F.desc("votes"), "label"], k)
-
-    def _totals_with_crowds(self, votes: DataFrame, tallies: DataFrame, k: int) -> DataFrame:
-        tallies, _ = write_and_count(
-            self._in_crowds(tallies).select(F.col("movie").alias("crowd"), "label", "tally"), "crowd-tallies"
-        )
-        # One more than k, since the star's own label may be among the leaders.
-        leaders = top_per_group(tallies, ["crowd"], [F.desc("tally"), "label"], k + 1)
-        nominations = lookup_join(self._largest_crowd.rows, leaders, ["crowd"]).select("star", "label", F.lit(0))
-        candidates = self._largest_crowd.join_to(checkpoint(self._totals(votes.union(nominations))), ["star"], "left")
-        from_crowd = F.coalesce(F.col("crowd_credits") * F.col("tally"), F.lit(0))
-        return lookup_join(candidates, tallies, ["crowd", "label"], "left").select(
-            "star", "label", (F.col("votes") + from_crowd).alias("votes")
-        )
-
-    def _in_crowds(self, rows: DataFrame) -> DataFrame:
-        return self._crowds.with_slice_count(rows).where(F.col("_slices") > 1)
-
-    @staticmethod
-    def _totals(votes: DataFrame) -> DataFrame:
-        return votes.groupBy("star", "label").agg(F.sum("votes").alias("votes"))
-
-
-def top_costars(credits: DataFrame, k: int = 3, crowd_size: int = FAN_OUT_SLICE) -> DataFrame:
-    """Each star's ``k`` most frequent partners, with the co-star count. The smaller name wins a tie."""
-    cast = checkpoint(casts(credits))
-    ballot = _Ballot(cast, HotKeys.find(cast, ["movie"], crowd_size))
-    leading = ballot.leading_labels(cast.withColumn("label", F.col("star")), k)
-    return leading.select("star", "pos", F.col("label").alias("partner"), F.col("votes").alias("cnt"))
+    def with_names(self, figures: DataFrame, how: str = "left") -> DataFrame:
+        """The ``stars`` joined to at most one row of figures each."""
+        return self.stars.join(figures.hint("merge"), "star", how)
 
 
 def communities(credits: DataFrame, iterations: int = 10, crowd_size: int = FAN_OUT_SLICE) -> DataFrame:
@@ -113,18 +72,22 @@ def communities(credits: DataFrame, iterations: int = 10, crowd_size: int = FAN_
     Stars start with their own name. In each iteration all take the label that is most common among
     their partners, counted once per shared movie; the smallest label wins a tie.
     """
-    graph = _CastGraph.of(credits)
+    graph = _CastGraph.of(credits, in_name_order=True)
     cast = graph.cast.withColumn("credits", F.lit(1))
     labels = graph.stars.select("star", F.col("star").alias("label"))
+    # Votes and label are packed into one number, whose minimum needs no sort.
+    base = graph.size + 1
+    winner = F.pmod(F.min(F.col("label") - F.col("votes") * base), F.lit(base)).alias("label")
     with fixed_layout(credits.sparkSession, graph.size) as hold:
         by_star = hold(cast, graph.prolific_stars())
-        ballot = _Ballot(cast, graph.large_casts(crowd_size), hold)
+        ballot = Ballot(cast, graph.large_casts(crowd_size), hold)
         for _ in range(iterations):
-            labels = checkpoint(ballot.leading_labels(by_star.join(labels), 1).select("star", "label"))
-    # Stars without a partner got no vote and keep their own name.
-    members = graph.stars.join(labels, "star", "left").select("star", F.coalesce("label", "star").alias("community"))
-    sizes = members.groupBy("community").agg(F.count("*").alias("community_size"))
-    return lookup_join(members, sizes, ["community"]).select("star", "community", "community_size")
+            labels = checkpoint(ballot.contenders(by_star.join(labels), 1).groupBy("star").agg(winner))
+    # Stars without a partner got no vote and keep their own label.
+    members = checkpoint(graph.with_names(labels).select("name", F.coalesce("label", "star").alias("label")))
+    sizes = graph.with_names(members.groupBy(F.col("label").alias("star")).count(), "inner")
+    circles = sizes.select("star", "name", "count").toDF("label", "community", "community_size")
+    return lookup_join(members, circles, ["label"]).select(F.col("name").alias("star"), "community", "community_size")
 
 
 def separation(credits: DataFrame, origin: str | None = None) -> DataFrame:
@@ -133,10 +96,10 @@ def separation(credits: DataFrame, origin: str | None = None) -> DataFrame:
     The default origin is the star with the most movies; the smallest name wins a tie.
     """
     graph = _CastGraph.of(credits)
-    if origin is None and (most_prolific := graph.stars.orderBy(F.desc("movies"), "star").first()):
-        origin = most_prolific.star
+    if origin is None and (most_prolific := graph.stars.orderBy(F.desc("movies"), "name").first()):
+        origin = most_prolific.name
     cast = graph.cast.drop("credits")
-    frontier = previous = graph.stars.where(F.col("star") == origin).select("star")
+    frontier = previous = graph.stars.where(F.col("name") == origin).select("star")
     reached = frontier.withColumn("hops", F.lit(0))
     with fixed_layout(credits.sparkSession, graph.size) as hold:
         by_star, by_movie = hold(cast, graph.prolific_stars()), hold(cast, graph.large_casts())
@@ -154,7 +117,7 @@ def separation(credits: DataFrame, origin: str | None = None) -> DataFrame:
             if hops % _LEVELS_PER_CHECKPOINT == 0:
                 reached = checkpoint(reached)
     named_origin = F.lit(origin).cast("string").alias("origin")
-    return graph.stars.join(reached.hint("merge"), "star", "left").select("star", named_origin, "hops")
+    return graph.with_names(reached).select(F.col("name").alias("star"), named_origin, "hops")
 
 
 def star_ranks(credits: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
@@ -185,4 +148,4 @@ def star_ranks(credits: DataFrame, iterations: int = ITERATIONS, damping: float
             pots = by_star.join(ranks).groupBy("movie").agg(pot)
             incomes = by_movie.join(pots).select("star", payout).union(ranks.select("star", echo))
             ranks = checkpoint(ranked_stars.join(incomes.groupBy("star").agg(new_rank)))
-    return ranks.select("star", "star_rank")
+    return graph.with_names(ranks, "inner").select(F.col("name").alias("star"), "star_rank")

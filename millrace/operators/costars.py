@@ -40,21 +40,17 @@ def costar_pairs(credits: DataFrame, ordered: bool = True) -> DataFrame:
     """``movie``, ``star1`` and ``star2`` for every two credits of a movie whose stars differ.
 
     ``ordered`` gives both directions; otherwise the smaller name comes first. Repeated credits
-    are joined as weighted rows and multiplied out afterwards.
+    are paired as weighted rows and multiplied out afterwards.
     """
     portions = (
         casts(credits)
         .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.col("credits") - 1, F.lit(_COPIES_PER_ROW))))
-        .select(
-            "movie",
-            F.struct("star", "skipped").alias("portion"),
-            F.least(F.col("credits") - F.col("skipped"), F.lit(_COPIES_PER_ROW)).cast("int").alias("copies"),
-        )
+        .withColumn("copies", F.least(F.col("credits") - F.col("skipped"), F.lit(_COPIES_PER_ROW)).cast("int"))
+        .drop("credits")
     )
     copies = F.array_repeat(title_label(F.col("movie"), "##"), F.col("copies1") * F.col("copies2"))
     pairs = (
-        member_pairs(portions, "movie", "portion")
-        .withColumns({"star1": F.col("portion1.star"), "star2": F.col("portion2.star")})
+        member_pairs(portions, "movie")
         .where(F.col("star1") != F.col("star2"))
         .select(F.explode(copies).alias("movie"), "star1", "star2")
     )
@@ -67,7 +63,7 @@ def _summed(pairs: DataFrame) -> DataFrame:
 
 def counts_within(cast: DataFrame) -> DataFrame:
     """``cnt`` for each two stars of the casts, the smaller name first. Repeated credits multiply."""
-    return _summed(member_pairs(cast, "movie", "star"))
+    return _summed(member_pairs(cast, "movie"))
 
 
 def counts_between(cast: DataFrame, other: DataFrame) -> DataFrame:
@@ -96,7 +92,7 @@ def good_movie_costars(credits: DataFrame, ratings: DataFrame) -> DataFrame:
     # A star without any good movie is in no such pair, and is left out before the pairs are formed.
     candidates = lookup_join(cast, cast.where("good").select("star").distinct(), ["star"], "left_semi")
     return (
-        member_pairs(candidates, "movie", "star")
+        member_pairs(candidates.select("movie", "star", "good"), "movie")
         .groupBy("star1", "star2")
         .agg(F.count("good1").alias("good_movies"), F.count("*").alias("movies"))
         .where(F.col("good_movies") > 0)

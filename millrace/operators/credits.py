@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.fields import first_between, strip, to_number
+from millrace.functions.fields import INTEGER, first_between, strip, to_number
 from millrace.functions.labels import MISSING_NUMBER, number_or_marker
+from millrace.functions.records import tsv_line
 from millrace.functions.titles import THEATRICAL_MOVIE, TITLE_TYPES, classify_title, is_television
 from millrace.plans.ranking import Order, top_per_group
-from millrace.sources.delimited import INTEGER, tsv_line
 
 # The year marker of a credit, such as (1999) or (1999/II), and its form for an unknown year.
 YEAR_MARKER = r"\([12][890][0-9]{2}/?[IVX]*\)"
@@ -70,11 +70,9 @@ def filmographies(credits: DataFrame) -> DataFrame:
 
     Repeats are removed in parallel first, so a task gathers no more for a star than its result row.
     """
-    type_rank = F.nullif(F.array_position(F.lit(list(TITLE_TYPES)), F.col("title_type")), F.lit(0))
-    sortable = F.struct(
-        "title", "title_year", F.coalesce(type_rank, F.lit(len(TITLE_TYPES) + 1)).alias("type_rank"),
-        "title_type", "char_name", "billing",
-    )
+    place = F.array_position(F.lit(list(TITLE_TYPES)), F.col("title_type"))
+    type_rank = F.when(place > 0, place).otherwise(len(TITLE_TYPES) + 1).alias("type_rank")
+    sortable = F.struct("title", "title_year", type_rank, "title_type", "char_name", "billing")
     listed = F.transform(F.sort_array(F.collect_list(sortable)), lambda credit: credit.dropFields("type_rank"))
     return (
         credits.select("star", *CREDIT_IDENTITY)

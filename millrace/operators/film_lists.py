@@ -45,11 +45,13 @@ def parse_cast_lists(lines: DataFrame, header_lines: int = CAST_HEADER_LINES) ->
     Blank lines separate blocks, and only a block's first line names the star. The name is carried
     down by an ordered scan, so neither a file nor a block has to fit one task.
     """
-    is_blank = strip("line_text") == ""
+    is_blank, own_heading = F.col("is_blank"), F.struct("line_no", "star")
     opens_block = ~is_blank & F.coalesce("after_blank", F.lit(True))
-    own_heading = F.struct("line_no", strip(F.substring_index("line_text", "\t", 1)).alias("star"))
+    body = _body(lines, list(GENDER_BY_LIST_KIND), header_lines).withColumns(
+        {"is_blank": strip("line_text") == "", "star": strip(F.substring_index("line_text", "\t", 1))}
+    )
     scanned = scan(
-        _body(lines, list(GENDER_BY_LIST_KIND), header_lines),
+        body,
         "line_no",
         ["file_name"],
         {"after_blank": last_before(is_blank)},

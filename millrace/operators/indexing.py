@@ -1,5 +1,6 @@
 """Making articles searchable: documents, postings and their statistics."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,14 +37,21 @@ def document_json() -> Column:
     return F.to_json(F.struct(*[F.col(name).alias(name.upper()) for name in names]), {"ignoreNullFields": "true"})
 
 
-def build_postings(documents: DataFrame, fields: tuple[str, ...] = INDEXED_FIELDS) -> DataFrame:
+def build_postings(
+    documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS, only_terms: Sequence[str] | None = None
+) -> DataFrame:
     """One row per field, term and document: ``tf`` occurrences among the field's ``dl`` terms.
 
-    Terms are counted inside each row, so this needs no shuffle and no term can be hot.
+    Terms are counted inside each row, so this needs no shuffle and no term can be hot. Given
+    ``only_terms``, all the others count as one empty term, which keeps the statistics right.
     """
-    texts = [F.struct(F.lit(name).alias("field_name"), search_terms(name).alias("terms")) for name in fields]
+    texts = [F.struct(F.lit(name).alias("field_name"), F.col(name).alias("text")) for name in fields]
+    terms = search_terms("text")
+    if only_terms is not None:
+        terms = F.transform(terms, lambda term: F.when(term.isin(list(only_terms)), term).otherwise(""))
     return (
         documents.select("article_id", F.inline(F.array(*texts)))
+        .withColumn("terms", terms)
         .withColumn("dl", F.size("terms").cast("long"))
         .select("field_name", "article_id", "dl", F.inline(item_counts(F.col("terms"))).alias("term", "tf"))
         .select("field_name", "term", "article_id", "tf", "dl")
@@ -56,9 +64,13 @@ def term_statistics(postings: DataFrame) -> DataFrame:
 
 
 def field_statistics(postings: DataFrame) -> DataFrame:
-    """Per field, the documents with a term in it, ``n_docs``, and their summed lengths, ``total_dl``."""
-    return postings.groupBy("field_name").agg(
-        F.count_distinct("article_id").alias("n_docs"), F.sum("tf").alias("total_dl")
+    """Per field, the documents with a term in it, ``n_docs``, and their summed lengths, ``total_dl``.
+
+    The documents of one length number their terms divided by that length, so no ids are shuffled.
+    """
+    by_length = postings.groupBy("field_name", "dl").agg(F.sum("tf").alias("terms"))
+    return by_length.groupBy("field_name").agg(
+        F.sum(F.expr("terms div dl")).alias("n_docs"), F.sum("terms").alias("total_dl")
     )
 
 
@@ -80,7 +92,9 @@ class SearchIndex:
     fields: DataFrame
 
     @classmethod
-    def of(cls, documents: DataFrame, fields: tuple[str, ...] = INDEXED_FIELDS) -> "SearchIndex":
-        """An index for the length of one job. ``StoredIndex`` keeps one for later jobs."""
-        postings = checkpoint(build_postings(documents, fields))
+    def of(
+        cls, documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS, only_terms: Sequence[str] | None = None
+    ) -> "SearchIndex":
+        """An index for the length of one job, which may need ``only_terms``. ``StoredIndex`` keeps one for later."""
+        postings = checkpoint(build_postings(documents, fields, only_terms))
         return cls(documents, postings, term_statistics(postings), field_statistics(postings))

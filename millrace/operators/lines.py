@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.labels import sortable_count
 from millrace.plans.ranking import Order, number_rows, top_per_group
-from millrace.plans.scans import first_after, last_before, scan, sum_before
+from millrace.plans.scans import first_after, last_before, scan, sum_after
 
 FILE_ORDER = ("file_name", "line_no")
 
@@ -30,24 +30,22 @@ def head(lines: DataFrame, k: int | None) -> DataFrame:
 def run_lengths(lines: DataFrame) -> DataFrame:
     """One row for each run of successive equal lines in a file, with its first line and its length.
 
-    The last line of a run looks back to the first, so a run of any length is never gathered in
-    one place and the text is shuffled once.
+    The first line of a run looks ahead to where the next run starts, so a run of any length is
+    never gathered in one place.
     """
     text = F.col("line_text")
     opens_run = ~text.eqNullSafe(F.col("previous"))
-    closes_run = ~text.eqNullSafe(F.col("following"))
     scanned = scan(
         lines.select(*FILE_ORDER, text),
         "line_no",
         ["file_name"],
-        {"previous": last_before(text), "following": first_after(text), "index": sum_before(F.lit(1))},
-        {"opening": last_before(F.when(opens_run, F.struct("line_no", "index")))},
+        {"previous": last_before(text), "remaining": sum_after(F.lit(1))},
+        {"remaining_at_next_run": first_after(F.when(opens_run, F.col("remaining")))},
     )
-    opening = F.when(opens_run, F.struct("line_no", "index")).otherwise(F.col("opening"))
-    length = F.col("index") - opening["index"] + 1
-    return scanned.where(closes_run).select(
+    length = F.col("remaining") - F.coalesce("remaining_at_next_run", F.lit(-1))
+    return scanned.where(opens_run).select(
         "file_name",
-        opening["line_no"].alias("start_line_no"),
+        F.col("line_no").alias("start_line_no"),
         text,
         length.alias("cnt"),
         sortable_count(length).alias("padded_cnt"),

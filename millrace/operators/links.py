@@ -3,14 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.checkpoints import checkpoint
-from millrace.plans.ids import unique_ids
-from millrace.plans.joins import Lookup
-from millrace.plans.pairs import member_pairs
-
-# The sources that can be kept out of the co-citation join: one for each bit of a long.
-_MAX_FLAGGED_SOURCES = 63
-
 
 def _is_edge() -> Column:
     return F.coalesce((F.col("src") != "") & (F.col("dst") != ""), F.lit(False))
@@ -92,39 +84,3 @@ def missing_targets(links: DataFrame, documents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("links"), F.count_distinct("src").alias("linking_pages"))
     )
     return demand.join(documents.select("url").distinct(), "url", "left_anti")
-
-
-def co_citations(links: DataFrame, min_count: int = 3) -> DataFrame:
-    """The pairs of pages that at least ``min_count`` distinct pages link to both of, with that ``cnt``.
-
-    Such a pair has a common source besides the ``min_count - 1`` sources with the most links. Those
-    few are therefore never paired up: each target carries a flag for each of them, and the flags
-    that a pair shares complete its count. Targets with too few sources are left out beforehand.
-    """
-    pages = checkpoint(degrees(links))
-    page_id = unique_ids(pages, "url")
-    pages = pages.withColumn("id", page_id(F.col("url")))
-    largest = pages.orderBy(F.desc("out_degree"), "url").limit(min(max(min_count - 1, 0), _MAX_FLAGGED_SOURCES))
-    flagged = [page.id for page in largest.collect()]
-    flag = sum((F.when(F.col("source") == source, 1 << bit).otherwise(0) for bit, source in enumerate(flagged)), F.lit(0))
-
-    citations = checkpoint(
-        edges(links).select(page_id(F.col("src")).alias("source"), page_id(F.col("dst")).alias("id")).distinct()
-    )
-    targets = Lookup.of(
-        citations.groupBy("id")
-        .agg(F.count("*").alias("sources"), F.sum(flag).alias("flags"))
-        .where(F.col("sources") >= min_count)
-        .drop("sources")
-    )
-    pairs = (
-        member_pairs(targets.join_to(citations.where(flag == 0), ["id"]), "source", "id")
-        .groupBy("id1", "id2")
-        .agg((F.count("*") + F.max(F.bit_count(F.col("flags1").bitwiseAND(F.col("flags2"))))).alias("cnt"))
-        .where(F.col("cnt") >= min_count)
-    )
-    urls = Lookup.of(pages.where(F.col("in_degree") >= min_count).select("id", "url"))
-    named = checkpoint(pairs)
-    for side in "12":
-        named = urls.renamed(f"id{side}", f"url{side}").join_to(named, [f"id{side}"])
-    return named.select(F.least("url1", "url2").alias("url1"), F.greatest("url1", "url2").alias("url2"), "cnt")

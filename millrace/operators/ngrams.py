@@ -9,24 +9,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from millrace.functions.arrays import first_items, last_items, let
+from millrace.functions.arrays import first_items, last_items
 from millrace.functions.labels import sortable_count
-from millrace.functions.text import WORD, check_ngram_size, first_words, last_words, ngrams, words
+from millrace.functions.text import (
+    WORD,
+    check_ngram_size,
+    first_words,
+    last_words,
+    ngrams,
+    token_windows,
+    window_ngram,
+    words,
+)
 from millrace.plans.checkpoints import checkpoint_and_measure
 from millrace.plans.joins import Lookup
 from millrace.plans.ranking import Order, number_rows
 from millrace.plans.scans import Fold, items_after, position_span, scan, sum_before
 
 
-def _explode_sizes(rows: DataFrame, ngrams_by_size: dict[int, Column]) -> DataFrame:
-    sized = [F.struct(F.lit(n).alias("n"), items.alias("items")) for n, items in ngrams_by_size.items()]
-    return rows.select(F.inline(F.array(*sized))).select("n", F.explode("items").alias("ngram"))
+def word_windows(texts: DataFrame, column: str, n: int) -> DataFrame:
+    """One row per word of a text, with it and the next ones as ``token1`` to ``token<n>``."""
+    return texts.select(words(column).alias("words")).select(F.inline(token_windows(F.col("words"), n)))
+
+
+def _by_size(rows: DataFrame, values: dict[int, Column]) -> DataFrame:
+    """``n`` and ``ngram``, with a row for each size whose value is not null."""
+    sized = [F.struct(F.lit(n).alias("n"), value.alias("ngram")) for n, value in values.items()]
+    return rows.select(F.inline(F.array(*sized))).where(F.col("ngram").isNotNull())
 
 
 def ngrams_within_texts(texts: DataFrame, column: str, sizes: Sequence[int]) -> DataFrame:
     """``n`` and ``ngram`` for every occurrence of each size inside a text, from one split of it."""
-    split = texts.select(words(column).alias("words"))
-    return _explode_sizes(split, {n: ngrams(F.col("words"), n) for n in sizes})
+    check_ngram_size(min(sizes))
+    return _by_size(word_windows(texts, column, max(sizes)), {n: window_ngram(n) for n in sizes})
 
 
 def _scan_texts(
@@ -55,17 +70,22 @@ def ngrams_across_texts(texts: DataFrame, column: str, order: Sequence[str], siz
     def spanning(n: int) -> Column:
         return ngrams(F.concat(last_items(F.col("tail"), n - 1), first_items(F.col("following"), n - 1)), n)
 
-    return inside.unionByName(_explode_sizes(seams, {n: spanning(n) for n in sizes if n > 1}))
+    at_seams = _by_size(seams, {n: spanning(n) for n in sizes if n > 1}).withColumn("ngram", F.explode("ngram"))
+    return inside.unionByName(at_seams)
 
 
 def ngram_sequence(texts: DataFrame, column: str, order: Sequence[str], n: int = 2) -> DataFrame:
     """Every ``ngram`` of the texts read as one, with ``pos``, the place of its first word from 1."""
     check_ngram_size(n)
-    folds = {"words_before": sum_before(F.size("words")), "following": items_after(F.col("words"), n - 1)}
-    scanned = _scan_texts(texts, column, order, [words(column).alias("words")], folds)
-    starting_here = ngrams(F.concat("words", "following"), n)
-    return scanned.select("words_before", F.posexplode(starting_here).alias("index", "ngram")).select(
-        (F.col("words_before") + F.col("index") + 1).alias("pos"), "ngram"
+    kept = [F.col(column), F.regexp_count(column, F.lit(WORD)).alias("length"), first_words(column, n - 1).alias("head")]
+    folds = {"words_before": sum_before(F.col("length")), "following": items_after(F.col("head"), n - 1)}
+    return (
+        _scan_texts(texts, column, order, kept, folds)
+        .select("words_before", F.concat(words(column), "following").alias("words"))
+        .select("words_before", F.posexplode(token_windows(F.col("words"), n)).alias("index", "window"))
+        .select((F.col("words_before") + F.col("index") + 1).alias("pos"), "window.*")
+        .where(F.col(f"token{n}").isNotNull())
+        .select("pos", window_ngram(n).alias("ngram"))
     )
 
 
@@ -112,13 +132,8 @@ def ngram_report(counts: DataFrame) -> DataFrame:
 
 def follower_counts(texts: DataFrame, column: str) -> DataFrame:
     """``cnt`` of each ``next_word`` after each ``word`` inside a text. A text's last word is followed by null."""
-    steps = let(
-        words(column),
-        lambda items: F.transform(
-            items, lambda word, i: F.struct(word.alias("word"), F.get(items, i + 1).alias("next_word"))
-        ),
-    )
-    return texts.select(F.inline(steps)).groupBy("word", "next_word").agg(F.count("*").alias("cnt"))
+    steps = word_windows(texts, column, 2).toDF("word", "next_word")
+    return steps.groupBy("word", "next_word").agg(F.count("*").alias("cnt"))
 
 
 def collocations(texts: DataFrame, column: str, min_count: int = 5) -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from millrace.operators.links import degrees, edges
 from millrace.plans.checkpoints import checkpoint_and_measure
 from millrace.plans.ids import unique_ids
-from millrace.plans.iteration import fixed_layout
-from millrace.plans.joins import LOOKUP_SLICE, HotKeys, PartitionedTable
+from millrace.plans.iteration import PartitionedTable, fixed_layout
 from millrace.plans.ranking import Order, number_rows
+from millrace.plans.skew import LOOKUP_SLICE, HotKeys
 
 # The standard run: ten updates, following a link with this probability.
 ITERATIONS = 10

@@ -51,22 +51,29 @@ def postings_with_statistics(index: SearchIndex) -> DataFrame:
     return _with_field_figures(postings, index)
 
 
+def _query_terms(queries: DataFrame) -> DataFrame:
+    return queries.select("query_id", F.inline(item_counts(search_terms("query_text"))).alias("term", "query_tf"))
+
+
+def asked_terms(queries: DataFrame) -> list[str] | None:
+    """The distinct terms of the queries, or None if they are too many to serve as a filter."""
+    found = _query_terms(queries).select("term").distinct().take(_MAX_FILTER_TERMS + 1)
+    return [row.term for row in found] if len(found) <= _MAX_FILTER_TERMS else None
+
+
 def term_contributions(index: SearchIndex, queries: DataFrame, boosts: Mapping[str, float] = BOOSTS) -> DataFrame:
     """One row per query, document, field and term that they share, with its ``contribution`` to the score."""
-    query_terms = queries.select("query_id", F.inline(item_counts(search_terms("query_text"))).alias("term", "query_tf"))
     is_wanted = F.col("field_name").isin(*boosts)
-    asked = query_terms.select("term").distinct().limit(_MAX_FILTER_TERMS + 1).collect()
-    if len(asked) <= _MAX_FILTER_TERMS:
-        is_wanted &= F.col("term").isin([row.term for row in asked])
+    if (asked := asked_terms(queries)) is not None:
+        is_wanted &= F.col("term").isin(asked)
 
-    weights = lookup_join(query_terms, index.terms.where(is_wanted).drop("total_tf"), ["term"])
+    weights = lookup_join(_query_terms(queries), index.terms.where(is_wanted).drop("total_tf"), ["term"])
     weights = _with_field_figures(weights, index).withColumns({"idf": _idf(), "boost": _by_field(boosts)})
     tf = F.col("tf")
     saturation = tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.col("avg_dl")))
-    contribution = F.col("boost") * F.col("query_tf") * F.col("idf") * saturation
+    contribution = (F.col("boost") * F.col("query_tf") * F.col("idf") * saturation).alias("contribution")
     return lookup_join(index.postings.where(is_wanted), weights, ["field_name", "term"]).select(
-        "query_id", "article_id", "field_name", "term", "query_tf", "tf", "dl", "df", "idf",
-        contribution.alias("contribution"),
+        "query_id", "article_id", "field_name", "term", "query_tf", "tf", "dl", "df", "idf", contribution
     )
 
 

@@ -3,35 +3,44 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.costars import casts
-from millrace.operators.ngrams import ngrams_within_texts, with_every_size
+from millrace.operators.ngrams import ngrams_within_texts, word_windows
 from millrace.plans.checkpoints import checkpoint
 from millrace.plans.joins import lookup_join
 
 # 2**14 registers give a distinct count with a standard error of 0.8%.
 HLL_BITS = 14
+# Casts are sketched one by one, so they get 2**12 registers, for an error of 1.6%.
+_CAST_HLL_BITS = 12
 # Each task leaves a sketch. They are merged in this many groups first, so no task merges them all.
 _MERGE_GROUPS = 256
 
 
-def _merge_group():
+def _merge_group() -> Column:
     return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def distinct_ngrams(texts: DataFrame, column: str, sizes: Sequence[int]) -> DataFrame:
-    """For each size ``n``, the exact ``total`` of n-grams inside texts and their ``approx_distinct``."""
-    sketches = (
-        ngrams_within_texts(texts, column, sizes)
-        .select("n", F.xxhash64("ngram").alias("ngram"), _merge_group())
-        .groupBy("n", "merge_group")
-        .agg(F.count("*").alias("total"), F.hll_sketch_agg("ngram", HLL_BITS).alias("sketch"))
-    )
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    figures = sketches.groupBy("n").agg(F.sum("total").alias("total"), estimate.alias("approx_distinct"))
-    return with_every_size(figures, sizes)
+    """For each size ``n``, the exact ``total`` of n-grams inside texts and their ``approx_distinct``.
+
+    One pass over the words feeds a sketch per size with hashes; no n-gram is ever spelt out.
+    """
+
+    def sketched(n: int) -> Column:
+        tokens = [F.col(f"token{place}") for place in range(1, n + 1)]
+        sketch = F.hll_sketch_agg(F.when(tokens[-1].isNotNull(), F.xxhash64(*tokens)), HLL_BITS)
+        return F.struct(F.count(tokens[-1]).alias("total"), sketch.alias("sketch")).alias(f"size{n}")
+
+    def merged(n: int) -> Column:
+        total = F.coalesce(F.sum(f"size{n}.total"), F.lit(0))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(f"size{n}.sketch"))
+        return F.struct(F.lit(n).alias("n"), total.alias("total"), estimate.alias("approx_distinct"))
+
+    sketches = word_windows(texts, column, max(sizes)).groupBy(_merge_group()).agg(*map(sketched, sizes))
+    return sketches.agg(F.array(*map(merged, sizes)).alias("figures")).select(F.inline("figures"))
 
 
 def frequent_ngrams(texts: DataFrame, column: str, n: int = 3, support: float = 0.001) -> DataFrame:
@@ -64,7 +73,7 @@ def distinct_costars(credits: DataFrame) -> DataFrame:
     Every cast is sketched once and a star unites the sketches of their movies; no pair is formed.
     """
     cast = checkpoint(casts(credits).drop("credits"))
-    sketches = cast.groupBy("movie").agg(F.hll_sketch_agg(F.xxhash64("star"), 12).alias("sketch"))
+    sketches = cast.groupBy("movie").agg(F.hll_sketch_agg(F.xxhash64("star"), _CAST_HLL_BITS).alias("sketch"))
     others = F.hll_sketch_estimate(F.hll_union_agg("sketch")) - 1
     return (
         lookup_join(cast, sketches, ["movie"])

@@ -48,13 +48,12 @@ def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataF
     return checkpoint(watched), observation.get
 
 
-def write_and_count(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """Cut the lineage with a Parquet table in the shared folder, and count its rows.
+def checkpoint_as_table(rows: DataFrame, label: str) -> DataFrame:
+    """Cut the lineage with a Parquet table in the shared folder.
 
     A checkpoint inherits the size estimate of its plan, and joins multiply estimates. A loop that
     joins its result to itself needs this instead, or planning alone takes exponential time.
     """
     path = scratch_path(rows.sparkSession, label)
-    counted, observation = observed(rows, rows_written=F.count("*"))
-    counted.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["rows_written"]
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

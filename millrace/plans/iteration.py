@@ -3,18 +3,47 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.joins import HotKeys, PartitionedTable, shuffle_partitions
-from millrace.session import session_settings
+from millrace.plans.skew import HotKeys
+from millrace.session import session_settings, shuffle_partitions
+
+# With fewer rows than the first, starting a task costs more than running it. Up to the second,
+# one task per core is enough.
+_SMALL_PARTITION_ROWS = 10_000
+_LARGE_PARTITION_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table that is salted, partitioned and sorted on a key, so that joins on that key do not move it."""
+
+    rows: DataFrame
+    hot: HotKeys
+
+    @classmethod
+    def of(cls, rows: DataFrame, hot: HotKeys) -> "PartitionedTable":
+        """Lay the rows out by the keys and slices of ``hot``."""
+        partitioned = hot.scatter(rows).repartition(shuffle_partitions(rows.sparkSession), *hot.columns)
+        return cls(partitioned.sortWithinPartitions(*hot.columns), hot)
+
+    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the table to another; inner or any left kind."""
+        copies = self.hot.replicate(other).hint("merge")
+        return self.rows.join(copies, self.hot.columns, how).drop(self.hot.slice_column)
 
-# Below this many rows in a partition, starting its task costs more than running it.
-_MIN_PARTITION_ROWS = 10_000
 
 Holder = Callable[[DataFrame, HotKeys], PartitionedTable]
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """A fitting number of partitions for so many rows, up to the number that the session shuffles into."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _SMALL_PARTITION_ROWS))
+    return min(shuffle_partitions(spark), max(1, busy_cores, math.ceil(rows / _LARGE_PARTITION_ROWS)))
+
+
 @contextmanager
 def fixed_layout(spark: SparkSession, rows: int) -> Iterator[Holder]:
     """Give every shuffle inside the block the same partitions, sized for a table of so many rows.
@@ -25,7 +54,7 @@ def fixed_layout(spark: SparkSession, rows: int) -> Iterator[Holder]:
     The block gets a function that partitions a table and caches it until the block ends. Spark
     rebuilds the partitions of a lost executor from their lineage.
     """
-    partitions = min(shuffle_partitions(spark), max(1, math.ceil(rows / _MIN_PARTITION_ROWS)))
+    partitions = partitions_for(spark, rows)
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
     with session_settings(spark, settings), ExitStack() as cleanup:
 

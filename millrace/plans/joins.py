@@ -1,37 +1,19 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from millrace.plans.checkpoints import checkpoint_and_measure
-
-# Bounds the broadcast list of hot keys, 12 bytes each. A key that misses the list is still
-# joined in full, and holds under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
-# Rows of one key that a task takes when each meets one partner, and when each meets many.
-LOOKUP_SLICE = 100_000
-FAN_OUT_SLICE = 1_000
+from millrace.plans.skew import FAN_OUT_SLICE, LOOKUP_SLICE, HotKeys
+from millrace.session import broadcast_limit, shuffle_partitions
 
 _BYTES_PER_VALUE = 8
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that the session allows a join to broadcast; negative if it allows none."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-
-
 def _byte_size(value: Column, value_type: DataType) -> Column:
     size = F.lit(_BYTES_PER_VALUE).cast("long")
     if isinstance(value_type, StructType):
@@ -44,83 +26,12 @@ def _byte_size(value: Column, value_type: DataType) -> Column:
     return size
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The keys with too many rows for one task, and into how many slices each is cut.
-
-    One side of a join is scattered over the slices and the other is copied to all of them. Keys
-    are known by their hash; a key that shares its hash with a hot one is merely sliced as well.
-    """
-
-    keys: Sequence[str]
-    slice_counts: DataFrame | None = None
-    slice_column: str = "_slice"
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int) -> "HotKeys":
-        """Count the rows per key, and keep the keys with more than ``slice_rows``."""
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-        return cls._largest(sizes, keys, slice_rows)
-
-    @classmethod
-    def among(cls, counted: DataFrame, keys: Sequence[str], count: str, slice_rows: int) -> "HotKeys":
-        """Like ``find``, from a table that has the ``count`` of rows for each key already."""
-        sizes = counted.select(F.xxhash64(*keys).alias("_key_hash"), F.col(count).alias("count"))
-        return cls._largest(sizes, keys, slice_rows)
-
-    @classmethod
-    def _largest(cls, sizes: DataFrame, keys: Sequence[str], slice_rows: int) -> "HotKeys":
-        slice_counts, measured = checkpoint_and_measure(
-            sizes.where(F.col("count") > slice_rows)
-            .orderBy(F.desc("count"), "_key_hash")
-            .limit(MAX_HOT_KEYS)
-            .groupBy("_key_hash")
-            .agg(F.ceil(F.sum("count") / slice_rows).cast("int").alias("_slices")),
-            keys=F.count("*"),
-        )
-        return cls(keys, slice_counts if measured["keys"] else None)
-
-    @property
-    def slice_columns(self) -> list[str]:
-        """What a join has to match besides the keys: nothing if no key is hot."""
-        return [] if self.slice_counts is None else [self.slice_column]
-
-    def with_slice_count(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slices``, the number of slices of each row's key."""
-        if self.slice_counts is None:
-            return rows.withColumn("_slices", F.lit(1))
-        return (
-            rows.withColumn("_key_hash", F.xxhash64(*self.keys))
-            .join(F.broadcast(self.slice_counts), "_key_hash", "left")
-            .select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
-        )
-
-    def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row into one slice of its key.
-
-        The partition number separates exact copies of a row. Unlike a random number, the hash
-        sends a row to the same slice when a lost task runs again.
-        """
-        salt = F.xxhash64(*rows.columns, F.spark_partition_id())
-        return self._sliced(rows, F.pmod(salt, F.col("_slices")).cast("int"))
-
-    def replicate(self, rows: DataFrame) -> DataFrame:
-        """Copy each row into every slice of its key."""
-        return self._sliced(rows, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-
-    def _sliced(self, rows: DataFrame, number: Column) -> DataFrame:
-        if self.slice_counts is None:
-            return rows
-        return self.with_slice_count(rows).select(*rows.columns, number.alias(self.slice_column))
-
-
 def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", slice_rows: int = LOOKUP_SLICE
 ) -> DataFrame:
     """A shuffle join, inner or any left kind, that spreads the hot keys of ``rows`` over many tasks."""
     hot = HotKeys.find(rows, keys, slice_rows)
-    joined = hot.scatter(rows).join(hot.replicate(other).hint("merge"), [*keys, *hot.slice_columns], how)
-    return joined.drop(hot.slice_column)
+    return hot.scatter(rows).join(hot.replicate(other).hint("merge"), hot.columns, how).drop(hot.slice_column)
 
 
 @dataclass(frozen=True)
@@ -165,7 +76,7 @@ def many_to_many_join(
     """
     hot_left = HotKeys.find(left, keys, slice_rows)
     hot_right = replace(HotKeys.find(right, keys, slice_rows), slice_column="_right_slice")
-    tile = [*keys, *hot_left.slice_columns, *hot_right.slice_columns]
+    tile = list(dict.fromkeys(hot_left.columns + hot_right.columns))
     joined = expanding_join(
         hot_right.replicate(hot_left.scatter(left)), hot_left.replicate(hot_right.scatter(right)), tile
     )
@@ -180,23 +91,3 @@ def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     partitions = shuffle_partitions(left.sparkSession)
     left, right = (side.repartition(partitions, *keys) for side in (left, right))
     return left.join(right.hint("merge"), list(keys))
-
-
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A table that is salted, partitioned and sorted on a key, so that joins on that key do not move it."""
-
-    rows: DataFrame
-    hot: HotKeys
-
-    @classmethod
-    def of(cls, rows: DataFrame, hot: HotKeys) -> "PartitionedTable":
-        """Lay the rows out by the keys and slices of ``hot``."""
-        columns = [*hot.keys, *hot.slice_columns]
-        partitioned = hot.scatter(rows).repartition(shuffle_partitions(rows.sparkSession), *columns)
-        return cls(partitioned.sortWithinPartitions(*columns), hot)
-
-    def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the table to another; inner or any left kind."""
-        columns = [*self.hot.keys, *self.hot.slice_columns]
-        return self.rows.join(self.hot.replicate(other).hint("merge"), columns, how).drop(self.hot.slice_column)

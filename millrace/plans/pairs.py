@@ -1,32 +1,57 @@
 """Pairing the members of a group, for the jobs whose result is those pairs."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.plans.checkpoints import checkpoint
-from millrace.plans.joins import FAN_OUT_SLICE, HotKeys, expanding_join
+from millrace.plans.joins import expanding_join
+from millrace.plans.skew import FAN_OUT_SLICE, HotKeys
 
 
-def member_pairs(members: DataFrame, group: str, member: str, slice_rows: int = FAN_OUT_SLICE) -> DataFrame:
-    """One row for every two members of a group, the smaller member first.
+def partner_lists(members: DataFrame, group: str, member: str, slice_rows: int = FAN_OUT_SLICE) -> DataFrame:
+    """Each member of a group with ``partners``, the larger members of that group, in lists of bounded length.
 
-    ``members`` has one row per group and member. All its columns but ``group`` come back twice,
-    with the suffixes 1 and 2. A large group is cut into slices and every two slices form a tile
-    that is joined on its own, so no task meets much more than ``slice_rows`` squared pairs of it.
+    ``members`` has one row per group and member. A group of more than ``slice_rows`` is cut into
+    slices, and every two slices meet in a tile of their own, so no task has to hold or pair it whole.
     """
-    members = checkpoint(members)
-    sliced = HotKeys.find(members, [group], slice_rows).with_slice_count(members)
-    own_slice = F.pmod(F.xxhash64(member), F.col("_slices")).cast("int")
-    every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+    members = checkpoint(members.select(group, member))
+    large = HotKeys.find(members, [group], slice_rows)
+    listed = F.sort_array(F.collect_list(member)).alias("partners")
+    slices = large.scatter(members).groupBy(*large.columns).agg(listed)
+    if not large:
+        return _inside_slices(slices, group, member)
+    slices = checkpoint(slices)
+    return _inside_slices(slices, group, member).unionByName(_between_slices(slices, large, member))
+
 
-    def side(own: int, other: int) -> DataFrame:
-        renamed = [F.col(name).alias(f"{name}{own}") for name in members.columns if name != group]
-        return sliced.select(
-            group, own_slice.alias(f"_slice{own}"), every_slice.alias(f"_slice{other}"), *renamed
-        )
+def _inside_slices(slices: DataFrame, group: str, member: str) -> DataFrame:
+    placed = slices.select(group, "partners", F.posexplode("partners").alias("_place", member))
+    return placed.select(group, member, F.slice("partners", F.col("_place") + 2, F.size("partners")).alias("partners"))
 
+
+def _between_slices(slices: DataFrame, large: HotKeys, member: str) -> DataFrame:
+    other = replace(large, slice_column="_other_slice")
+    cut = large.only_hot(slices).drop("_slices")
+    tiles = expanding_join(
+        other.replicate(cut.withColumnRenamed("partners", "_members")),
+        large.replicate(cut.withColumnRenamed(large.slice_column, other.slice_column)),
+        [*large.columns, other.slice_column],
+    )
     return (
-        expanding_join(side(1, 2), side(2, 1), [group, "_slice1", "_slice2"])
-        .where(F.col(f"{member}1") < F.col(f"{member}2"))
-        .drop("_slice1", "_slice2")
+        tiles.where(F.col(large.slice_column) != F.col(other.slice_column))
+        .select(*large.keys, F.explode("_members").alias(member), "partners")
+        .withColumn("partners", F.filter("partners", lambda partner: partner > F.col(member)))
     )
+
+
+def member_pairs(members: DataFrame, group: str, slice_rows: int = FAN_OUT_SLICE) -> DataFrame:
+    """One row for every two of the distinct rows of a group, the smaller row first.
+
+    All columns but ``group`` come back twice, with the suffixes 1 and 2.
+    """
+    names = members.drop(group).columns
+    lists = partner_lists(members.withColumn("_member1", F.struct(*names)), group, "_member1", slice_rows)
+    pairs = lists.select(group, "_member1", F.explode("partners").alias("_member2"))
+    return pairs.select(group, *[F.col(f"_member{side}.{name}").alias(name + side) for side in "12" for name in names])

@@ -52,6 +52,11 @@ def sum_before(value: Column) -> Fold:
     )
 
 
+def sum_after(value: Column) -> Fold:
+    """The sum of ``value`` over all later rows; 0 for the last row."""
+    return replace(sum_before(value), looks_ahead=True)
+
+
 def last_before(value: Column) -> Fold:
     """The nearest earlier ``value`` that is not null."""
     return Fold(

@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs.films import export_ratings
+from millrace.functions.records import fits_tsv
 from millrace.models.movie_scores import CastModel, cast_shares, split_movies
-from millrace.operators import costar_graph, costars, credits, film_lists, ratings, series, sketches, words
+from millrace.operators import costar_votes, costars, credits, film_lists, ratings, series, sketches, words
 from millrace.plans.checkpoints import scratch_path
 from millrace.sources import schemas
-from millrace.sources.delimited import parse_records
+from millrace.sources.delimited import parse_records, write_tsv
 from millrace.sources.folders import spread
 from millrace.sources.lines import read_lines
-from millrace.sources.tables import read_table, stream_table, table_path
+from millrace.sources.tables import read_table, stream_table
 from millrace.streaming.films import track_costars, track_series
 
 
@@ -57,9 +57,9 @@ def format_credits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ratings_tsv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """The ratings written to gzipped tab-separated files and read back."""
-    files = scratch_path(spark, "ratings")
-    export_ratings(spark, table_path(folder, "title_ratings"), files, gzip=True)
+    """The ratings written to gzipped tab-separated files and read back, less those that a line cannot hold."""
+    table, files = _ratings(spark, folder), scratch_path(spark, "ratings")
+    write_tsv(table.where(fits_tsv(table.schema)), files, gzip=True)
     return parse_records(read_lines(spark, files), schemas.RATINGS).withColumnRenamed("line_text", "tsv_line")
 
 
@@ -91,7 +91,7 @@ def costar_unique_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_costars_per_star(spark: SparkSession, folder: str) -> DataFrame:
     """Every star's three most frequent partners."""
-    return costar_graph.top_costars(_credits(spark, folder))
+    return costar_votes.top_costars(_credits(spark, folder))
 
 
 def good_movie_costars(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators import costar_graph, links
 from millrace.operators import pagerank as ranking
+from millrace.operators.co_citations import co_citations
 from millrace.operators.components import connected_components
 from millrace.operators.indexing import build_documents
 from millrace.operators.tweets import match_keywords
@@ -31,7 +32,7 @@ def missing_link_targets(spark: SparkSession, folder: str) -> DataFrame:
 
 def co_cited_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pairs of pages that three or more pages link to both of."""
-    return links.co_citations(_links(spark, folder))
+    return co_citations(_links(spark, folder))
 
 
 def link_components(spark: SparkSession, folder: str) -> DataFrame:

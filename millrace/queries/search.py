@@ -24,6 +24,11 @@ def _stored_index(spark: SparkSession, folder: str) -> SearchIndex:
     return index.open()
 
 
+def _index_for_queries(spark: SparkSession, folder: str) -> SearchIndex:
+    terms = search.asked_terms(_queries(spark, folder))
+    return SearchIndex.of(spread(build_search_documents(spark, folder)), only_terms=terms)
+
+
 def build_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that search returns, stamped with their indexing time."""
     return build_documents(read_table(spark, folder, "wiki_articles"))
@@ -46,7 +51,7 @@ def search_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def explain_search_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each hit's score by field and query term."""
-    return search.explain_scores(_stored_index(spark, folder), _queries(spark, folder))
+    return search.explain_scores(_index_for_queries(spark, folder), _queries(spark, folder))
 
 
 def article_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +79,7 @@ def search_with_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 def search_rank_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """How each search's top ten changes when PageRank is taken into account."""
     ranks = checkpoint(pagerank(spark, folder))
-    return search.compare_rankings(_stored_index(spark, folder), _queries(spark, folder), ranks)
+    return search.compare_rankings(_index_for_queries(spark, folder), _queries(spark, folder), ranks)
 
 
 def article_topics(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,24 +7,16 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, StructType
-
-from millrace.functions.fields import to_number
-from millrace.functions.labels import (
-    MISSING_NUMBER,
-    MISSING_TEXT,
-    number_or_marker,
-    plain_decimal,
-    text_or_marker,
-)
+from pyspark.sql.types import DoubleType, NumericType, StructField, StructType
+
+from millrace.functions.fields import DECIMAL, INTEGER, to_number
+from millrace.functions.labels import MISSING_NUMBER, MISSING_TEXT, text_or_marker
+from millrace.functions.records import fits_tsv, tsv_line
 from millrace.plans.checkpoints import checkpoint
 from millrace.plans.ranking import Order
 from millrace.sources import schemas
 from millrace.sources.lines import Paths, read_lines, stream_lines, write_lines
 
-INTEGER = r"[+-]?[0-9]+"
-DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-
 
 def _typed(text: Column, field: StructField, markers: bool) -> Column:
     if isinstance(field.dataType, NumericType):
@@ -83,24 +75,6 @@ def read_edges(spark: SparkSession, paths: Paths, strict: bool = False) -> tuple
     return records.where(complete).drop("line_text"), short_lines
 
 
-def _rendered(field: StructField) -> Column:
-    value = F.col(field.name)
-    if isinstance(field.dataType, DoubleType):
-        value = plain_decimal(value)
-    return number_or_marker(value) if isinstance(field.dataType, NumericType) else text_or_marker(value)
-
-
-def tsv_line(schema: StructType) -> Column:
-    """The columns of ``schema`` joined by tabs, with -1 for a missing number and ``null`` for text."""
-    return F.concat_ws("\t", *map(_rendered, schema))
-
-
-def fits_tsv(schema: StructType) -> Column:
-    """Whether a row can be a tab-separated line: none of its text holds a tab or a line break."""
-    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    return ~F.concat_ws("", *texts).rlike(r"[\t\n\r]")
-
-
 def write_tsv(rows: DataFrame, path: str, gzip: bool = False) -> int:
     """Write tab-separated lines to a new folder and return their number.
 
