@@ -2,4 +2,6 @@
 
 A job takes a session and paths and returns a small report. It never overwrites or deletes anything:
 outputs are new folders, and input that it cannot use goes to ``<output>-rejected``.
+
+A ``track_`` job keeps a stored table current. Given ``export``, it also writes that table as plain Parquet.
 """

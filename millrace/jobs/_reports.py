@@ -28,6 +28,11 @@ def set_aside(rows: DataFrame, output: str) -> int:
     return write_table(rows, rejects_path(output))
 
 
+def tracked(table: DataFrame, output: str, export: str | None) -> Report:
+    """The report of a stream that keeps a table, which is also copied to a new ``export`` folder if one is named."""
+    return {"output": output} | ({"rows_exported": write_table(table, export)} if export else {})
+
+
 def first_lines(ordered: DataFrame, count: int) -> list[str]:
     """The first few rows as tab-separated lines, to show in a report."""
     return [line for (line,) in ordered.limit(count).select(tsv_line(ordered.schema)).collect()]

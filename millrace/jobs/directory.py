@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from millrace.jobs._reports import Report, set_aside, write_table
+from millrace.jobs._reports import Report, set_aside, tracked, write_table
 from millrace.operators.directory import current_state, refused_calls
 from millrace.sources.folders import stream_files
 from millrace.sources.schemas import DIRECTORY_CALLS
@@ -12,10 +12,12 @@ from millrace.streaming import directory as streams
 def build_directory(spark: SparkSession, log: str, output: str) -> Report:
     """Write the users who are registered at the end of the log. Refused calls are set aside."""
     calls = spark.read.schema(DIRECTORY_CALLS).parquet(log)
-    return {"users": write_table(current_state(calls), output), "refused_calls": set_aside(refused_calls(calls), output)}
+    users = write_table(current_state(calls), output)
+    return {"users": users, "refused_calls": set_aside(refused_calls(calls), output)}
 
 
-def track_directory(spark: SparkSession, log: str, output: str, every: str | None = None) -> Report:
+def track_directory(
+    spark: SparkSession, log: str, output: str, every: str | None = None, export: str | None = None
+) -> Report:
     """Keep <output>/entries current as calls arrive, even late or twice. Refused calls go to <output>/refused."""
-    streams.track_directory(stream_files(spark, log, DIRECTORY_CALLS), output, every)
-    return {"output": output}
+    return tracked(streams.track_directory(stream_files(spark, log, DIRECTORY_CALLS), output, every), output, export)

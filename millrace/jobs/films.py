@@ -1,5 +1,6 @@
 """Jobs on raw film lists and on tab-separated credits and ratings, where null and -1 mean missing."""
 
+from collections.abc import Callable
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.records import fits_tsv
 from millrace.functions.titles import GOOD_SCORE, GOOD_VOTES
-from millrace.jobs._reports import Report, set_aside, write_table
+from millrace.jobs._reports import Report, set_aside, tracked, write_table
 from millrace.models.movie_scores import CastModel, cast_shares, split_movies
 from millrace.operators import costars, film_lists, series
 from millrace.operators.credits import display_text
@@ -19,7 +20,7 @@ from millrace.plans.checkpoints import checkpoint
 from millrace.sources.delimited import read_complete_tsv, read_tsv, stream_tsv, write_split, write_tsv, write_tuples
 from millrace.sources.lines import read_numbered_lines, write_lines
 from millrace.sources.schemas import CREDITS, RATINGS
-from millrace.sources.stored import StoredTable
+from millrace.sources.stored import Layout, Transform
 from millrace.streaming import films as streams
 
 _REJECTED_LINES = "file_name string, line_no bigint, reason string, line_text string"
@@ -40,8 +41,10 @@ def _by_reason(rejected: DataFrame) -> dict[str, int]:
     return dict(rejected.groupBy("reason").count().collect())
 
 
-def _write_ingested(accepted: DataFrame, parsed: DataFrame, output: str, gzip: bool) -> Report:
-    written = write_tsv(accepted.drop(*FILE_ORDER), output, gzip)
+def _write_ingested(parsed: DataFrame, accept: Transform, output: str, gzip: bool) -> Report:
+    unfit = F.when(~fits_tsv(parsed.drop(*FILE_ORDER, "line_text").schema), "tab_in_field")
+    parsed = checkpoint(parsed.withColumn("reason", F.coalesce("reason", unfit)))
+    written = write_tsv(accept(parsed).drop(*FILE_ORDER), output, gzip)
     rejected = film_lists.rejected_lines(parsed)
     set_aside(rejected, output)
     return {"lines_written": written, "rejected": _by_reason(rejected)}
@@ -63,27 +66,33 @@ def ingest_cast_lists(
 ) -> Report:
     """Turn raw actor and actress lists into credits, and report credits without a year and blocks without a star."""
     lists = _read_lists(spark, actors=actors, actresses=actresses)
-    parsed = checkpoint(film_lists.parse_cast_lists(lists, header_lines))
-    return _write_ingested(film_lists.accepted_credits(parsed), parsed, output, gzip)
+    return _write_ingested(film_lists.parse_cast_lists(lists, header_lines), film_lists.accepted_credits, output, gzip)
 
 
 def ingest_rating_list(
     spark: SparkSession, source: str, output: str, header_lines: int = RATING_HEADER_LINES, gzip: bool = False
 ) -> Report:
     """Turn a raw fixed-width rating list into ratings, and report short lines, bad numbers and bad titles."""
-    parsed = checkpoint(film_lists.parse_rating_lists(_read_lists(spark, ratings=source), header_lines))
-    return _write_ingested(film_lists.accepted_ratings(parsed), parsed, output, gzip)
+    parsed = film_lists.parse_rating_lists(_read_lists(spark, ratings=source), header_lines)
+    return _write_ingested(parsed, film_lists.accepted_ratings, output, gzip)
 
 
 def quarantine_film_lists(
-    spark: SparkSession, output: str, actors: str | None = None, actresses: str | None = None, ratings: str | None = None
+    spark: SparkSession,
+    output: str,
+    actors: str | None = None,
+    actresses: str | None = None,
+    ratings: str | None = None,
 ) -> Report:
     """Write every malformed line of the raw lists, with its reason, to a Parquet folder."""
-    write_table(film_lists.malformed_lines(_read_lists(spark, actors=actors, actresses=actresses, ratings=ratings)), output)
+    lists = _read_lists(spark, actors=actors, actresses=actresses, ratings=ratings)
+    write_table(film_lists.malformed_lines(lists), output)
     return {"rejected": _by_reason(spark.read.schema(_REJECTED_LINES).parquet(output))}
 
 
-def lists_to_top_stars(spark: SparkSession, actors: str, actresses: str, ratings: str, work: str, output: str) -> Report:
+def lists_to_top_stars(
+    spark: SparkSession, actors: str, actresses: str, ratings: str, work: str, output: str
+) -> Report:
     """Go from the three raw lists to good-movie counts in <output>/actors and <output>/actresses.
 
     The credits, ratings and quarantine tables are kept in the work folder, and reused after a stop.
@@ -97,22 +106,23 @@ def lists_to_top_stars(spark: SparkSession, actors: str, actresses: str, ratings
     def rating_lines() -> DataFrame:
         return checkpoint(film_lists.parse_rating_lists(_read_lists(spark, ratings=ratings)))
 
-    credits_table = StoredTable(spark, f"{work}/credits", CREDITS).build_once(
-        lambda: film_lists.accepted_credits(cast_lines())
-    )
-    ratings_table = StoredTable(spark, f"{work}/ratings", RATINGS).build_once(
-        lambda: film_lists.accepted_ratings(rating_lines())
-    )
-    rejected = StoredTable(spark, f"{work}/rejected", _REJECTED_LINES).build_once(
-        lambda: film_lists.rejected_lines(cast_lines()).unionByName(film_lists.rejected_lines(rating_lines()))
-    )
+    def kept(name: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return Layout(schema).at(spark, f"{work}/{name}").build_once(build)
+
+    def malformed() -> DataFrame:
+        return film_lists.rejected_lines(cast_lines()).unionByName(film_lists.rejected_lines(rating_lines()))
+
+    credits_table = kept("credits", CREDITS, lambda: film_lists.accepted_credits(cast_lines()))
+    ratings_table = kept("ratings", RATINGS, lambda: film_lists.accepted_ratings(rating_lines()))
+    rejected = kept("rejected", _REJECTED_LINES, malformed)
     written = _write_by_gender(good_movie_counts(credits_table, ratings_table), output)
     return {**written, "rejected": _by_reason(rejected)}
 
 
 def _export(rows: DataFrame, output: str, gzip: bool) -> Report:
     fits = fits_tsv(rows.schema)
-    return {"lines_written": write_tsv(rows.where(fits), output, gzip), "rows_set_aside": set_aside(rows.where(~fits), output)}
+    written = write_tsv(rows.where(fits), output, gzip)
+    return {"lines_written": written, "rows_set_aside": set_aside(rows.where(~fits), output)}
 
 
 def export_credits(spark: SparkSession, table: str, output: str, gzip: bool = False, display: bool = False) -> Report:
@@ -149,7 +159,7 @@ def rank_costars(spark: SparkSession, credits: str, work: str, output: str) -> R
 
     The counts are kept in the work folder, so a run after a stop restarts at the sort.
     """
-    counts = StoredTable(spark, f"{work}/pair-counts", streams.PAIR_COUNTS).build_once(
+    counts = streams.PAIR_COUNTS.at(spark, f"{work}/pair-counts").build_once(
         lambda: costars.costar_counts(read_tsv(spark, credits, CREDITS), ordered=False)
     )
     ranking = costars.both_directions(counts).orderBy(*count_order("star1", "star2"))
@@ -164,7 +174,12 @@ def rank_unique_pairs(spark: SparkSession, credits: str, output: str) -> Report:
 
 
 def top_stars(
-    spark: SparkSession, credits: str, ratings: str, output: str, min_votes: int = GOOD_VOTES, min_score: float = GOOD_SCORE
+    spark: SparkSession,
+    credits: str,
+    ratings: str,
+    output: str,
+    min_votes: int = GOOD_VOTES,
+    min_score: float = GOOD_SCORE,
 ) -> Report:
     """Rank stars by their good theatrical movies, zero included, in <output>/actors and <output>/actresses."""
     tables = read_tsv(spark, credits, CREDITS), read_tsv(spark, ratings, RATINGS)
@@ -172,7 +187,12 @@ def top_stars(
 
 
 def good_and_bad_credits(
-    spark: SparkSession, credits: str, ratings: str, output: str, min_votes: int = GOOD_VOTES, min_score: float = GOOD_SCORE
+    spark: SparkSession,
+    credits: str,
+    ratings: str,
+    output: str,
+    min_votes: int = GOOD_VOTES,
+    min_score: float = GOOD_SCORE,
 ) -> Report:
     """Like top-stars over all title types, with an extra zero line for each star who has a bad credit."""
     tables = read_tsv(spark, credits, CREDITS), read_tsv(spark, ratings, RATINGS)
@@ -189,16 +209,18 @@ def series_best_episodes(spark: SparkSession, ratings: str, output: str) -> Repo
     return {"series": write_tuples(series.series_summary(read_tsv(spark, ratings, RATINGS)), output)}
 
 
-def track_series(spark: SparkSession, ratings: str, output: str, every: str | None = None) -> Report:
+def track_series(
+    spark: SparkSession, ratings: str, output: str, every: str | None = None, export: str | None = None
+) -> Report:
     """Keep each series' mean and best score current as rating files arrive in a folder."""
-    streams.track_series(stream_tsv(spark, ratings, RATINGS), output, every)
-    return {"output": output}
+    return tracked(streams.track_series(stream_tsv(spark, ratings, RATINGS), output, every), output, export)
 
 
-def track_costars(spark: SparkSession, credits: str, output: str, every: str | None = None) -> Report:
+def track_costars(
+    spark: SparkSession, credits: str, output: str, every: str | None = None, export: str | None = None
+) -> Report:
     """Keep the co-star counts current as credit files arrive in a folder."""
-    streams.track_costars(stream_tsv(spark, credits, CREDITS), output, every)
-    return {"output": output}
+    return tracked(streams.track_costars(stream_tsv(spark, credits, CREDITS), output, every), output, export)
 
 
 def learn_movie_scores(spark: SparkSession, credits: str, ratings: str, model: str) -> Report:

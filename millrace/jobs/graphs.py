@@ -10,7 +10,7 @@ from millrace.operators.pagerank import DAMPING, ITERATIONS, Progress
 from millrace.sources.delimited import parse_records, read_complete_tsv, read_edges, write_tsv
 from millrace.sources.lines import read_lines
 from millrace.sources.schemas import LINKS, PAGE_RANKS
-from millrace.sources.stored import StoredTable
+from millrace.sources.stored import Layout
 
 
 def validate_links(spark: SparkSession, edges: str, quarantine: str) -> Report:
@@ -38,7 +38,7 @@ def converge_pagerank(
     spark: SparkSession, edges: str, work: str, output: str, damping: float = DAMPING, tolerance: float = 1e-3
 ) -> Report:
     """Like pagerank, but until the ranks settle. It continues from the ranks kept in the work folder."""
-    saved = StoredTable(spark, work, f"{PAGE_RANKS}, change double")
+    saved = Layout(f"{PAGE_RANKS}, change double").at(spark, work)
     start = None
     if (iterations := saved.last_batch()) is not None:
         start = Progress(saved.read().drop("change"), iterations, saved.read().first().change)

@@ -4,6 +4,7 @@ An index is named by its folder. Queries are a text file with one search per lin
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.jobs._reports import Report, write_table
 from millrace.models.article_topics import TOPICS, TopicModel
@@ -16,7 +17,7 @@ from millrace.sources.folders import stream_files
 from millrace.sources.lines import write_lines
 from millrace.sources.schemas import ARTICLES, PAGE_RANKS
 from millrace.sources.search_index import StoredIndex, read_articles, read_queries
-from millrace.sources.stored import StoredTable
+from millrace.sources.stored import Layout
 from millrace.streaming import search as streams
 
 
@@ -52,7 +53,8 @@ def extend_index(spark: SparkSession, articles: str, index: str, every: str | No
 def set_ranks(spark: SparkSession, ranks: str, index: str) -> Report:
     """Fill the rank of the stored documents from the output of pagerank. A second run changes nothing."""
     table, unusable = read_complete_tsv(spark, ranks, PAGE_RANKS)
-    return {"documents_changed": StoredIndex(spark, index).set_ranks(table), "unusable_lines": unusable.count()}
+    one_per_url = table.groupBy("url").agg(F.max("page_rank").alias("page_rank"))
+    return {"documents_changed": StoredIndex(spark, index).set_ranks(one_per_url), "unusable_lines": unusable.count()}
 
 
 def search(
@@ -71,14 +73,21 @@ def search(
 
 
 def search_with_pagerank(
-    spark: SparkSession, articles: str, edges: str, queries: str, work: str, output: str, k: int = HITS, weight: float = 1.0
+    spark: SparkSession,
+    articles: str,
+    edges: str,
+    queries: str,
+    work: str,
+    output: str,
+    k: int = HITS,
+    weight: float = 1.0,
 ) -> Report:
     """Answer the queries by text relevance combined with PageRank, and write the hits to Parquet.
 
     The index and the ranks are kept in the work folder and reused by later runs.
     """
     index = _finished_index(spark, articles, f"{work}/index")
-    ranks = StoredTable(spark, f"{work}/ranks", PAGE_RANKS).build_once(lambda: pagerank(read_edges(spark, edges)[0]))
+    ranks = Layout(PAGE_RANKS).at(spark, f"{work}/ranks").build_once(lambda: pagerank(read_edges(spark, edges)[0]))
     hits = scoring.search_ranked(index.open(), read_queries(spark, queries), ranks, k=k, weight=weight)
     return {"rows_written": write_table(hits, output)}
 

@@ -13,7 +13,9 @@ from millrace.sources.lines import read_lines, read_numbered_lines, read_sequenc
 from millrace.sources.schemas import WORD_COUNTS
 
 
-def extract_abstracts(spark: SparkSession, source: str, output: str, language: str = "es", gzip: bool = False) -> Report:
+def extract_abstracts(
+    spark: SparkSession, source: str, output: str, language: str = "es", gzip: bool = False
+) -> Report:
     """Turn a dump of triples into a corpus with one abstract per line, in input order."""
     triples = read_sequenced_lines(spark, source)
     texts = abstracts.extract_abstracts(triples, language).orderBy("position").select("abstract")

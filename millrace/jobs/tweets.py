@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs._reports import Report, set_aside, write_table
+from millrace.jobs._reports import Report, set_aside, tracked, write_table
 from millrace.models.classification import area_under_roc
 from millrace.models.quake_tweets import QuakeTweetModel, split_tweets
 from millrace.operators import dumps
@@ -85,18 +85,23 @@ def drop_resent_records(
     return {"output": output}
 
 
-def track_tweet_words(spark: SparkSession, topic: str, output: str, every: str | None = None) -> Report:
+def track_tweet_words(
+    spark: SparkSession, topic: str, output: str, every: str | None = None, export: str | None = None
+) -> Report:
     """Keep a stored count of the words in the tweets' texts."""
-    streams.count_words(read_topic(spark, topic), output, every)
-    return {"output": output}
+    return tracked(streams.count_words(read_topic(spark, topic), output, every), output, export)
 
 
 def track_keyword_counts(
-    spark: SparkSession, topic: str, output: str, keywords: tuple[str, ...] = QUAKE_KEYWORDS, every: str | None = None
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    keywords: tuple[str, ...] = QUAKE_KEYWORDS,
+    every: str | None = None,
+    export: str | None = None,
 ) -> Report:
     """Keep a stored count of each keyword per ten minutes of event time."""
-    streams.count_keywords(read_topic(spark, topic), output, every, keywords)
-    return {"output": output}
+    return tracked(streams.count_keywords(read_topic(spark, topic), output, every, keywords), output, export)
 
 
 def track_bursts(
@@ -104,21 +109,26 @@ def track_bursts(
     topic: str,
     output: str,
     keywords: tuple[str, ...] = QUAKE_KEYWORDS,
-    min_matches: int = 3,
-    min_share: float = 0.25,
+    min_matches: int = streams.BURST_MATCHES,
+    min_share: float = streams.BURST_SHARE,
     every: str | None = None,
+    export: str | None = None,
 ) -> Report:
     """Keep a stored table of time windows, flagged where many records mention a keyword."""
-    streams.flag_bursts(read_topic(spark, topic), output, every, keywords, min_matches, min_share)
-    return {"output": output}
+    bursts = streams.flag_bursts(read_topic(spark, topic), output, every, keywords, min_matches, min_share)
+    return tracked(bursts, output, export)
 
 
 def track_distinct_authors(
-    spark: SparkSession, topic: str, output: str, keywords: tuple[str, ...] = QUAKE_KEYWORDS, every: str | None = None
+    spark: SparkSession,
+    topic: str,
+    output: str,
+    keywords: tuple[str, ...] = QUAKE_KEYWORDS,
+    every: str | None = None,
+    export: str | None = None,
 ) -> Report:
     """Keep a stored estimate of how many accounts mention a keyword in each hour."""
-    streams.count_authors(read_topic(spark, topic), output, every, keywords)
-    return {"output": output}
+    return tracked(streams.count_authors(read_topic(spark, topic), output, every, keywords), output, export)
 
 
 def add_authors(

@@ -27,37 +27,42 @@ def _has_direction() -> Column:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The fitted vocabulary, word weights and topic centres."""
+    """The fitted vocabulary, word weights and topic centres; none of them if there was nothing to learn."""
 
-    stages: PipelineModel
+    fitted: PipelineModel
 
     @classmethod
     def fit(cls, articles: DataFrame, topics: int = TOPICS, iterations: int = 10, seed: int = 1) -> "TopicModel":
-        """Learn up to ``topics`` topics from the words that at least two abstracts share."""
+        """Learn up to ``topics`` topics from the words that some abstracts share and others lack."""
         texts = checkpoint(_with_words(articles))
+        if texts.isEmpty():
+            return cls(PipelineModel([]))
         counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2).fit(texts)
-        weigher = IDF(inputCol="counts", outputCol="features").fit(counter.transform(texts))
-        vectors = checkpoint(weigher.transform(counter.transform(texts)).select("features")).where(_has_direction())
-        if vectors.isEmpty():
-            raise ValueError("no word links some abstracts and sets them apart from others")
+        counts = checkpoint(counter.transform(texts).select("counts"))
+        weigher = IDF(inputCol="counts", outputCol="features").fit(counts)
+        if not weigher.idf.numNonzeros():
+            return cls(PipelineModel([]))
+        vectors = weigher.transform(counts).where(_has_direction())
         learner = KMeans(k=topics, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="topic_id")
         return cls(PipelineModel([counter, weigher, learner.fit(vectors)]))
 
     def place(self, articles: DataFrame) -> DataFrame:
         """The ``topic_id`` of each article whose abstract has a word; 0 if none of its words is known."""
-        counter, weigher, centres = self.stages.stages
-        vectors = checkpoint(weigher.transform(counter.transform(_with_words(articles))).select("article_id", "features"))
-        placed = centres.transform(vectors.where(_has_direction()))
-        unknown = vectors.where(~_has_direction()).withColumn("topic_id", F.lit(0))
-        return placed.unionByName(unknown).select("article_id", "topic_id")
+        texts, no_topic = _with_words(articles), F.lit(0).alias("topic_id")
+        if not self.fitted.stages:
+            return texts.select("article_id", no_topic)
+        counter, weigher, centres = self.fitted.stages
+        vectors = checkpoint(weigher.transform(counter.transform(texts)).select("article_id", "features"))
+        placed = centres.transform(vectors.where(_has_direction())).select("article_id", "topic_id")
+        return placed.union(vectors.where(~_has_direction()).select("article_id", no_topic))
 
     def leading_words(self, spark: SparkSession, k: int = 10) -> DataFrame:
         """The ``k`` words that weigh most in each topic's centre."""
-        counter, _, centres = self.stages.stages
-        vocabulary = counter.vocabulary
+        stages = self.fitted.stages
+        vocabulary, centres = (stages[0].vocabulary, stages[-1].clusterCenters()) if stages else ([], [])
         rows = [
             (topic, pos, vocabulary[word], float(centre[word]))
-            for topic, centre in enumerate(centres.clusterCenters())
+            for topic, centre in enumerate(centres)
             for pos, word in enumerate(np.argsort(-centre)[:k], start=1)
             if centre[word] > 0
         ]
@@ -65,7 +70,7 @@ class TopicModel:
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self.stages.save(path)
+        self.fitted.save(path)
 
     @classmethod
     def load(cls, path: str) -> "TopicModel":

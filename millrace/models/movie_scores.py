@@ -78,10 +78,11 @@ class CastModel:
     def predict(self, movies: DataFrame, shares: DataFrame) -> DataFrame:
         """Add ``predicted`` to each ``movie``. Unknown stars, and a missing cast, count as average."""
         effect = F.col("total_surplus") / (F.col("total_share") + _PRIOR_SHARE)
-        effects = self.stars.join_to(shares, ["star"]).groupBy("movie").agg(F.sum(F.col("share") * effect).alias("effect"))
+        known_roles = self.stars.join_to(shares, ["star"])
+        effects = known_roles.groupBy("movie").agg(F.sum(F.col("share") * effect).alias("effect"))
         on_line = self.intercept + self.slope * F.coalesce("effect", F.lit(0.0))
         predicted = F.least(F.greatest(on_line, F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE))
-        return movies.join(effects, "movie", "left").select(*movies.columns, predicted.alias("predicted"))
+        return movies.join(effects.hint("merge"), "movie", "left").select(*movies.columns, predicted.alias("predicted"))
 
     def errors(self, predictions: DataFrame) -> dict[str, float]:
         """The root mean squared error of the predictions, beside that of always predicting the mean."""

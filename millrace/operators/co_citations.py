@@ -31,7 +31,8 @@ _FLAG_BITS = 8
 
 def _target_codes(links: DataFrame, targets: DataFrame, flagged: Sequence[str], quiet_degree: int) -> DataFrame:
     flag = sum((F.when(F.col("src") == url, 1 << bit).otherwise(0) for bit, url in enumerate(flagged)), F.lit(0))
-    flags = links.where(F.col("src").isin(flagged)).groupBy(F.col("dst").alias("url")).agg(F.bit_or(flag).alias("flags"))
+    from_flagged = links.where(F.col("src").isin(flagged))
+    flags = from_flagged.groupBy(F.col("dst").alias("url")).agg(F.bit_or(flag).alias("flags"))
     number = F.when(F.col("in_degree") <= quiet_degree, -1).otherwise(1) * (F.monotonically_increasing_id() + 1)
     code = number * (1 << _FLAG_BITS) + F.coalesce("flags", F.lit(0))
     return targets.join(flags.hint("merge"), "url", "left").select(code.alias("code"), "url")

@@ -75,7 +75,10 @@ def uneven_lines(measured: DataFrame) -> DataFrame:
 
 def uneven_line_report(exports: Mapping[str, DataFrame]) -> DataFrame:
     """The uneven lines of several exports, each under its ``dump_name``."""
-    reports = [uneven_lines(measure_lines(lines)).select(F.lit(name).alias("dump_name"), "*") for name, lines in exports.items()]
+    reports = [
+        uneven_lines(measure_lines(lines)).select(F.lit(name).alias("dump_name"), "*")
+        for name, lines in exports.items()
+    ]
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -77,10 +77,10 @@ def ngrams_across_texts(texts: DataFrame, column: str, order: Sequence[str], siz
 def ngram_sequence(texts: DataFrame, column: str, order: Sequence[str], n: int = 2) -> DataFrame:
     """Every ``ngram`` of the texts read as one, with ``pos``, the place of its first word from 1."""
     check_ngram_size(n)
-    kept = [F.col(column), F.regexp_count(column, F.lit(WORD)).alias("length"), first_words(column, n - 1).alias("head")]
+    length, head = F.regexp_count(column, F.lit(WORD)).alias("length"), first_words(column, n - 1).alias("head")
     folds = {"words_before": sum_before(F.col("length")), "following": items_after(F.col("head"), n - 1)}
     return (
-        _scan_texts(texts, column, order, kept, folds)
+        _scan_texts(texts, column, order, [F.col(column), length, head], folds)
         .select("words_before", F.concat(words(column), "following").alias("words"))
         .select("words_before", F.posexplode(token_windows(F.col("words"), n)).alias("index", "window"))
         .select((F.col("words_before") + F.col("index") + 1).alias("pos"), "window.*")

@@ -179,7 +179,7 @@ def converged_pagerank(
             for _ in range(_STEPS_PER_CHECK):
                 moved = walk.step(moved, jump)
             moved, measured = checkpoint_and_measure(
-                moved.join(ranks.select("id", F.col("rank").alias("before")).hint("merge"), "id"),
+                _beside(moved, ranks),
                 total=F.sum("rank"),
                 linking=_linking_rank(),
                 change=F.max(F.abs(F.col("rank") - F.col("before"))),
@@ -200,6 +200,12 @@ def converged_pagerank(
                 extrapolations, last_change = extrapolations + 1, None
 
 
+def _beside(ranks: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The ranks with the earlier ones as ``before``. A join would square the plan's size estimate each time."""
+    both = ranks.unionByName(earlier.select("id", F.col("rank").alias("before")), allowMissingColumns=True)
+    return both.groupBy("id").agg(*[F.max(name).alias(name) for name in ("out_degree", "rank", "before")])
+
+
 def _limit(before, after, decay: float):
     """Where a value ends up if each further change is ``decay`` times the one before it."""
     return (after - decay * before) / (1 - decay)

@@ -67,8 +67,8 @@ def quake_reports_by_place(
 
     The inputs are the three cleaned exports. Each is filtered and freed of repeats before any join.
     """
-    tweet_id = present(F.col("tweet_id")).alias("tweet_id")
-    reports = match_keywords(tweets, "tweet_text", keywords).select(tweet_id, present(F.col("user_id")).alias("user_id"))
+    tweet_id, user_id = (present(F.col(name)).alias(name) for name in ("tweet_id", "user_id"))
+    reports = match_keywords(tweets, "tweet_text", keywords).select(tweet_id, user_id)
     places = geo.select(tweet_id, "country", present(F.col("place")).alias("place")).dropna()
     verified = users.where(F.col("verified") == "1").select("user_id", F.lit(True).alias("is_verified"))
     located = many_to_many_join(checkpoint(reports.distinct()), checkpoint(places.distinct()), ["tweet_id"])

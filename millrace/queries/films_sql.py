@@ -63,7 +63,8 @@ FROM ({_with_credit_fields(f"SELECT *, {_AFTER_TAB} AS credit FROM ({_CAST_BODY}
 INGEST_ACTOR_LISTS = f"""
 SELECT file_name, line_no, star, {_CREDIT_FIELDS}, if(list_kind = 'actors', 'MALE', 'FEMALE') AS gender
 FROM ({_CAST_LINES}) WHERE star <> '' AND title IS NOT NULL
-QUALIFY line_no = min(line_no) OVER (PARTITION BY file_name, block, title, title_year, title_type, char_name, billing)"""
+QUALIFY line_no = min(line_no)
+        OVER (PARTITION BY file_name, block, title, title_year, title_type, char_name, billing)"""
 
 INGEST_RATING_LIST = f"""
 SELECT file_name, line_no, dist, votes, score, title, title_year, title_num, title_type, episode

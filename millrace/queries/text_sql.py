@@ -4,7 +4,9 @@ from millrace.queries.common_sql import word_list
 
 
 def _word_counts(texts: str) -> str:
-    return f"SELECT word, count(*) AS cnt FROM (SELECT unnest({word_list('text')}) AS word FROM ({texts}) t(text)) GROUP BY word"
+    return f"""
+    SELECT word, count(*) AS cnt
+    FROM (SELECT unnest({word_list("text")}) AS word FROM ({texts}) t(text)) GROUP BY word"""
 
 
 def _ngrams(texts: str, order: str, n: int, across: bool) -> str:
@@ -68,7 +70,8 @@ FROM ({EXTRACT_NGRAMS}) GROUP BY ngram"""
 _DOCUMENT_TEXTS = "(SELECT doc_id, text AS abstract FROM documents)"
 
 NGRAM_COUNT_PER_DOCUMENT = " UNION ALL ".join(
-    f"SELECT {n} AS n, ngram, count(*) AS cnt FROM ({_ngrams(_DOCUMENT_TEXTS, 'doc_id', n, across=False)}) GROUP BY ngram"
+    f"""SELECT {n} AS n, ngram, count(*) AS cnt
+        FROM ({_ngrams(_DOCUMENT_TEXTS, "doc_id", n, across=False)}) GROUP BY ngram"""
     for n in (2, 3)
 )
 

@@ -48,7 +48,16 @@ CLEAN_USERS = _cleaned(
 )
 
 _GEO_FIELDS = _cleaned(
-    "tweet_dump", 34, seen_at=1, written_at=2, tweet_id=3, latitude=28, longitude=29, place=31, place_kind=32, country=33
+    "tweet_dump",
+    34,
+    seen_at=1,
+    written_at=2,
+    tweet_id=3,
+    latitude=28,
+    longitude=29,
+    place=31,
+    place_kind=32,
+    country=33,
 )
 
 CLEAN_GEO = f"""
@@ -109,4 +118,5 @@ QUAKE_AUTHORS_STREAM = f"""
 SELECT topic, partition_no, msg_offset, event_ts, user_id, screen_name, followers, home_place
 FROM (SELECT *, {_AUTHOR} AS user_id FROM ({QUAKE_TWEETS_STREAM}))
 LEFT JOIN (SELECT * FROM ({CLEAN_USERS})
-           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY file_name DESC, line_no DESC) = 1) USING (user_id)"""
+           QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY file_name DESC, line_no DESC) = 1)
+USING (user_id)"""

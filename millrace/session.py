@@ -17,6 +17,9 @@ SETTINGS = {
     # Iterative jobs checkpoint every step; Spark drops each checkpoint once nothing reads it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Generated code is compiled once and shared, also with the sessions that streams run in.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site costs milliseconds for every Column that is built.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

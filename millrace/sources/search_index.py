@@ -8,12 +8,12 @@ from millrace.operators.indexing import SearchIndex, attach_ranks, build_posting
 from millrace.plans.checkpoints import checkpoint_and_measure
 from millrace.sources.delimited import parse_records
 from millrace.sources.lines import Paths, read_sequenced_lines
-from millrace.sources.stored import StoredTable, summed_by
+from millrace.sources.stored import Layout, summed_by
 
-DOCUMENTS = "article_id bigint, url string, title string, abstract string, modified bigint, page_rank double"
-POSTINGS = "field_name string, term string, article_id bigint, tf bigint, dl bigint"
-TERMS = "field_name string, term string, df bigint, total_tf bigint"
-FIELDS = "field_name string, n_docs bigint, total_dl bigint"
+DOCUMENTS = Layout("article_id bigint, url string, title string, abstract string, modified bigint, page_rank double")
+POSTINGS = Layout("field_name string, term string, article_id bigint, tf bigint, dl bigint")
+TERMS = Layout("field_name string, term string, df bigint, total_tf bigint", summed_by("field_name", "term"))
+FIELDS = Layout("field_name string, n_docs bigint, total_dl bigint", summed_by("field_name"))
 
 
 def read_articles(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -38,10 +38,10 @@ class StoredIndex:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._documents = StoredTable(spark, f"{path}/documents", DOCUMENTS)
-        self._postings = StoredTable(spark, f"{path}/postings", POSTINGS)
-        self._terms = StoredTable(spark, f"{path}/terms", TERMS, summed_by("field_name", "term"))
-        self._fields = StoredTable(spark, f"{path}/fields", FIELDS, summed_by("field_name"))
+        self._documents = DOCUMENTS.at(spark, f"{path}/documents")
+        self._postings = POSTINGS.at(spark, f"{path}/postings")
+        self._terms = TERMS.at(spark, f"{path}/terms")
+        self._fields = FIELDS.at(spark, f"{path}/fields")
 
     def has_documents(self) -> bool:
         """Whether documents are stored, be they searchable yet or not."""

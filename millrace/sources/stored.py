@@ -5,7 +5,7 @@ renamed, overwritten or deleted, so the layout is safe on object stores and unde
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +18,8 @@ from millrace.sources.folders import child_names, is_finished
 # A keyed table is consolidated after this many batches, which bounds what a reader has to merge.
 SNAPSHOT_INTERVAL = 32
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class _Write(NamedTuple):
     kind: str
@@ -25,19 +27,33 @@ class _Write(NamedTuple):
     attempt: int
 
 
+@dataclass(frozen=True)
+class Layout:
+    """What a stored table holds.
+
+    A keyed table has a ``merge`` function, which reduces rows from several batches to one per key; a
+    batch must be reduced already. Storing a batch thus costs only its own size.
+    """
+
+    schema: str
+    merge: Transform | None = None
+
+    def at(self, spark: SparkSession, path: str) -> "StoredTable":
+        """The table of this layout in a folder, which need not exist yet."""
+        return StoredTable(spark, path, self)
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A folder of numbered batches of rows, with one writer at a time.
 
     ``batch-7-0`` is the first attempt to store batch 7, and ``snapshot-7-0`` holds the whole table
-    as of that batch. A keyed table has a ``merge`` function, which reduces rows from several batches
-    to one per key; a batch must be reduced already. Storing a batch thus costs only its own size.
+    as of that batch.
     """
 
     spark: SparkSession
     path: str
-    schema: str
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    layout: Layout
 
     def last_batch(self) -> int | None:
         """The number of the newest finished batch, if there is one."""
@@ -53,28 +69,28 @@ class StoredTable:
         if self.has_batch(batch):
             return
         self._write("batch", batch, rows)
-        if self.merge and (batch + 1) % SNAPSHOT_INTERVAL == 0:
+        if self.layout.merge and (batch + 1) % SNAPSHOT_INTERVAL == 0:
             self.replace(batch, self.read())
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Store the rows as the whole table as of the numbered batch."""
         self._write("snapshot", batch, rows)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as of batch ``through``, or as it is now."""
-        folders = []
+    def read(self, through: int | None = None, only: Transform = lambda rows: rows) -> DataFrame:
+        """The table as of batch ``through``, or as it is now. ``only`` may drop keys before they are merged."""
+        writes = []
         for write in self._newest_first():
             if (through is None or write.batch <= through) and self._is_finished(write):
-                folders.append(self._folder(write))
+                writes.append(write)
                 if write.kind == "snapshot":
                     break
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return self.merge(rows) if self.merge and len(folders) > 1 else rows
+        rows = only(self._rows(writes))
+        return self.layout.merge(rows) if self.layout.merge and len(writes) > 1 else rows
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that were stored as the numbered batch."""
         attempts = [write for write in self._newest_first() if write[:2] == ("batch", batch)]
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, filter(self._is_finished, attempts)))
+        return self._rows(filter(self._is_finished, attempts))
 
     def build_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, built first unless an earlier run has finished it."""
@@ -82,6 +98,9 @@ class StoredTable:
             self.add(0, build())
         return self.read()
 
+    def _rows(self, writes: Iterable[_Write]) -> DataFrame:
+        return self.spark.read.schema(self.layout.schema).parquet(*map(self._folder, writes))
+
     def _newest_first(self) -> list[_Write]:
         names = (re.fullmatch(r"(batch|snapshot)-(\d+)-(\d+)", name) for name in child_names(self.spark, self.path))
         writes = [_Write(name[1], int(name[2]), int(name[3])) for name in names if name]
@@ -96,12 +115,12 @@ class StoredTable:
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
         earlier = [write.attempt for write in self._newest_first() if write[:2] == (kind, batch)]
         write = _Write(kind, batch, max(earlier, default=-1) + 1)
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.layout.schema)]
         writer = rows.select(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(self._folder(write))
 
 
-def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+def summed_by(*keys: str) -> Transform:
     """The merge function of a table whose batches are increments: it adds up all other columns."""
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -110,7 +129,7 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return merge
 
 
-def latest_by(version: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
+def latest_by(version: str, *keys: str) -> Transform:
     """The merge function of a table whose batches are upserts: the highest ``version`` wins."""
 
     def merge(rows: DataFrame) -> DataFrame:

@@ -1,18 +1,16 @@
 """A stored user directory that follows its log of calls."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from millrace.operators.directory import directory_entries, latest_entries, refused_calls
 from millrace.sources.schemas import DIRECTORY_CALLS
-from millrace.sources.stored import StoredTable
+from millrace.sources.stored import Layout
 from millrace.streaming.sinks import for_each_batch
 
-ENTRIES = "username string, present boolean, realname string, host_name string, port int, last_seq bigint"
-
-
-def refused_table(spark: SparkSession, output: str) -> StoredTable:
-    """The calls that ``track_directory`` has set aside."""
-    return StoredTable(spark, f"{output}/refused", DIRECTORY_CALLS)
+ENTRIES = Layout(
+    "username string, present boolean, realname string, host_name string, port int, last_seq bigint", latest_entries
+)
+REFUSED_CALLS = Layout(DIRECTORY_CALLS)
 
 
 def track_directory(calls: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -20,8 +18,8 @@ def track_directory(calls: DataFrame, output: str, every: str | None = None) ->
 
     The highest sequence number wins and removals are kept, so calls may come late or twice.
     """
-    entries = StoredTable(calls.sparkSession, f"{output}/entries", ENTRIES, latest_entries)
-    refused = refused_table(calls.sparkSession, output)
+    entries = ENTRIES.at(calls.sparkSession, f"{output}/entries")
+    refused = REFUSED_CALLS.at(calls.sparkSession, f"{output}/refused")
 
     def store(batch: DataFrame, number: int) -> None:
         refused.add(number, refused_calls(batch))

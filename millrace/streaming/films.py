@@ -7,14 +7,10 @@ from millrace.operators.costars import casts, counts_between, counts_within
 from millrace.operators.series import series_episodes
 from millrace.operators.words import merge_counts
 from millrace.plans.checkpoints import checkpoint
-from millrace.plans.joins import lookup_join
-from millrace.sources.stored import StoredTable, summed_by
+from millrace.plans.joins import Lookup
+from millrace.sources.stored import Layout, summed_by
 from millrace.streaming.sinks import for_each_batch, merge_batches
 
-SERIES_SCORES = "series string, n_ratings bigint, total_score double, best_rating double"
-CASTS = "movie struct<title: string, title_year: int, title_num: string>, star string, credits bigint"
-PAIR_COUNTS = "star1 string, star2 string, cnt bigint"
-
 
 def _merge_scores(scores: DataFrame) -> DataFrame:
     return scores.groupBy("series").agg(
@@ -24,6 +20,14 @@ def _merge_scores(scores: DataFrame) -> DataFrame:
     )
 
 
+SERIES_SCORES = Layout("series string, n_ratings bigint, total_score double, best_rating double", _merge_scores)
+CASTS = Layout(
+    "movie struct<title: string, title_year: int, title_num: string>, star string, credits bigint",
+    summed_by("movie", "star"),
+)
+PAIR_COUNTS = Layout("star1 string, star2 string, cnt bigint", merge_counts)
+
+
 def track_series(ratings: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep each series' number of episode ratings, their mean and the best one, and return them."""
 
@@ -31,7 +35,7 @@ def track_series(ratings: DataFrame, output: str, every: str | None = None) -> D
         single = {"n_ratings": F.lit(1), "total_score": F.col("score"), "best_rating": F.col("score")}
         return _merge_scores(batch.withColumns(single))
 
-    table = StoredTable(ratings.sparkSession, output, SERIES_SCORES, _merge_scores)
+    table = SERIES_SCORES.at(ratings.sparkSession, output)
     return merge_batches(series_episodes(ratings), changes, table, every).select(
         "series", "n_ratings", (F.col("total_score") / F.col("n_ratings")).alias("avg_rating"), "best_rating"
     )
@@ -43,16 +47,16 @@ def track_costars(credits: DataFrame, output: str, every: str | None = None) ->
     The casts are stored beside the counts. A batch adds the pairs among its own credits and those
     between them and the earlier credits of the same movies; earlier pairs are not formed again.
     """
-    spark = credits.sparkSession
-    stored_casts = StoredTable(spark, f"{output}/casts", CASTS, summed_by("movie", "star"))
-    stored_counts = StoredTable(spark, f"{output}/counts", PAIR_COUNTS, merge_counts)
+    stored_casts = CASTS.at(credits.sparkSession, f"{output}/casts")
+    stored_counts = PAIR_COUNTS.at(credits.sparkSession, f"{output}/counts")
 
     def store(batch: DataFrame, number: int) -> None:
         stored_casts.add(number, casts(batch))
         new = stored_casts.read_batch(number)
         added = counts_within(new)
         if number > 0:
-            earlier = lookup_join(stored_casts.read(through=number - 1), new.select("movie").distinct(), ["movie"], "left_semi")
+            movies = Lookup.of(new.select("movie").distinct())
+            earlier = stored_casts.read(number - 1, lambda rows: movies.join_to(rows, ["movie"], "left_semi"))
             added = merge_counts(added, counts_between(new, checkpoint(earlier)))
         stored_counts.add(number, added)
 

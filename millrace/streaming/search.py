@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from millrace.operators.indexing import build_documents
 from millrace.sources.search_index import StoredIndex
-from millrace.sources.stored import StoredTable
+from millrace.sources.stored import Layout
 from millrace.streaming.sinks import for_each_batch
 
 
@@ -19,7 +19,7 @@ def extend_index(articles: DataFrame, index_path: str, every: str | None = None)
         return spark.range(free, free + 1, numPartitions=1)
 
     # The stream numbers its batches from 0, so it remembers where in the index its first one went.
-    first_batch = StoredTable(spark, f"{index_path}/_first_batch", "id bigint").build_once(next_free_batch).first().id
+    first_batch = Layout("id bigint").at(spark, f"{index_path}/_first_batch").build_once(next_free_batch).first().id
 
     def store(batch: DataFrame, number: int) -> None:
         index.index_documents(build_documents(batch), first_batch + number)

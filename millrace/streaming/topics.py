@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.sources.folders import stream_files
 from millrace.sources.schemas import TOPIC_RECORDS
-from millrace.sources.stored import StoredTable
+from millrace.sources.stored import Layout
 from millrace.streaming.sinks import run
 
 EARLIEST = "earliest"
@@ -60,7 +60,7 @@ def read_topic(spark: SparkSession, topic: str, starting: str = EARLIEST, consum
     if consumer is None:
         raise ValueError("starting a folder at its latest record needs the consumer's output folder")
     arrival = F.unix_micros("_metadata.file_modification_time")
-    subscription = StoredTable(spark, f"{consumer}/_subscription", "after bigint").build_once(
+    subscription = Layout("after bigint").at(spark, f"{consumer}/_subscription").build_once(
         lambda: spark.read.schema(TOPIC_RECORDS).parquet(topic).agg(F.max(arrival).alias("after"))
     )
     return records.where(arrival > (subscription.first().after or 0))

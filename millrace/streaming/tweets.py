@@ -16,15 +16,28 @@ from millrace.operators.tweets import QUAKE_KEYWORDS, match_keywords, record_aut
 from millrace.operators.words import merge_counts, word_counts
 from millrace.plans.checkpoints import checkpoint
 from millrace.plans.joins import Lookup, lookup_join
-from millrace.sources.schemas import WORD_COUNTS
-from millrace.sources.stored import StoredTable, latest_by
+from millrace.sources import schemas
+from millrace.sources.stored import Layout, latest_by
 from millrace.streaming.sinks import append_files, merge_batches, upsert_aggregate
 from millrace.streaming.topics import write_topic
 
-KEYWORD_COUNTS = "window_start timestamp, keyword string, cnt bigint"
-WINDOW_SHARES = "window_start timestamp, n_records bigint, n_matches bigint, match_share double, flagged boolean"
-HOURLY_AUTHORS = "window_start timestamp, n_matches bigint, approx_authors bigint"
-AUTHORED_RECORDS = (
+# A window is a burst from this many matching records and this share of all its records.
+BURST_MATCHES = 3
+BURST_SHARE = 0.25
+
+WORD_COUNTS = Layout(schemas.WORD_COUNTS, merge_counts)
+# A window's count only ever rises, so it tells which version of the window is the newest.
+KEYWORD_COUNTS = Layout(
+    "window_start timestamp, keyword string, cnt bigint", latest_by("cnt", "window_start", "keyword")
+)
+WINDOW_SHARES = Layout(
+    "window_start timestamp, n_records bigint, n_matches bigint, match_share double, flagged boolean",
+    latest_by("n_records", "window_start"),
+)
+HOURLY_AUTHORS = Layout(
+    "window_start timestamp, n_matches bigint, approx_authors bigint", latest_by("n_matches", "window_start")
+)
+AUTHORED_RECORDS = Layout(
     "topic string, partition_no bigint, msg_offset bigint, event_ts timestamp, "
     "user_id string, screen_name string, followers string, home_place string"
 )
@@ -59,7 +72,7 @@ def drop_resent_records(
 
 def count_words(records: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep a running count of the words in the tweets' texts."""
-    table = StoredTable(records.sparkSession, output, WORD_COUNTS, merge_counts)
+    table = WORD_COUNTS.at(records.sparkSession, output)
     return merge_batches(records, lambda batch: word_counts(batch, record_text()), table, every)
 
 
@@ -74,8 +87,7 @@ def count_keywords(
         .agg(F.count("*").alias("cnt"))
         .withColumn("window_start", F.col("window.start"))
     )
-    table = StoredTable(records.sparkSession, output, KEYWORD_COUNTS, latest_by("cnt", "window_start", "keyword"))
-    return upsert_aggregate(counts, table, every)
+    return upsert_aggregate(counts, KEYWORD_COUNTS.at(records.sparkSession, output), every)
 
 
 def flag_bursts(
@@ -83,8 +95,8 @@ def flag_bursts(
     output: str,
     every: str | None = None,
     keywords: Sequence[str] = QUAKE_KEYWORDS,
-    min_matches: int = 3,
-    min_share: float = 0.25,
+    min_matches: int = BURST_MATCHES,
+    min_share: float = BURST_SHARE,
 ) -> DataFrame:
     """Flag the ten-minute windows, one every five minutes, in which many records mention a keyword.
 
@@ -98,7 +110,7 @@ def flag_bursts(
         .withColumns({"window_start": F.col("window.start"), "match_share": F.col("n_matches") / F.col("n_records")})
         .withColumn("flagged", (F.col("n_matches") >= min_matches) & (F.col("match_share") >= min_share))
     )
-    table = StoredTable(records.sparkSession, output, WINDOW_SHARES, latest_by("n_records", "window_start"))
+    table = WINDOW_SHARES.at(records.sparkSession, output)
     return upsert_aggregate(windows, table, every).where("flagged").drop("flagged")
 
 
@@ -113,8 +125,7 @@ def count_authors(
         .agg(F.count("*").alias("n_matches"), authors.alias("approx_authors"))
         .withColumn("window_start", F.col("window.start"))
     )
-    table = StoredTable(records.sparkSession, output, HOURLY_AUTHORS, latest_by("n_matches", "window_start"))
-    return upsert_aggregate(hours, table, every)
+    return upsert_aggregate(hours, HOURLY_AUTHORS.at(records.sparkSession, output), every)
 
 
 def add_authors(
@@ -139,5 +150,5 @@ def add_authors(
         return lookup_join(batch, authors, ["user_id"], "left")
 
     reports = match_keywords(records, "msg_value", keywords).withColumn("user_id", record_author())
-    table = StoredTable(records.sparkSession, output, AUTHORED_RECORDS)
+    table = AUTHORED_RECORDS.at(records.sparkSession, output)
     return merge_batches(reports.drop("msg_key", "msg_value"), enriched, table, every)

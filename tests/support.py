@@ -4,13 +4,17 @@ import gzip
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -91,8 +95,30 @@ def write_file(path: Path, lines: Iterable[str]) -> str:
     return str(path)
 
 
+def write_table(path: Path, rows: Iterable[tuple], schema: str) -> str:
+    """Write tuples to a Parquet file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schema), path)
+    return str(path)
+
+
 def written_lines(folder: Path | str) -> list[str]:
     """The lines of a job's output files, taken in the order of their names."""
-    parts = sorted(Path(folder).glob("part-*"))
-    content = b"".join(gzip.decompress(part.read_bytes()) if part.suffix == ".gz" else part.read_bytes() for part in parts)
-    return content.decode().split("\n")[:-1]
+
+    def content(part: Path) -> bytes:
+        return gzip.decompress(part.read_bytes()) if part.suffix == ".gz" else part.read_bytes()
+
+    return b"".join(map(content, sorted(Path(folder).glob("part-*")))).decode().split("\n")[:-1]
+
+
+def plan_text(result: DataFrame) -> str:
+    """The physical plan of a DataFrame."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that lies in the fullest partition."""
+    sizes = [size for _, size in tuples(result.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
