@@ -1,7 +1,6 @@
 """Jobs on a link graph, given as lines of source, tab and target. Further fields are ignored."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from millrace.jobs._reports import Report, first_lines, set_aside, write_table
 from millrace.operators import links
@@ -38,13 +37,12 @@ def converge_pagerank(
     spark: SparkSession, edges: str, work: str, output: str, damping: float = DAMPING, tolerance: float = 1e-3
 ) -> Report:
     """Like pagerank, but until the ranks settle. It continues from the ranks kept in the work folder."""
-    saved = Layout(f"{PAGE_RANKS}, change double").at(spark, work)
-    start = None
-    if (iterations := saved.last_batch()) is not None:
-        start = Progress(saved.read().drop("change"), iterations, saved.read().first().change)
+    saved = Layout(PAGE_RANKS).at(spark, work)
+    iterations = saved.last_batch()
+    start = None if iterations is None else Progress(saved.read(), iterations)
 
     def save(progress: Progress) -> None:
-        saved.replace(progress.iterations, progress.ranks.withColumn("change", F.lit(progress.change)))
+        saved.replace(progress.iterations, progress.ranks)
 
     graph, short_lines = read_edges(spark, edges)
     result = ranking.converged_pagerank(graph, damping, tolerance, start, save)
@@ -52,6 +50,7 @@ def converge_pagerank(
         "pages": write_tsv(result.ranks, output),
         "iterations": result.iterations,
         "last_change": result.change,
+        "error_bound": result.error,
         "short_lines": set_aside(short_lines, output),
     }
 

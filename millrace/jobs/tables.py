@@ -2,14 +2,12 @@
 
 from pyspark.sql import SparkSession
 
-from millrace.discovery import public_functions
 from millrace.jobs._reports import Report, write_table
-from millrace.queries import accidents, directory, films, graphs, search, text, tweets
+from millrace.queries.catalog import QUERIES
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str) -> Report:
     """Run one of the functions in millrace.queries and write its result to Parquet."""
-    known = public_functions(text, films, accidents, tweets, directory, search, graphs)
-    if name not in known:
-        raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(known))}")
-    return {"rows_written": write_table(known[name](spark, tables), output)}
+    if name not in QUERIES:
+        raise ValueError(f"there is no query {name}; choose from {', '.join(sorted(QUERIES))}")
+    return {"rows_written": write_table(QUERIES[name](spark, tables), output)}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.fields import field_count, split_fields, strip
-from millrace.operators.lines import FILE_ORDER
+from millrace.operators.lines import FILE_ORDER, near_start
 from millrace.plans.joins import lookup_join
 
 # The layout of the exports: how they spell a missing value, and the place of each kept field, from 0.
@@ -62,7 +62,7 @@ def present(value: Column) -> Column:
 def measure_lines(lines: DataFrame) -> DataFrame:
     """Add ``expected_fields``, the width of the line's file, and ``found_fields``, the line's own."""
     found = field_count(F.col("line_text"))
-    widths = lines.groupBy("file_name").agg(F.min_by(found, "line_no").alias("expected_fields"))
+    widths = near_start(lines, 1).groupBy("file_name").agg(F.min_by(found, "line_no").alias("expected_fields"))
     return lookup_join(lines, widths, ["file_name"]).select(
         *FILE_ORDER, "expected_fields", found.alias("found_fields"), "line_text"
     )

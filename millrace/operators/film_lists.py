@@ -96,7 +96,7 @@ def parse_rating_lists(lines: DataFrame, header_lines: int = RATING_HEADER_LINES
 def accepted_credits(parsed: DataFrame) -> DataFrame:
     """The credits table from parsed cast lists, without the repeats inside a block."""
     credits = parsed.where(F.col("reason").isNull()).select(*FILE_ORDER, "star", *CREDIT_FIELDS, "gender", "block")
-    return dedupe_credits(credits, ["file_name", "block"], ["line_no"]).drop("block")
+    return dedupe_credits(credits, ["block", "file_name"], ["line_no"]).drop("block")
 
 
 def accepted_ratings(parsed: DataFrame) -> DataFrame:

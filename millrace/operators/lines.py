@@ -20,11 +20,21 @@ def sort_lines(lines: DataFrame, reverse: bool = False) -> DataFrame:
     return number_rows(lines, text_order(reverse)).select("pos", "line_text")
 
 
+def near_start(lines: DataFrame, k: int) -> DataFrame:
+    """Lines that include the first ``k`` of each file, chosen by a filter that lets the scan skip the others.
+
+    Line numbers are distinct, so a file's k-th can exceed ``k`` only by as many as are missing.
+    """
+    missing = lines.groupBy("file_name").agg((F.max("line_no") - F.count("*")).alias("missing"))
+    (most_missing,) = missing.agg(F.max("missing")).first()
+    return lines.where(F.col("line_no") <= k + (most_missing or 0))
+
+
 def head(lines: DataFrame, k: int | None) -> DataFrame:
     """The first ``k`` lines of each file. A missing, zero or negative ``k`` keeps everything."""
     if k is None or k <= 0:
         return lines
-    return top_per_group(lines, ["file_name"], ["line_no"], k).drop("pos")
+    return top_per_group(near_start(lines, k), ["file_name"], ["line_no"], k).drop("pos")
 
 
 def run_lengths(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.plans.joins import lookup_join
+
 
 def _is_edge() -> Column:
     return F.coalesce((F.col("src") != "") & (F.col("dst") != ""), F.lit(False))
@@ -84,3 +86,9 @@ def missing_targets(links: DataFrame, documents: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("links"), F.count_distinct("src").alias("linking_pages"))
     )
     return demand.join(documents.select("url").distinct(), "url", "left_anti")
+
+
+def orphans(documents: DataFrame, links: DataFrame) -> DataFrame:
+    """The documents that no other page links to, and that PageRank therefore cannot lift in a search."""
+    targets = edges(links).where(F.col("src") != F.col("dst")).select(F.col("dst").alias("url")).distinct()
+    return lookup_join(documents, targets, ["url"], "left_anti").select(*documents.columns)

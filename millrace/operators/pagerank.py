@@ -24,6 +24,8 @@ ITERATIONS = 10
 DAMPING = 0.85
 
 _STEPS_PER_CHECK = 3
+# Below this, rounding alone could keep the ranks moving.
+_MIN_TOLERANCE = 1e-9
 # Plain updates always converge, so extrapolation, which is only a guess, is tried a few times at most.
 _MAX_EXTRAPOLATIONS = 3
 
@@ -137,20 +139,29 @@ def pagerank(
 
 @dataclass(frozen=True)
 class Progress:
-    """Ranks on their way to convergence. ``change`` is the last one, in units of a page's share of the jumps."""
+    """Ranks on their way to convergence.
+
+    ``change`` is the largest share by which a rank moved since the last check, and ``error`` the
+    largest share by which one can still be off.
+    """
 
     ranks: DataFrame
     iterations: int
-    change: float
+    change: float = math.inf
+    error: float = math.inf
 
-    def is_within(self, tolerance: float) -> bool:
-        """Whether every rank is certain to be within ``tolerance`` times its limit.
 
-        A limit is what a page receives of everyone's jump share over all path lengths, and its error
-        is what it receives in the same way of everyone's last change. A change of c jump shares thus
-        leaves a relative error of at most c, which scaling the sum back to 1 can about double.
-        """
-        return 2 * self.change <= tolerance * (1 - self.change)
+def _error_bound(walk: _Walk, jump: float) -> Column:
+    """The largest share by which a rank can be off, given how far each has just moved.
+
+    A limit is what a page receives of everyone's jump over paths of all lengths, and its error is what
+    it receives in the same way of everyone's last move. Moves of up to c jumps thus leave an error of
+    c. So do moves of up to c / horizon of each rank, as longer paths carry less than one jump in all.
+    Allowing for both doubles the error, and scaling the ranks back to a sum of 1 can double it again.
+    """
+    decay = walk.damping**_STEPS_PER_CHECK
+    horizon = (1 - math.log(jump)) / (1 - decay)
+    return 4 * F.max(F.abs(F.col("rank") - F.col("before")) / (jump + F.abs("rank") / horizon))
 
 
 def converged_pagerank(
@@ -166,14 +177,14 @@ def converged_pagerank(
     shrinks by just the damping factor, what remains of it is a geometric series, and is added at once
     (Haveliwala and others, "Computing PageRank using Power Extrapolation", 2003).
     """
-    if damping >= 1 or tolerance <= 0:
-        raise ValueError("ranks only settle with a damping below 1 and a tolerance above 0")
+    if damping >= 1 or tolerance < _MIN_TOLERANCE:
+        raise ValueError(f"ranks only settle with a damping below 1 and a tolerance from {_MIN_TOLERANCE}")
     slowest_decay = damping**_STEPS_PER_CHECK
     with _random_walk(links, damping) as walk:
         ranks, linking_rank = _saved(walk.by_id(start.ranks)) if start else walk.start()
         if not walk.landing_pages:
-            return Progress(walk.by_url(ranks), 0, 0.0)
-        iterations, last_change, extrapolations = start.iterations if start else 0, None, 0
+            return Progress(walk.by_url(ranks), 0, change=0.0, error=0.0)
+        iterations, last_error, extrapolations = start.iterations if start else 0, None, 0
         while True:
             jump, moved = walk.jump(min(linking_rank, 1.0)), ranks
             for _ in range(_STEPS_PER_CHECK):
@@ -182,22 +193,23 @@ def converged_pagerank(
                 _beside(moved, ranks),
                 total=F.sum("rank"),
                 linking=_linking_rank(),
-                change=F.max(F.abs(F.col("rank") - F.col("before"))),
+                change=F.max(F.abs(1 - F.try_divide("before", "rank"))),
+                error=_error_bound(walk, jump),
             )
             iterations += _STEPS_PER_CHECK
             ranks = moved.withColumn("rank", F.col("rank") / measured["total"])
-            progress = Progress(walk.by_url(ranks), iterations, measured["change"] / jump)
+            progress = Progress(walk.by_url(ranks), iterations, measured["change"], measured["error"])
             on_progress(progress)
-            if progress.is_within(tolerance):
+            if progress.error * (1 + tolerance) <= tolerance:
                 return progress
 
             linking_before, linking_rank = linking_rank, measured["linking"] / measured["total"]
-            is_geometric = last_change and math.isclose(progress.change / last_change, slowest_decay, rel_tol=0.1)
-            last_change = progress.change
+            is_geometric = last_error and math.isclose(progress.error / last_error, slowest_decay, rel_tol=0.1)
+            last_error = progress.error
             if is_geometric and extrapolations < _MAX_EXTRAPOLATIONS:
                 ranks = ranks.withColumn("rank", _limit(F.col("before"), F.col("rank"), slowest_decay))
                 linking_rank = _limit(linking_before, linking_rank, slowest_decay)
-                extrapolations, last_change = extrapolations + 1, None
+                extrapolations, last_error = extrapolations + 1, None
 
 
 def _beside(ranks: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -169,6 +169,17 @@ def compare_rankings(
     return hits.groupBy("query_id", "article_id", "url").agg(*places)
 
 
+def match_counts(index: SearchIndex, queries: DataFrame) -> DataFrame:
+    """For every query, also one without hits, all its ``matches`` and the ``title_matches`` among them."""
+    in_title = F.bool_or(F.col("field_name") == "title").alias("in_title")
+    matches = term_contributions(index, queries).groupBy("query_id", "article_id").agg(in_title)
+    return (
+        matches.unionByName(queries.select("query_id"), allowMissingColumns=True)
+        .groupBy("query_id")
+        .agg(F.count("article_id").alias("matches"), F.count_if("in_title").alias("title_matches"))
+    )
+
+
 def keywords(index: SearchIndex, field: str = "abstract", k: int = 5) -> DataFrame:
     """Each document's ``k`` most distinctive terms in a field, by ``weight``, which is tf times idf."""
     in_field = F.col("field_name") == field

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from millrace.functions.titles import TV_SERIES, title_key, title_label
 from millrace.operators.credits import of_type
 
+# How the name of an episode gives its season and number, as in "Pilot (#1.1)".
+_SEASON = r"\(#([0-9]+)\.[0-9]+\)"
+
 
 def series_episodes(ratings: DataFrame, merge_namesakes: bool = False) -> DataFrame:
     """``series``, ``episode`` and ``score`` for every scored episode. Mini-series do not count.
@@ -35,3 +38,13 @@ def series_summary(ratings: DataFrame) -> DataFrame:
             F.avg("score").alias("avg_rating"),
         )
     )
+
+
+def season_averages(ratings: DataFrame) -> DataFrame:
+    """``n_ratings`` and ``avg_rating`` per series and ``season``, which is null for unnumbered episodes."""
+    season = F.nullif(F.regexp_extract("episode", _SEASON, 1), F.lit("")).try_cast("int")
+    return (
+        series_episodes(ratings)
+        .groupBy("series", season.alias("season"))
+        .agg(F.count("*").alias("n_ratings"), F.avg("score").alias("avg_rating"))
+    )

@@ -1,6 +1,6 @@
 """Tweets as the records of a topic, and the earthquakes that they report.
 
-Whatever takes lines or records here is stateless and accepts a stream as well.
+Matching, stamping and describing work row by row, and accept a stream as well.
 """
 
 from collections.abc import Sequence
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.fields import field_at, field_count
 from millrace.functions.text import mentions_any
-from millrace.functions.times import utc_instant
+from millrace.functions.times import epoch_millis, utc_instant
 from millrace.operators.dumps import present
 from millrace.plans.checkpoints import checkpoint
 from millrace.plans.joins import lookup_join, many_to_many_join
+from millrace.plans.scans import max_before, scan
 
 # The words that mark a tweet as being about an earthquake.
 QUAKE_KEYWORDS = ("terremoto", "temblor", "sismo", "quake")
@@ -60,6 +61,26 @@ def describe_records(records: DataFrame) -> DataFrame:
     return records.select(*address, description.alias("description"))
 
 
+def record_lateness(records: DataFrame) -> DataFrame:
+    """Per partition of a topic table, its ``records``, the ``late_records`` and the ``longest_delay_ms``.
+
+    A record is late by as much as its event time lies before the newest one that arrived ahead of it.
+    The longest delay is what a watermark on that partition would have to allow.
+    """
+    partition, millis = ["topic", "partition_no"], F.col("millis")
+    arrivals = records.select(*partition, "msg_offset", epoch_millis(F.col("event_ts")).alias("millis"))
+    delay = F.greatest(F.col("newest") - millis, F.lit(0))
+    return (
+        scan(arrivals, "msg_offset", partition, {"newest": max_before(millis)})
+        .groupBy(*partition)
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(delay > 0).alias("late_records"),
+            F.max(delay).alias("longest_delay_ms"),
+        )
+    )
+
+
 def quake_reports_by_place(
     tweets: DataFrame, geo: DataFrame, users: DataFrame, keywords: Sequence[str] = QUAKE_KEYWORDS
 ) -> DataFrame:

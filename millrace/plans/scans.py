@@ -57,6 +57,17 @@ def sum_after(value: Column) -> Fold:
     return replace(sum_before(value), looks_ahead=True)
 
 
+def max_before(value: Column) -> Fold:
+    """The largest ``value`` of all earlier rows."""
+    return Fold(
+        value,
+        looks_ahead=False,
+        in_cell=lambda item, window: F.max(item).over(_passed(window)),
+        summarise=lambda item, position: F.max(item),
+        extend=F.greatest,
+    )
+
+
 def last_before(value: Column) -> Fold:
     """The nearest earlier ``value`` that is not null."""
     return Fold(
@@ -118,7 +129,12 @@ def scan(
     A pass may use the columns of earlier passes, and all passes share one shuffle of the rows.
     ``span`` is any range that covers the positions, for callers who have a cheap way to one.
     """
-    return _scan_level(rows, position, groups, passes, span or position_span(rows, position), ROW_CELL_BITS)
+    span = span or position_span(rows, position)
+    if not groups:
+        return _scan_level(rows, position, [], passes, span, ROW_CELL_BITS)
+    # As a struct, a group joins to itself even if it holds a null.
+    grouped = rows.withColumn("_group", F.struct(*groups))
+    return _scan_level(grouped, position, ["_group"], passes, span, ROW_CELL_BITS).drop("_group")
 
 
 def _scan_level(
@@ -130,29 +146,23 @@ def _scan_level(
     bits: int,
 ) -> DataFrame:
     first_cell, last_cell = (end >> bits for end in span)
-    number = F.shiftright(F.col(position).cast("long"), bits) - first_cell
-    rows = rows.withColumn("_cell", F.struct(*groups, number.alias("_number")))
-    cell = Window.partitionBy("_cell")
+    rows = rows.withColumn("_cell", F.shiftright(F.col(position).cast("long"), bits) - first_cell)
+    cell, cell_span = ["_cell", *groups], (0, last_cell - first_cell)
+
+    def in_cell(fold: Fold) -> Column:
+        towards_row = F.desc(position) if fold.looks_ahead else F.asc(position)
+        return fold.in_cell(fold.value, Window.partitionBy(*cell).orderBy(towards_row))
+
     for folds in passes:
-        summary = rows.groupBy("_cell").agg(
+        summaries = rows.groupBy(F.col("_cell").alias("_number"), *groups).agg(
             *[fold.summarise(fold.value, F.col(position)).alias(name) for name, fold in folds.items()]
         )
-        rows = rows.withColumns(
-            {
-                name: fold.in_cell(fold.value, cell.orderBy(F.desc(position) if fold.looks_ahead else position))
-                for name, fold in folds.items()
-            }
-        )
+        rows = rows.withColumns({name: in_cell(fold) for name, fold in folds.items()})
         if first_cell == last_cell:
             continue
-        beyond = _scan_level(
-            summary.select(F.col("_cell").alias("_summarised"), "_cell.*", *folds),
-            "_number",
-            groups,
-            [{name: replace(fold, value=F.col(name)) for name, fold in folds.items()}],
-            (0, last_cell - first_cell),
-            SUMMARY_CELL_BITS,
-        ).select(F.col("_summarised").alias("_cell"), F.struct(*folds).alias("_beyond"))
+        over_cells = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
+        scanned = _scan_level(summaries, "_number", groups, [over_cells], cell_span, SUMMARY_CELL_BITS)
+        beyond = scanned.select(F.col("_number").alias("_cell"), *groups, F.struct(*folds).alias("_beyond"))
         extended = {name: fold.extend(F.col(name), F.col("_beyond")[name]) for name, fold in folds.items()}
-        rows = rows.join(beyond.hint("merge"), "_cell").withColumns(extended).drop("_beyond")
+        rows = rows.join(beyond.hint("merge"), cell).withColumns(extended).drop("_beyond")
     return rows.drop("_cell")

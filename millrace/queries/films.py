@@ -139,6 +139,11 @@ def series_best_episode(spark: SparkSession, folder: str) -> DataFrame:
     return series.series_summary(_ratings(spark, folder))
 
 
+def series_season_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' mean episode score per season, which shows where it rose or fell."""
+    return series.season_averages(_ratings(spark, folder))
+
+
 def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of votes and scores per title type."""
     return sketches.rating_quantiles(_ratings(spark, folder))

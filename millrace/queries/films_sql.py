@@ -186,6 +186,11 @@ SELECT series, first(episode ORDER BY score DESC, episode) AS best_episode, max(
        avg(score) AS avg_rating
 FROM ({SERIES_EPISODES}) GROUP BY series"""
 
+SERIES_SEASON_RATINGS = rf"""
+SELECT series, try_cast(regexp_extract(episode, '\(#([0-9]+)\.[0-9]+\)', 1) AS INT) AS season,
+       count(*) AS n_ratings, avg(score) AS avg_rating
+FROM ({SERIES_EPISODES}) GROUP BY series, season"""
+
 SERIES_RATING_STREAM = f"""
 SELECT series, count(*) AS n_ratings, avg(score) AS avg_rating, max(score) AS best_rating
 FROM ({SERIES_EPISODES}) GROUP BY series"""

@@ -15,6 +15,10 @@ def _links(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "wiki_links")
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    return build_documents(read_table(spark, folder, "wiki_articles"))
+
+
 def link_degrees(spark: SparkSession, folder: str) -> DataFrame:
     """Every page with its numbers of links out and in."""
     return links.degrees(_links(spark, folder))
@@ -27,7 +31,12 @@ def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def missing_link_targets(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that are linked to but have no searchable article."""
-    return links.missing_targets(_links(spark, folder), build_documents(read_table(spark, folder, "wiki_articles")))
+    return links.missing_targets(_links(spark, folder), _documents(spark, folder))
+
+
+def orphan_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The searchable articles that no other page links to."""
+    return links.orphans(_documents(spark, folder).select("article_id", "url", "title"), _links(spark, folder))
 
 
 def co_cited_pages(spark: SparkSession, folder: str) -> DataFrame:

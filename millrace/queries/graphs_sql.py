@@ -23,6 +23,10 @@ MISSING_LINK_TARGETS = f"""
 SELECT dst AS url, count(*) AS links, count(DISTINCT src) AS linking_pages
 FROM ({_EDGES}) ANTI JOIN wiki_articles a ON a.url = dst AND a.title IS NOT NULL GROUP BY dst"""
 
+ORPHAN_ARTICLES = f"""
+SELECT article_id, url, title FROM wiki_articles ANTI JOIN ({_EDGES}) ON dst = url AND src <> dst
+WHERE url IS NOT NULL AND title IS NOT NULL"""
+
 CO_CITED_PAGES = f"""
 WITH e AS (SELECT DISTINCT * FROM ({_EDGES}))
 SELECT a.dst AS url1, b.dst AS url2, count(*) AS cnt

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from millrace.models.article_topics import TopicModel
 from millrace.operators import search
 from millrace.operators.indexing import SearchIndex, build_documents
+from millrace.operators.spelling import spelling_suggestions
 from millrace.plans.checkpoints import checkpoint, scratch_path
 from millrace.queries.graphs import pagerank
 from millrace.sources.folders import spread
@@ -54,6 +55,16 @@ def explain_search_scores(spark: SparkSession, folder: str) -> DataFrame:
     return search.explain_scores(_index_for_queries(spark, folder), _queries(spark, folder))
 
 
+def search_match_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many articles each search matches in all, which shows the searches that find nothing."""
+    return search.match_counts(_index_for_queries(spark, folder), _queries(spark, folder))
+
+
+def search_spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each searched term that no article holds, the most common indexed term one edit away."""
+    return spelling_suggestions(SearchIndex.of(spread(build_search_documents(spark, folder))), _queries(spark, folder))
+
+
 def article_keywords(spark: SparkSession, folder: str) -> DataFrame:
     """The five most distinctive terms of each abstract."""
     return search.keywords(SearchIndex.of(spread(build_search_documents(spark, folder)), ("abstract",)))

@@ -55,6 +55,11 @@ EXPLAIN_SEARCH_SCORES = f"""
 SELECT query_id, pos, article_id, field_name, term, query_tf, tf, dl, df, idf, contribution
 FROM ({SEARCH_ARTICLES}) JOIN ({_CONTRIBUTIONS}) USING (query_id, article_id)"""
 
+SEARCH_MATCH_COUNTS = f"""
+SELECT query_id, count(DISTINCT article_id) AS matches,
+       count(DISTINCT article_id) FILTER (field_name = 'title') AS title_matches
+FROM search_queries LEFT JOIN ({_CONTRIBUTIONS}) USING (query_id) GROUP BY query_id"""
+
 ARTICLE_KEYWORDS = f"""
 SELECT article_id, (row_number() OVER (PARTITION BY article_id ORDER BY round(weight, 6) DESC, term))::INT AS pos,
        term, weight

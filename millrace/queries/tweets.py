@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import epoch_millis
 from millrace.models.quake_tweets import QuakeTweetModel, split_tweets
-from millrace.operators import dumps, tweets
+from millrace.operators import bursts, dumps, tweets
 from millrace.plans.checkpoints import scratch_path
 from millrace.sources.lines import stream_lines, write_lines
 from millrace.sources.schemas import TOPIC_RECORDS
@@ -53,6 +53,16 @@ def quake_tweets_by_place(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quake_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per earthquake seen on the topic: its bursts merged into a period, with their peak."""
+    return bursts.burst_periods(bursts.window_shares(read_table(spark, folder, "tweet_topic")))
+
+
+def record_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late records arrive in each partition of the topic, to choose a safe watermark."""
+    return tweets.record_lateness(read_table(spark, folder, "tweet_topic"))
+
+
 def publish_tweets_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The records on a topic after the tweets have been cleaned into files and those published."""
     work = scratch_path(spark, "publish")

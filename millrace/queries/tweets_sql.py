@@ -120,3 +120,19 @@ FROM (SELECT *, {_AUTHOR} AS user_id FROM ({QUAKE_TWEETS_STREAM}))
 LEFT JOIN (SELECT * FROM ({CLEAN_USERS})
            QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY file_name DESC, line_no DESC) = 1)
 USING (user_id)"""
+
+QUAKE_PERIODS = f"""
+SELECT min(window_start) AS period_start, max(window_start) + INTERVAL 10 MINUTES AS period_end, count(*) AS windows,
+       max(n_matches) AS peak_matches, max(match_share) AS peak_share
+FROM (SELECT *, count(*) FILTER (pause > INTERVAL 10 MINUTES) OVER (ORDER BY window_start) AS period
+      FROM (SELECT *, window_start - lag(window_start) OVER (ORDER BY window_start) AS pause
+            FROM ({QUAKE_BURSTS_STREAM})))
+GROUP BY period"""
+
+RECORD_LATENESS = """
+SELECT topic, partition_no, count(*) AS records, count(*) FILTER (delay > 0) AS late_records,
+       max(delay) AS longest_delay_ms
+FROM (SELECT *, max(epoch_ms(event_ts)) OVER (PARTITION BY topic, partition_no ORDER BY msg_offset)
+                - epoch_ms(event_ts) AS delay
+      FROM tweet_topic)
+GROUP BY topic, partition_no"""

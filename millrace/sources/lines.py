@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.plans.checkpoints import checkpoint, observed
 from millrace.plans.joins import lookup_join
-from millrace.plans.ranking import number_rows
-from millrace.plans.scans import scan, sum_before
 from millrace.sources.folders import spread, stream_files
 
 Paths = str | Sequence[str]
@@ -47,9 +45,9 @@ def _number_lines(spark: SparkSession, paths: Paths, restart_at: Sequence[str])
         )
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
-    shifts = scan(number_rows(splits, split), "pos", restart_at, {"before": sum_before(F.col("lines"))}).select(
-        *split, (F.col("before") - F.col("first_place") + 1).alias("shift")
-    )
+    # This window sees one row per split, so about as many as the read has tasks.
+    lines_before = F.sum("lines").over(Window.partitionBy(*restart_at).orderBy(*split)) - F.col("lines")
+    shifts = splits.select(*split, (lines_before - F.col("first_place") + 1).alias("shift"))
     return lookup_join(lines, shifts, split).select(
         "file_name", (F.col("place") + F.col("shift")).alias("number"), "line_text"
     )

@@ -8,26 +8,34 @@ such as ``"10 seconds"``, it keeps running and looks for new input that often.
 """
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.session import session_settings
 from millrace.sources.stored import StoredTable
 
+# For state that grows with the input. By default Spark would keep it on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def progress_path(output: str) -> str:
     """Where the stream that writes ``output`` keeps its offsets and state. Readers skip this folder."""
     return f"{output}/_progress"
 
 
-def run(writer: DataStreamWriter, output: str, every: str | None = None) -> dict[str, int]:
-    """Run a configured stream, resuming from the progress kept in ``output``.
-
-    Returns the sums of the counts that the stream observed in this run's recent batches.
-    """
+def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.option("checkpointLocation", progress_path(output)).trigger(**trigger).start()
+    return writer.option("checkpointLocation", progress_path(output)).trigger(**trigger).start()
+
+
+def _finish(query: StreamingQuery) -> dict[str, int]:
     try:
         query.awaitTermination()
     finally:
@@ -39,9 +47,28 @@ def run(writer: DataStreamWriter, output: str, every: str | None = None) -> dict
     return dict(totals)
 
 
-def append_files(rows: DataFrame, output: str, every: str | None = None, file_format: str = "parquet") -> DataFrame:
-    """Append each row once to the files in ``output``, and return all rows that are there."""
-    run(rows.writeStream.format(file_format).option("path", output), output, every)
+def run(writer: DataStreamWriter, output: str, every: str | None = None) -> dict[str, int]:
+    """Run a configured stream, resuming from the progress kept in ``output``.
+
+    Returns the sums of the counts that the stream observed in this run's recent batches.
+    """
+    return _finish(_start(writer, output, every))
+
+
+def append_files(
+    rows: DataFrame,
+    output: str,
+    every: str | None = None,
+    file_format: str = "parquet",
+    settings: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Append each row once to the files in ``output``, and return all rows that are there.
+
+    A stream copies its session when it starts, so the ``settings`` apply to this one alone.
+    """
+    with session_settings(rows.sparkSession, settings or {}):
+        query = _start(rows.writeStream.format(file_format).option("path", output), output, every)
+    _finish(query)
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(output)
 
 

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.text import mentioned, mentions_any
+from millrace.functions.text import mentioned
+from millrace.operators.bursts import BURST_MATCHES, BURST_SHARE, window_shares
 from millrace.operators.dumps import latest_accounts
 from millrace.operators.sketches import HLL_BITS
 from millrace.operators.tweets import QUAKE_KEYWORDS, match_keywords, record_author, record_text, stamp_lines
@@ -18,13 +19,9 @@ from millrace.plans.checkpoints import checkpoint
 from millrace.plans.joins import Lookup, lookup_join
 from millrace.sources import schemas
 from millrace.sources.stored import Layout, latest_by
-from millrace.streaming.sinks import append_files, merge_batches, upsert_aggregate
+from millrace.streaming.sinks import STATE_ON_DISK, append_files, merge_batches, upsert_aggregate
 from millrace.streaming.topics import write_topic
 
-# A window is a burst from this many matching records and this share of all its records.
-BURST_MATCHES = 3
-BURST_SHARE = 0.25
-
 WORD_COUNTS = Layout(schemas.WORD_COUNTS, merge_counts)
 # A window's count only ever rises, so it tells which version of the window is the newest.
 KEYWORD_COUNTS = Layout(
@@ -60,14 +57,15 @@ def drop_resent_records(
 ) -> DataFrame:
     """Append each distinct key, value and event time once.
 
-    The state keeps a 32-byte digest per record rather than its text. With ``lateness``, such as
-    ``"3 days"``, it forgets older records and drops any that come later than that.
+    The state lies on disk and keeps a 32-byte digest per record rather than its text. With ``lateness``,
+    such as ``"3 days"``, it forgets older records and drops any that come later than that.
     """
     content = F.to_json(F.struct("msg_key", "msg_value"))
     digested = records.select("msg_key", "msg_value", "event_ts", F.unhex(F.sha2(content, 256)).alias("digest"))
     if lateness:
         digested = digested.withWatermark("event_ts", lateness)
-    return append_files(digested.dropDuplicates(["digest", "event_ts"]).drop("digest"), output, every)
+    first_copies = digested.dropDuplicates(["digest", "event_ts"]).drop("digest")
+    return append_files(first_copies, output, every, settings=STATE_ON_DISK)
 
 
 def count_words(records: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -98,20 +96,13 @@ def flag_bursts(
     min_matches: int = BURST_MATCHES,
     min_share: float = BURST_SHARE,
 ) -> DataFrame:
-    """Flag the ten-minute windows, one every five minutes, in which many records mention a keyword.
+    """Keep the ``window_shares`` of the records, and return the windows that are flagged as bursts.
 
     Every window is stored with its flag, so late records can raise a flag or withdraw it.
-    Only the flagged windows are returned.
     """
-    windows = (
-        records.withColumn("matches", mentions_any("msg_value", keywords))
-        .groupBy(F.window("event_ts", "10 minutes", "5 minutes"))
-        .agg(F.count("*").alias("n_records"), F.count_if("matches").alias("n_matches"))
-        .withColumns({"window_start": F.col("window.start"), "match_share": F.col("n_matches") / F.col("n_records")})
-        .withColumn("flagged", (F.col("n_matches") >= min_matches) & (F.col("match_share") >= min_share))
-    )
-    table = WINDOW_SHARES.at(records.sparkSession, output)
-    return upsert_aggregate(windows, table, every).where("flagged").drop("flagged")
+    shares = window_shares(records, keywords, min_matches, min_share)
+    stored = upsert_aggregate(shares, WINDOW_SHARES.at(records.sparkSession, output), every)
+    return stored.where("flagged").drop("flagged")
 
 
 def count_authors(

@@ -150,6 +150,7 @@ RATINGS = [
     rating("Harbor", 20000, 1.0, kind=SERIES),
     rating("Harbor", 3, 2.5, num="II", kind=SERIES, episode=""),
     rating("Harbor", 3, 4.0, year=None, kind=SERIES, episode="a"),
+    *[rating("Docks", 3, 4.5, kind=SERIES, episode=name) for name in ("A (#1.1)", "(#01.2)", "(#99999999999.1)")],
     rating("Tides", 3, 4.0, kind="TV_MINI_SERIES", episode="a"),
 ]
 

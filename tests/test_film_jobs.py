@@ -44,7 +44,7 @@ def test_the_rating_list_becomes_ratings(spark, tmp_path, output):
     lines = ["short", rating_line("10001", "7.8", "Good (2000)"), rating_line("many", "7.8", "Good (2000)")]
     report = films.ingest_rating_list(spark, write_file(tmp_path / "ratings", lines), output, header_lines=0)
     assert report["rejected"] == {"short_line": 1, "bad_number": 1}
-    assert written_lines(output) == RATING_LINES[:1]
+    assert written_lines(output) == ["00.0001*22\t10001\t7.8\tGood\t2000\tnull\tTHEATRICAL_MOVIE\tnull"]
 
 
 def test_malformed_list_lines_are_quarantined(spark, tmp_path, output):

@@ -4,11 +4,9 @@ import importlib
 
 import pytest
 
-from millrace.discovery import public_functions
-from millrace.queries import accidents, directory, films, graphs, search, text, tweets
+from millrace.queries.catalog import QUERIES
 from tests.support import assert_same_rows, plan_text, run_sql, sample_folder
 
-QUERIES = public_functions(text, films, accidents, tweets, directory, search, graphs)
 STATEMENTS = {
     name: sql
     for name, query in QUERIES.items()

@@ -1,11 +1,14 @@
 """Scores worked out by hand, and the stored index."""
 
+import random
 import time
+from collections import Counter
 
 import pytest
 
 from millrace.operators import search
 from millrace.operators.indexing import SearchIndex, build_documents
+from millrace.operators.spelling import spelling_suggestions
 from millrace.queries import search as named
 from millrace.queries.search_sql import UNSTAMPED_DOCUMENTS
 from millrace.sources.schemas import ARTICLES, PAGE_RANKS, SEARCH_QUERIES
@@ -57,3 +60,20 @@ def test_documents_are_stamped_with_the_time_of_indexing(spark, odd_folder):
     documents = tuples(named.build_search_documents(spark, odd_folder))
     assert_same_rows([document[:-1] for document in documents], run_sql(UNSTAMPED_DOCUMENTS, odd_folder))
     assert all(started <= document[-1] <= time.time() * 1000 for document in documents)
+
+
+def test_spelling_suggestions_equal_a_search_through_all_edits(spark):
+    chance, letters = random.Random(6), "abñ𝒜1"
+    held, searched = (["".join(chance.choices(letters, k=chance.randint(1, 5))) for _ in range(n)] for n in (60, 150))
+    vocabulary = Counter(held)
+    expected = []
+    for term in set(searched) - set(held):
+        cuts = [(term[:place], term[place + lost :]) for place in range(len(term) + 1) for lost in (0, 1)]
+        edits = {start + letter + end for start, end in cuts for letter in ["", *letters]}
+        best = min(edits & set(held), key=lambda edit: (-vocabulary[edit], edit), default=None)
+        expected.append((term, best, vocabulary.get(best)))
+
+    articles = [(1, "u", " ".join(held[:20]), " ".join(held[20:])), (2, "u", "", None), (3, None, searched[0], None)]
+    index = SearchIndex.of(build_documents(frame(spark, articles, ARTICLES)))
+    queries = frame(spark, enumerate([*searched, None, ""]), SEARCH_QUERIES)
+    assert_same_rows(spelling_suggestions(index, queries), expected)

@@ -28,7 +28,7 @@ def queries(tmp_path):
 def test_an_edge_list_is_validated(spark, edges, output):
     report = graphs.validate_links(spark, edges, output)
     assert (report["bad_rows"], report["edges"], report["dangling"]) == (1, 5, 1)
-    assert_same_rows(spark.read.parquet(output), [("short", None)])
+    assert_same_rows(spark.read.parquet(output), [("short", "short", None)])
 
 
 def test_pagerank_takes_iterations_and_damping(spark, edges, output):
