@@ -11,6 +11,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a column of its own that later filters read, where Spark would compute it anew for each."""
+    return F.explode(F.array(value))
+
+
 def first_items(items: Column, count: int) -> Column:
     """The first ``count`` items, or all of a shorter array."""
     return F.slice(items, 1, count)

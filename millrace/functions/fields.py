@@ -24,21 +24,24 @@ def strip_end(text: Column | str) -> Column:
     return F.rtrim(text, F.lit(BLANKS))
 
 
+def _without_trailing(line: Column, separator: str) -> Column:
+    # Trimming walks the whole line, so it is left to the few lines that need it.
+    return F.when(line.endswith(separator), F.rtrim(line, F.lit(separator))).otherwise(line)
+
+
 def split_fields(line: Column, separator: str = "\t") -> Column:
     """The fields between single ``separator`` characters, less trailing empty ones.
 
     There is no quoting. An empty line has one field, and a line of only separators has none.
     """
-    kept = F.rtrim(line, F.lit(separator))
+    kept = _without_trailing(line, separator)
     only_separators = (kept == "") & (line != "")
     return F.when(only_separators, F.array()).otherwise(F.split(kept, re.escape(separator), -1))
 
 
 def field_count(line: Column, separator: str = "\t") -> Column:
-    """The number of ``split_fields(line)``, found without building them."""
-    kept = F.rtrim(line, F.lit(separator))
-    separators = F.length(kept) - F.length(F.replace(kept, F.lit(separator), F.lit("")))
-    return F.when((kept == "") & (line != ""), 0).otherwise(separators + 1)
+    """The number of ``split_fields(line)``."""
+    return F.size(split_fields(line, separator))
 
 
 def field_at(line: Column | str, position: int, separator: str = "\t") -> Column:

@@ -29,12 +29,16 @@ def split_accidents(accidents: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable.where(~is_held_out), usable.where(is_held_out)
 
 
-def _with_features(accidents: DataFrame) -> DataFrame:
+def _with_factors(accidents: DataFrame) -> DataFrame:
     time = wall_clock_time(F.col("start_time"))
+    return accidents.withColumns({"weekday": day_number(time), "hour": F.hour(time)})
+
+
+def _with_features(factors: DataFrame) -> DataFrame:
     hasher = FeatureHasher(
         inputCols=_FACTORS, categoricalCols=_FACTORS, outputCol="features", numFeatures=_HASHED_FEATURES
     )
-    return hasher.transform(accidents.withColumns({"weekday": day_number(time), "hour": F.hour(time)}))
+    return hasher.transform(factors)
 
 
 @dataclass(frozen=True)
@@ -45,13 +49,14 @@ class SeverityModel:
 
     @classmethod
     def fit(cls, accidents: DataFrame) -> "SeverityModel":
-        """Learn from accidents marked ``severe``."""
-        examples = accidents.select("state_code", "start_time", F.col("severe").cast("double").alias("label"))
-        return cls(NaiveBayes(smoothing=0.1).fit(_with_features(with_both_labels(examples))))
+        """Learn from accidents marked ``severe``. Those with equal factors become one weighted example."""
+        examples = _with_factors(accidents).groupBy(*_FACTORS, F.col("severe").cast("double").alias("label")).count()
+        weighted = with_both_labels(examples).fillna({"count": 1})
+        return cls(NaiveBayes(smoothing=0.1, weightCol="count").fit(_with_features(weighted)))
 
     def score(self, accidents: DataFrame) -> DataFrame:
         """Add ``p_severe`` to rows with a ``state_code`` and a ``start_time``."""
-        scored = self.classifier.transform(_with_features(accidents))
+        scored = self.classifier.transform(_with_features(_with_factors(accidents)))
         return scored.select(*accidents.columns, chance_of_yes().alias("p_severe"))
 
     def save(self, path: str) -> None:

@@ -1,7 +1,7 @@
 """Pairs of stars who share a theatrical movie.
 
 These results are the pairs themselves. Jobs that only need a figure per star avoid forming them;
-see ``costar_graph``.
+see ``costar_graph`` and ``costar_votes``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +12,9 @@ from millrace.functions.titles import title_key, title_label
 from millrace.operators.credits import of_type
 from millrace.operators.ratings import good_movies
 from millrace.plans.checkpoints import checkpoint
-from millrace.plans.joins import lookup_join, many_to_many_join
+from millrace.plans.joins import Lookup, lookup_join, many_to_many_join
 from millrace.plans.pairs import member_pairs
+from millrace.plans.skew import FAN_OUT_SLICE, HotKeys
 
 # The most copies of one credit that a single row stands for while pairs are listed.
 _COPIES_PER_ROW = 100
@@ -86,14 +87,31 @@ def costar_counts(credits: DataFrame, ordered: bool = True) -> DataFrame:
     return both_directions(counts) if ordered else counts
 
 
-def good_movie_costars(credits: DataFrame, ratings: DataFrame) -> DataFrame:
-    """The pairs who share a good movie, with their ``good_movies`` and all their shared ``movies``."""
+def good_movie_costars(credits: DataFrame, ratings: DataFrame, crowd_size: int = FAN_OUT_SLICE) -> DataFrame:
+    """The pairs who share a good movie, with their ``good_movies`` and all their shared ``movies``.
+
+    Stars without a good movie are in no such pair, and are left out first. A crowd, a huge cast, of a
+    movie that is not good adds no pair either, so it is only searched for the pairs found elsewhere.
+    """
     cast = checkpoint(lookup_join(casts(credits).drop("credits"), good_movies(ratings), ["movie"], "left"))
-    # A star without any good movie is in no such pair, and is left out before the pairs are formed.
     candidates = lookup_join(cast, cast.where("good").select("star").distinct(), ["star"], "left_semi")
-    return (
-        member_pairs(candidates.select("movie", "star", "good"), "movie")
+    crowds = HotKeys.find(candidates.where(F.col("good").isNull()), ["movie"], crowd_size)
+    sized, in_crowd = crowds.with_slice_count(candidates), (F.col("_slices") > 1) & F.col("good").isNull()
+    pairs = (
+        member_pairs(sized.where(~in_crowd).select("movie", "star", "good"), "movie")
         .groupBy("star1", "star2")
         .agg(F.count("good1").alias("good_movies"), F.count("*").alias("movies"))
         .where(F.col("good_movies") > 0)
     )
+    return _with_shared_crowds(pairs, sized.where(in_crowd).select("movie", "star")) if crowds else pairs
+
+
+def _with_shared_crowds(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    pairs, members = checkpoint(pairs), Lookup.of(members)
+    with_first = members.renamed("movie", "star1").join_to(pairs, ["star1"])
+    with_both = members.renamed("movie", "star2").join_to(with_first, ["movie", "star2"], "left_semi")
+    return (
+        pairs.union(with_both.select("star1", "star2", F.lit(0), F.lit(1)))
+        .groupBy("star1", "star2")
+        .agg(F.sum("good_movies").alias("good_movies"), F.sum("movies").alias("movies"))
+    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.arrays import computed_once
 from millrace.functions.fields import INTEGER, first_between, strip, to_number
 from millrace.functions.labels import MISSING_NUMBER, number_or_marker
 from millrace.functions.records import tsv_line
@@ -44,15 +45,14 @@ def with_credit_fields(rows: DataFrame, credit: Column) -> DataFrame:
     numeral = F.when(marker.contains("/"), F.substr(marker, F.instr(marker, "/") + 1))
     fields = F.struct(
         F.nullif(title, F.lit("")).alias("title"),
-        to_number(F.substring(marker, 2, 4), "int").alias("title_year"),
+        to_number(F.substring(marker, 2, 4), "int", INTEGER).alias("title_year"),
         F.nullif(numeral, F.lit("")).alias("title_num"),
         classify_title(text, details).alias("title_type"),
         F.when(is_television(text), first_between(details, "{", "}")).alias("episode"),
         to_number(first_between(details, "<", ">"), "int", INTEGER).alias("billing"),
         first_between(details, "[", "]").alias("char_name"),
     )
-    # Filters cannot be pushed through a generator, so one on the title does not parse a second time.
-    return pieces.select(*rows.columns, F.inline(F.array(fields)))
+    return pieces.withColumn("_fields", computed_once(fields)).select(*rows.columns, "_fields.*")
 
 
 def parse_credits(rows: DataFrame, credit: Column) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.scans import first_after, last_before, position_span, scan
+from millrace.plans.checkpoints import checkpoint
+from millrace.plans.scans import first_after, last_before, scan_short_groups
 
 UPSERT = "upsert"
 REMOVE = "remove"
@@ -49,15 +50,10 @@ def call_outcomes(calls: DataFrame) -> DataFrame:
 
     An outcome depends only on the user's previous call, so a busy user is replayed in parallel.
     """
-    distinct_calls = calls.select("seq", "username", "op").distinct()
+    distinct_calls = checkpoint(calls.select("seq", "username", "op").distinct())
     is_upsert = F.col("op") == UPSERT
-    replayed = scan(
-        distinct_calls.where(_is_accepted()),
-        "seq",
-        ["username"],
-        {"was_present": last_before(is_upsert), "next_seq": first_after(F.col("seq"))},
-        span=position_span(calls, "seq"),
-    )
+    neighbours = {"was_present": last_before(is_upsert), "next_seq": first_after(F.col("seq"))}
+    replayed = scan_short_groups(distinct_calls.where(_is_accepted()), "seq", ["username"], neighbours)
     outcome = (
         F.when(is_upsert & F.col("was_present"), "replaced")
         .when(is_upsert, "created")

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.arrays import computed_once
 from millrace.functions.fields import field_count, split_fields, strip
 from millrace.operators.lines import FILE_ORDER, near_start
 from millrace.plans.joins import lookup_join
@@ -86,8 +87,9 @@ def project_fields(measured: DataFrame, places: Mapping[str, int]) -> DataFrame:
     """The trimmed fields at the named places of the even lines. A file that is too narrow gives nothing."""
     width = F.col("expected_fields")
     return (
-        measured.where((F.col("found_fields") == width) & (width > max(places.values())))
-        .withColumn("fields", split_fields(F.col("line_text")))
+        measured.where(width > max(places.values()))
+        .withColumn("fields", computed_once(split_fields(F.col("line_text"))))
+        .where(F.size("fields") == width)
         .select(*FILE_ORDER, *[strip(F.get("fields", place)).alias(name) for name, place in places.items()])
     )
 

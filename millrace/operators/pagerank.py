@@ -1,23 +1,15 @@
-"""PageRank over a link graph.
-
-The links are encoded as ids, weighted, partitioned and cached once. An iteration then shuffles only
-ranks and partial sums, and is checkpointed; the totals that the next one needs are measured on the way.
-"""
+"""PageRank over a link graph, for a fixed number of updates or until it settles."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.links import degrees, edges
+from millrace.operators.random_walk import Ranks, Walk, linking_rank, random_walk
 from millrace.plans.checkpoints import checkpoint_and_measure
-from millrace.plans.ids import unique_ids
-from millrace.plans.iteration import PartitionedTable, fixed_layout
 from millrace.plans.ranking import Order, number_rows
-from millrace.plans.skew import LOOKUP_SLICE, HotKeys
 
 # The standard run: ten updates, following a link with this probability.
 ITERATIONS = 10
@@ -40,85 +32,6 @@ def rank_pages(ranks: DataFrame) -> DataFrame:
     return number_rows(ranks, rank_order())
 
 
-@dataclass(frozen=True)
-class _Walk:
-    """A random walk that follows a link or jumps to one of the landing pages, all equally likely.
-
-    Its ranks are tables of ``id``, ``out_degree`` and ``rank``.
-    """
-
-    damping: float
-    urls: DataFrame
-    pages: PartitionedTable
-    links: PartitionedTable
-    landing_pages: int
-    linking_landing_pages: int
-
-    def start(self) -> tuple[DataFrame, float]:
-        """All rank spread over the landing pages, and how much of it lies on pages with out-links."""
-        share = 1 / max(self.landing_pages, 1)
-        ranks = self.pages.rows.select("id", "out_degree", (F.col("lands") * share).alias("rank"))
-        return ranks, self.linking_landing_pages * share
-
-    def jump(self, linking_rank: float) -> float:
-        """What each landing page gets, given the total rank of the pages with out-links."""
-        return (1 - self.damping * linking_rank) / self.landing_pages
-
-    def step(self, ranks: DataFrame, jump: float) -> DataFrame:
-        """The ranks after one more move. Tasks add up their shares per target, so a hub is never hot."""
-        inflow = (
-            self.links.join(ranks)
-            .groupBy(F.col("target").alias("id"))
-            .agg(F.sum(F.col("rank") / F.col("out_degree")).alias("inflow"))
-        )
-        # Inside an array the jump stays out of the generated code, which is then compiled only once.
-        landed = F.array(F.lit(0.0), F.lit(jump))[F.col("lands")]
-        rank = self.damping * F.coalesce("inflow", F.lit(0.0)) + landed
-        return self.pages.join(inflow, "left").select("id", "out_degree", rank.alias("rank"))
-
-    def by_id(self, ranks: DataFrame) -> DataFrame:
-        """Ranks by URL in the walk's own form. A page without one starts at 0."""
-        rank = F.coalesce("page_rank", F.lit(0.0))
-        return self.urls.join(ranks.hint("merge"), "url", "left").select("id", "out_degree", rank.alias("rank"))
-
-    def by_url(self, ranks: DataFrame) -> DataFrame:
-        """``url`` and ``page_rank``."""
-        return self.urls.join(ranks.hint("merge"), "id").select("url", F.col("rank").alias("page_rank"))
-
-
-@contextmanager
-def _random_walk(links: DataFrame, damping: float, topic: DataFrame | None = None) -> Iterator[_Walk]:
-    if not 0 <= damping <= 1:
-        raise ValueError(f"damping is a probability, but is {damping}")
-    pages = degrees(links).select("url", "out_degree")
-    if topic is None:
-        pages = pages.withColumn("lands", F.lit(1))
-    else:
-        pages = pages.join(topic.select("url", F.lit(1).alias("lands")).distinct(), "url", "left").fillna(0)
-    pages, counted = checkpoint_and_measure(
-        pages,
-        links=F.coalesce(F.sum("out_degree"), F.lit(0)),
-        landing=F.count_if(F.col("lands") == 1),
-        linking=F.count_if((F.col("lands") == 1) & (F.col("out_degree") > 0)),
-    )
-    page_id = unique_ids(pages, "url")
-    pages = pages.withColumn("id", page_id(F.col("url")))
-    encoded = edges(links).select(page_id(F.col("src")).alias("id"), page_id(F.col("dst")).alias("target"))
-    index_pages = HotKeys.among(pages, ["id"], "out_degree", LOOKUP_SLICE)
-    with fixed_layout(links.sparkSession, counted["links"]) as hold:
-        held = hold(pages.drop("url"), HotKeys(["id"])), hold(encoded, index_pages)
-        yield _Walk(damping, pages, *held, counted["landing"], counted["linking"])
-
-
-def _linking_rank() -> Column:
-    return F.coalesce(F.sum(F.when(F.col("out_degree") > 0, F.col("rank"))), F.lit(0.0))
-
-
-def _saved(ranks: DataFrame) -> tuple[DataFrame, float]:
-    ranks, measured = checkpoint_and_measure(ranks, linking=_linking_rank())
-    return ranks, measured["linking"]
-
-
 def pagerank(
     links: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING, topic: DataFrame | None = None
 ) -> DataFrame:
@@ -128,12 +41,12 @@ def pagerank(
     ``url`` column, the walk starts on and jumps to those pages only; if none is in the graph, there
     are no ranks.
     """
-    with _random_walk(links, damping, topic) as walk:
-        ranks, linking_rank = walk.start()
+    with random_walk(links, damping, topic) as walk:
+        ranks = walk.start()
         if not walk.landing_pages:
             return walk.by_url(ranks).limit(0)
         for _ in range(iterations):
-            ranks, linking_rank = _saved(walk.step(ranks, walk.jump(linking_rank)))
+            ranks = Ranks.saved(walk.step(ranks.rows, walk.jump(ranks)))
         return walk.by_url(ranks)
 
 
@@ -151,19 +64,6 @@ class Progress:
     error: float = math.inf
 
 
-def _error_bound(walk: _Walk, jump: float) -> Column:
-    """The largest share by which a rank can be off, given how far each has just moved.
-
-    A limit is what a page receives of everyone's jump over paths of all lengths, and its error is what
-    it receives in the same way of everyone's last move. Moves of up to c jumps thus leave an error of
-    c. So do moves of up to c / horizon of each rank, as longer paths carry less than one jump in all.
-    Allowing for both doubles the error, and scaling the ranks back to a sum of 1 can double it again.
-    """
-    decay = walk.damping**_STEPS_PER_CHECK
-    horizon = (1 - math.log(jump)) / (1 - decay)
-    return 4 * F.max(F.abs(F.col("rank") - F.col("before")) / (jump + F.abs("rank") / horizon))
-
-
 def converged_pagerank(
     links: DataFrame,
     damping: float = DAMPING,
@@ -171,53 +71,70 @@ def converged_pagerank(
     start: Progress | None = None,
     on_progress: Callable[[Progress], None] = lambda progress: None,
 ) -> Progress:
-    """Update the ranks until each is provably within ``tolerance`` times its limit.
+    """Update the ranks until each is within ``tolerance`` times its limit.
 
-    ``on_progress`` sees each intermediate result, and ``start`` continues from one. When the change
-    shrinks by just the damping factor, what remains of it is a geometric series, and is added at once
-    (Haveliwala and others, "Computing PageRank using Power Extrapolation", 2003).
+    ``on_progress`` sees each intermediate result, and ``start`` continues from one. When the error
+    shrinks by just the damping factor, what remains of it is a geometric series, and is taken off at
+    once (Haveliwala and others, "Computing PageRank using Power Extrapolation", 2003).
     """
     if damping >= 1 or tolerance < _MIN_TOLERANCE:
         raise ValueError(f"ranks only settle with a damping below 1 and a tolerance from {_MIN_TOLERANCE}")
-    slowest_decay = damping**_STEPS_PER_CHECK
-    with _random_walk(links, damping) as walk:
-        ranks, linking_rank = _saved(walk.by_id(start.ranks)) if start else walk.start()
+    with random_walk(links, damping) as walk:
+        ranks = walk.by_id(start.ranks) if start else walk.start()
         if not walk.landing_pages:
             return Progress(walk.by_url(ranks), 0, change=0.0, error=0.0)
-        iterations, last_error, extrapolations = start.iterations if start else 0, None, 0
+        iterations, last_error, extrapolations = start.iterations if start else 0, math.inf, 0
         while True:
-            jump, moved = walk.jump(min(linking_rank, 1.0)), ranks
-            for _ in range(_STEPS_PER_CHECK):
-                moved = walk.step(moved, jump)
-            moved, measured = checkpoint_and_measure(
-                _beside(moved, ranks),
-                total=F.sum("rank"),
-                linking=_linking_rank(),
-                change=F.max(F.abs(1 - F.try_divide("before", "rank"))),
-                error=_error_bound(walk, jump),
-            )
+            moved, change, error = _advance(walk, ranks)
             iterations += _STEPS_PER_CHECK
-            ranks = moved.withColumn("rank", F.col("rank") / measured["total"])
-            progress = Progress(walk.by_url(ranks), iterations, measured["change"], measured["error"])
+            progress = Progress(walk.by_url(moved), iterations, change, error)
             on_progress(progress)
-            if progress.error * (1 + tolerance) <= tolerance:
+            if error * (1 + tolerance) <= tolerance:
                 return progress
-
-            linking_before, linking_rank = linking_rank, measured["linking"] / measured["total"]
-            is_geometric = last_error and math.isclose(progress.error / last_error, slowest_decay, rel_tol=0.1)
-            last_error = progress.error
+            is_geometric = math.isclose(error / last_error, _slowest_decay(walk), rel_tol=0.1)
             if is_geometric and extrapolations < _MAX_EXTRAPOLATIONS:
-                ranks = ranks.withColumn("rank", _limit(F.col("before"), F.col("rank"), slowest_decay))
-                linking_rank = _limit(linking_before, linking_rank, slowest_decay)
-                extrapolations, last_error = extrapolations + 1, None
+                ranks, last_error = _extrapolated(ranks, moved, _slowest_decay(walk)), math.inf
+                extrapolations += 1
+            else:
+                ranks, last_error = moved, error
+
+
+def _slowest_decay(walk: Walk) -> float:
+    return walk.damping**_STEPS_PER_CHECK
+
+
+def _advance(walk: Walk, ranks: Ranks) -> tuple[Ranks, float, float]:
+    """The ranks a few steps later, each beside its rank ``before``, with their change and their error."""
+    jump, rows = walk.jump(ranks), ranks.rows
+    for _ in range(_STEPS_PER_CHECK):
+        rows = walk.step(rows, jump)
+    # Joining the two instead would square the plan's size estimate at every check.
+    both = rows.unionByName(ranks.rows.select("id", F.col("rank").alias("before")), allowMissingColumns=True)
+    rows, measured = checkpoint_and_measure(
+        both.groupBy("id").agg(*[F.max(name).alias(name) for name in ("out_degree", "rank", "before")]),
+        total=F.sum("rank"),
+        linking=linking_rank(),
+        change=F.max(F.abs(1 - F.try_divide("before", "rank"))),
+        error=_error_bound(walk, jump),
+    )
+    total = measured["total"]
+    scaled = Ranks(rows.withColumn("rank", F.col("rank") / total), measured["linking"] / total)
+    return scaled, measured["change"], measured["error"]
 
 
-def _beside(ranks: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The ranks with the earlier ones as ``before``. A join would square the plan's size estimate each time."""
-    both = ranks.unionByName(earlier.select("id", F.col("rank").alias("before")), allowMissingColumns=True)
-    return both.groupBy("id").agg(*[F.max(name).alias(name) for name in ("out_degree", "rank", "before")])
+def _error_bound(walk: Walk, jump: float) -> Column:
+    """The largest share by which a rank can be off, given how far each has just moved.
+
+    A limit is what a page receives of everyone's jump over paths of all lengths, and its error is what
+    it receives in the same way of everyone's last move. Moves of up to c jumps thus leave an error of
+    c. So do moves of up to c / horizon of each rank, as longer paths carry less than one jump in all.
+    Allowing for both doubles the error, and scaling the ranks back to a sum of 1 can double it again.
+    """
+    horizon = (1 - math.log(jump)) / (1 - _slowest_decay(walk))
+    return 4 * F.max(F.abs(F.col("rank") - F.col("before")) / (jump + F.abs("rank") / horizon))
 
 
-def _limit(before, after, decay: float):
-    """Where a value ends up if each further change is ``decay`` times the one before it."""
-    return (after - decay * before) / (1 - decay)
+def _extrapolated(earlier: Ranks, moved: Ranks, decay: float) -> Ranks:
+    """Where the ranks end up if each further move is ``decay`` times the one before it."""
+    rank = (F.col("rank") - decay * F.col("before")) / (1 - decay)
+    return Ranks(moved.rows.withColumn("rank", rank), (moved.linking - decay * earlier.linking) / (1 - decay))

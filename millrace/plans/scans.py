@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.arrays import first_items
+from millrace.plans.checkpoints import checkpoint
+from millrace.plans.skew import HotKeys
 
 # A cell spans 2**ROW_CELL_BITS positions of the rows, or 2**SUMMARY_CELL_BITS cells below it.
 ROW_CELL_BITS = 12
@@ -137,6 +139,24 @@ def scan(
     return _scan_level(grouped, position, ["_group"], passes, span, ROW_CELL_BITS).drop("_group")
 
 
+def scan_short_groups(rows: DataFrame, position: str, groups: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """One pass of ``scan`` over groups that mostly fit a cell. Those take a plain window and one shuffle."""
+    long_groups = HotKeys.find(rows, groups, 1 << ROW_CELL_BITS)
+    scanned = _fold_in_cells(long_groups.without_hot(rows), position, groups, folds)
+    if not long_groups:
+        return scanned
+    in_long_groups = checkpoint(long_groups.only_hot(rows).drop("_slices"))
+    return scanned.unionByName(scan(in_long_groups, position, groups, folds))
+
+
+def _fold_in_cells(rows: DataFrame, position: str, cell: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    def folded(fold: Fold) -> Column:
+        towards_row = F.desc(position) if fold.looks_ahead else F.asc(position)
+        return fold.in_cell(fold.value, Window.partitionBy(*cell).orderBy(towards_row))
+
+    return rows.withColumns({name: folded(fold) for name, fold in folds.items()})
+
+
 def _scan_level(
     rows: DataFrame,
     position: str,
@@ -148,16 +168,11 @@ def _scan_level(
     first_cell, last_cell = (end >> bits for end in span)
     rows = rows.withColumn("_cell", F.shiftright(F.col(position).cast("long"), bits) - first_cell)
     cell, cell_span = ["_cell", *groups], (0, last_cell - first_cell)
-
-    def in_cell(fold: Fold) -> Column:
-        towards_row = F.desc(position) if fold.looks_ahead else F.asc(position)
-        return fold.in_cell(fold.value, Window.partitionBy(*cell).orderBy(towards_row))
-
     for folds in passes:
         summaries = rows.groupBy(F.col("_cell").alias("_number"), *groups).agg(
             *[fold.summarise(fold.value, F.col(position)).alias(name) for name, fold in folds.items()]
         )
-        rows = rows.withColumns({name: in_cell(fold) for name, fold in folds.items()})
+        rows = _fold_in_cells(rows, position, cell, folds)
         if first_cell == last_cell:
             continue
         over_cells = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}

@@ -75,6 +75,10 @@ class HotKeys:
         """The rows of the hot keys, each with its key's number of ``_slices``."""
         return self.with_slice_count(rows).where(F.col("_slices") > 1)
 
+    def without_hot(self, rows: DataFrame) -> DataFrame:
+        """The rows of all other keys."""
+        return self.with_slice_count(rows).where(F.col("_slices") == 1).drop("_slices")
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put each row into one slice of its key.
 

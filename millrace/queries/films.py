@@ -38,7 +38,7 @@ def ingest_actor_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_rating_list(spark: SparkSession, folder: str) -> DataFrame:
     """The ratings table made from the raw fixed-width rating list."""
-    return film_lists.accepted_ratings(film_lists.parse_rating_lists(_lists(spark, folder)))
+    return film_lists.accepted_ratings(film_lists.parse_rating_lists(spread(_lists(spark, folder))))
 
 
 def film_list_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,8 @@ def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_update_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The term statistics of the stored index after the articles have been read as a stream."""
-    return extend_index(stream_table(spark, folder, "wiki_articles"), scratch_path(spark, "index")).open().terms
+    articles = spread(stream_table(spark, folder, "wiki_articles"), read_table(spark, folder, "wiki_articles"))
+    return extend_index(articles, scratch_path(spark, "index")).open().terms
 
 
 def search_articles(spark: SparkSession, folder: str) -> DataFrame:

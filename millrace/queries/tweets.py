@@ -10,6 +10,7 @@ from millrace.functions.times import epoch_millis
 from millrace.models.quake_tweets import QuakeTweetModel, split_tweets
 from millrace.operators import bursts, dumps, tweets
 from millrace.plans.checkpoints import scratch_path
+from millrace.sources.folders import spread
 from millrace.sources.lines import stream_lines, write_lines
 from millrace.sources.schemas import TOPIC_RECORDS
 from millrace.sources.tables import read_table, stream_table
@@ -21,6 +22,10 @@ def _measured(spark: SparkSession, folder: str, dump: str) -> DataFrame:
     return dumps.measure_lines(read_table(spark, folder, dump))
 
 
+def _records(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "tweet_topic")
+
+
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "tweet_topic")
 
@@ -55,12 +60,12 @@ def quake_tweets_by_place(spark: SparkSession, folder: str) -> DataFrame:
 
 def quake_periods(spark: SparkSession, folder: str) -> DataFrame:
     """One row per earthquake seen on the topic: its bursts merged into a period, with their peak."""
-    return bursts.burst_periods(bursts.window_shares(read_table(spark, folder, "tweet_topic")))
+    return bursts.burst_periods(bursts.window_shares(_records(spark, folder)))
 
 
 def record_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late records arrive in each partition of the topic, to choose a safe watermark."""
-    return tweets.record_lateness(read_table(spark, folder, "tweet_topic"))
+    return tweets.record_lateness(_records(spark, folder))
 
 
 def publish_tweets_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +94,8 @@ def dedupe_tweets_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The running word count over the tweets' texts."""
-    return streams.count_words(_topic(spark, folder), scratch_path(spark, "tweet-words"))
+    records = spread(_topic(spark, folder), _records(spark, folder))
+    return streams.count_words(records, scratch_path(spark, "tweet-words"))
 
 
 def quake_keyword_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +120,6 @@ def approx_quake_authors_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def quake_tweet_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The learned chance that each held-out tweet is about an earthquake."""
-    training, held_out = split_tweets(read_table(spark, folder, "tweet_topic"))
+    training, held_out = split_tweets(_records(spark, folder))
     scored = QuakeTweetModel.fit(training).score(held_out)
     return scored.select("topic", "partition_no", "msg_offset", "has_keyword", "p_quake")

@@ -50,14 +50,15 @@ def _split_count(spark: SparkSession, uri: str) -> int:
     return storage.getFileStatus(location).getLen() // _SPLIT_BYTES + 1
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, table: DataFrame | None = None) -> DataFrame:
     """Deal freshly read rows to all cores if their files are too few or too small to occupy them.
 
     An input with enough splits, which is any large one, is returned as it is, without a shuffle.
+    A stream does not know its files, and is judged by those of the ``table`` that it reads.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    files = (rows if table is None else table).inputFiles()
     if len(files) >= cores or sum(_split_count(spark, uri) for uri in files) >= cores:
         return rows
     return rows.repartition(cores)

@@ -13,9 +13,9 @@ from millrace.operators.components import connected_components
 from millrace.operators.costar_votes import top_costars
 from millrace.operators.pagerank import converged_pagerank, pagerank
 from millrace.queries import graphs, graphs_sql
-from millrace.sources.schemas import CREDITS, LINKS
+from millrace.sources.schemas import CREDITS, LINKS, RATINGS
 from tests import odd_tables
-from tests.odd_tables import credit
+from tests.odd_tables import credit, rating
 from tests.support import assert_same_rows, frame, run_sql, sample_folder, tuples
 
 
@@ -63,7 +63,7 @@ def test_pagerank_matches_ranks_worked_out_by_hand(spark):
 
 
 def test_pagerank_is_unchanged_when_an_index_page_is_sliced(spark, monkeypatch):
-    monkeypatch.setattr("millrace.operators.pagerank.LOOKUP_SLICE", 5)
+    monkeypatch.setattr("millrace.operators.random_walk.LOOKUP_SLICE", 5)
     monkeypatch.setattr("millrace.plans.iteration._SMALL_PARTITION_ROWS", 10)
     links = random_links(30, 60, seed=1) + [("index", f"p{n}") for n in range(30)] + odd_tables.LINKS
     assert_same_rows(pagerank(frame(spark, links, LINKS), iterations=3), dense_ranks(links, 3).items())
@@ -137,6 +137,20 @@ def test_communities_are_exact_in_crowds(spark):
     assert_same_rows(result, [(star, label, sizes[label]) for star, label in labels.items()])
 
 
+def test_good_movie_costars_count_the_crowds_that_they_share(spark):
+    roles, good = crowded_casts(), {f"m{movie}" for movie in range(1, 20)}
+    shared, shared_good = partner_counts(set(roles)), partner_counts({role for role in roles if role[1] in good})
+    expected = [
+        (star, partner, count, shared[star][partner])
+        for star, partners in shared_good.items()
+        for partner, count in partners.items()
+        if star < partner
+    ]
+    credits = frame(spark, [credit(*role) for role in roles], CREDITS)
+    ratings = frame(spark, [rating(movie, 20000, 9.0) for movie in good], RATINGS)
+    assert_same_rows(costars.good_movie_costars(credits, ratings, crowd_size=5), expected)
+
+
 def test_separation_follows_a_chain_from_a_chosen_star(spark, monkeypatch):
     monkeypatch.setattr("millrace.operators.costar_graph._LEVELS_PER_CHECKPOINT", 2)
     roles = [credit(star, "".join(pair)) for pair in pairwise("abcdef") for star in pair] + [credit("z", "alone")]

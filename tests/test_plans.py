@@ -99,7 +99,8 @@ def test_limits_agree_for_small_and_large_k(spark, configure, early_limit):
     assert tuples(first_rows(rows, ["n"], 0)) == []
 
 
-def test_scan_looks_across_cells_and_levels(spark, tiny_cells):
+@pytest.mark.parametrize("scan", [scans.scan, scans.scan_short_groups])
+def test_scan_looks_across_cells_and_levels(spark, tiny_cells, scan):
     chance = random.Random(1)
     groups = {
         name: [(position, chance.choice([None, None, position])) for position in sorted(positions)]
@@ -110,7 +111,7 @@ def test_scan_looks_across_cells_and_levels(spark, tiny_cells):
         for index, (position, value) in enumerate(rows):
             before = [other for _, other in rows[:index] if other is not None]
             after = [other for _, other in rows[index + 1 :] if other is not None]
-            nearest = (before[-1] if before else None, after[0] if after else None)
+            nearest = (before[-1] if before else None, after[0] if after else None, -before[0] if before else None)
             following = tuple(place for place, _ in rows[index + 1 : index + 4])
             expected.append((name, position, value, sum(before), sum(after), *nearest, following))
 
@@ -120,10 +121,11 @@ def test_scan_looks_across_cells_and_levels(spark, tiny_cells):
         "sum_after": scans.sum_after(value),
         "last": scans.last_before(value),
         "next": scans.first_after(value),
+        "largest": scans.max_before(-value),
         "following": scans.items_after(F.array("position"), 3),
     }
     table = frame(spark, [row[:3] for row in expected], "name string, position int, value int")
-    assert_same_rows(scans.scan(table, "position", ["name"], folds), expected)
+    assert_same_rows(scan(table, "position", ["name"], folds), expected)
 
 
 def test_clashing_ids_are_repaired(spark):
