@@ -138,11 +138,11 @@ def add_authors(
     output: str,
     keywords: tuple[str, ...] = QUAKE_KEYWORDS,
     every: str | None = None,
+    export: str | None = None,
 ) -> Report:
     """Append each record that mentions a keyword, with its author's details from a raw account export."""
     accounts = dumps.clean_users(dumps.measure_lines(read_numbered_lines(spark, users)))
-    streams.add_authors(read_topic(spark, topic), accounts, output, every, keywords)
-    return {"output": output}
+    return tracked(streams.add_authors(read_topic(spark, topic), accounts, output, every, keywords), output, export)
 
 
 def learn_quake_tweets(spark: SparkSession, records: str, model: str) -> Report:

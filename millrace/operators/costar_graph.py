@@ -75,9 +75,7 @@ def communities(credits: DataFrame, iterations: int = 10, crowd_size: int = FAN_
     graph = _CastGraph.of(credits, in_name_order=True)
     cast = graph.cast.withColumn("credits", F.lit(1))
     labels = graph.stars.select("star", F.col("star").alias("label"))
-    # Votes and label are packed into one number, whose minimum needs no sort.
-    base = graph.size + 1
-    winner = F.pmod(F.min(F.col("label") - F.col("votes") * base), F.lit(base)).alias("label")
+    winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
     with fixed_layout(credits.sparkSession, graph.size) as hold:
         by_star = hold(cast, graph.prolific_stars())
         ballot = Ballot(cast, graph.large_casts(crowd_size), hold)

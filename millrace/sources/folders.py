@@ -25,12 +25,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder; none if it does not exist."""
+def child_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
+    """The names in a folder that match a glob pattern; none if the folder does not exist."""
     storage, location = _locate(spark, path)
     if not storage.exists(location):
         return []
-    return [child.getPath().getName() for child in storage.listStatus(location)]
+    children = storage.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return [child.getPath().getName() for child in children]
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:

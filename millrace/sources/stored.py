@@ -18,6 +18,8 @@ from millrace.sources.folders import child_names, is_finished
 # A keyed table is consolidated after this many batches, which bounds what a reader has to merge.
 SNAPSHOT_INTERVAL = 32
 
+_FOLDER_NAME = re.compile(r"(?P<kind>batch|snapshot)-(?P<batch>\d+)-(?P<attempt>\d+)")
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -45,7 +47,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A folder of numbered batches of rows, with one writer at a time.
+    """A folder of numbered batches of rows, stored in rising order by one writer at a time.
 
     ``batch-7-0`` is the first attempt to store batch 7, and ``snapshot-7-0`` holds the whole table
     as of that batch.
@@ -60,9 +62,8 @@ class StoredTable:
         return next((write.batch for write in self._newest_first() if self._is_finished(write)), None)
 
     def has_batch(self, batch: int) -> bool:
-        """Whether the batch is stored. Batches arrive in rising order."""
-        last = self.last_batch()
-        return last is not None and batch <= last
+        """Whether the batch is stored."""
+        return any(map(self._is_finished, self._newest_first(batch)))
 
     def add(self, batch: int, rows: DataFrame) -> None:
         """Store the rows as the numbered batch. A batch that is stored already changes nothing."""
@@ -89,7 +90,7 @@ class StoredTable:
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that were stored as the numbered batch."""
-        attempts = [write for write in self._newest_first() if write[:2] == ("batch", batch)]
+        attempts = [write for write in self._newest_first(batch) if write.kind == "batch"]
         return self._rows(filter(self._is_finished, attempts))
 
     def build_once(self, build: Callable[[], DataFrame]) -> DataFrame:
@@ -101,10 +102,11 @@ class StoredTable:
     def _rows(self, writes: Iterable[_Write]) -> DataFrame:
         return self.spark.read.schema(self.layout.schema).parquet(*map(self._folder, writes))
 
-    def _newest_first(self) -> list[_Write]:
-        names = (re.fullmatch(r"(batch|snapshot)-(\d+)-(\d+)", name) for name in child_names(self.spark, self.path))
-        writes = [_Write(name[1], int(name[2]), int(name[3])) for name in names if name]
-        return sorted(writes, key=lambda write: (write.batch, write.kind == "snapshot", write.attempt))[::-1]
+    def _newest_first(self, batch: int | None = None) -> list[_Write]:
+        names = child_names(self.spark, self.path, "*" if batch is None else f"*-{batch}-*")
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
+        writes = [_Write(match["kind"], int(match["batch"]), int(match["attempt"])) for match in matches]
+        return sorted(writes, key=lambda write: (write.batch, write.kind == "snapshot", write.attempt), reverse=True)
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.kind}-{write.batch}-{write.attempt}"
@@ -113,7 +115,7 @@ class StoredTable:
         return is_finished(self.spark, self._folder(write))
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        earlier = [write.attempt for write in self._newest_first() if write[:2] == (kind, batch)]
+        earlier = [write.attempt for write in self._newest_first(batch) if write.kind == kind]
         write = _Write(kind, batch, max(earlier, default=-1) + 1)
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.layout.schema)]
         writer = rows.select(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

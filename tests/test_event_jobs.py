@@ -78,6 +78,12 @@ def test_tracked_tables_are_exported(spark, topic, tmp_path, output, job, rows):
     assert job(spark, topic, output, export=str(tmp_path / "export"))["rows_exported"] == rows
 
 
+def test_authors_come_from_the_last_line_of_their_account(spark, topic, tmp_path, output):
+    tweets.add_authors(spark, topic, write_file(tmp_path / "users.gz", USER_LINES), output, export=f"{output}-export")
+    names = spark.read.parquet(f"{output}-export").select("user_id", "screen_name").distinct()
+    assert_same_rows(names, [("7", "siete_nuevo"), ("8", "ocho"), ("404", None), (None, None)])
+
+
 def test_a_saved_quake_model_scores_new_records(spark, topic, tmp_path, output):
     assert 0 <= tweets.learn_quake_tweets(spark, topic, str(tmp_path / "model"))["area_under_roc"] <= 1
     assert tweets.score_tweets(spark, str(tmp_path / "model"), topic, output) == {"records": 12}

@@ -1,6 +1,8 @@
 """Every named query, compared with its statement in SQL wherever it has one."""
 
 import importlib
+import re
+from pathlib import Path
 
 import pytest
 
@@ -43,3 +45,8 @@ def test_runs_on_empty_tables(spark, name, empty_folder):
     else:
         expected = [(n, 0, 0) for n in range(1, 6)] if name == "approx_distinct_ngrams" else []
     assert_same_rows(QUERIES[name](spark, empty_folder), expected)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", listing, re.MULTILINE) == list(QUERIES)
