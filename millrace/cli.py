@@ -12,10 +12,67 @@ from millrace.session import build_session
 
 JOBS = public_functions(text, films, accidents, tweets, directory, search, graphs, tables)
 
+# A parameter means the same in every job that has it.
+PARAMETER_HELP = {
+    "actors": "raw actor lists",
+    "actresses": "raw actress lists",
+    "articles": "the article files",
+    "ascending": "put the rarest first",
+    "counts": "lines of key, tab and count",
+    "credits": "tab-separated credits",
+    "damping": "the probability of following a link",
+    "display": "write display strings",
+    "edges": "lines of source, tab and target",
+    "every": 'keep running and look for input this often, such as "10 seconds"',
+    "explain": "write the parts of the scores",
+    "export": "a new folder for a plain Parquet copy of the table",
+    "from_pairs": "read the output of pair-costars",
+    "gzip": "compress the output",
+    "header_lines": "the lines to skip in each file",
+    "index": "the folder of the index",
+    "iterations": "the number of updates",
+    "k": "how many to take",
+    "keep_trailing": "count the empty tokens at the end of a line",
+    "keywords": "what to look for, in any case",
+    "language": "the language tag to keep",
+    "lateness": 'how late a record may come, such as "3 days"',
+    "limit": "the most lines to write",
+    "log": "Parquet files of directory calls",
+    "merge_namesakes": "treat series of one name and year as one",
+    "min_matches": "the matching records that a burst needs",
+    "min_score": "the score that a good rating needs",
+    "min_share": "the share of matching records that a burst needs",
+    "min_votes": "the votes that a good rating needs",
+    "model": "the folder of the model",
+    "n": "the words in an n-gram",
+    "name": "the name of the query",
+    "output": "the folder to write",
+    "producer": "the folder that keeps the producer's progress",
+    "quarantine": "a new folder for the unusable lines",
+    "queries": "text files with one search per line",
+    "ranks": "lines of page, tab and rank",
+    "ratings": "the rating files",
+    "records": "Parquet files of topic records",
+    "reverse": "sort backwards",
+    "source": "the input: a file, a folder or a pattern",
+    "starting": "where a new consumer starts: earliest or latest",
+    "strict": "fail on a short line",
+    "table": "a Parquet table",
+    "tables": "the folder of Parquet tables",
+    "title_boost": "the weight of a match in the title",
+    "tolerance": "the share by which a rank may be off",
+    "topic": "kafka://host:port/name, or a folder",
+    "topics": "the number of topics",
+    "tweets": "raw tweet exports",
+    "users": "raw account exports",
+    "weight": "how much PageRank counts",
+    "work": "the folder that keeps finished steps for a later run",
+}
+
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """A parameter without a default is positional, and any other is an option."""
-    annotation = parameter.annotation
+    annotation, meaning = parameter.annotation, PARAMETER_HELP[parameter.name]
     if annotation is bool:
         form = {"action": argparse.BooleanOptionalAction}
     else:
@@ -23,10 +80,11 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         if typing.get_origin(annotation) in (list, tuple):
             form["nargs"] = "+"
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name, **form)
-    else:
-        option = "--" + parameter.name.replace("_", "-")
-        command.add_argument(option, default=parameter.default, help="default: %(default)s", **form)
+        command.add_argument(parameter.name, help=meaning, **form)
+        return
+    if parameter.default is not None:
+        meaning += " (default: %(default)s)"
+    command.add_argument("--" + parameter.name.replace("_", "-"), default=parameter.default, help=meaning, **form)
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -52,7 +52,7 @@ def count_words(spark: SparkSession, source: str, output: str, gzip: bool = Fals
 
 
 def rank_word_counts(spark: SparkSession, counts: str, output: str) -> Report:
-    """Sort a stored word count table, the most frequent word first. Lines without an integer count are set aside."""
+    """Sort a stored table of word or pair counts, the largest first. Lines without an integer count are set aside."""
     table, unusable = read_complete_tsv(spark, counts, WORD_COUNTS)
     written = write_tsv(table.orderBy(*words.count_order("word")), output)
     return {"lines_written": written, "lines_set_aside": set_aside(unusable, output)}

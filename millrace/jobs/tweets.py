@@ -7,7 +7,6 @@ unless ``every`` gives it an interval; run again with the same output, it goes o
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.jobs._reports import Report, set_aside, tracked, write_table
 from millrace.models.classification import area_under_roc

@@ -12,26 +12,41 @@ def _accidents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def accident_weekdays(spark: SparkSession, folder: str) -> DataFrame:
-    """Every accident with its day of the week."""
+    """Every accident with its day of the week.
+
+    A start time that is not valid gives a null weekday, and the record stays.
+    """
     return with_weekday(_accidents(spark, folder))
 
 
 def accidents_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of accidents per day of the week."""
+    """The number of accidents per day of the week.
+
+    Accidents without a valid start time form a group of their own, so the counts add up to the table.
+    """
     return count_by(_accidents(spark, folder), "weekday")
 
 
 def accidents_by_severity(spark: SparkSession, folder: str) -> DataFrame:
-    """The number of accidents per severity."""
+    """The number of accidents per severity.
+
+    Severities are compared as text, so odd values show up and are not hidden.
+    """
     return count_by(_accidents(spark, folder), "severity")
 
 
 def accident_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    """Accidents by state, weekday and severity, with every subtotal."""
+    """Accidents by state, weekday and severity, with every subtotal.
+
+    One table answers every drill-down. ``rolled_up`` tells a subtotal from a null value.
+    """
     return breakdown(_accidents(spark, folder))
 
 
 def accident_severity_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The learned chance that each held-out accident is severe."""
+    """The learned chance that each held-out accident is severe.
+
+    Only the state and the start time are used, which are known as soon as an accident is reported.
+    """
     training, held_out = split_accidents(_accidents(spark, folder))
     return SeverityModel.fit(training).score(held_out)

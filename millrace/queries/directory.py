@@ -9,15 +9,24 @@ from millrace.streaming.directory import track_directory
 
 
 def directory_current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The users who are registered at the end of the log."""
+    """The users who are registered at the end of the log.
+
+    A user's last accepted call decides. Calls without a username or a known operation are refused.
+    """
     return current_state(read_table(spark, folder, "directory_changes"))
 
 
 def directory_call_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """What each call did, and until when each registration lasted."""
+    """What each call did, and until when each registration lasted.
+
+    This is the audit trail: a call has created, replaced or removed a user, found none, or been refused.
+    """
     return call_outcomes(read_table(spark, folder, "directory_changes"))
 
 
 def directory_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored directory, removals included, after the log has been read as a stream."""
+    """The stored directory, removals included, after the log has been read as a stream.
+
+    Removed users stay as absent entries, so that a late call cannot bring them back.
+    """
     return track_directory(stream_table(spark, folder, "directory_changes"), scratch_path(spark, "directory"))

@@ -27,115 +27,181 @@ def _ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_credit_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields of every well-formed credit string in the cast lists."""
+    """The fields of every well-formed credit string in the cast lists.
+
+    This applies the credit grammar alone, without stars or blocks, which helps to check a new list.
+    """
     return film_lists.credit_strings(spread(_lists(spark, folder)))
 
 
 def ingest_actor_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """The credits table made from the raw actor and actress lists."""
+    """The credits table made from the raw actor and actress lists.
+
+    A role held through a series is kept once per block, and the kind of list gives the gender.
+    """
     return film_lists.accepted_credits(film_lists.parse_cast_lists(_lists(spark, folder)))
 
 
 def ingest_rating_list(spark: SparkSession, folder: str) -> DataFrame:
-    """The ratings table made from the raw fixed-width rating list."""
+    """The ratings table made from the raw fixed-width rating list.
+
+    A malformed line is lost on its own; ``film_list_rejects`` says why.
+    """
     return film_lists.accepted_ratings(film_lists.parse_rating_lists(spread(_lists(spark, folder))))
 
 
 def film_list_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the raw lists that are lost as malformed, each with its reason."""
+    """The lines of the raw lists that are lost as malformed, each with its reason.
+
+    Headers, blank lines and credits that are merely repeated are not losses, and are left out.
+    """
     return film_lists.malformed_lines(_lists(spark, folder))
 
 
 def lists_to_top_stars(spark: SparkSession, folder: str) -> DataFrame:
-    """From the raw lists to each star's numbers of movies and of good movies."""
+    """From the raw lists to each star's numbers of movies and of good movies.
+
+    Both ingests feed the count in one plan, so fresh lists need no tables first.
+    """
     return ratings.good_movie_counts(ingest_actor_lists(spark, folder), ingest_rating_list(spark, folder))
 
 
 def format_credits(spark: SparkSession, folder: str) -> DataFrame:
-    """Every credit as a tab-separated line and as a display string."""
+    """Every credit as a tab-separated line and as a display string.
+
+    The line marks missing values so that it can be read back. The display string leaves them out.
+    """
     return credits.format_credits(_credits(spark, folder))
 
 
 def ratings_tsv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """The ratings written to gzipped tab-separated files and read back, less those that a line cannot hold."""
+    """The ratings written to gzipped tab-separated files and read back, less those that a line cannot hold.
+
+    It shows what a reader of the export gets: every value unchanged, but -1 and ``null`` as missing.
+    """
     table, files = _ratings(spark, folder), scratch_path(spark, "ratings")
     write_tsv(table.where(fits_tsv(table.schema)), files, gzip=True)
     return parse_records(read_lines(spark, files), schemas.RATINGS).withColumnRenamed("line_text", "tsv_line")
 
 
 def star_filmographies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each star's distinct credits as one ordered list."""
+    """Each star's distinct credits as one ordered list.
+
+    A role held through a series is listed once. No list is cut, so a row grows with its star's work.
+    """
     return credits.filmographies(_credits(spark, folder))
 
 
 def costar_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pair of stars of every theatrical movie, in both directions."""
+    """Each pair of stars of every theatrical movie, in both directions.
+
+    Repeated credits multiply. The result grows with the square of a cast, so prefer the counts.
+    """
     return costars.costar_pairs(_credits(spark, folder))
 
 
 def costar_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each ordered pair of stars appears together."""
+    """How often each ordered pair of stars appears together.
+
+    Both directions are there, so that all partners of a star can be found under ``star1``.
+    """
     return costars.costar_counts(_credits(spark, folder)).select("star1", "star2", costars.pair_label("#"), "cnt")
 
 
 def costar_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """All ordered pairs of stars, the most frequent first."""
+    """All ordered pairs of stars, the most frequent first.
+
+    Equal counts ascend by the two names.
+    """
     return words.rank_by_count(costars.costar_counts(_credits(spark, folder)), "star1", "star2")
 
 
 def costar_unique_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """How often stars acted together, with each pair listed once."""
+    """How often stars acted together, with each pair listed once.
+
+    The smaller name comes first, which halves the table.
+    """
     counts = costars.costar_counts(_credits(spark, folder), ordered=False)
     return counts.select("cnt", "star1", "star2", costars.pair_label("##"))
 
 
 def top_costars_per_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Every star's three most frequent partners."""
+    """Every star's three most frequent partners.
+
+    Partners rank by their co-star count, and the smaller name wins a tie.
+    """
     return costar_votes.top_costars(_credits(spark, folder))
 
 
 def good_movie_costars(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of stars who made good movies together."""
+    """The pairs of stars who made good movies together.
+
+    All the movies that a pair shares stand beside the good ones, to tell a strong team from a busy one.
+    """
     return costars.good_movie_costars(_credits(spark, folder), _ratings(spark, folder))
 
 
 def approx_distinct_costars(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of how many different people each star has acted with."""
+    """An estimate of how many different people each star has acted with.
+
+    It forms no pairs, so its cost follows the credits and not the square of the casts.
+    """
     return sketches.distinct_costars(_credits(spark, folder))
 
 
 def top_stars(spark: SparkSession, folder: str) -> DataFrame:
-    """Actors and actresses ranked separately by their number of good theatrical movies."""
+    """Actors and actresses ranked separately by their number of good theatrical movies.
+
+    A movie counts once however often it is credited or rated, and stars without a good one get 0.
+    """
     return ratings.top_stars(_credits(spark, folder), _ratings(spark, folder))
 
 
 def star_good_bad_union(spark: SparkSession, folder: str) -> DataFrame:
-    """Good credit counts over all title types, and a zero row for each star with a bad credit."""
+    """Good credit counts over all title types, and a zero row for each star with a bad credit.
+
+    Every credit meets every rating of its title, so series weigh heavily; ``top_stars`` counts movies.
+    """
     return ratings.good_and_bad_counts(_credits(spark, folder), _ratings(spark, folder))
 
 
 def credits_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every credit with every rating of its title, flagged good or bad."""
+    """Every credit with every rating of its title, flagged good or bad.
+
+    A series credit meets the ratings of all episodes. ``good`` is null where a missing figure decides.
+    """
     return ratings.join_ratings(_credits(spark, folder), _ratings(spark, folder))
 
 
 def unmatched_titles(spark: SparkSession, folder: str) -> DataFrame:
-    """The titles that have no rating or no cast."""
+    """The titles that have no rating or no cast.
+
+    These drop out of every join of the two tables, so this measures what such a join loses.
+    """
     return ratings.unmatched_titles(_credits(spark, folder), _ratings(spark, folder))
 
 
 def series_average_rating(spark: SparkSession, folder: str) -> DataFrame:
-    """Each television series' mean episode score."""
+    """Each television series' mean episode score.
+
+    Votes carry no weight, and the rating of the series as a whole is left out.
+    """
     return series.series_averages(_ratings(spark, folder))
 
 
 def series_average_by_title_year(spark: SparkSession, folder: str) -> DataFrame:
-    """The mean episode score per series name and year, with namesakes merged."""
+    """The mean episode score per series name and year, with namesakes merged.
+
+    It is a mean over all their episodes, for sources that do not tell namesakes apart.
+    """
     return series.series_averages(_ratings(spark, folder), merge_namesakes=True)
 
 
 def series_best_episode(spark: SparkSession, folder: str) -> DataFrame:
-    """Each series' best episode and its score beside the series mean."""
+    """Each series' best episode and its score beside the series mean.
+
+    Among equally good episodes the smallest name wins.
+    """
     return series.series_summary(_ratings(spark, folder))
 
 
@@ -145,22 +211,34 @@ def series_season_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rating_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated quantiles of votes and scores per title type."""
+    """Estimated quantiles of votes and scores per title type.
+
+    They show how demanding the thresholds for a good rating are for each type.
+    """
     return sketches.rating_quantiles(_ratings(spark, folder))
 
 
 def series_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored series scores after the ratings have been read as a stream."""
+    """The stored series scores after the ratings have been read as a stream.
+
+    A further rating of an episode adds to the earlier ones and replaces none.
+    """
     return track_series(stream_table(spark, folder, "title_ratings"), scratch_path(spark, "series"))
 
 
 def costar_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored co-star counts after the credits have been read as a stream."""
+    """The stored co-star counts after the credits have been read as a stream.
+
+    Credits pair up even if a movie's cast arrives in different batches.
+    """
     return track_costars(stream_table(spark, folder, "star_roles"), scratch_path(spark, "costars"))
 
 
 def movie_score_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The scores of the held-out movies, as predicted from their casts."""
+    """The scores of the held-out movies, as predicted from their casts.
+
+    Movies of every fifth year are held out, and their ratings play no part in the model.
+    """
     training, held_out = split_movies(_ratings(spark, folder))
     shares = cast_shares(_credits(spark, folder))
     return CastModel.fit(training, shares).predict(held_out, shares).select("movie.*", "score", "predicted")

@@ -20,17 +20,26 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page with its numbers of links out and in."""
+    """Every page with its numbers of links out and in.
+
+    A page without out-links is ``dangling``, and PageRank spreads its rank over all pages.
+    """
     return links.degrees(_links(spark, folder))
 
 
 def link_graph_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The counts that validate the edge list."""
+    """The counts that validate the edge list.
+
+    Run it before ranking: repeats, self-links and dead ends all shape the ranks.
+    """
     return links.graph_summary(_links(spark, folder))
 
 
 def missing_link_targets(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages that are linked to but have no searchable article."""
+    """The pages that are linked to but have no searchable article.
+
+    The numbers of links and of linking pages show which gaps matter most.
+    """
     return links.missing_targets(_links(spark, folder), _documents(spark, folder))
 
 
@@ -40,46 +49,73 @@ def orphan_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def co_cited_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The pairs of pages that three or more pages link to both of."""
+    """The pairs of pages that three or more pages link to both of.
+
+    Such pages tend to be related. A source counts once, however often it repeats a link.
+    """
     return co_citations(_links(spark, folder))
 
 
 def link_components(spark: SparkSession, folder: str) -> DataFrame:
-    """The islands of the link graph."""
+    """The islands of the link graph.
+
+    Links count in both directions. Small islands often point to a broken export.
+    """
     return connected_components(_links(spark, folder))
 
 
 def pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's PageRank after ten updates."""
+    """Every page's PageRank after ten updates.
+
+    Repeated links and self-links count each time, and the ranks sum to 1.
+    """
     return ranking.pagerank(_links(spark, folder))
 
 
 def pagerank_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """All pages, the most important first."""
+    """All pages, the most important first.
+
+    Pages of equal rank ascend by URL.
+    """
     return ranking.rank_pages(pagerank(spark, folder))
 
 
 def pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's PageRank to within a thousandth of its limit."""
+    """Every page's PageRank to within a thousandth of its limit.
+
+    Ten updates can leave pages in closed loops well short of their rank; this goes on until they settle.
+    """
     return ranking.converged_pagerank(_links(spark, folder)).ranks
 
 
 def topic_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's importance to the articles that mention earthquakes."""
+    """Every page's importance to the articles that mention earthquakes.
+
+    The walk starts on and jumps to those articles only, so pages that they never lead to get 0.
+    """
     topic = match_keywords(read_table(spark, folder, "wiki_articles"), "abstract")
     return ranking.pagerank(_links(spark, folder), topic=topic)
 
 
 def costar_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """Every star's centrality in the co-star graph."""
+    """Every star's centrality in the co-star graph.
+
+    This is PageRank with co-star counts as weights. A star without a partner has no rank.
+    """
     return costar_graph.star_ranks(read_table(spark, folder, "star_roles"))
 
 
 def costar_distance(spark: SparkSession, folder: str) -> DataFrame:
-    """Every star's degrees of separation from the most prolific star."""
+    """Every star's degrees of separation from the most prolific star.
+
+    A star with no chain of shared movies to that one gets null.
+    """
     return costar_graph.separation(read_table(spark, folder, "star_roles"))
 
 
 def costar_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """The circles of stars that keep working together."""
+    """The circles of stars that keep working together.
+
+    Labels spread for ten iterations, and a circle is named after the star whose label it ends up with.
+    """
     return costar_graph.communities(read_table(spark, folder, "star_roles"))

@@ -31,28 +31,43 @@ def _index_for_queries(spark: SparkSession, folder: str) -> SearchIndex:
 
 
 def build_search_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents that search returns, stamped with their indexing time."""
+    """The documents that search returns, stamped with their indexing time.
+
+    An article needs a URL and a title. Articles that share a URL stay separate documents.
+    """
     return build_documents(read_table(spark, folder, "wiki_articles"))
 
 
 def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The postings of the stored index, each with the statistics of its term and field."""
+    """The postings of the stored index, each with the statistics of its term and field.
+
+    A row has all that BM25 needs to score its term. Titles and abstracts are indexed apart.
+    """
     return search.postings_with_statistics(_stored_index(spark, folder))
 
 
 def index_update_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The term statistics of the stored index after the articles have been read as a stream."""
+    """The term statistics of the stored index after the articles have been read as a stream.
+
+    The index ends up as if all articles had been indexed at once, so it never needs a rebuild.
+    """
     articles = spread(stream_table(spark, folder, "wiki_articles"), read_table(spark, folder, "wiki_articles"))
     return extend_index(articles, scratch_path(spark, "index")).open().terms
 
 
 def search_articles(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best articles for each search, with title matches weighted five times."""
+    """The ten best articles for each search, with title matches weighted five times.
+
+    The searches are answered from a stored index. The better field decides, and ties go by URL.
+    """
     return search.search(_stored_index(spark, folder), _queries(spark, folder))
 
 
 def explain_search_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each hit's score by field and query term."""
+    """Each hit's score by field and query term.
+
+    It answers why a hit has its place. The field that lost is shown too.
+    """
     return search.explain_scores(_index_for_queries(spark, folder), _queries(spark, folder))
 
 
@@ -67,12 +82,18 @@ def search_spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def article_keywords(spark: SparkSession, folder: str) -> DataFrame:
-    """The five most distinctive terms of each abstract."""
+    """The five most distinctive terms of each abstract.
+
+    A term weighs more the more often it occurs here and the fewer other abstracts hold it.
+    """
     return search.keywords(SearchIndex.of(spread(build_search_documents(spark, folder)), ("abstract",)))
 
 
 def upsert_article_ranks(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored documents after the link graph's PageRank has been merged into them."""
+    """The stored documents after the link graph's PageRank has been merged into them.
+
+    A document whose URL is not in the graph is not ``ranked`` and gets 0.
+    """
     index = StoredIndex(spark, scratch_path(spark, "index"))
     index.store_documents(build_search_documents(spark, folder))
     index.set_ranks(pagerank(spark, folder))
@@ -83,18 +104,27 @@ def upsert_article_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_with_pagerank(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten best articles for each search, by text relevance combined with PageRank."""
+    """The ten best articles for each search, by text relevance combined with PageRank.
+
+    Every match is rescored, so an important page can rise from far down the text ranking.
+    """
     ranks = checkpoint(pagerank(spark, folder))
     return search.search_ranked(_stored_index(spark, folder), _queries(spark, folder), ranks)
 
 
 def search_rank_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """How each search's top ten changes when PageRank is taken into account."""
+    """How each search's top ten changes when PageRank is taken into account.
+
+    A null place means that the article is in only one of the two lists.
+    """
     ranks = checkpoint(pagerank(spark, folder))
     return search.compare_rankings(_index_for_queries(spark, folder), _queries(spark, folder), ranks)
 
 
 def article_topics(spark: SparkSession, folder: str) -> DataFrame:
-    """The articles sorted into twenty topics learned from their abstracts."""
+    """The articles sorted into twenty topics learned from their abstracts.
+
+    The numbers of the topics mean nothing; ``TopicModel.leading_words`` says what each is about.
+    """
     articles = spread(read_table(spark, folder, "wiki_articles"))
     return TopicModel.fit(articles).place(articles)

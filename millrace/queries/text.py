@@ -19,47 +19,74 @@ def _triples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_abstracts(spark: SparkSession, folder: str) -> DataFrame:
-    """The Spanish abstracts of the triple dump as plain text."""
+    """The Spanish abstracts of the triple dump as plain text.
+
+    This is the corpus for the text jobs. Each abstract keeps the file and line that it came from.
+    """
     return abstracts.extract_abstracts(_triples(spark, folder))
 
 
 def head_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The first hundred lines of each triple file, as a trial input."""
+    """The first hundred lines of each triple file, as a trial input.
+
+    Blank and comment lines count too, so the trial input is as dirty as the whole.
+    """
     return lines.head(_triples(spark, folder), 100)
 
 
 def sort_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all triple files in one total order."""
+    """The lines of all triple files in one total order.
+
+    Lines ascend by code point, and copies of a line take consecutive places.
+    """
     return lines.sort_lines(_triples(spark, folder))
 
 
 def count_consecutive_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Each run of equal lines in the triple files, with its length."""
+    """Each run of equal lines in the triple files, with its length.
+
+    On a sorted file this counts its lines. The padded count lets the result be sorted as text.
+    """
     return lines.run_lengths(_triples(spark, folder))
 
 
 def word_count(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each word occurs in the abstracts."""
+    """How often each word occurs in the abstracts.
+
+    There are no stop words, accents stay, and an abstract that is repeated counts again.
+    """
     return words.word_counts(_articles(spark, folder), "abstract")
 
 
 def word_count_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """All words of the abstracts, the most frequent first."""
+    """All words of the abstracts, the most frequent first.
+
+    Equal counts ascend by word, so the ranking is the same on every run.
+    """
     return words.rank_by_count(word_count(spark, folder), "word")
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most frequent words, with the size of the corpus and its vocabulary."""
+    """The ten most frequent words, with the size of the corpus and its vocabulary.
+
+    The totals cover all words, which puts the ten counts in proportion.
+    """
     return words.top_words(word_count(spark, folder), 10)
 
 
 def space_token_count(spark: SparkSession, folder: str) -> DataFrame:
-    """How often each raw space-separated token occurs in the abstracts."""
+    """How often each raw space-separated token occurs in the abstracts.
+
+    Case, punctuation and empty tokens stay, which shows the text as it was before any cleaning.
+    """
     return words.space_token_counts(_articles(spark, folder), "abstract")
 
 
 def merge_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The word counts of abstracts, titles and tweets added up, in word order."""
+    """The word counts of abstracts, titles and tweets added up, in word order.
+
+    Sources are counted apart and then added, as they would be if they came at different times.
+    """
     articles, records = _articles(spark, folder), spread(read_table(spark, folder, "tweet_topic"))
     merged = words.merge_counts(
         words.word_counts(articles, "abstract"),
@@ -70,48 +97,75 @@ def merge_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_ngrams(spark: SparkSession, folder: str) -> DataFrame:
-    """All bigrams of the abstracts read as one text, in reading order."""
+    """All bigrams of the abstracts read as one text, in reading order.
+
+    A bigram may span two abstracts. Those without a word do not interrupt the reading.
+    """
     return ngrams.ngram_sequence(_articles(spark, folder), "abstract", _READING_ORDER, 2)
 
 
 def ngram_count(spark: SparkSession, folder: str) -> DataFrame:
-    """The bigrams of the abstracts read as one text, the most frequent first."""
+    """The bigrams of the abstracts read as one text, the most frequent first.
+
+    A bigram may span two abstracts, and equal counts ascend by bigram.
+    """
     counts = ngrams.ngram_counts(_articles(spark, folder), "abstract", _READING_ORDER, 2)
     return words.rank_by_count(counts, "ngram")
 
 
 def ngram_count_per_document(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts of the bigrams and trigrams that lie inside one document."""
+    """Counts of the bigrams and trigrams that lie inside one document.
+
+    Use this where documents are unrelated, so that a phrase across two of them would mean nothing.
+    """
     documents = spread(read_table(spark, folder, "documents"))
     return ngrams.count_ngrams(ngrams.ngrams_within_texts(documents, "text", [2, 3]))
 
 
 def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The exact numbers of all and of distinct n-grams in the abstracts, for n up to four."""
+    """The exact numbers of all and of distinct n-grams in the abstracts, for n up to four.
+
+    The abstracts are read as one text. ``approx_distinct_ngrams`` is the cheap way to similar figures.
+    """
     return ngrams.corpus_stats(_articles(spark, folder), "abstract", _READING_ORDER, [1, 2, 3, 4])
 
 
 def trigram_report(spark: SparkSession, folder: str) -> DataFrame:
-    """From the raw triple dump to the report of three-word phrases, the most frequent first."""
+    """From the raw triple dump to the report of three-word phrases, the most frequent first.
+
+    The report reads like its lines sorted backwards as text, so equal counts descend by phrase.
+    """
     texts = spread(extract_abstracts(spark, folder))
     return ngrams.ngram_report(ngrams.ngram_counts(texts, "abstract", lines.FILE_ORDER, 3))
 
 
 def bigram_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    """How much more often than by chance the frequent word pairs occur."""
+    """How much more often than by chance the frequent word pairs occur.
+
+    High values mark names and set phrases. Pairs seen under five times are too noisy to judge.
+    """
     return ngrams.collocations(_articles(spark, folder), "abstract")
 
 
 def next_word_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The three likeliest next words after every word of the abstracts."""
+    """The three likeliest next words after every word of the abstracts.
+
+    The result can be joined on ``word`` to complete a phrase. Probabilities are not smoothed.
+    """
     return likeliest_next_words(_articles(spark, folder), "abstract")
 
 
 def approx_distinct_ngrams(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated numbers of distinct n-grams for n up to five, to size an exact count."""
+    """Estimated numbers of distinct n-grams for n up to five, to size an exact count.
+
+    The totals are exact, and the estimates have a standard error of about 1%.
+    """
     return sketches.distinct_ngrams(_articles(spark, folder), "abstract", [1, 2, 3, 4, 5])
 
 
 def approx_frequent_trigrams(spark: SparkSession, folder: str) -> DataFrame:
-    """The trigrams that make up at least a thousandth of all, without counting the rare ones."""
+    """The trigrams that make up at least a thousandth of all, without counting the rare ones.
+
+    Slightly rarer ones may be listed too. A count is off by at most 0.025% of the total.
+    """
     return sketches.frequent_ngrams(_articles(spark, folder), "abstract", 3)

@@ -31,27 +31,42 @@ def _topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_tweets(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight core fields of the tweet export's even lines."""
+    """The eight core fields of the tweet export's even lines.
+
+    A line is even if it is as wide as its file's first. Values are trimmed but not checked.
+    """
     return dumps.clean_tweets(_measured(spark, folder, "tweet_dump"))
 
 
 def clean_users(spark: SparkSession, folder: str) -> DataFrame:
-    """The thirteen core fields of the account export's even lines."""
+    """The thirteen core fields of the account export's even lines.
+
+    An account that occurs again stays, as its later line carries newer figures.
+    """
     return dumps.clean_users(_measured(spark, folder, "user_dump"))
 
 
 def clean_geo(spark: SparkSession, folder: str) -> DataFrame:
-    """The times, id and geo fields of the tweets that carry geo data."""
+    """The times, id and geo fields of the tweets that carry geo data.
+
+    A line counts as having none if exactly five of its eight fields are missing.
+    """
     return dumps.clean_geo(_measured(spark, folder, "tweet_dump"))
 
 
 def uneven_line_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of both exports whose field count differs from their file's."""
+    """The lines of both exports whose field count differs from their file's.
+
+    The cleaners drop these lines, since a stray tab or line break has shifted their fields.
+    """
     return dumps.uneven_line_report({dump: read_table(spark, folder, dump) for dump in ("tweet_dump", "user_dump")})
 
 
 def quake_tweets_by_place(spark: SparkSession, folder: str) -> DataFrame:
-    """Where earthquakes are reported, and by how many people."""
+    """Where earthquakes are reported, and by how many people.
+
+    Distinct and verified authors stand beside the tweets, as one account can send many.
+    """
     measured = _measured(spark, folder, "tweet_dump")
     return tweets.quake_reports_by_place(
         dumps.clean_tweets(measured), dumps.clean_geo(measured), clean_users(spark, folder)
@@ -69,7 +84,10 @@ def record_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_tweets_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The records on a topic after the tweets have been cleaned into files and those published."""
+    """The records on a topic after the tweets have been cleaned into files and those published.
+
+    A record is keyed by tweet id and stamped with the tweet's own time; one with a bad date is skipped.
+    """
     work = scratch_path(spark, "publish")
     write_lines(clean_tweets(spark, folder).select(F.concat_ws("\t", *dumps.TWEET_FIELDS)), f"{work}/cleaned")
     streams.publish_tweets(stream_lines(spark, f"{work}/cleaned"), f"{work}/tweets", f"{work}/producer")
@@ -78,48 +96,75 @@ def publish_tweets_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quake_tweets_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the topic that mention an earthquake keyword."""
+    """The records of the topic that mention an earthquake keyword.
+
+    A keyword counts in any case, anywhere in the value, and a record is passed on once.
+    """
     return append_files(tweets.match_keywords(_topic(spark, folder), "msg_value"), scratch_path(spark, "quakes"))
 
 
 def describe_records_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """A log line for each record of the topic."""
+    """A log line for each record of the topic.
+
+    It shows what a topic really holds, with a missing key or value spelt as ``null``.
+    """
     return append_files(tweets.describe_records(_topic(spark, folder)), scratch_path(spark, "descriptions"))
 
 
 def dedupe_tweets_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the topic without those that were sent again."""
+    """The records of the topic without those that were sent again.
+
+    A copy has the same key, value and event time. It is dropped however late it comes.
+    """
     return streams.drop_resent_records(_topic(spark, folder), scratch_path(spark, "distinct-records"))
 
 
 def word_count_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The running word count over the tweets' texts."""
+    """The running word count over the tweets' texts.
+
+    Only the text field is counted, and records that were sent again count again.
+    """
     records = spread(_topic(spark, folder), _records(spark, folder))
     return streams.count_words(records, scratch_path(spark, "tweet-words"))
 
 
 def quake_keyword_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The mentions of each earthquake keyword per ten minutes."""
+    """The mentions of each earthquake keyword per ten minutes.
+
+    Windows follow event time, so a late record revises the window that it belongs to.
+    """
     return streams.count_keywords(_topic(spark, folder), scratch_path(spark, "keyword-counts"))
 
 
 def quake_bursts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The periods in which earthquake tweets make up a large share of the topic."""
+    """The periods in which earthquake tweets make up a large share of the topic.
+
+    A ten-minute window is flagged from three matching records and a quarter of all its records.
+    """
     return streams.flag_bursts(_topic(spark, folder), scratch_path(spark, "bursts"))
 
 
 def quake_authors_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Each earthquake tweet with its author's account details."""
+    """Each earthquake tweet with its author's account details.
+
+    The account's last line in the export applies. A tweet by an unknown author keeps nulls.
+    """
     return streams.add_authors(_topic(spark, folder), clean_users(spark, folder), scratch_path(spark, "authors"))
 
 
 def approx_quake_authors_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate per hour of how many different accounts report an earthquake."""
+    """An estimate per hour of how many different accounts report an earthquake.
+
+    Many matches from few accounts point to a busy sender and not to an earthquake.
+    """
     return streams.count_authors(_topic(spark, folder), scratch_path(spark, "hourly-authors"))
 
 
 def quake_tweet_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """The learned chance that each held-out tweet is about an earthquake."""
+    """The learned chance that each held-out tweet is about an earthquake.
+
+    The keywords supply the labels but are hidden from the model, so it can catch tweets without them.
+    """
     training, held_out = split_tweets(_records(spark, folder))
     scored = QuakeTweetModel.fit(training).score(held_out)
     return scored.select("topic", "partition_no", "msg_offset", "has_keyword", "p_quake")
