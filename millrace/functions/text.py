@@ -13,19 +13,24 @@ WORD = r"\p{L}+"
 SEARCH_TERM = r"[\p{L}\p{Nd}]+"
 
 
-def _lowered_matches(text: Column | str, pattern: str) -> Column:
+def _lowered(tokens: Column) -> Column:
     # Lower-casing can turn one letter into a letter and a combining mark, so it follows the split.
-    return F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), lambda token: F.lower(token))
+    return F.transform(tokens, lambda token: F.lower(token))
+
+
+def letter_runs(text: Column | str) -> Column:
+    """Maximal runs of Unicode letters, as they are written."""
+    return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
 def words(text: Column | str) -> Column:
     """Maximal runs of Unicode letters, lower-cased. Everything else separates words."""
-    return _lowered_matches(text, WORD)
+    return _lowered(letter_runs(text))
 
 
 def search_terms(text: Column | str) -> Column:
     """Maximal runs of Unicode letters and decimal digits, lower-cased."""
-    return _lowered_matches(text, SEARCH_TERM)
+    return _lowered(F.regexp_extract_all(text, F.lit(SEARCH_TERM), 0))
 
 
 def space_tokens(text: Column | str) -> Column:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import mentions_any
 from millrace.operators.tweets import QUAKE_KEYWORDS
-from millrace.plans.checkpoints import checkpoint
-from millrace.plans.scans import last_before, scan
+from millrace.plans.scans import checkpoint_with_span, last_before, scan
 
 # A window lasts ten minutes, and one starts every five.
 WINDOW_SECONDS = 600
@@ -42,14 +41,10 @@ def burst_periods(shares: DataFrame) -> DataFrame:
     """The flagged windows merged wherever they overlap or touch, so that one event gives one row."""
     start = F.col("start_second")
     opens_period = F.coalesce(start - F.col("previous_start") > WINDOW_SECONDS, F.lit(True))
-    flagged = checkpoint(shares.where("flagged")).withColumn("start_second", F.unix_seconds("window_start"))
-    scanned = scan(
-        flagged.withColumn("slide", F.floor(start / SLIDE_SECONDS)),
-        "slide",
-        [],
-        {"previous_start": last_before(start)},
-        {"opened": last_before(F.when(opens_period, start))},
-    )
+    flagged = shares.where("flagged").withColumn("start_second", F.unix_seconds("window_start"))
+    flagged, span = checkpoint_with_span(flagged.withColumn("slide", F.floor(start / SLIDE_SECONDS)), "slide")
+    passes = {"previous_start": last_before(start)}, {"opened": last_before(F.when(opens_period, start))}
+    scanned = scan(flagged, "slide", [], *passes, span=span)
     period_start = F.timestamp_seconds(F.when(opens_period, start).otherwise(F.col("opened")))
     return scanned.groupBy(period_start.alias("period_start")).agg(
         F.timestamp_seconds(F.max(start) + WINDOW_SECONDS).alias("period_end"),

@@ -26,8 +26,8 @@ def near_start(lines: DataFrame, k: int) -> DataFrame:
     Line numbers are distinct, so a file's k-th can exceed ``k`` only by as many as are missing.
     """
     missing = lines.groupBy("file_name").agg((F.max("line_no") - F.count("*")).alias("missing"))
-    (most_missing,) = missing.agg(F.max("missing")).first()
-    return lines.where(F.col("line_no") <= k + (most_missing or 0))
+    sparsest = missing.orderBy(F.desc("missing")).first()
+    return lines.where(F.col("line_no") <= k + sparsest.missing) if sparsest else lines
 
 
 def head(lines: DataFrame, k: int | None) -> DataFrame:

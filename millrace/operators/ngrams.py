@@ -24,7 +24,7 @@ from millrace.functions.text import (
 from millrace.plans.checkpoints import checkpoint_and_measure
 from millrace.plans.joins import Lookup
 from millrace.plans.ranking import Order, number_rows
-from millrace.plans.scans import Fold, items_after, position_span, scan, sum_before
+from millrace.plans.scans import checkpoint_with_span, items_after, scan, sum_before
 
 
 def word_windows(texts: DataFrame, column: str, n: int) -> DataFrame:
@@ -44,14 +44,12 @@ def ngrams_within_texts(texts: DataFrame, column: str, sizes: Sequence[int]) ->
     return _by_size(word_windows(texts, column, max(sizes)), {n: window_ngram(n) for n in sizes})
 
 
-def _scan_texts(
-    texts: DataFrame, column: str, order: Sequence[str], kept: Sequence[Column], folds: dict[str, Fold]
-) -> DataFrame:
-    """Run the folds along the texts that have a word, each reduced to the ``kept`` columns."""
-    rows = texts.where(F.col(column).rlike(WORD)).select(*order, *kept)
+def _in_reading_order(texts: DataFrame, column: str, order: Sequence[str], *kept: Column) -> DataFrame:
+    """The texts that have a word, each reduced to the ``kept`` columns and an integer ``position``."""
+    rows = texts.where(F.col(column).rlike(WORD))
     if len(order) == 1 and isinstance(texts.schema[order[0]].dataType, IntegralType):
-        return scan(rows, order[0], [], folds, span=position_span(texts, order[0]))
-    return scan(number_rows(rows, order, name="_position").drop(*order), "_position", [], folds)
+        return rows.select(F.col(order[0]).alias("position"), *kept)
+    return number_rows(rows.select(*order, *kept), order, name="position").drop(*order)
 
 
 def ngrams_across_texts(texts: DataFrame, column: str, order: Sequence[str], sizes: Sequence[int]) -> DataFrame:
@@ -64,8 +62,9 @@ def ngrams_across_texts(texts: DataFrame, column: str, order: Sequence[str], siz
     reach = max(sizes) - 1
     if reach == 0:
         return inside
-    ends = [first_words(column, reach).alias("head"), last_words(column, reach).alias("tail")]
-    seams = _scan_texts(texts, column, order, ends, {"following": items_after(F.col("head"), reach)})
+    head, tail = first_words(column, reach).alias("head"), last_words(column, reach).alias("tail")
+    ends, span = checkpoint_with_span(_in_reading_order(texts, column, order, head, tail), "position")
+    seams = scan(ends, "position", [], {"following": items_after(F.col("head"), reach)}, span=span)
 
     def spanning(n: int) -> Column:
         return ngrams(F.concat(last_items(F.col("tail"), n - 1), first_items(F.col("following"), n - 1)), n)
@@ -78,9 +77,11 @@ def ngram_sequence(texts: DataFrame, column: str, order: Sequence[str], n: int =
     """Every ``ngram`` of the texts read as one, with ``pos``, the place of its first word from 1."""
     check_ngram_size(n)
     length, head = F.regexp_count(column, F.lit(WORD)).alias("length"), first_words(column, n - 1).alias("head")
+    measured = _in_reading_order(texts, column, order, F.col(column), length, head)
+    measured, span = checkpoint_with_span(measured, "position")
     folds = {"words_before": sum_before(F.col("length")), "following": items_after(F.col("head"), n - 1)}
     return (
-        _scan_texts(texts, column, order, [F.col(column), length, head], folds)
+        scan(measured, "position", [], folds, span=span)
         .select("words_before", F.concat(words(column), "following").alias("words"))
         .select("words_before", F.posexplode(token_windows(F.col("words"), n)).alias("index", "window"))
         .select((F.col("words_before") + F.col("index") + 1).alias("pos"), "window.*")

@@ -91,8 +91,13 @@ def _candidates(contributions: DataFrame, documents: DataFrame, boosts: Mapping[
     )
 
 
+def _falling(score: str) -> Column:
+    # Spark's own rounding goes through a decimal, which would cost more than the score itself.
+    return F.floor(F.col(score) * 10**_SCORE_DECIMALS + 0.5).desc()
+
+
 def _best_first(score: str) -> Order:
-    return [F.round(score, _SCORE_DECIMALS).desc(), "url", "article_id"]
+    return [_falling(score), "url", "article_id"]
 
 
 def _text_hits(index: SearchIndex, contributions: DataFrame, boosts: Mapping[str, float], k: int) -> DataFrame:
@@ -187,5 +192,5 @@ def keywords(index: SearchIndex, field: str = "abstract", k: int = 5) -> DataFra
     weighted = lookup_join(index.postings.where(in_field), rarity, ["term"]).select(
         "article_id", "term", (F.col("tf") * F.col("idf")).alias("weight")
     )
-    best = top_per_group(weighted, ["article_id"], [F.round("weight", _SCORE_DECIMALS).desc(), "term"], k)
+    best = top_per_group(weighted, ["article_id"], [_falling("weight"), "term"], k)
     return best.select("article_id", "pos", "term", "weight")

@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.fields import split_fields
-from millrace.functions.text import space_tokens, words
+from millrace.functions.text import letter_runs, space_tokens
 from millrace.plans.checkpoints import checkpoint_and_measure
 from millrace.plans.ranking import Order, first_rows, number_rows
 
 
-def count_items(rows: DataFrame, items: Column, key: str) -> DataFrame:
-    """How often each item of the array occurs over all rows. Tasks add up before the shuffle."""
-    return rows.select(F.explode(items).alias(key)).groupBy(key).agg(F.count("*").alias("cnt"))
+def _counted(keys: DataFrame) -> DataFrame:
+    """Tasks add up their own counts before the shuffle, so a common key is never hot."""
+    return keys.groupBy(*keys.columns).agg(F.count("*").alias("cnt"))
 
 
 def word_counts(texts: DataFrame, column: Column | str) -> DataFrame:
     """``word`` and ``cnt`` for the lower-cased letter runs of a text column."""
-    return count_items(texts, words(column), "word")
+    runs = texts.select(F.explode(letter_runs(column)).alias("run"))
+    return _counted(runs.select(F.lower("run").alias("word")))
 
 
 def space_token_counts(texts: DataFrame, column: str, keep_trailing: bool = True) -> DataFrame:
@@ -27,7 +28,7 @@ def space_token_counts(texts: DataFrame, column: str, keep_trailing: bool = True
     Without ``keep_trailing``, spaces at the end of a text give no empty pieces.
     """
     tokens = space_tokens(column) if keep_trailing else split_fields(F.col(column), " ")
-    return count_items(texts, tokens, "token")
+    return _counted(texts.select(F.explode(tokens).alias("token")))
 
 
 def merge_counts(*tables: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.arrays import first_items
-from millrace.plans.checkpoints import checkpoint
+from millrace.plans.checkpoints import checkpoint_and_measure
 from millrace.plans.skew import HotKeys
 
 # A cell spans 2**ROW_CELL_BITS positions of the rows, or 2**SUMMARY_CELL_BITS cells below it.
@@ -112,10 +112,14 @@ def items_after(items: Column, count: int) -> Fold:
     )
 
 
-def position_span(rows: DataFrame, position: str) -> tuple[int, int]:
-    """The lowest and the highest position."""
-    lowest, highest = rows.agg(F.min(position), F.max(position)).first()
-    return (0, 0) if lowest is None else (lowest, highest)
+def _span(position: str) -> Column:
+    return F.array(F.coalesce(F.min(position), F.lit(0)), F.coalesce(F.max(position), F.lit(0)))
+
+
+def checkpoint_with_span(rows: DataFrame, position: str) -> tuple[DataFrame, tuple[int, int]]:
+    """The checkpointed rows and their ``span``. A scan reads its rows twice, so this suits costly ones."""
+    rows, measured = checkpoint_and_measure(rows, lowest=_span(position)[0], highest=_span(position)[1])
+    return rows, (measured["lowest"], measured["highest"])
 
 
 def scan(
@@ -129,9 +133,9 @@ def scan(
 
     ``position`` is an integer that is never null and is unique in its group; it may have gaps.
     A pass may use the columns of earlier passes, and all passes share one shuffle of the rows.
-    ``span`` is any range that covers the positions, for callers who have a cheap way to one.
+    ``span``, the lowest and the highest position, is looked up unless it is given.
     """
-    span = span or position_span(rows, position)
+    span = span or rows.agg(_span(position)).first()[0]
     if not groups:
         return _scan_level(rows, position, [], passes, span, ROW_CELL_BITS)
     # As a struct, a group joins to itself even if it holds a null.
@@ -145,8 +149,8 @@ def scan_short_groups(rows: DataFrame, position: str, groups: Sequence[str], fol
     scanned = _fold_in_cells(long_groups.without_hot(rows), position, groups, folds)
     if not long_groups:
         return scanned
-    in_long_groups = checkpoint(long_groups.only_hot(rows).drop("_slices"))
-    return scanned.unionByName(scan(in_long_groups, position, groups, folds))
+    in_long_groups, span = checkpoint_with_span(long_groups.only_hot(rows).drop("_slices"), position)
+    return scanned.unionByName(scan(in_long_groups, position, groups, folds, span=span))
 
 
 def _fold_in_cells(rows: DataFrame, position: str, cell: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
