@@ -15,7 +15,10 @@ from millrace.sources.schemas import ACCIDENTS
 def accident_weekdays(spark: SparkSession, source: str, output: str) -> Report:
     """Write one (id,severity,time,state,weekday) line per accident, and report the times that can't be parsed."""
     accidents = with_weekday(read_csv(spark, source, ACCIDENTS))
-    accidents, observation = observed(accidents, unparsed_times=F.count_if(F.col("weekday").isNull()))
+    unparsed = F.col("weekday").isNull()
+    accidents, observation = observed(
+        accidents, unparsed_times=F.count_if(unparsed), unparsed_example=F.max(F.when(unparsed, F.col("start_time")))
+    )
     return {"lines_written": write_tuples(accidents, output), **observation.get}
 
 

@@ -56,9 +56,11 @@ class _CastGraph:
         return cls(cast, measured["size"], stars, movies.withColumn("movie", movie_id))
 
     def prolific_stars(self) -> HotKeys:
+        """The stars with too many movies for one task."""
         return HotKeys.among(self.stars, ["star"], "movies", LOOKUP_SLICE)
 
     def large_casts(self, size: int = LOOKUP_SLICE) -> HotKeys:
+        """The movies with more than ``size`` stars."""
         return HotKeys.among(self.movies, ["movie"], "stars", size)
 
     def with_names(self, figures: DataFrame, how: str = "left") -> DataFrame:

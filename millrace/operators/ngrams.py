@@ -45,11 +45,11 @@ def ngrams_within_texts(texts: DataFrame, column: str, sizes: Sequence[int]) ->
 
 
 def _in_reading_order(texts: DataFrame, column: str, order: Sequence[str], *kept: Column) -> DataFrame:
-    """The texts that have a word, each reduced to the ``kept`` columns and an integer ``position``."""
+    """The texts that have a word, each reduced to the ``kept`` columns and an integer ``_position``."""
     rows = texts.where(F.col(column).rlike(WORD))
     if len(order) == 1 and isinstance(texts.schema[order[0]].dataType, IntegralType):
-        return rows.select(F.col(order[0]).alias("position"), *kept)
-    return number_rows(rows.select(*order, *kept), order, name="position").drop(*order)
+        return rows.select(F.col(order[0]).alias("_position"), *kept)
+    return number_rows(rows.select(*order, *kept), order, name="_position").drop(*order)
 
 
 def ngrams_across_texts(texts: DataFrame, column: str, order: Sequence[str], sizes: Sequence[int]) -> DataFrame:
@@ -63,8 +63,8 @@ def ngrams_across_texts(texts: DataFrame, column: str, order: Sequence[str], siz
     if reach == 0:
         return inside
     head, tail = first_words(column, reach).alias("head"), last_words(column, reach).alias("tail")
-    ends, span = checkpoint_with_span(_in_reading_order(texts, column, order, head, tail), "position")
-    seams = scan(ends, "position", [], {"following": items_after(F.col("head"), reach)}, span=span)
+    ends, span = checkpoint_with_span(_in_reading_order(texts, column, order, head, tail), "_position")
+    seams = scan(ends, "_position", [], {"following": items_after(F.col("head"), reach)}, span=span)
 
     def spanning(n: int) -> Column:
         return ngrams(F.concat(last_items(F.col("tail"), n - 1), first_items(F.col("following"), n - 1)), n)
@@ -78,10 +78,10 @@ def ngram_sequence(texts: DataFrame, column: str, order: Sequence[str], n: int =
     check_ngram_size(n)
     length, head = F.regexp_count(column, F.lit(WORD)).alias("length"), first_words(column, n - 1).alias("head")
     measured = _in_reading_order(texts, column, order, F.col(column), length, head)
-    measured, span = checkpoint_with_span(measured, "position")
+    measured, span = checkpoint_with_span(measured, "_position")
     folds = {"words_before": sum_before(F.col("length")), "following": items_after(F.col("head"), n - 1)}
     return (
-        scan(measured, "position", [], folds, span=span)
+        scan(measured, "_position", [], folds, span=span)
         .select("words_before", F.concat(words(column), "following").alias("words"))
         .select("words_before", F.posexplode(token_windows(F.col("words"), n)).alias("index", "window"))
         .select((F.col("words_before") + F.col("index") + 1).alias("pos"), "window.*")

@@ -16,6 +16,11 @@ LOOKUP_SLICE = 100_000
 FAN_OUT_SLICE = 1_000
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal numbers of different types hash differently, so every table is hashed in the types of this one.
+    return F.xxhash64(*[F.col(name).try_cast(key_type) for name, key_type in rows.select(*keys).dtypes])
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with too many rows for one task, and into how many slices each is cut.
@@ -25,32 +30,34 @@ class HotKeys:
     """
 
     keys: Sequence[str]
+    key_hash: Column | None = None
     slice_counts: DataFrame | None = None
     slice_column: str = "_slice"
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int) -> "HotKeys":
         """Count the rows per key, and keep the keys with more than ``slice_rows``."""
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-        return cls._largest(sizes, keys, slice_rows)
+        key_hash = _key_hash(rows, keys)
+        return cls._largest(rows.groupBy(key_hash).count(), keys, key_hash, slice_rows)
 
     @classmethod
     def among(cls, counted: DataFrame, keys: Sequence[str], count: str, slice_rows: int) -> "HotKeys":
         """Like ``find``, from a table that has the ``count`` of rows for each key already."""
-        sizes = counted.select(F.xxhash64(*keys).alias("_key_hash"), F.col(count).alias("count"))
-        return cls._largest(sizes, keys, slice_rows)
+        key_hash = _key_hash(counted, keys)
+        return cls._largest(counted.select(key_hash, count), keys, key_hash, slice_rows)
 
     @classmethod
-    def _largest(cls, sizes: DataFrame, keys: Sequence[str], slice_rows: int) -> "HotKeys":
+    def _largest(cls, sizes: DataFrame, keys: Sequence[str], key_hash: Column, slice_rows: int) -> "HotKeys":
         slice_counts, measured = checkpoint_and_measure(
-            sizes.where(F.col("count") > slice_rows)
+            sizes.toDF("_key_hash", "count")
+            .where(F.col("count") > slice_rows)
             .orderBy(F.desc("count"), "_key_hash")
             .limit(MAX_HOT_KEYS)
             .groupBy("_key_hash")
             .agg(F.ceil(F.sum("count") / slice_rows).cast("int").alias("_slices")),
             keys=F.count("*"),
         )
-        return cls(keys, slice_counts if measured["keys"] else None)
+        return cls(keys, key_hash, slice_counts if measured["keys"] else None)
 
     def __bool__(self) -> bool:
         """Whether any key is hot."""
@@ -66,7 +73,7 @@ class HotKeys:
         if not self:
             return rows.withColumn("_slices", F.lit(1))
         return (
-            rows.withColumn("_key_hash", F.xxhash64(*self.keys))
+            rows.withColumn("_key_hash", self.key_hash)
             .join(F.broadcast(self.slice_counts), "_key_hash", "left")
             .select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
         )

@@ -96,7 +96,8 @@ def accident_file(tmp_path):
 
 
 def test_accidents_get_their_weekday(spark, accident_file, output):
-    assert accidents.accident_weekdays(spark, accident_file, output) == {"lines_written": 3, "unparsed_times": 1}
+    report = accidents.accident_weekdays(spark, accident_file, output)
+    assert report == {"lines_written": 3, "unparsed_times": 1, "unparsed_example": "Start_Time"}
     expected = ["(A-1,2,2017-09-19 00:07:03,OH,3)", "(A-2,3,2017-09-05 00:07:03,OH,3)"]
     assert sorted(written_lines(output)) == [*expected, "(ID,Severity,Start_Time,State,null)"]
 

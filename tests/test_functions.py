@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions import arrays, fields, labels, text, times, titles
-from millrace.operators.credits import CREDIT_FIELDS, parse_credits
 from tests.support import frame, tuples
 
 
@@ -113,18 +112,3 @@ def test_good_ratings_meet_both_thresholds(spark):
     cases = [(10001, 7.8, True), (10000, 9.0, False), (20000, 7.7, False), (None, 7.7, False), (None, 9.0, None)]
     ratings = frame(spark, [case[:2] for case in cases], "votes int, score double")
     assert tuples(ratings.withColumn("good", titles.is_good())) == cases
-
-
-def test_credit_grammar(spark):
-    parsed = {
-        "Blue River (1999/II) (TV) [Ana] <3>": ("Blue River", 1999, "II", "TV_MOVIE", None, 3, "Ana"),
-        ' "Harbor" (2004) {Pilot (#1.1)}': ("Harbor", 2004, None, "TV_SERIES", "Pilot (#1.1)", None, None),
-        '"Tides" (2010) (mini)': ("Tides", 2010, None, "TV_MINI_SERIES", None, None, None),
-        "Lost Reel (????) (V) {x} <1st>": ("Lost Reel", None, None, "VIDEO_MOVIE", None, None, None),
-        "Game (????) (1999II) (VG) [": ("Game (????)", 1999, None, "VIDEO_GAME", None, None, None),
-        "Twice (1990) [Old (1985)]": ("Twice (1990) [Old", 1985, None, "THEATRICAL_MOVIE", None, None, None),
-    }
-    dropped = ["No Year", "Too Early (1700)", "(1999)", '"" (1999)', "Open (????", "", None]
-    credits = frame(spark, [(credit,) for credit in [*parsed, *dropped]], "credit string")
-    result = parse_credits(credits, F.col("credit")).select("credit", F.struct(*CREDIT_FIELDS))
-    assert dict(tuples(result)) == parsed

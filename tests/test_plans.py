@@ -37,6 +37,12 @@ def test_salted_join_equals_a_plain_join(spark, as_if_large, how):
     assert_same_rows(salted_join(rows, other, ["key"], how, slice_rows=10), rows.join(other, "key", how))
 
 
+def test_salted_join_matches_keys_of_different_types(spark):
+    rows = frame(spark, [(1, value) for value in range(50)], "key int, value int")
+    other = frame(spark, [(1,), (2**40,)], "key bigint")
+    assert salted_join(rows, other, ["key"], slice_rows=5).count() == 50
+
+
 def test_salted_join_spreads_a_hot_key(spark, as_if_large):
     rows, other = frame(spark, SKEWED, "key string, value int"), frame(spark, [("hot",)], "key string")
     assert largest_share(salted_join(rows, other, ["key"], slice_rows=10)) < 0.45
