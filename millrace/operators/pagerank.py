@@ -18,8 +18,6 @@ DAMPING = 0.85
 _STEPS_PER_CHECK = 3
 # Below this, rounding alone could keep the ranks moving.
 _MIN_TOLERANCE = 1e-9
-# Plain updates always converge, so extrapolation, which is only a guess, is tried a few times at most.
-_MAX_EXTRAPOLATIONS = 3
 
 
 def rank_order() -> Order:
@@ -75,7 +73,8 @@ def converged_pagerank(
 
     ``on_progress`` sees each intermediate result, and ``start`` continues from one. When the error
     shrinks by just the damping factor, what remains of it is a geometric series, and is taken off at
-    once (Haveliwala and others, "Computing PageRank using Power Extrapolation", 2003).
+    once (Haveliwala and others, "Computing PageRank using Power Extrapolation", 2003). That is only a
+    guess and is made a single time; the plain updates after it always converge.
     """
     if damping >= 1 or tolerance < _MIN_TOLERANCE:
         raise ValueError(f"ranks only settle with a damping below 1 and a tolerance from {_MIN_TOLERANCE}")
@@ -83,7 +82,7 @@ def converged_pagerank(
         ranks = walk.by_id(start.ranks) if start else walk.start()
         if not walk.landing_pages:
             return Progress(walk.by_url(ranks), 0, change=0.0, error=0.0)
-        iterations, last_error, extrapolations = start.iterations if start else 0, math.inf, 0
+        iterations, last_error, may_extrapolate = start.iterations if start else 0, math.inf, True
         while True:
             moved, change, error = _advance(walk, ranks)
             iterations += _STEPS_PER_CHECK
@@ -91,12 +90,9 @@ def converged_pagerank(
             on_progress(progress)
             if error * (1 + tolerance) <= tolerance:
                 return progress
-            is_geometric = math.isclose(error / last_error, _slowest_decay(walk), rel_tol=0.1)
-            if is_geometric and extrapolations < _MAX_EXTRAPOLATIONS:
-                ranks, last_error = _extrapolated(ranks, moved, _slowest_decay(walk)), math.inf
-                extrapolations += 1
-            else:
-                ranks, last_error = moved, error
+            if may_extrapolate and math.isclose(error / last_error, _slowest_decay(walk), rel_tol=0.1):
+                moved, may_extrapolate = _extrapolated(ranks, moved, _slowest_decay(walk)), False
+            ranks, last_error = moved, error
 
 
 def _slowest_decay(walk: Walk) -> float:

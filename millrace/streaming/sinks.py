@@ -23,6 +23,8 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# For state that grows only with time. Each partition costs a state store and its files in every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def progress_path(output: str) -> str:
@@ -30,12 +32,21 @@ def progress_path(output: str) -> str:
     return f"{output}/_progress"
 
 
-def _start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", progress_path(output)).trigger(**trigger).start()
-
+def run(
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output: str,
+    every: str | None = None,
+    settings: Mapping[str, str] | None = None,
+) -> dict[str, int]:
+    """Run a configured stream, resuming from the progress kept in ``output``.
 
-def _finish(query: StreamingQuery) -> dict[str, int]:
+    A stream copies its session when it starts, so the ``settings`` apply to this one alone. Returns
+    the sums of the counts that the stream observed in this run's recent batches.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with session_settings(spark, settings or {}):
+        query = writer.option("checkpointLocation", progress_path(output)).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:
@@ -47,14 +58,6 @@ def _finish(query: StreamingQuery) -> dict[str, int]:
     return dict(totals)
 
 
-def run(writer: DataStreamWriter, output: str, every: str | None = None) -> dict[str, int]:
-    """Run a configured stream, resuming from the progress kept in ``output``.
-
-    Returns the sums of the counts that the stream observed in this run's recent batches.
-    """
-    return _finish(_start(writer, output, every))
-
-
 def append_files(
     rows: DataFrame,
     output: str,
@@ -62,13 +65,8 @@ def append_files(
     file_format: str = "parquet",
     settings: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Append each row once to the files in ``output``, and return all rows that are there.
-
-    A stream copies its session when it starts, so the ``settings`` apply to this one alone.
-    """
-    with session_settings(rows.sparkSession, settings or {}):
-        query = _start(rows.writeStream.format(file_format).option("path", output), output, every)
-    _finish(query)
+    """Append each row once to the files in ``output``, and return all rows that are there."""
+    run(rows.sparkSession, rows.writeStream.format(file_format).option("path", output), output, every, settings)
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(output)
 
 
@@ -76,7 +74,7 @@ def for_each_batch(
     rows: DataFrame, store: Callable[[DataFrame, int], None], output: str, every: str | None = None
 ) -> None:
     """Call ``store`` with each batch and its number. After a stop, the last batch may come again."""
-    run(rows.writeStream.foreachBatch(store), output, every)
+    run(rows.sparkSession, rows.writeStream.foreachBatch(store), output, every)
 
 
 def merge_batches(
@@ -91,7 +89,7 @@ def merge_batches(
 
 
 def upsert_aggregate(aggregate: DataFrame, table: StoredTable, every: str | None = None) -> DataFrame:
-    """Keep a streaming aggregate in a stored table by adding the rows that change, and return the table."""
+    """Keep an aggregate over time windows in a stored table by adding the rows that change, and return the table."""
 
     def store(changed: DataFrame, number: int) -> None:
         if table.has_batch(number):
@@ -100,5 +98,5 @@ def upsert_aggregate(aggregate: DataFrame, table: StoredTable, every: str | None
         else:
             table.add(number, changed)
 
-    run(aggregate.writeStream.outputMode("update").foreachBatch(store), table.path, every)
+    run(table.spark, aggregate.writeStream.outputMode("update").foreachBatch(store), table.path, every, SMALL_STATE)
     return table.read()

@@ -78,4 +78,4 @@ def write_topic(records: DataFrame, topic: str, producer: str, every: str | None
     else:
         named = records.withColumn("topic", F.lit(topic.rstrip("/").rsplit("/", 1)[-1]))
         writer = named.writeStream.format("parquet").option("path", topic)
-    return run(writer, producer, every)
+    return run(records.sparkSession, writer, producer, every)
