@@ -28,6 +28,11 @@ def words(text: Column | str) -> Column:
     return _lowered(letter_runs(text))
 
 
+def has_word(text: Column | str) -> Column:
+    """Whether the text has any ``words``, found without splitting it."""
+    return F.rlike(text, F.lit(WORD))
+
+
 def search_terms(text: Column | str) -> Column:
     """Maximal runs of Unicode letters and decimal digits, lower-cased."""
     return _lowered(F.regexp_extract_all(text, F.lit(SEARCH_TERM), 0))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import day_number, wall_clock_time
 from millrace.models.classification import chance_of_yes, with_both_labels
+from millrace.plans.checkpoints import checkpoint
 
 MILD = ("1", "2")
 SEVERE = ("3", "4")
@@ -51,7 +52,7 @@ class SeverityModel:
     def fit(cls, accidents: DataFrame) -> "SeverityModel":
         """Learn from accidents marked ``severe``. Those with equal factors become one weighted example."""
         examples = _with_factors(accidents).groupBy(*_FACTORS, F.col("severe").cast("double").alias("label")).count()
-        weighted = with_both_labels(examples).fillna({"count": 1})
+        weighted = with_both_labels(checkpoint(examples)).fillna({"count": 1})
         return cls(NaiveBayes(smoothing=0.1, weightCol="count").fit(_with_features(weighted)))
 
     def score(self, accidents: DataFrame) -> DataFrame:

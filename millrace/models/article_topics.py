@@ -9,7 +9,7 @@ from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.text import WORD, words
+from millrace.functions.text import has_word, words
 from millrace.plans.checkpoints import checkpoint
 
 TOPICS = 20
@@ -18,7 +18,7 @@ VOCABULARY_SIZE = 2**14
 
 
 def _with_words(articles: DataFrame) -> DataFrame:
-    return articles.where(F.col("abstract").rlike(WORD)).select("article_id", words("abstract").alias("words"))
+    return articles.where(has_word("abstract")).select("article_id", words("abstract").alias("words"))
 
 
 def _has_direction() -> Column:

@@ -15,6 +15,7 @@ from millrace.functions.text import (
     WORD,
     check_ngram_size,
     first_words,
+    has_word,
     last_words,
     ngrams,
     token_windows,
@@ -24,7 +25,7 @@ from millrace.functions.text import (
 from millrace.plans.checkpoints import checkpoint_and_measure
 from millrace.plans.joins import Lookup
 from millrace.plans.ranking import Order, number_rows
-from millrace.plans.scans import checkpoint_with_span, items_after, scan, sum_before
+from millrace.plans.scans import checkpoint_with_span, items_after, position_span, scan, sum_before
 
 
 def word_windows(texts: DataFrame, column: str, n: int) -> DataFrame:
@@ -44,12 +45,11 @@ def ngrams_within_texts(texts: DataFrame, column: str, sizes: Sequence[int]) ->
     return _by_size(word_windows(texts, column, max(sizes)), {n: window_ngram(n) for n in sizes})
 
 
-def _in_reading_order(texts: DataFrame, column: str, order: Sequence[str], *kept: Column) -> DataFrame:
-    """The texts that have a word, each reduced to the ``kept`` columns and an integer ``_position``."""
-    rows = texts.where(F.col(column).rlike(WORD))
+def _in_reading_order(texts: DataFrame, order: Sequence[str], *kept: Column) -> DataFrame:
+    """Each text reduced to the ``kept`` columns and an integer ``_position``."""
     if len(order) == 1 and isinstance(texts.schema[order[0]].dataType, IntegralType):
-        return rows.select(F.col(order[0]).alias("_position"), *kept)
-    return number_rows(rows.select(*order, *kept), order, name="_position").drop(*order)
+        return texts.select(F.col(order[0]).alias("_position"), *kept)
+    return number_rows(texts.select(*order, *kept), order, name="_position").drop(*order)
 
 
 def ngrams_across_texts(texts: DataFrame, column: str, order: Sequence[str], sizes: Sequence[int]) -> DataFrame:
@@ -63,7 +63,8 @@ def ngrams_across_texts(texts: DataFrame, column: str, order: Sequence[str], siz
     if reach == 0:
         return inside
     head, tail = first_words(column, reach).alias("head"), last_words(column, reach).alias("tail")
-    ends, span = checkpoint_with_span(_in_reading_order(texts, column, order, head, tail), "_position")
+    ends = _in_reading_order(texts.where(has_word(column)), order, head, tail)
+    ends, span = checkpoint_with_span(ends, "_position")
     seams = scan(ends, "_position", [], {"following": items_after(F.col("head"), reach)}, span=span)
 
     def spanning(n: int) -> Column:
@@ -77,11 +78,10 @@ def ngram_sequence(texts: DataFrame, column: str, order: Sequence[str], n: int =
     """Every ``ngram`` of the texts read as one, with ``pos``, the place of its first word from 1."""
     check_ngram_size(n)
     length, head = F.regexp_count(column, F.lit(WORD)).alias("length"), first_words(column, n - 1).alias("head")
-    measured = _in_reading_order(texts, column, order, F.col(column), length, head)
-    measured, span = checkpoint_with_span(measured, "_position")
+    measured = _in_reading_order(texts, order, F.col(column), length, head)
     folds = {"words_before": sum_before(F.col("length")), "following": items_after(F.col("head"), n - 1)}
     return (
-        scan(measured, "_position", [], folds, span=span)
+        scan(measured.where(has_word(column)), "_position", [], folds, span=position_span(measured, "_position"))
         .select("words_before", F.concat(words(column), "following").alias("words"))
         .select("words_before", F.posexplode(token_windows(F.col("words"), n)).alias("index", "window"))
         .select((F.col("words_before") + F.col("index") + 1).alias("pos"), "window.*")

@@ -112,14 +112,16 @@ def items_after(items: Column, count: int) -> Fold:
     )
 
 
-def _span(position: str) -> Column:
-    return F.array(F.coalesce(F.min(position), F.lit(0)), F.coalesce(F.max(position), F.lit(0)))
+def position_span(rows: DataFrame, position: str) -> tuple[int, int]:
+    """The lowest and the highest position."""
+    lowest, highest = rows.agg(F.min(position), F.max(position)).first()
+    return lowest or 0, highest or 0
 
 
 def checkpoint_with_span(rows: DataFrame, position: str) -> tuple[DataFrame, tuple[int, int]]:
-    """The checkpointed rows and their ``span``. A scan reads its rows twice, so this suits costly ones."""
-    rows, measured = checkpoint_and_measure(rows, lowest=_span(position)[0], highest=_span(position)[1])
-    return rows, (measured["lowest"], measured["highest"])
+    """The checkpointed rows and their span. A scan reads its rows twice, so this suits small but costly ones."""
+    rows, measured = checkpoint_and_measure(rows, lowest=F.min(position), highest=F.max(position))
+    return rows, (measured["lowest"] or 0, measured["highest"] or 0)
 
 
 def scan(
@@ -133,9 +135,9 @@ def scan(
 
     ``position`` is an integer that is never null and is unique in its group; it may have gaps.
     A pass may use the columns of earlier passes, and all passes share one shuffle of the rows.
-    ``span``, the lowest and the highest position, is looked up unless it is given.
+    ``span`` is any range that covers the positions, for callers who have a cheap way to one.
     """
-    span = span or rows.agg(_span(position)).first()[0]
+    span = span or position_span(rows, position)
     if not groups:
         return _scan_level(rows, position, [], passes, span, ROW_CELL_BITS)
     # As a struct, a group joins to itself even if it holds a null.

@@ -1,6 +1,7 @@
 """Held-out quality of the models, and their behaviour on odd rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,9 +10,9 @@ from millrace.models.article_topics import TopicModel
 from millrace.models.movie_scores import CastModel, cast_shares, split_movies
 from millrace.models.quake_tweets import QuakeTweetModel
 from millrace.queries import accidents, films, search, tweets
-from millrace.sources.schemas import ARTICLES, CREDITS, RATINGS
-from tests.odd_tables import credit, rating
-from tests.support import assert_same_rows, frame, plain_words, run_sql, sample_folder, tuples
+from millrace.sources.schemas import ARTICLES, CREDITS, RATINGS, TABLES
+from tests.odd_tables import ODD_TABLES, credit, rating, record
+from tests.support import assert_same_rows, frame, plain_words, run_sql, sample_folder, tuples, write_table
 
 
 def area_under_roc(rows: list[tuple]) -> float:
@@ -32,6 +33,42 @@ def cohesion(word_counts: dict[int, Counter], groups: dict[int, int]) -> float:
     return sum(math.hypot(*vector.values()) for vector in sums.values())
 
 
+def among_odd_rows(folder, **tables: list[tuple]) -> str:
+    """Write each table's rows together with its odd ones, and return the folder."""
+    for name, rows in tables.items():
+        write_table(folder / f"{name}.parquet", rows + ODD_TABLES[name], TABLES[name])
+    return str(folder)
+
+
+def test_planted_star_effects_are_learned(spark, tmp_path):
+    chance = random.Random(8)
+    casts = {(f"m{n}", 1980 + n % 20): chance.sample(range(2, 10), 2) for n in range(200)}
+    credits = [credit(f"s{star}", title, year) for (title, year), cast in casts.items() for star in cast]
+    ratings = [rating(title, 1, sum(cast) / 2, year) for (title, year), cast in casts.items()]
+    rows = tuples(films.movie_score_model(spark, among_odd_rows(tmp_path, star_roles=credits, title_ratings=ratings)))
+    errors = [score - predicted for title, year, _, score, predicted in rows if (title, year) in casts]
+    assert len(errors) == 40 and np.sqrt(np.mean(np.square(errors))) < 0.5
+
+
+def test_planted_accident_risks_are_learned(spark, tmp_path):
+    rows = [
+        ("A", "4" if state == "WY" or hour == 3 else "2", f"2021-03-{day:02} {hour:02}:00:00", state)
+        for day in range(1, 29)
+        for hour in (3, 12, 17)
+        for state in ("WY", "OH", None)
+    ]
+    folder = among_odd_rows(tmp_path, road_accidents=rows)
+    assert area_under_roc(tuples(accidents.accident_severity_model(spark, folder))) > 0.95
+
+
+def test_planted_quake_words_are_learned(spark, tmp_path):
+    # These tweets are made up for the test.
+    texts = ["sismo se mueve todo", "hoy se come bien", "temblor mueve la casa", "todo bien en la casa"]
+    records = [record(n, n / 60, "7", texts[n % 4], partition=9) for n in range(200)]
+    folder = among_odd_rows(tmp_path, tweet_topic=records)
+    assert area_under_roc(tuples(tweets.quake_tweet_classifier(spark, folder))) > 0.95
+
+
 def test_movie_scores_beat_the_mean(spark):
     *_, scores, predicted = map(np.array, zip(*tuples(films.movie_score_model(spark, sample_folder("sf0.1")))))
     assert len(scores) >= 500
