@@ -26,6 +26,26 @@ def last_items(items: Column, count: int) -> Column:
     return F.reverse(first_items(F.reverse(items), count))
 
 
+def total(values: Column) -> Column:
+    """The sum of an array of whole numbers; 0 if it is empty."""
+    return F.aggregate(values, F.lit(0).cast("long"), lambda sofar, value: sofar + value)
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each item combined with all before it by an associative function, in log2(n) passes over the array."""
+
+    def widen(partial: Column, step: Column) -> Column:
+        reach = F.pow(2, step).cast("int")
+        return F.transform(
+            partial, lambda value, at: F.when(at >= reach, combine(partial[at - reach], value)).otherwise(value)
+        )
+
+    def scan(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(items) + 1))), items, widen)
+
+    return let(values, scan)
+
+
 def item_counts(items: Column) -> Column:
     """The distinct items of an array without nulls, as ``struct<item, cnt>`` in item order."""
 

@@ -42,7 +42,7 @@ def _pieces(ties: DataFrame, batches_at_once: int) -> DataFrame:
     return ties.mapInArrow(join_up, "id bigint, piece bigint")
 
 
-def _leaders(ties: DataFrame, batches_at_once: int) -> DataFrame:
+def component_leaders(ties: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
     """``id`` and ``leader``, the smallest id of its component, for every vertex of the ties.
 
     Even a hub has only one row per chunk, so the window over a vertex stays small.
@@ -55,7 +55,8 @@ def _leaders(ties: DataFrame, batches_at_once: int) -> DataFrame:
     leaders = pieces.where(~is_seam).drop("piece")
     if not measured["seams"]:
         return leaders
-    merges = _leaders(pieces.where(is_seam).drop("id").distinct(), batches_at_once).toDF("leader", "merged_into")
+    seams = pieces.where(is_seam).drop("id").distinct()
+    merges = component_leaders(seams, batches_at_once).toDF("leader", "merged_into")
     followed = lookup_join(leaders, merges, ["leader"], "left")
     return followed.select("id", F.coalesce("merged_into", "leader").alias("leader"))
 
@@ -65,7 +66,7 @@ def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONC
     pages = checkpoint(vertices(links))
     page_id = unique_ids(pages, "url")
     ties = edges(links).select(page_id(F.col("src")).alias("src"), page_id(F.col("dst")).alias("dst"))
-    leaders = _leaders(ties, batches_at_once).hint("merge")
+    leaders = component_leaders(ties, batches_at_once).hint("merge")
     members = checkpoint(pages.withColumn("id", page_id(F.col("url"))).join(leaders, "id").drop("id"))
     names = members.groupBy("leader").agg(F.min("url").alias("component"), F.count("*").alias("component_size"))
     return lookup_join(members, names, ["leader"]).drop("leader")

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from millrace.plans.checkpoints import checkpoint_and_measure
-from millrace.plans.skew import FAN_OUT_SLICE, LOOKUP_SLICE, HotKeys
+from millrace.plans.checkpoints import checkpoint_and_measure, checkpoint_as_table
+from millrace.plans.skew import FAIR_SLICE, FAN_OUT_SLICE, LOOKUP_SLICE, HotKeys
 from millrace.session import broadcast_limit, shuffle_partitions
 
 _BYTES_PER_VALUE = 8
@@ -30,8 +30,21 @@ def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", slice_rows: int = LOOKUP_SLICE
 ) -> DataFrame:
     """A shuffle join, inner or any left kind, that spreads the hot keys of ``rows`` over many tasks."""
-    hot = HotKeys.find(rows, keys, slice_rows)
-    return hot.scatter(rows).join(hot.replicate(other).hint("merge"), hot.columns, how).drop(hot.slice_column)
+    return HotKeys.find(rows, keys, slice_rows).join(rows, other, how)
+
+
+def with_group_aggregates(
+    rows: DataFrame, keys: Sequence[str], size: str, min_size: int = 1, **aggregates: Column
+) -> DataFrame:
+    """Add to each row the ``size`` of its group and the named aggregates, as a window over ``keys`` would.
+
+    Groups are aggregated before the shuffle and joined back in slices, so none has to fit one task. Rows with a
+    null key, and those of groups below ``min_size``, go. ``rows`` are read twice and should be a saved table.
+    """
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    groups = rows.groupBy(*keys).agg(F.count("*").alias(size), *named).where(F.col(size) >= min_size)
+    groups = checkpoint_as_table(groups, "groups")
+    return HotKeys.among(groups, keys, size, FAIR_SLICE).join(rows, groups)
 
 
 @dataclass(frozen=True)

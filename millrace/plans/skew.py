@@ -6,14 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.checkpoints import checkpoint_and_measure
+from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure, observed
+from millrace.session import shuffle_partitions
 
-# Bounds the broadcast list of hot keys, 12 bytes each. A key that misses the list is still
-# processed in full, and holds under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# The hottest keys, whose slice counts are broadcast at 12 bytes each. Any others get theirs from a shuffle
+# join, which they cannot skew: each holds under a ten-thousandth of the rows.
+BROADCAST_KEYS = 10_000
 # Rows of one key that a task takes when each meets one partner, and when each meets many.
 LOOKUP_SLICE = 100_000
 FAN_OUT_SLICE = 1_000
+# In place of a number: as many rows as an evenly filled shuffle partition has, but no fewer than the smallest slice.
+FAIR_SLICE = None
+_SMALLEST_SLICE = 100
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -21,6 +25,12 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(name).try_cast(key_type) for name, key_type in rows.select(*keys).dtypes])
 
 
+def _salt(rows: DataFrame) -> Column:
+    # The partition number separates exact copies of a row. Unlike a random number, the hash
+    # sends a row to the same slice when a lost task runs again.
+    return F.xxhash64(*rows.columns, F.spark_partition_id())
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys with too many rows for one task, and into how many slices each is cut.
@@ -32,32 +42,40 @@ class HotKeys:
     keys: Sequence[str]
     key_hash: Column | None = None
     slice_counts: DataFrame | None = None
+    more_slice_counts: DataFrame | None = None
     slice_column: str = "_slice"
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int) -> "HotKeys":
+    def find(cls, rows: DataFrame, keys: Sequence[str], slice_rows: int | None) -> "HotKeys":
         """Count the rows per key, and keep the keys with more than ``slice_rows``."""
         key_hash = _key_hash(rows, keys)
-        return cls._largest(rows.groupBy(key_hash).count(), keys, key_hash, slice_rows)
+        return cls._oversized(rows.groupBy(key_hash).count(), keys, key_hash, slice_rows)
 
     @classmethod
-    def among(cls, counted: DataFrame, keys: Sequence[str], count: str, slice_rows: int) -> "HotKeys":
+    def among(cls, counted: DataFrame, keys: Sequence[str], count: str, slice_rows: int | None) -> "HotKeys":
         """Like ``find``, from a table that has the ``count`` of rows for each key already."""
         key_hash = _key_hash(counted, keys)
-        return cls._largest(counted.select(key_hash, count), keys, key_hash, slice_rows)
+        return cls._oversized(counted.select(key_hash, count), keys, key_hash, slice_rows)
 
     @classmethod
-    def _largest(cls, sizes: DataFrame, keys: Sequence[str], key_hash: Column, slice_rows: int) -> "HotKeys":
+    def _oversized(cls, sizes: DataFrame, keys: Sequence[str], key_hash: Column, slice_rows: int | None) -> "HotKeys":
+        sizes = sizes.toDF("_key_hash", "count")
+        if slice_rows is FAIR_SLICE:
+            sizes, seen = observed(sizes, total=F.sum("count"), most=F.max("count"))
+            sizes = checkpoint(sizes.where(F.col("count") > _SMALLEST_SLICE))
+            slice_rows = max(_SMALLEST_SLICE, (seen.get["total"] or 0) // shuffle_partitions(sizes.sparkSession))
+            if (seen.get["most"] or 0) <= slice_rows:
+                return cls(keys)
         slice_counts, measured = checkpoint_and_measure(
-            sizes.toDF("_key_hash", "count")
-            .where(F.col("count") > slice_rows)
-            .orderBy(F.desc("count"), "_key_hash")
-            .limit(MAX_HOT_KEYS)
+            sizes.where(F.col("count") > slice_rows)
             .groupBy("_key_hash")
             .agg(F.ceil(F.sum("count") / slice_rows).cast("int").alias("_slices")),
             keys=F.count("*"),
         )
-        return cls(keys, key_hash, slice_counts if measured["keys"] else None)
+        if measured["keys"] <= BROADCAST_KEYS:
+            return cls(keys, key_hash, slice_counts.coalesce(1) if measured["keys"] else None)
+        hottest = checkpoint(slice_counts.orderBy(F.desc("_slices"), "_key_hash").limit(BROADCAST_KEYS))
+        return cls(keys, key_hash, hottest, slice_counts)
 
     def __bool__(self) -> bool:
         """Whether any key is hot."""
@@ -72,11 +90,16 @@ class HotKeys:
         """Add ``_slices``, the number of slices of each row's key."""
         if not self:
             return rows.withColumn("_slices", F.lit(1))
-        return (
-            rows.withColumn("_key_hash", self.key_hash)
-            .join(F.broadcast(self.slice_counts), "_key_hash", "left")
-            .select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
-        )
+        counted = rows.withColumn("_key_hash", self.key_hash).join(F.broadcast(self.slice_counts), "_key_hash", "left")
+        if self.more_slice_counts is not None:
+            # Rows of the hottest keys have their count, and pass through this join under a salt.
+            probe = F.when(F.col("_slices").isNull(), F.col("_key_hash")).otherwise(_salt(rows))
+            counted = (
+                counted.withColumn("_key_hash", probe)
+                .join(self.more_slice_counts.toDF("_key_hash", "_more_slices").hint("merge"), "_key_hash", "left")
+                .withColumn("_slices", F.coalesce("_slices", "_more_slices"))
+            )
+        return counted.select(*rows.columns, F.coalesce("_slices", F.lit(1)).alias("_slices"))
 
     def only_hot(self, rows: DataFrame) -> DataFrame:
         """The rows of the hot keys, each with its key's number of ``_slices``."""
@@ -87,18 +110,17 @@ class HotKeys:
         return self.with_slice_count(rows).where(F.col("_slices") == 1).drop("_slices")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Put each row into one slice of its key.
-
-        The partition number separates exact copies of a row. Unlike a random number, the hash
-        sends a row to the same slice when a lost task runs again.
-        """
-        salt = F.xxhash64(*rows.columns, F.spark_partition_id())
-        return self._sliced(rows, F.pmod(salt, F.col("_slices")).cast("int"))
+        """Put each row into one slice of its key."""
+        return self._sliced(rows, F.pmod(_salt(rows), F.col("_slices")).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Copy each row into every slice of its key."""
         return self._sliced(rows, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """A shuffle join, inner or any left kind, in which each slice of ``rows`` meets its own copy of ``other``."""
+        return self.scatter(rows).join(self.replicate(other).hint("merge"), self.columns, how).drop(self.slice_column)
+
     def _sliced(self, rows: DataFrame, number: Column) -> DataFrame:
         if not self:
             return rows
