@@ -20,6 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that does not exist yet, and return its full URI."""
+    storage, location = _locate(spark, path)
+    if storage.exists(location):
+        raise FileExistsError(path)
+    storage.mkdirs(location)
+    return storage.makeQualified(location).toUri().toASCIIString()
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark job has written the folder to its end."""
     return exists(spark, f"{path}/_SUCCESS")
