@@ -102,8 +102,8 @@ class Mix:
         shares = self._with_shares(self.sizes)
         return shares.select("doc_id", "group.source", "size", "source_size", "target", taken.alias("taken"))
 
-    def documents(self) -> DataFrame:
-        """The mix itself: each document once for every ``epoch`` that takes it, counted from 0.
+    def documents(self, epoch_column: str | None = None) -> DataFrame:
+        """The mix itself: each document once for every epoch that takes it, counted from 0 in ``epoch_column``.
 
         The document at a source's cut ends after its last taken word. Documents without words are not taken.
         """
@@ -112,7 +112,9 @@ class Mix:
         shares = self._with_shares(worded.withColumn("size", _size(text)))
         epochs = F.array_repeat(F.lit(0), (F.col("copies") + F.signum("cut_to")).cast("int"))
         taken_text = F.when(F.col("epoch") < F.col("copies"), text).otherwise(_first_words(text, F.col("cut_to")))
-        taken_row = F.col("row").withField("text", taken_text).withField("epoch", F.col("epoch"))
+        taken_row = F.col("row").withField("text", taken_text)
+        if epoch_column:
+            taken_row = taken_row.withField(epoch_column, F.col("epoch"))
         repeated = shares.select("row", "copies", "cut_to", F.posexplode(epochs).alias("epoch", "unused"))
         return repeated.select(taken_row.alias("row")).select("row.*")
 

@@ -1,34 +1,111 @@
 """The corpus operators as named queries over a folder of Parquet tables, each with one row per input row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.llm import exact_dedup, line_dedup, mixing, quality_rules
+from millrace.llm import warc
+from millrace.llm.exact_dedup import find_copies
+from millrace.llm.jaccard_join import jaccard_join
+from millrace.llm.language_id import fit_languages, identify_languages
+from millrace.llm.line_dedup import remove_boilerplate
+from millrace.llm.mixing import standard_mix
+from millrace.llm.piece_model import read_model
+from millrace.llm.pii import find_personal_data, fit_detector
+from millrace.llm.pii_examples import made_up_examples
+from millrace.llm.quality_classifier import fit_quality, score_quality
+from millrace.llm.quality_rules import apply_rules
+from millrace.llm.tokenization import encode_and_decode
+from millrace.plans.checkpoints import scratch_path
 from millrace.sources.folders import spread
 from millrace.sources.tables import table_path
 
+GOOD_SCORE = 0.3
+
 
 def _table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     return spread(spark.read.parquet(table_path(folder, name)))
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that is held out from learning. One without an id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those that the base rules find."""
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.is_base)
+    return find_personal_data(_table(spark, folder), fit_detector(made_up_examples(spark))).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.sha2("redacted", 256).alias("redacted_sha256"),
+    )
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of SentencePiece ids of each document, with digests of the ids and of the text decoded from them."""
+    return encode_and_decode(_table(spark, folder), read_model()).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of each document, beside the size and target of its source."""
-    allocation = mixing.standard_mix(_table(spark, folder)).allocation()
+    allocation = standard_mix(_table(spark, folder)).allocation()
     return allocation.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component and number of links, where a link is a similarity of 0.85 on four-word shingles."""
+    return jaccard_join(_table(spark, folder), width=4, threshold=0.85).groups()
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as it is read back after being archived, with revisits for repeated payloads, and normalised."""
+    monolithic, seekable = scratch_path(spark, "archives"), scratch_path(spark, "normalised")
+    warc.write_archives(_table(spark, folder, "pages"), monolithic)
+    warc.normalise_archives(spark, monolithic, seekable)
+    pages = warc.as_pages(warc.read_records(spark, seekable))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def boilerplate_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Each text without the lines that ten or more sources share, and how many lines it lost."""
-    return line_dedup.remove_boilerplate(_table(spark, folder).select("doc_id", "source", "text"))
+    return remove_boilerplate(_table(spark, folder).select("doc_id", "source", "text"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them; the others are ``held_out``."""
+    docs, held_out = _table(spark, folder), _in_fold(4, 2)
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "code_bits")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document, learned from the labels of four fifths of them; the others are ``held_out``."""
+    docs, held_out = _table(spark, folder), _in_fold(5, 0)
+    scored = score_quality(docs, fit_quality(docs, _table(spark, folder, "labels").where(~held_out)))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, whether the quality rules keep it, and which of them it breaks."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = quality_rules.apply_rules(_table(spark, folder))
-    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
+    return apply_rules(_table(spark, folder)).select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
-    return exact_dedup.find_copies(_table(spark, folder))
+    return find_copies(_table(spark, folder))
