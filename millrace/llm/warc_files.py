@@ -5,12 +5,14 @@ import hashlib
 import io
 import json
 import posixpath
+import string
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 
@@ -34,7 +36,8 @@ class Record:
 
 
 def _storage(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    # Hadoop leaves letters beyond ASCII unescaped, and has its own name for S3.
+    return FileSystem.from_uri(quote(uri, safe=string.punctuation).replace("s3a://", "s3://", 1))
 
 
 @contextmanager
