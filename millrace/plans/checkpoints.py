@@ -1,11 +1,14 @@
 """Saving intermediate results where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_COSTLY_STEP = re.compile(r"^[ :+-]*(?:Aggregate|Sort|Window|Join(?!.*strategy=broadcast))\b", re.MULTILINE)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder inside the one that ``spark.checkpoint.dir`` names.
@@ -34,6 +37,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """The rows, checkpointed if it takes a shuffle to compute them. A plain scan is cheaper to repeat than to save."""
+    return checkpoint(rows) if _COSTLY_STEP.search(rows._jdf.queryExecution().optimizedPlan().toString()) else rows
+
+
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """The rows, set up so that the next action on them also computes the named aggregates."""
     observation = Observation()

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.skew import HotKeys
-from millrace.session import session_settings, shuffle_partitions
+from millrace.session import moved_to, shuffle_partitions, side_session
 
 # With fewer rows than the first, starting a task costs more than running it. Up to the second,
 # one task per core is enough.
 _SMALL_PARTITION_ROWS = 10_000
-_LARGE_PARTITION_ROWS = 1_000_000
+_LARGE_PARTITION_ROWS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -39,27 +39,25 @@ Holder = Callable[[DataFrame, HotKeys], PartitionedTable]
 
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
-    """A fitting number of partitions for so many rows, up to the number that the session shuffles into."""
+    """A fitting number of partitions for so many rows."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _SMALL_PARTITION_ROWS))
-    return min(shuffle_partitions(spark), max(1, busy_cores, math.ceil(rows / _LARGE_PARTITION_ROWS)))
+    return max(1, busy_cores, math.ceil(rows / _LARGE_PARTITION_ROWS))
 
 
 @contextmanager
 def fixed_layout(spark: SparkSession, rows: int) -> Iterator[Holder]:
-    """Give every shuffle inside the block the same partitions, sized for a table of so many rows.
+    """A function that partitions tables alike, sized for one of so many rows, and caches them until the block ends.
 
-    Adaptive execution is off meanwhile. A checkpoint then remembers how it is partitioned, and the
-    next iteration joins it without a shuffle.
-
-    The block gets a function that partitions a table and caches it until the block ends. Spark
-    rebuilds the partitions of a lost executor from their lineage.
+    The tables live in a session of their own, and so does whatever is derived from them; ``spark`` is left as it is.
+    That session has adaptive execution off. A checkpoint then remembers how it is partitioned, and the next iteration
+    joins it without a shuffle. Spark rebuilds the cached partitions of a lost executor from their lineage.
     """
     partitions = partitions_for(spark, rows)
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
-    with session_settings(spark, settings), ExitStack() as cleanup:
+    loop = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)})
+    with ExitStack() as cleanup:
 
         def hold(table_rows: DataFrame, hot: HotKeys) -> PartitionedTable:
-            table = PartitionedTable.of(table_rows, hot)
+            table = PartitionedTable.of(moved_to(loop, table_rows), hot)
             cleanup.callback(table.rows.persist().unpersist)
             return table
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from millrace.plans.checkpoints import checkpoint_and_measure, checkpoint_as_table
+from millrace.plans.checkpoints import checkpoint_and_measure, checkpoint_as_table, rereadable
 from millrace.plans.skew import FAIR_SLICE, FAN_OUT_SLICE, LOOKUP_SLICE, HotKeys
 from millrace.session import broadcast_limit, shuffle_partitions
 
@@ -30,6 +30,7 @@ def salted_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", slice_rows: int = LOOKUP_SLICE
 ) -> DataFrame:
     """A shuffle join, inner or any left kind, that spreads the hot keys of ``rows`` over many tasks."""
+    rows = rereadable(rows)
     return HotKeys.find(rows, keys, slice_rows).join(rows, other, how)
 
 
@@ -74,6 +75,10 @@ class Lookup:
             return rows.join(F.broadcast(self.rows), list(keys), how)
         return salted_join(rows, self.rows, keys, how)
 
+    def join_to_even(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Like ``join_to`` for rows in which no key can be hot, so that they need not be counted first."""
+        return rows.join(self.rows.hint("broadcast" if self.is_small else "merge"), list(keys), how)
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``Lookup`` that is needed only once."""

@@ -12,7 +12,7 @@ from millrace.plans.joins import lookup_join
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id() holds the partition number above this many bits of row number.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Order, groups: Sequence[str] = (), name: str = "pos") -> DataFrame:
@@ -23,11 +23,11 @@ def number_rows(rows: DataFrame, order: Order, groups: Sequence[str] = (), name:
     range bounds if it ran twice. ``order`` should end in a unique key: ties share a partition.
     """
     placed = checkpoint(rows.orderBy(*groups, *order).withColumn("_place", F.monotonically_increasing_id()))
-    partition = F.shiftright("_place", _ROW_BITS).cast("int")
+    partition = F.shiftright("_place", ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
-    position = start + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+    position = start + F.col("_place").bitwiseAND((1 << ROW_BITS) - 1)
     numbered = placed.select(position.alias(name), *rows.columns)
     if not groups:
         return numbered

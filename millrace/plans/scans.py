@@ -119,7 +119,7 @@ def position_span(rows: DataFrame, position: str) -> tuple[int, int]:
 
 
 def checkpoint_with_span(rows: DataFrame, position: str) -> tuple[DataFrame, tuple[int, int]]:
-    """The checkpointed rows and their span. A scan reads its rows twice, so this suits small but costly ones."""
+    """The checkpointed rows and their span. It suits small but costly rows, which the span would compute again."""
     rows, measured = checkpoint_and_measure(rows, lowest=F.min(position), highest=F.max(position))
     return rows, (measured["lowest"] or 0, measured["highest"] or 0)
 
@@ -163,6 +163,15 @@ def _fold_in_cells(rows: DataFrame, position: str, cell: Sequence[str], folds: M
     return rows.withColumns({name: folded(fold) for name, fold in folds.items()})
 
 
+def _shuffled_once(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The rows partitioned by cell, such that all readers in one plan share that shuffle.
+
+    Spark reuses only identical shuffles, and would prune each reader's to its own columns. Passing
+    the columns through a generator keeps pruning and filters from reaching the shuffle.
+    """
+    return rows.repartition(*cell).select(*cell, F.inline(F.array(F.struct(*rows.drop(*cell).columns))))
+
+
 def _scan_level(
     rows: DataFrame,
     position: str,
@@ -172,8 +181,11 @@ def _scan_level(
     bits: int,
 ) -> DataFrame:
     first_cell, last_cell = (end >> bits for end in span)
-    rows = rows.withColumn("_cell", F.shiftright(F.col(position).cast("long"), bits) - first_cell)
-    cell, cell_span = ["_cell", *groups], (0, last_cell - first_cell)
+    # Told that it is never null, Spark adds no filter on the cell to just one reader of the rows.
+    number = F.coalesce(F.shiftright(F.col(position).cast("long"), bits) - first_cell, F.lit(0))
+    rows, cell, cell_span = rows.withColumn("_cell", number), ["_cell", *groups], (0, last_cell - first_cell)
+    if first_cell != last_cell:
+        rows = _shuffled_once(rows, cell)
     for folds in passes:
         summaries = rows.groupBy(F.col("_cell").alias("_number"), *groups).agg(
             *[fold.summarise(fold.value, F.col(position)).alias(name) for name, fold in folds.items()]

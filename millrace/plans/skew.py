@@ -28,7 +28,8 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
 def _salt(rows: DataFrame) -> Column:
     # The partition number separates exact copies of a row. Unlike a random number, the hash
     # sends a row to the same slice when a lost task runs again.
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*hashable, F.spark_partition_id())
 
 
 @dataclass(frozen=True)

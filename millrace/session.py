@@ -4,11 +4,12 @@ Results never depend on them, so the library also works in a session built elsew
 """
 
 import re
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import RLock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,6 +49,26 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same executors and caches, with the settings of ``spark`` and some of its own on top."""
+    side = spark.newSession()
+    inherited = side.conf.getAll
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(name) != value:
+            side.conf.set(name, value)
+    return side
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same plan in another session, whose settings then apply to it. Nothing is computed."""
+    view = f"millrace_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block. Threads take turns, so the old values always return."""

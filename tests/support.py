@@ -3,8 +3,8 @@
 import gzip
 import math
 import os
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout, suppress
 from datetime import datetime, timezone
 from io import StringIO
 from pathlib import Path
@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.sources.schemas import TABLES
+from millrace.streaming.sinks import progress_path
 
 
 def sample_folder(name: str) -> str:
@@ -111,6 +112,12 @@ def written_lines(folder: Path | str) -> list[str]:
     return b"".join(map(content, sorted(Path(folder).glob("part-*")))).decode().split("\n")[:-1]
 
 
+def lose_commit(output: str, batch: int) -> None:
+    """Leave a stream as if it had stopped after storing a batch but before recording that."""
+    for name in (f"{batch}", f".{batch}.crc"):
+        Path(progress_path(output), "commits", name).unlink()
+
+
 def plan_text(result: DataFrame) -> str:
     """The physical plan of a DataFrame."""
     with redirect_stdout(StringIO()) as printed:
@@ -118,6 +125,30 @@ def plan_text(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run a DataFrame and return the plan that adaptive execution ended up with."""
+    result.collect()
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
+def saved_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How much a job writes to the session's checkpoint folder."""
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for folder, _, names in os.walk(spark.conf.get("spark.checkpoint.dir")):
+            for path in (Path(folder, name) for name in names):
+                with suppress(FileNotFoundError):
+                    found[path] = path.stat().st_size
+        return found
+
+    before = sizes()
+    job()
+    return sum(size for path, size in sizes().items() if path not in before)
+
+
 def largest_share(result: DataFrame) -> float:
     """The share of the rows that lies in the fullest partition."""
     sizes = [size for _, size in tuples(result.groupBy(F.spark_partition_id()).count())]

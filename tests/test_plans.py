@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from millrace.plans import scans
 from millrace.plans.checkpoints import scratch_path, shared_folder
 from millrace.plans.ids import unique_ids
-from millrace.plans.iteration import fixed_layout
-from millrace.plans.joins import Lookup, many_to_many_join, salted_join
+from millrace.plans.iteration import fixed_layout, partitions_for
+from millrace.plans.joins import Lookup, many_to_many_join, salted_join, with_group_aggregates
 from millrace.plans.pairs import member_pairs, partner_lists
 from millrace.plans.ranking import first_rows, number_rows, top_per_group
 from millrace.plans.skew import HotKeys
@@ -48,10 +48,33 @@ def test_salted_join_spreads_a_hot_key(spark, as_if_large):
     assert largest_share(salted_join(rows, other, ["key"], slice_rows=10)) < 0.45
 
 
-def test_keys_beyond_the_hot_list_are_still_joined_in_full(spark, monkeypatch):
-    monkeypatch.setattr("millrace.plans.skew.MAX_HOT_KEYS", 1)
-    rows = frame(spark, [(key, value) for key in "abc" for value in range(9)], "key string, value int")
-    assert salted_join(rows, rows.select("key").distinct(), ["key"], slice_rows=2).count() == 27
+def test_keys_beyond_the_broadcast_list_are_still_split_and_joined_in_full(spark, monkeypatch):
+    monkeypatch.setattr("millrace.plans.skew.BROADCAST_KEYS", 1)
+    rows = frame(spark, [(key, value) for key in "abc" for value in range(200)], "key string, value int")
+    assert salted_join(rows, rows.select("key").distinct(), ["key"], slice_rows=2).count() == 600
+    sizes = partner_lists(rows, "key", "value", slice_rows=20).select(F.size("partners").alias("size"))
+    longest, pairs = sizes.agg(F.max("size"), F.sum("size")).first()
+    assert longest <= 40 and pairs == 3 * 200 * 199 // 2
+
+
+def test_a_salted_join_computes_a_costly_side_once(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        calls.add(1)
+        return value
+
+    costly = spark.range(30).groupBy("id").count().select(counted("count").alias("key"))
+    assert len(tuples(salted_join(costly, frame(spark, [(1,)], "key bigint"), ["key"], "left", slice_rows=5))) == 30
+    assert calls.value == 30
+
+
+def test_group_aggregates_reach_every_row_of_a_hot_group_from_several_tasks(spark, as_if_large):
+    rows = frame(spark, SKEWED, "key string, value int")
+    result = with_group_aggregates(rows, ["key"], "size", min_size=2, top=F.max("value"))
+    assert_same_rows(result, [("hot", value, 600, 599) for value in range(600)] + [("a", 0, 2, 0)] * 2)
+    assert largest_share(result) < 0.8
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure):
@@ -140,11 +163,17 @@ def test_clashing_ids_are_repaired(spark):
     assert names.select(unique_ids(names, "name", bits=9)(F.col("name"))).distinct().count() == 100
 
 
-def test_fixed_layout_restores_settings_and_frees_its_cache_after_an_error(spark):
+def test_fixed_layout_leaves_the_session_alone_and_frees_its_cache_after_an_error(spark, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    names = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions", "spark.sql.session.timeZone")
     with pytest.raises(ZeroDivisionError), fixed_layout(spark, 10) as hold:
         table = hold(spark.range(10), HotKeys(["id"]))
         assert table.rows.storageLevel.useMemory
+        assert [*map(spark.conf.get, names)] == ["true", "4", "Asia/Tokyo"]
+        assert [*map(table.rows.sparkSession.conf.get, names)] == ["false", "1", "Asia/Tokyo"]
         raise ZeroDivisionError
     assert not table.rows.storageLevel.useMemory
-    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_a_large_graph_gets_more_partitions_than_the_session_has(spark):
+    assert partitions_for(spark, 10**11) == 25_000

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from millrace.operators import directory, lines
+from millrace.operators import directory, film_lists, lines
 from millrace.operators.random_walk import Ranks, random_walk
 from millrace.queries.catalog import QUERIES
 from millrace.sources.schemas import DIRECTORY_CALLS, NUMBERED_LINES
 from millrace.sources.tables import read_table
-from tests.support import assert_same_rows, frame, largest_share, plan_text, sample_folder
+from tests.support import assert_same_rows, executed_plan, frame, largest_share, plan_text, sample_folder
 
 
 def shuffles(plan: str) -> list[str]:
@@ -60,6 +60,16 @@ def test_a_pagerank_step_shuffles_only_the_partial_sums(spark):
         assert sorted(shuffles(plan_text(walk.step(ranks.rows, 0.0)))) == sorted([*behind_the_caches, "target"])
 
 
+@pytest.mark.parametrize(
+    "operator, table", [(lines.run_lengths, "abstract_triples"), (film_lists.parse_cast_lists, "film_lists")]
+)
+def test_a_scan_over_many_cells_reads_and_shuffles_its_rows_once(spark, tiny_cells, operator, table):
+    plan = executed_plan(operator(read_table(spark, sample_folder("sf0.001"), table)))
+    assert plan.count("FileScan") == 1
+    down_to_the_files = plan.partition("FileScan")[0].rpartition("Exchange hashpartitioning(")[2]
+    assert down_to_the_files.startswith("_cell") and "Aggregate" not in down_to_the_files and "ReusedExchange" in plan
+
+
 def test_copies_of_one_line_are_sorted_by_several_tasks(spark, as_if_large):
     copies = frame(spark, [("file", number, "same") for number in range(1000)], NUMBERED_LINES)
     assert largest_share(lines.sort_lines(copies)) < 0.4
