@@ -11,11 +11,14 @@ from millrace.functions.arrays import let
 
 WORD = r"\p{L}+"
 SEARCH_TERM = r"[\p{L}\p{Nd}]+"
+# The last words of a text are first looked for in so many characters for each.
+_CHARACTERS_PER_WORD = 24
 
 
 def _lowered(tokens: Column) -> Column:
     # Lower-casing can turn one letter into a letter and a combining mark, so it follows the split.
-    return F.transform(tokens, lambda token: F.lower(token))
+    # Joining and splitting again is compiled, where a lambda over the tokens would be interpreted.
+    return F.array_remove(F.split(F.lower(F.array_join(tokens, " ")), " "), "")
 
 
 def letter_runs(text: Column | str) -> Column:
@@ -54,7 +57,9 @@ def first_words(text: Column | str, count: int) -> Column:
 
 def last_words(text: Column | str, count: int) -> Column:
     """The last ``count`` of ``words(text)``, found without splitting the others."""
-    return words(F.reverse(_through_word(F.reverse(text), count)))
+    ending = F.right(text, F.lit(_CHARACTERS_PER_WORD * (count + 1)))
+    enough = F.coalesce(F.when(F.regexp_count(ending, F.lit(WORD)) > count, ending), text)
+    return words(F.reverse(_through_word(F.reverse(enough), count)))
 
 
 def check_ngram_size(n: int) -> None:

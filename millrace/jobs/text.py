@@ -1,49 +1,93 @@
 """Jobs on plain or gzipped UTF-8 text files."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.text import check_ngram_size
+from millrace.functions.text import WORD, check_ngram_size
 from millrace.jobs._reports import Report, first_lines, set_aside, write_table
 from millrace.models.next_word import likeliest_next_words
 from millrace.operators import abstracts, lines, ngrams, words
+from millrace.plans.checkpoints import checkpoint, observed
 from millrace.plans.ranking import first_rows
 from millrace.sources.delimited import read_complete_tsv, write_tsv, write_tuples
-from millrace.sources.lines import read_lines, read_numbered_lines, read_sequenced_lines, write_lines
+from millrace.sources.folders import spread
+from millrace.sources.lines import (
+    READING_ORDER,
+    read_first_lines,
+    read_lines,
+    read_numbered_lines,
+    read_placed_lines,
+    read_sequenced_lines,
+    write_lines,
+)
 from millrace.sources.schemas import WORD_COUNTS
 
+# The most lines that a report shows. More are written to a folder instead.
+_SHOWN_LINES = 1000
+
+
+def _saved_abstracts(spark: SparkSession, source: str, language: str = "es") -> tuple[DataFrame, int]:
+    """The abstracts of a dump with their places, and the number of lines read. Only the abstracts are saved."""
+    triples, observation = observed(read_placed_lines(spark, source), lines=F.count("*"))
+    return checkpoint(spread(abstracts.extract_abstracts(triples, language))), observation.get["lines"]
+
+
+def _opening_lines(spark: SparkSession, source: str, n_words: int) -> DataFrame:
+    """Numbered lines from the start of the files read as one, with at least so many words if there are that many."""
+    k = n_words
+    while True:
+        heads = read_first_lines(spark, source, k)
+        first_cut = heads.where(F.col("line_no") == k).agg(F.min("file_name")).first()[0]
+        if first_cut is None:
+            return heads
+        unbroken = heads.where(F.col("file_name") <= first_cut)
+        if unbroken.agg(F.sum(F.regexp_count("line_text", F.lit(WORD)))).first()[0] >= n_words:
+            return unbroken
+        k *= 8
+
 
 def extract_abstracts(
     spark: SparkSession, source: str, output: str, language: str = "es", gzip: bool = False
 ) -> Report:
     """Turn a dump of triples into a corpus with one abstract per line, in input order."""
-    triples = read_sequenced_lines(spark, source)
-    texts = abstracts.extract_abstracts(triples, language).orderBy("position").select("abstract")
-    return {"lines_read": triples.count(), "lines_written": write_lines(texts, output, gzip)}
+    texts, lines_read = _saved_abstracts(spark, source, language)
+    written = write_lines(texts.orderBy(*READING_ORDER).select("abstract"), output, gzip)
+    return {"lines_read": lines_read, "lines_written": written}
 
 
 def head_lines(spark: SparkSession, source: str, output: str, k: int | None = None, gzip: bool = False) -> Report:
     """Copy the first k lines of each file, in order. Without a positive k, copy everything."""
-    kept = lines.head(read_numbered_lines(spark, source), k).orderBy(*lines.FILE_ORDER)
+    if k and k > 0:
+        kept = read_first_lines(spark, source, k).orderBy(*lines.FILE_ORDER)
+    else:
+        kept = read_placed_lines(spark, source).orderBy(*READING_ORDER)
     return {"lines_written": write_lines(kept.select("line_text"), output, gzip)}
 
 
 def sort_lines(
     spark: SparkSession, source: str, output: str, reverse: bool = False, k: int | None = None, gzip: bool = False
 ) -> Report:
-    """Sort the lines of all files into one total order, keeping duplicates, and show the first k."""
+    """Sort the lines of all files into one total order, keeping duplicates, and show the first k.
+
+    Over a thousand first lines are not shown, but written to <output>-first.
+    """
     # Equal lines are interchangeable, so any label that tells them apart will do to spread them.
     labelled = read_lines(spark, source).withColumn("copy", F.spark_partition_id())
-    ordered = labelled.orderBy(*lines.text_order(reverse, ["copy"])).select("line_text")
-    return {"lines_written": write_lines(ordered, output, gzip), "first_lines": first_lines(ordered, max(k or 0, 0))}
+    order = lines.text_order(reverse, ["copy"])
+    ordered = labelled.orderBy(*order).select("line_text")
+    report = {"lines_written": write_lines(ordered, output, gzip)}
+    if (k or 0) <= _SHOWN_LINES:
+        return {**report, "first_lines": first_lines(ordered, max(k or 0, 0))}
+    first = first_rows(labelled, order, k).orderBy(*order).select("line_text")
+    return {**report, "first_lines_written": write_lines(first, f"{output.rstrip('/')}-first", gzip)}
 
 
 def count_consecutive_duplicates(spark: SparkSession, source: str, output: str, gzip: bool = False) -> Report:
     """Collapse each run of equal lines into its padded count, a tab and the line, in input order."""
-    numbered = read_numbered_lines(spark, source)
-    runs = lines.run_lengths(numbered).orderBy("file_name", "start_line_no")
+    runs = lines.run_lengths(read_numbered_lines(spark, source)).orderBy("file_name", "start_line_no")
+    runs, observation = observed(runs, lines=F.coalesce(F.sum("cnt"), F.lit(0)))
     written = write_lines(runs.select(F.concat_ws("\t", "padded_cnt", "line_text")), output, gzip)
-    return {"lines_read": numbered.count(), "lines_written": written}
+    return {"lines_read": observation.get["lines"], "lines_written": written}
 
 
 def count_words(spark: SparkSession, source: str, output: str, gzip: bool = False) -> Report:
@@ -81,11 +125,13 @@ def merge_word_counts(spark: SparkSession, counts: list[str], output: str) -> Re
 def extract_ngrams(
     spark: SparkSession, source: str, output: str, n: int = 2, limit: int | None = None, gzip: bool = False
 ) -> Report:
-    """Write the n-grams in reading order, ignoring line breaks. With a positive limit, write only so many."""
+    """Write the n-grams in reading order, ignoring line breaks. With a positive limit, stop after so many."""
     check_ngram_size(n)
-    sequence = ngrams.ngram_sequence(read_sequenced_lines(spark, source), "line_text", ["position"], n)
     if limit and limit > 0:
-        sequence = sequence.where(F.col("pos") <= limit)
+        opening = _opening_lines(spark, source, limit + n - 1)
+        sequence = ngrams.ngram_sequence(opening, "line_text", lines.FILE_ORDER, n).where(F.col("pos") <= limit)
+    else:
+        sequence = ngrams.ngram_sequence(read_sequenced_lines(spark, source), "line_text", ["position"], n)
     return {"lines_written": write_lines(sequence.orderBy("pos").select("ngram"), output, gzip)}
 
 
@@ -103,9 +149,9 @@ def count_ngrams(
 def ngram_report(spark: SparkSession, source: str, output: str, n: int = 3, k: int | None = None) -> Report:
     """Go from a dump of triples to <output>/abstracts and <output>/report, its first k n-grams or all."""
     check_ngram_size(n)
-    texts = abstracts.extract_abstracts(read_sequenced_lines(spark, source))
-    extracted = write_lines(texts.orderBy("position").select("abstract"), f"{output}/abstracts")
-    counts, totals = words.with_totals(ngrams.ngram_counts(texts, "abstract", ["position"], n))
+    texts, _ = _saved_abstracts(spark, source)
+    extracted = write_lines(texts.orderBy(*READING_ORDER).select("abstract"), f"{output}/abstracts")
+    counts, totals = words.with_totals(ngrams.ngram_counts(texts, "abstract", READING_ORDER, n))
     report = first_rows(counts, ngrams.report_order(), k).select(ngrams.report_line())
     written = write_lines(report, f"{output}/report")
     return {"abstracts": extracted, **totals, "lines_written": written, "first_lines": first_lines(report, 5)}

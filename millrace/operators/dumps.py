@@ -60,10 +60,13 @@ def present(value: Column) -> Column:
     return F.when(~value.isin("", MISSING), value)
 
 
-def measure_lines(lines: DataFrame) -> DataFrame:
-    """Add ``expected_fields``, the width of the line's file, and ``found_fields``, the line's own."""
-    found = field_count(F.col("line_text"))
-    widths = near_start(lines, 1).groupBy("file_name").agg(F.min_by(found, "line_no").alias("expected_fields"))
+def measure_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> DataFrame:
+    """Add ``expected_fields``, the width of the line's file, and ``found_fields``, the line's own.
+
+    Callers who have a cheap way to the ``first_lines`` of the files may pass them.
+    """
+    found, first_lines = field_count(F.col("line_text")), near_start(lines, 1) if first_lines is None else first_lines
+    widths = first_lines.groupBy("file_name").agg(F.min_by(found, "line_no").alias("expected_fields"))
     return lookup_join(lines, widths, ["file_name"]).select(
         *FILE_ORDER, "expected_fields", found.alias("found_fields"), "line_text"
     )
@@ -75,11 +78,8 @@ def uneven_lines(measured: DataFrame) -> DataFrame:
 
 
 def uneven_line_report(exports: Mapping[str, DataFrame]) -> DataFrame:
-    """The uneven lines of several exports, each under its ``dump_name``."""
-    reports = [
-        uneven_lines(measure_lines(lines)).select(F.lit(name).alias("dump_name"), "*")
-        for name, lines in exports.items()
-    ]
+    """The uneven ones among the measured lines of several exports, each under its ``dump_name``."""
+    reports = [uneven_lines(measured).select(F.lit(name).alias("dump_name"), "*") for name, measured in exports.items()]
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -99,6 +99,11 @@ def clean_tweets(measured: DataFrame) -> DataFrame:
     return project_fields(measured, TWEET_FIELDS)
 
 
+def tweet_lines(measured: DataFrame) -> DataFrame:
+    """The cleaned tweets as numbered lines of tab-separated fields."""
+    return clean_tweets(measured).select(*FILE_ORDER, F.concat_ws("\t", *TWEET_FIELDS).alias("line_text"))
+
+
 def clean_users(measured: DataFrame) -> DataFrame:
     """The thirteen core fields of the accounts."""
     return project_fields(measured, USER_FIELDS)

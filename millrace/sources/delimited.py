@@ -15,7 +15,8 @@ from millrace.functions.records import fits_tsv, tsv_line
 from millrace.plans.checkpoints import checkpoint
 from millrace.plans.ranking import Order
 from millrace.sources import schemas
-from millrace.sources.lines import Paths, read_lines, stream_lines, write_lines
+from millrace.sources.folders import Paths
+from millrace.sources.lines import read_lines, stream_lines, write_lines
 
 
 def _typed(text: Column, field: StructField, markers: bool) -> Column:

@@ -1,12 +1,21 @@
 """Looking at files on any storage that Spark can reach."""
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Paths = str | Sequence[str]
 
 # The size up to which Spark reads a file in one task by default.
 _SPLIT_BYTES = 128 * 1024**2
 # How many bytes of files a stream takes into one batch, and the session setting that changes it.
 _BATCH_BYTES = 256 * 1024**3
 BATCH_BYTES_SETTING = "spark.millrace.stream.batchBytes"
+# By default a stream silently skips the files that are a week older than the newest one it has seen.
+_ANY_FILE_AGE = "1000000d"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,16 +49,47 @@ def child_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]
     if not storage.exists(location):
         return []
     children = storage.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
-    return [child.getPath().getName() for child in children]
+    # The paths come over as one string, since a call to the JVM for each would take longer than the listing.
+    apache = spark._jvm.org.apache
+    listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(children))[1:-1]
+    return f",{listing}".split(f",{children[0].getPath().getParent().toString()}/")[1:] if listing else []
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and tell whether this call was the one that did."""
+    storage, location = _locate(spark, path)
+    return storage.createNewFile(location)
+
+
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """``file_name`` and a ``version`` of size and time, for the files that a read of the paths would take."""
+    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
+    version = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
+    return files.select(F.col("_metadata.file_path").alias("file_name"), version.alias("version"))
+
+
+def literal_path(file_name: str) -> str:
+    """A path for reading just the file that Spark has listed under a name, whatever characters that holds."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_name))
+
+
+def bind_to_input(spark: SparkSession, work: str, *inputs: Paths) -> None:
+    """Tie a work folder to the files that its tables are made from. For any other files, it is refused."""
+    checksum = F.bit_xor(F.xxhash64("file_name", "version"))
+    sums = [list_files(spark, paths).agg(checksum).first()[0] or 0 for paths in inputs]
+    marker = "_input-" + "-".join(f"{number % 2**64:016x}" for number in sums)
+    if set(child_names(spark, work, "_input-*")) - {marker}:
+        raise ValueError(f"{work} holds tables made from other input; name a new folder")
+    claim(spark, f"{work}/{marker}")
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet", **options) -> DataFrame:
     """The rows of the files at a path, and of those that arrive there, in batches of bounded size."""
     storage, location = _locate(spark, path)
     if storage.isFile(location):
         # A file stream accepts a single file only in the form of a pattern.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
-    reader = spark.readStream.schema(schema).format(file_format)
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFileAge", _ANY_FILE_AGE).options(**options)
     return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES))).load(path)
 
 

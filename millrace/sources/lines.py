@@ -1,15 +1,24 @@
 """UTF-8 text files with one row per line. Files ending in ``.gz`` are read as gzip."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.plans.checkpoints import checkpoint, observed
-from millrace.plans.joins import lookup_join
-from millrace.sources.folders import spread, stream_files
+from millrace.plans.joins import Lookup
+from millrace.plans.ranking import ROW_BITS
+from millrace.session import moved_to, side_session
+from millrace.sources.folders import Paths, spread, stream_files
 
-Paths = str | Sequence[str]
+# The columns of placed lines that put them in reading order.
+READING_ORDER = ("file_name", "split_start", "place")
+
+_SPLIT_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+# Up to so many lines from the start of a file are read by one task, so that its other splits are never opened.
+_ONE_TASK_LINES = 1_000_000
+_WHOLE_FILE = "1p"
 
 
 def _text_files(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -26,42 +35,74 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return stream_files(spark, path, "line_text string", "text")
 
 
-def _number_lines(spark: SparkSession, paths: Paths, restart_at: Sequence[str]) -> DataFrame:
-    """``file_name``, ``number`` and ``line_text``, numbered in reading order within each ``restart_at`` group.
+def with_split(lines: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``split_start`` to lines fresh from files, or from a stream of files."""
+    return lines.withColumns(
+        {"file_name": F.col("_metadata.file_path"), "split_start": F.col("_metadata.file_block_start")}
+    )
+
+
+def with_place(lines: DataFrame) -> DataFrame:
+    """Add ``place``, which counts up within each split, to lines that have not been shuffled since they were read."""
+    return lines.withColumn("place", F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1))
+
 
-    A large file is still read by many tasks. Each numbers the lines of its own splits, and a split
-    is then shifted by the line counts of the splits before it. The lines are checkpointed, as a second
-    read might cut the files at other places.
+def read_placed_lines(spark: SparkSession, paths: Paths, split_bytes: str | None = None) -> DataFrame:
+    """``line_text`` and the columns of ``READING_ORDER``, from one plain scan.
+
+    Spark normally sizes splits by the cores that it has just then, so two reads could differ. Here they have a fixed
+    size and a task each, and a line has the same place however often it is read.
+    """
+    size = split_bytes or spark.conf.get(_SPLIT_BYTES_SETTING)
+    settings = {"spark.sql.files.openCostInBytes": size, "spark.sql.files.maxPartitionNum": str(2**31 - 1)}
+    files = _text_files(side_session(spark, {_SPLIT_BYTES_SETTING: size, **settings}), paths)
+    return moved_to(spark, with_place(with_split(files)).withColumnRenamed("value", "line_text"))
+
+
+def number_lines(placed: DataFrame, restart_at: Sequence[str] = ("file_name",)) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text``, numbered from 1 in reading order within each ``restart_at`` group.
+
+    A large file is still read by many tasks, and each split is shifted by the line counts of the splits before it.
+    Counting takes a pass of its own, but no line is saved or shuffled.
     """
     split = ["file_name", "split_start"]
-    lines = checkpoint(
-        spread(
-            _text_files(spark, paths).select(
-                F.col("_metadata.file_path").alias("file_name"),
-                F.col("_metadata.file_block_start").alias("split_start"),
-                F.monotonically_increasing_id().alias("place"),
-                F.col("value").alias("line_text"),
-            )
-        )
-    )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
+    splits = placed.groupBy(*split).agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
     # This window sees one row per split, so about as many as the read has tasks.
     lines_before = F.sum("lines").over(Window.partitionBy(*restart_at).orderBy(*split)) - F.col("lines")
-    shifts = splits.select(*split, (lines_before - F.col("first_place") + 1).alias("shift"))
-    return lookup_join(lines, shifts, split).select(
-        "file_name", (F.col("place") + F.col("shift")).alias("number"), "line_text"
+    shifts = Lookup.of(splits.select(*split, (lines_before - F.col("first_place") + 1).alias("shift")))
+    return shifts.join_to_even(spread(placed), split).select(
+        "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line_text"
     )
 
 
 def read_numbered_lines(spark: SparkSession, paths: Paths, skip: int = 0) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text``, less the first ``skip`` lines of each file."""
-    lines = _number_lines(spark, paths, ["file_name"]).withColumnRenamed("number", "line_no")
-    return lines.where(F.col("line_no") > skip)
+    return number_lines(read_placed_lines(spark, paths)).where(F.col("line_no") > skip)
+
+
+def in_sequence(placed: DataFrame) -> DataFrame:
+    """``position`` from 1 and ``line_text`` for placed lines read as one file, in the order of the files' names."""
+    return number_lines(placed, restart_at=()).select(F.col("line_no").alias("position"), "line_text")
 
 
 def read_sequenced_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``position`` from 1 and ``line_text`` for the files read as one, in the order of their names."""
-    return _number_lines(spark, paths, []).select(F.col("number").alias("position"), "line_text")
+    """The lines of the files ``in_sequence``."""
+    return in_sequence(read_placed_lines(spark, paths))
+
+
+def read_first_lines(spark: SparkSession, paths: Paths, k: int) -> DataFrame:
+    """The first ``k`` numbered lines of each file. Every task stops reading once it has ``k``."""
+
+    def stop_early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = k
+        for batch in batches:
+            yield batch.slice(0, wanted)
+            if (wanted := wanted - len(batch)) <= 0:
+                return
+
+    placed = read_placed_lines(spark, paths, _WHOLE_FILE if k <= _ONE_TASK_LINES else None)
+    # A split that was cut short leaves the later ones with wrong numbers, but all of those are above k.
+    return number_lines(checkpoint(placed.mapInArrow(stop_early, placed.schema))).where(F.col("line_no") <= k)
 
 
 def write_lines(lines: DataFrame, path: str, gzip: bool = False) -> int:

@@ -18,6 +18,7 @@ ACCIDENTS = "accident_id string, severity string, start_time string, state_code
 
 ARTICLES = "article_id bigint, url string, title string, abstract string"
 SEARCH_QUERIES = "query_id bigint, query_text string"
+SEARCH_LOG = "search_id bigint, query_text string"
 LINKS = "src string, dst string"
 PAGE_RANKS = "url string, page_rank double"
 
@@ -33,7 +34,9 @@ TABLES = {
     "directory_changes": DIRECTORY_CALLS,
     "documents": DOCUMENTS,
     "film_lists": FILM_LISTS,
+    "phrase_queries": SEARCH_QUERIES,
     "road_accidents": ACCIDENTS,
+    "search_log": SEARCH_LOG,
     "search_queries": SEARCH_QUERIES,
     "star_roles": CREDITS,
     "title_ratings": RATINGS,

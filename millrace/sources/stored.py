@@ -15,10 +15,10 @@ from pyspark.sql.types import StructType
 
 from millrace.sources.folders import child_names, is_finished
 
-# A keyed table is consolidated after this many batches, which bounds what a reader has to merge.
+# A table is consolidated after this many batches, which bounds the folders that a reader has to open.
 SNAPSHOT_INTERVAL = 32
 
-_FOLDER_NAME = re.compile(r"(?P<kind>batch|snapshot)-(?P<batch>\d+)-(?P<attempt>\d+)")
+_FOLDER_NAME = re.compile(r"(?P<kind>batch|pack|snapshot)-(?P<batch>\d+)-(?P<attempt>\d+)")
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -28,17 +28,32 @@ class _Write(NamedTuple):
     batch: int
     attempt: int
 
+    @property
+    def first_batch(self) -> int:
+        """The oldest batch whose rows it holds."""
+        return {"batch": self.batch, "pack": self.batch + 1 - _pack_size(self.batch), "snapshot": 0}[self.kind]
+
+
+def _pack_size(batch: int) -> int:
+    """The highest power of the interval that the batches so far are a multiple of."""
+    size = 1
+    while (batch + 1) % (size * SNAPSHOT_INTERVAL) == 0:
+        size *= SNAPSHOT_INTERVAL
+    return size
+
 
 @dataclass(frozen=True)
 class Layout:
     """What a stored table holds.
 
     A keyed table has a ``merge`` function, which reduces rows from several batches to one per key; a
-    batch must be reduced already. Storing a batch thus costs only its own size.
+    batch must be reduced already. Storing a batch thus costs only its own size. Files are sorted by
+    ``sorted_by``, which lets a filter on that column skip most of each.
     """
 
     schema: str
     merge: Transform | None = None
+    sorted_by: str | None = None
 
     def at(self, spark: SparkSession, path: str) -> "StoredTable":
         """The table of this layout in a folder, which need not exist yet."""
@@ -50,7 +65,8 @@ class StoredTable:
     """A folder of numbered batches of rows, stored in rising order by one writer at a time.
 
     ``batch-7-0`` is the first attempt to store batch 7, and ``snapshot-7-0`` holds the whole table
-    as of that batch.
+    as of that batch. A table without keys gets no snapshots of its own accord; ``pack-63-0`` holds its
+    batches 32 to 63, and 32 packs are packed again, so a row is copied only a few times in all.
     """
 
     spark: SparkSession
@@ -61,6 +77,15 @@ class StoredTable:
         """The number of the newest finished batch, if there is one."""
         return next((write.batch for write in self._newest_first() if self._is_finished(write)), None)
 
+    def next_batch(self) -> int:
+        """The number after that of the newest finished batch, or 0."""
+        return 0 if (last := self.last_batch()) is None else last + 1
+
+    def batches(self, after: int | None = None) -> list[int]:
+        """The numbers of the finished batches, or of those after a number, the oldest first."""
+        later = [write for write in self._newest_first() if after is None or write.batch > after]
+        return sorted({write.batch for write in later if write.kind == "batch" and self._is_finished(write)})
+
     def has_batch(self, batch: int) -> bool:
         """Whether the batch is stored."""
         return any(map(self._is_finished, self._newest_first(batch)))
@@ -70,8 +95,13 @@ class StoredTable:
         if self.has_batch(batch):
             return
         self._write("batch", batch, rows)
-        if self.layout.merge and (batch + 1) % SNAPSHOT_INTERVAL == 0:
+        if (size := _pack_size(batch)) == 1:
+            return
+        if self.layout.merge:
             self.replace(batch, self.read())
+            return
+        recent = [write for write in self._current(batch) if write.batch > batch - size]
+        self._write("pack" if recent[-1].first_batch else "snapshot", batch, self._rows(recent))
 
     def replace(self, batch: int, rows: DataFrame) -> None:
         """Store the rows as the whole table as of the numbered batch."""
@@ -79,12 +109,7 @@ class StoredTable:
 
     def read(self, through: int | None = None, only: Transform = lambda rows: rows) -> DataFrame:
         """The table as of batch ``through``, or as it is now. ``only`` may drop keys before they are merged."""
-        writes = []
-        for write in self._newest_first():
-            if (through is None or write.batch <= through) and self._is_finished(write):
-                writes.append(write)
-                if write.kind == "snapshot":
-                    break
+        writes = self._current(through)
         rows = only(self._rows(writes))
         return self.layout.merge(rows) if self.layout.merge and len(writes) > 1 else rows
 
@@ -94,11 +119,20 @@ class StoredTable:
         return self._rows(filter(self._is_finished, attempts))
 
     def build_once(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table, built first unless an earlier run has finished it."""
+        """The stored table, built first unless an earlier run has finished it. See also ``bind_to_input``."""
         if self.last_batch() is None:
             self.add(0, build())
         return self.read()
 
+    def _current(self, through: int | None) -> list[_Write]:
+        """The fewest finished writes that hold each batch up to ``through`` once."""
+        writes = []
+        for write in self._newest_first():
+            if (through is None or write.batch <= through) and self._is_finished(write):
+                writes.append(write)
+                through = write.first_batch - 1
+        return writes
+
     def _rows(self, writes: Iterable[_Write]) -> DataFrame:
         return self.spark.read.schema(self.layout.schema).parquet(*map(self._folder, writes))
 
@@ -106,7 +140,7 @@ class StoredTable:
         names = child_names(self.spark, self.path, "*" if batch is None else f"*-{batch}-*")
         matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
         writes = [_Write(match["kind"], int(match["batch"]), int(match["attempt"])) for match in matches]
-        return sorted(writes, key=lambda write: (write.batch, write.kind == "snapshot", write.attempt), reverse=True)
+        return sorted(writes, key=lambda write: (write.batch, -write.first_batch, write.attempt), reverse=True)
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.kind}-{write.batch}-{write.attempt}"
@@ -118,8 +152,10 @@ class StoredTable:
         earlier = [write.attempt for write in self._newest_first(batch) if write.kind == kind]
         write = _Write(kind, batch, max(earlier, default=-1) + 1)
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.layout.schema)]
-        writer = rows.select(*columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(write))
+        rows = rows.select(*columns)
+        if self.layout.sorted_by:
+            rows = rows.sortWithinPartitions(self.layout.sorted_by)
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(write))
 
 
 def summed_by(*keys: str) -> Transform:

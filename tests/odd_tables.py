@@ -77,6 +77,8 @@ LINKS = [
 
 SEARCHES = ["río", "RÍO, río azul", "uno", "9", "el y un", "desconocida", "", " ¿? ", None, "río"]
 
+PHRASES = ['"río y el río"', "«RÍO, azul", '"azul río"', '"uno"', '"azul el"', '"el desconocida"', '""', None]
+
 TRIPLES = [
     *numbered("a", ["# comment", triple("uno de los"), triple("uno de los"), "", "", triple('di \\"hola\\"\\n')]),
     *numbered("a", [triple("one", "en"), triple(""), ' "al inicio"@es .', '<a> "@es .', '<a> <b> "corta'], start=7),
@@ -103,6 +105,7 @@ CAST_LINES = [
     "",
     "Alba, Ana\tGood (2000)",
     "\tGame (2002) (VG)",
+    "\tSlash (1999/)",
 ]
 
 RATING_LINES = [
@@ -225,7 +228,9 @@ ODD_TABLES = {
     "directory_changes": CALLS[::-1],
     "documents": list(enumerate(["a a a\na", "a a a\na", "Uno", "", None, "b. A, a"])),
     "film_lists": FILM_LISTS[::-1],
+    "phrase_queries": list(enumerate(PHRASES)),
     "road_accidents": ACCIDENTS,
+    "search_log": list(enumerate(["rio", "RIO rio azul", "río", "montte", "zzzz", None, ""])),
     "search_queries": list(enumerate(SEARCHES)),
     "star_roles": CREDITS,
     "title_ratings": RATINGS,

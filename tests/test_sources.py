@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from millrace.sources import delimited, schemas
-from millrace.sources.lines import read_numbered_lines, read_sequenced_lines, write_lines
+from millrace.sources.lines import read_first_lines, read_numbered_lines, read_sequenced_lines, write_lines
 from millrace.sources.stored import Layout, latest_by, summed_by
 from tests.support import assert_same_rows, frame, tuples, write_file, written_lines
 
@@ -24,6 +24,24 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_
     assert_same_rows(read_sequenced_lines(spark, str(tmp_path)), enumerate(files["a b.txt"] + files["b.gz"], 1))
 
 
+def test_numbers_survive_a_change_in_how_files_would_be_split(spark, tmp_path, configure):
+    lines = [f"line {n}" for n in range(200)]
+    configure({"spark.sql.files.maxPartitionBytes": "500"})
+    numbered = read_sequenced_lines(spark, write_file(tmp_path / "in", lines))
+    configure({"spark.sql.files.maxPartitionBytes": "170", "spark.sql.files.openCostInBytes": "1"})
+    assert_same_rows(numbered, enumerate(lines, 1))
+
+
+@pytest.mark.parametrize("k, one_task_lines", [(3, 0), (70, 0), (70, 100)])
+def test_first_lines_are_exact_within_and_across_splits(spark, tmp_path, configure, monkeypatch, k, one_task_lines):
+    monkeypatch.setattr("millrace.sources.lines._ONE_TASK_LINES", one_task_lines)
+    configure({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    long, short = [f"line {n}" for n in range(200)], ["x", ""]
+    paths = [write_file(tmp_path / "long", long), write_file(tmp_path / "short.gz", short)]
+    expected = [*enumerate(long[:k], 1), *enumerate(short, 1)]
+    assert_same_rows(read_first_lines(spark, paths, k).drop("file_name"), expected)
+
+
 def test_sorted_lines_stay_in_order_across_gzipped_files(spark, tmp_path, as_if_large):
     lines = [f"{n * 7 % 100:03}" for n in range(100)]
     ordered = frame(spark, zip(lines), "line string").orderBy("line")
@@ -89,6 +107,16 @@ def test_a_stored_table_is_consolidated_now_and_then(spark, tmp_path, monkeypatc
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"snapshot-1-0", "batch-2-0"}
 
 
+def test_a_table_without_keys_is_packed_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("millrace.sources.stored.SNAPSHOT_INTERVAL", 2)
+    table = Layout("id bigint").at(spark, str(tmp_path / "with,comma"))
+    for batch in range(7):
+        table.add(batch, spark.range(batch, batch + 1, numPartitions=1))
+    assert_same_rows(table.read(), zip(range(7)))
+    assert_same_rows(table.read(through=4), zip(range(5)))
+    assert {Path(name).parent.name for name in table.read().inputFiles()} == {"snapshot-3-0", "pack-5-0", "batch-6-0"}
+
+
 def test_the_highest_version_wins_an_upsert(spark, tmp_path):
     layout = Layout("key string, value string, version int", latest_by("version", "key"))
     table = layout.at(spark, str(tmp_path))

@@ -1,10 +1,12 @@
 """The text jobs, from files to files."""
 
+import random
+
 import pytest
 
-from millrace.jobs import text
+from millrace.jobs import text, tweets
 from tests.odd_tables import triple
-from tests.support import assert_same_rows, write_file, written_lines
+from tests.support import assert_same_rows, saved_bytes, write_file, written_lines
 
 
 @pytest.fixture
@@ -36,6 +38,34 @@ def test_lines_are_sorted_backwards_and_the_first_shown(spark, corpus, output):
     assert written_lines(output) == ["b a", "a  null", "B", "123"]
 
 
+def test_many_first_lines_are_written_instead_of_shown(spark, corpus, output, monkeypatch):
+    monkeypatch.setattr("millrace.jobs.text._SHOWN_LINES", 1)
+    assert text.sort_lines(spark, corpus, output, k=2) == {"lines_written": 4, "first_lines_written": 2}
+    assert written_lines(f"{output}-first") == ["123", "B"]
+
+
+@pytest.mark.parametrize(
+    "job, options",
+    [
+        (text.head_lines, {"k": 2}),
+        (text.extract_ngrams, {"limit": 2}),
+        (text.extract_abstracts, {}),
+        (tweets.clean_tweets, {}),
+    ],
+)
+def test_a_job_does_not_save_the_lines_that_it_discards(spark, tmp_path, output, job, options):
+    chance = random.Random(1)
+    source = write_file(tmp_path / "in", [triple("uno"), *(chance.randbytes(50).hex() for _ in range(20_000))])
+    assert saved_bytes(spark, lambda: job(spark, source, output, **options)) < 100_000
+
+
+def test_a_limit_on_ngrams_reads_on_through_lines_without_words(spark, tmp_path, output):
+    write_file(tmp_path / "in" / "1", ["a", *["123"] * 20, "b"])
+    write_file(tmp_path / "in" / "2", ["c d e"])
+    text.extract_ngrams(spark, str(tmp_path / "in"), output, limit=2)
+    assert written_lines(output) == ["a b", "b c"]
+
+
 def test_runs_are_written_with_padded_counts(spark, tmp_path, output):
     report = text.count_consecutive_duplicates(spark, write_file(tmp_path / "in", "bbab"), output)
     assert report == {"lines_read": 4, "lines_written": 3}
