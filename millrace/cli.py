@@ -18,6 +18,7 @@ PARAMETER_HELP = {
     "actresses": "raw actress lists",
     "articles": "the article files",
     "ascending": "put the rarest first",
+    "by_rank": "combine the text score with the rank that set-ranks has stored",
     "counts": "lines of key, tab and count",
     "credits": "tab-separated credits",
     "damping": "the probability of following a link",
@@ -35,7 +36,6 @@ PARAMETER_HELP = {
     "keep_trailing": "count the empty tokens at the end of a line",
     "keywords": "what to look for, in any case",
     "language": "the language tag to keep",
-    "lateness": 'how late a record may come, such as "3 days"',
     "limit": "the most lines to write",
     "log": "Parquet files of directory calls",
     "merge_namesakes": "treat series of one name and year as one",
@@ -52,6 +52,7 @@ PARAMETER_HELP = {
     "queries": "text files with one search per line",
     "ranks": "lines of page, tab and rank",
     "ratings": "the rating files",
+    "raw": "take raw exports, and clean them on the way",
     "records": "Parquet files of topic records",
     "reverse": "sort backwards",
     "source": "the input: a file, a folder or a pattern",

@@ -15,15 +15,19 @@ from millrace.operators import dumps
 from millrace.operators.lines import FILE_ORDER
 from millrace.operators.tweets import QUAKE_KEYWORDS, describe_records, match_keywords, record_text
 from millrace.sources.delimited import write_tsv
-from millrace.sources.lines import read_numbered_lines, stream_lines
-from millrace.sources.schemas import TOPIC_RECORDS
+from millrace.sources.lines import read_first_lines, read_numbered_lines
 from millrace.streaming import tweets as streams
+from millrace.streaming.publisher import TweetPublisher
 from millrace.streaming.sinks import append_files
-from millrace.streaming.topics import EARLIEST, read_topic
+from millrace.streaming.topics import EARLIEST, read_topic, stored_records
+
+
+def _measured(spark: SparkSession, source: str) -> DataFrame:
+    return dumps.measure_lines(read_numbered_lines(spark, source), read_first_lines(spark, source, 1))
 
 
 def _clean(spark: SparkSession, source: str, output: str, cleaner: Callable[[DataFrame], DataFrame]) -> Report:
-    measured = dumps.measure_lines(read_numbered_lines(spark, source))
+    measured = _measured(spark, source)
     written = write_tsv(cleaner(measured).drop(*FILE_ORDER), output, gzip=True)
     return {"lines_written": written, "uneven_lines": set_aside(dumps.uneven_lines(measured), output)}
 
@@ -45,13 +49,20 @@ def clean_geo(spark: SparkSession, source: str, output: str) -> Report:
 
 def quarantine_uneven_lines(spark: SparkSession, tweets: str, users: str, output: str) -> Report:
     """Write the lines of both exports whose field count differs from their file's to a Parquet folder."""
-    exports = {"tweet_dump": read_numbered_lines(spark, tweets), "user_dump": read_numbered_lines(spark, users)}
+    exports = {"tweet_dump": _measured(spark, tweets), "user_dump": _measured(spark, users)}
     return {"uneven_lines": write_table(dumps.uneven_line_report(exports), output)}
 
 
-def publish_tweets(spark: SparkSession, source: str, topic: str, producer: str, every: str | None = None) -> Report:
-    """Publish the cleaned tweet files that arrive in a folder, keeping progress in the producer folder."""
-    return streams.publish_tweets(stream_lines(spark, source), topic, producer, every)
+def publish_tweets(
+    spark: SparkSession, source: str, topic: str, producer: str, raw: bool = False, every: str | None = None
+) -> Report:
+    """Publish the tweet files that arrive in a folder, and report the totals of all runs of this producer.
+
+    A topic takes any number of producers. Short lines and those with a bad date go to <producer>/rejected.
+    """
+    publisher = TweetPublisher(spark, topic, producer)
+    publisher.follow(source, raw, every)
+    return publisher.totals()
 
 
 def watch_keywords(
@@ -76,11 +87,9 @@ def describe_topic(
     return {"output": output}
 
 
-def drop_resent_records(
-    spark: SparkSession, topic: str, output: str, lateness: str | None = None, every: str | None = None
-) -> Report:
-    """Append each record once, however often it was sent. A lateness such as "3 days" bounds the state."""
-    streams.drop_resent_records(read_topic(spark, topic), output, every, lateness)
+def drop_resent_records(spark: SparkSession, topic: str, output: str, every: str | None = None) -> Report:
+    """Append each record once, however often and however late it was sent."""
+    streams.drop_resent_records(read_topic(spark, topic), output, every)
     return {"output": output}
 
 
@@ -140,13 +149,13 @@ def add_authors(
     export: str | None = None,
 ) -> Report:
     """Append each record that mentions a keyword, with its author's details from a raw account export."""
-    accounts = dumps.clean_users(dumps.measure_lines(read_numbered_lines(spark, users)))
+    accounts = dumps.clean_users(_measured(spark, users))
     return tracked(streams.add_authors(read_topic(spark, topic), accounts, output, every, keywords), output, export)
 
 
 def learn_quake_tweets(spark: SparkSession, records: str, model: str) -> Report:
     """Learn to recognise earthquake tweets from a folder of records, save the model, and report its quality."""
-    training, held_out = split_tweets(spark.read.schema(TOPIC_RECORDS).parquet(records))
+    training, held_out = split_tweets(stored_records(spark, records))
     fitted = QuakeTweetModel.fit(training)
     fitted.save(model)
     return {"area_under_roc": area_under_roc(fitted.score(held_out), "has_keyword", "p_quake")}
@@ -154,5 +163,5 @@ def learn_quake_tweets(spark: SparkSession, records: str, model: str) -> Report:
 
 def score_tweets(spark: SparkSession, model: str, records: str, output: str) -> Report:
     """Write a folder of records to Parquet, each with the chance that it is about an earthquake."""
-    tweets = spark.read.schema(TOPIC_RECORDS).parquet(records).withColumn("text", record_text())
+    tweets = stored_records(spark, records).withColumn("text", record_text())
     return {"records": write_table(QuakeTweetModel.load(model).score(tweets).drop("text"), output)}

@@ -25,6 +25,10 @@ TWEET_ID_FIELD = 2
 AUTHOR_FIELD = 3
 TEXT_FIELD = 6
 
+# Why a cleaned line cannot be published.
+SHORT_LINE = "short_line"
+BAD_DATE = "bad_date"
+
 
 def record_text() -> Column:
     """The text of the tweet in a record, or null if the record is cut short."""
@@ -42,15 +46,17 @@ def match_keywords(rows: DataFrame, column: str, keywords: Sequence[str] = QUAKE
 
 
 def stamp_lines(lines: DataFrame, time_field: int = TIME_FIELD, key_field: int = TWEET_ID_FIELD) -> DataFrame:
-    """Each line that has a key and a time field as ``msg_key``, ``msg_value`` and ``event_ts``.
+    """Replace ``line_text`` by ``msg_key``, ``msg_value``, which is the whole line, and ``event_ts``.
 
-    The value is the whole line. ``event_ts`` is null where the time is not valid.
+    ``reason`` is null unless the line lacks one of the two fields or has a bad date, which is then its ``date_text``.
     """
-    line = F.col("line_text")
-    return lines.where(field_count(line) > max(time_field, key_field)).select(
-        field_at(line, key_field).alias("msg_key"),
-        line.alias("msg_value"),
-        utc_instant(field_at(line, time_field)).alias("event_ts"),
+    line, date = F.col("msg_value"), field_at("msg_value", time_field)
+    is_short, is_undated = field_count(line) <= max(time_field, key_field), F.col("event_ts").isNull()
+    return (
+        lines.withColumnRenamed("line_text", "msg_value")
+        .withColumns({"msg_key": field_at(line, key_field), "event_ts": utc_instant(date)})
+        .withColumn("reason", F.when(is_short, SHORT_LINE).when(is_undated, BAD_DATE))
+        .withColumn("date_text", F.when(F.col("reason") == BAD_DATE, date))
     )
 
 

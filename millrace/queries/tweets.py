@@ -6,16 +6,20 @@ A streaming query works through its table and returns what the job has then stor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.text import mentions_any
 from millrace.functions.times import epoch_millis
 from millrace.models.quake_tweets import QuakeTweetModel, split_tweets
 from millrace.operators import bursts, dumps, tweets
 from millrace.plans.checkpoints import scratch_path
 from millrace.sources.folders import spread
-from millrace.sources.lines import stream_lines, write_lines
-from millrace.sources.schemas import TOPIC_RECORDS
+from millrace.sources.lines import write_lines
 from millrace.sources.tables import read_table, stream_table
 from millrace.streaming import tweets as streams
+from millrace.streaming.publisher import TweetPublisher
 from millrace.streaming.sinks import append_files
+from millrace.streaming.topics import read_topic, stored_records
+
+_PRODUCERS = 2
 
 
 def _measured(spark: SparkSession, folder: str, dump: str) -> DataFrame:
@@ -30,6 +34,13 @@ def _topic(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "tweet_topic")
 
 
+def _publish_cleaned(spark: SparkSession, folder: str, topic: str) -> TweetPublisher:
+    cleaned, publisher = scratch_path(spark, "cleaned"), TweetPublisher(spark, topic, scratch_path(spark, "producer"))
+    write_lines(dumps.tweet_lines(_measured(spark, folder, "tweet_dump")).select("line_text"), cleaned)
+    publisher.follow(cleaned)
+    return publisher
+
+
 def clean_tweets(spark: SparkSession, folder: str) -> DataFrame:
     """The eight core fields of the tweet export's even lines.
 
@@ -59,7 +70,7 @@ def uneven_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
     The cleaners drop these lines, since a stray tab or line break has shifted their fields.
     """
-    return dumps.uneven_line_report({dump: read_table(spark, folder, dump) for dump in ("tweet_dump", "user_dump")})
+    return dumps.uneven_line_report({dump: _measured(spark, folder, dump) for dump in ("tweet_dump", "user_dump")})
 
 
 def quake_tweets_by_place(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,11 +99,31 @@ def publish_tweets_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     A record is keyed by tweet id and stamped with the tweet's own time; one with a bad date is skipped.
     """
-    work = scratch_path(spark, "publish")
-    write_lines(clean_tweets(spark, folder).select(F.concat_ws("\t", *dumps.TWEET_FIELDS)), f"{work}/cleaned")
-    streams.publish_tweets(stream_lines(spark, f"{work}/cleaned"), f"{work}/tweets", f"{work}/producer")
-    published = spark.read.schema(TOPIC_RECORDS).parquet(f"{work}/tweets")
-    return published.select("msg_key", "msg_value", "event_ts", epoch_millis(F.col("event_ts")).alias("epoch_ms"))
+    topic = scratch_path(spark, "tweets")
+    _publish_cleaned(spark, folder, topic)
+    epoch_ms = epoch_millis(F.col("event_ts")).alias("epoch_ms")
+    return stored_records(spark, topic).select("msg_key", "msg_value", "event_ts", epoch_ms)
+
+
+def unpublished_tweets_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned tweet lines that the publisher has set aside, each with the reason.
+
+    A line is too short or has a bad date, which is shown. Every other line is on the topic.
+    """
+    return _publish_cleaned(spark, folder, scratch_path(spark, "tweets")).rejected()
+
+
+def topic_round_trip_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """What an earthquake watch reads from a topic after two producers have shared out the raw exports.
+
+    Every record arrives with its partition, its offset and the tweet's own time.
+    """
+    topic, exports = scratch_path(spark, "tweets"), read_table(spark, folder, "tweet_dump")
+    for producer in range(_PRODUCERS):
+        own_files = exports.where(F.crc32("file_name") % _PRODUCERS == producer)
+        TweetPublisher(spark, topic, scratch_path(spark, "producer")).publish_exports(own_files, batch=0)
+    watched = read_topic(spark, topic).withColumn("mentions_quake", mentions_any("msg_value", tweets.QUAKE_KEYWORDS))
+    return append_files(watched.drop("topic"), scratch_path(spark, "watched"))
 
 
 def quake_tweets_stream(spark: SparkSession, folder: str) -> DataFrame:

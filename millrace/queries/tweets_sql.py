@@ -86,6 +86,14 @@ FROM (SELECT tweet_id AS msg_key, {valid_time("seen_at")} AS event_ts,
       FROM ({CLEAN_TWEETS}))
 WHERE event_ts IS NOT NULL AND len(string_split(rtrim(msg_value, chr(9)), chr(9))) >= 3"""
 
+UNPUBLISHED_TWEETS_STREAM = f"""
+SELECT if(is_short, 'short_line', 'bad_date') AS reason, if(is_short, NULL, seen_at) AS date_text, line_text
+FROM (SELECT seen_at,
+             concat_ws(chr(9), seen_at, written_at, tweet_id, user_id, kind, lang, tweet_text, retweets) AS line_text,
+             len(string_split(rtrim(line_text, chr(9)), chr(9))) < 3 AS is_short
+      FROM ({CLEAN_TWEETS}))
+WHERE is_short OR ({valid_time("seen_at")}) IS NULL"""
+
 QUAKE_TWEETS_STREAM = f"""
 SELECT topic, partition_no, msg_offset, msg_key, msg_value, {_EVENT_TS}
 FROM tweet_topic WHERE {mentions_quake("msg_value")}"""

@@ -7,7 +7,6 @@ Every function here works through the input that has arrived and returns. Given
 such as ``"10 seconds"``, it keeps running and looks for new input that often.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,11 +37,10 @@ def run(
     output: str,
     every: str | None = None,
     settings: Mapping[str, str] | None = None,
-) -> dict[str, int]:
+) -> None:
     """Run a configured stream, resuming from the progress kept in ``output``.
 
-    A stream copies its session when it starts, so the ``settings`` apply to this one alone. Returns
-    the sums of the counts that the stream observed in this run's recent batches.
+    A stream copies its session when it starts, so the ``settings`` apply to this one alone.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with session_settings(spark, settings or {}):
@@ -51,11 +49,6 @@ def run(
         query.awaitTermination()
     finally:
         query.stop()
-    totals = Counter()
-    for batch in query.recentProgress:
-        for counts in batch.observedMetrics.values():
-            totals.update(counts.asDict())
-    return dict(totals)
 
 
 def append_files(
@@ -77,6 +70,11 @@ def for_each_batch(
     run(rows.sparkSession, rows.writeStream.foreachBatch(store), output, every)
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Inside ``for_each_batch``, the id that the stream keeps across restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def merge_batches(
     rows: DataFrame, changes: Callable[[DataFrame], DataFrame], table: StoredTable, every: str | None = None
 ) -> DataFrame:

@@ -4,21 +4,30 @@ A topic is named either ``kafka://host:port/name``, which needs Spark's Kafka co
 path, or by a folder of Parquet files that stands in for one.
 """
 
+import uuid
+from dataclasses import dataclass
+from itertools import count
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.folders import stream_files
+from millrace.plans.ranking import Order, number_rows
+from millrace.sources.folders import child_names, claim, stream_files
 from millrace.sources.schemas import TOPIC_RECORDS
 from millrace.sources.stored import Layout
-from millrace.streaming.sinks import run
+from millrace.streaming.sinks import for_each_batch
 
 EARLIEST = "earliest"
 LATEST = "latest"
+# The partitions of a folder topic. They only label records, and do not limit the tasks that write or read them.
+PARTITIONS = 16
+# An order for records that have none of their own. Those that tie in it are interchangeable.
+CONTENT_ORDER = ("event_ts", "msg_key", "msg_value")
 
-# The columns of a record, by their names in the Kafka connector.
-_BROKER_COLUMNS = ("topic", "partition", "offset", "key", "value", "timestamp")
+# Each batch sent to a folder has a block of 2 to this power offsets to itself.
+_BLOCK_BITS = 36
+_TIME_HEADER = "epoch_ms"
 
 
 def broker_address(topic: str) -> tuple[str, str] | None:
@@ -28,20 +37,33 @@ def broker_address(topic: str) -> tuple[str, str] | None:
 
 
 def from_broker_rows(rows: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as topic records."""
-    record = F.struct(*_BROKER_COLUMNS).cast(f"struct<{TOPIC_RECORDS}>")
-    return rows.select(record.alias("record")).select("record.*")
+    """Rows of the Kafka source, with headers, as topic records. Without a time of its own, one has the broker's."""
+    stamps = F.filter("headers", lambda header: header["key"] == _TIME_HEADER)
+    own_time = F.timestamp_millis(F.get(stamps, 0)["value"].cast("string").try_cast("long"))
+    record = F.struct("topic", "partition", "offset", "key", "value", F.coalesce(own_time, "timestamp"))
+    return rows.select(record.cast(f"struct<{TOPIC_RECORDS}>").alias("record")).select("record.*")
 
 
 def to_broker_rows(records: DataFrame) -> DataFrame:
     """Records as rows for the Kafka sink. It takes no timestamp, so the event time goes into a header."""
     millis = F.unix_millis("event_ts").cast("string").cast("binary")
-    header = F.struct(F.lit("epoch_ms").alias("key"), millis.alias("value"))
+    header = F.struct(F.lit(_TIME_HEADER).alias("key"), millis.alias("value"))
     return records.select(
         F.col("msg_key").alias("key"), F.col("msg_value").alias("value"), F.array(header).alias("headers")
     )
 
 
+def create_topic(spark: SparkSession, topic: str) -> None:
+    """Make a folder topic unless it exists, so that consumers can subscribe before its first record."""
+    if not broker_address(topic):
+        claim(spark, f"{topic}/_topic")
+
+
+def stored_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that a folder topic holds now."""
+    return spark.read.schema(TOPIC_RECORDS).parquet(folder, recursiveFileLookup=True)
+
+
 def read_topic(spark: SparkSession, topic: str, starting: str = EARLIEST, consumer: str | None = None) -> DataFrame:
     """The stream of a topic's records, from its ``earliest`` one or from after its ``latest``.
 
@@ -52,30 +74,61 @@ def read_topic(spark: SparkSession, topic: str, starting: str = EARLIEST, consum
         raise ValueError(f"a topic starts at {EARLIEST} or {LATEST}, not at {starting}")
     if address := broker_address(topic):
         options = {"kafka.bootstrap.servers": address[0], "subscribe": address[1], "startingOffsets": starting}
-        return from_broker_rows(spark.readStream.format("kafka").options(**options).load())
+        return from_broker_rows(spark.readStream.format("kafka").options(**options, includeHeaders=True).load())
 
-    records = stream_files(spark, topic, TOPIC_RECORDS)
+    records = stream_files(spark, topic, TOPIC_RECORDS, recursiveFileLookup=True)
     if starting == EARLIEST:
         return records
     if consumer is None:
         raise ValueError("starting a folder at its latest record needs the consumer's output folder")
     arrival = F.unix_micros("_metadata.file_modification_time")
     subscription = Layout("after bigint").at(spark, f"{consumer}/_subscription").build_once(
-        lambda: spark.read.schema(TOPIC_RECORDS).parquet(topic).agg(F.max(arrival).alias("after"))
+        lambda: stored_records(spark, topic).agg(F.max(arrival).alias("after"))
     )
     return records.where(arrival > (subscription.first().after or 0))
 
 
-def write_topic(records: DataFrame, topic: str, producer: str, every: str | None = None) -> dict[str, int]:
-    """Publish a stream of ``msg_key``, ``msg_value`` and ``event_ts``, keeping progress in ``producer``.
-
-    A folder gets each record exactly once, without a partition or an offset, and takes one producer.
-    Kafka partitions by key and may get a record twice after a failure.
-    """
-    if address := broker_address(topic):
-        options = {"kafka.bootstrap.servers": address[0], "topic": address[1]}
-        writer = to_broker_rows(records).writeStream.format("kafka").options(**options)
-    else:
-        named = records.withColumn("topic", F.lit(topic.rstrip("/").rsplit("/", 1)[-1]))
-        writer = named.writeStream.format("parquet").option("path", topic)
-    return run(records.sparkSession, writer, producer, every)
+@dataclass(frozen=True)
+class Producer:
+    """One of any number of senders to a topic, with a ``folder`` of its own for its progress."""
+
+    topic: str
+    folder: str
+
+    def send(self, records: DataFrame, batch: int, order: Order = CONTENT_ORDER) -> None:
+        """Send a numbered batch of ``msg_key``, ``msg_value`` and ``event_ts``. Equal keys share a partition.
+
+        A folder gets each record exactly once, under an offset that rises with ``order`` and stays the same if the
+        batch is sent again. Kafka assigns the offsets itself, and may get a record twice after a failure.
+        """
+        if address := broker_address(self.topic):
+            options = {"kafka.bootstrap.servers": address[0], "topic": address[1]}
+            to_broker_rows(records).write.format("kafka").options(**options).save()
+            return
+        spark = records.sparkSession
+        block = self._block(spark, batch)
+        addressed = number_rows(records, order).select(
+            F.lit(self.topic.rstrip("/").rsplit("/", 1)[-1]).alias("topic"),
+            F.pmod(F.xxhash64("msg_key"), F.lit(PARTITIONS)).alias("partition_no"),
+            (F.col("pos") - 1 + (block << _BLOCK_BITS)).alias("msg_offset"),
+            *CONTENT_ORDER,
+        )
+        # Consumers may have seen the files of an attempt that broke off, so those stay and only the rest is added.
+        block_folder = f"{self.topic}/block-{block}"
+        if child_names(spark, block_folder):
+            addressed = addressed.join(stored_records(spark, block_folder), "msg_offset", "left_anti")
+        addressed.write.parquet(f"{block_folder}/{uuid.uuid4().hex}")
+
+    def _block(self, spark: SparkSession, batch: int) -> int:
+        """The block of offsets of a batch. It is claimed from the topic once, and noted before any record is sent."""
+        notes, claims = f"{self.folder}/_blocks", f"{self.topic}/_blocks"
+        if noted := child_names(spark, notes, f"{batch}-*"):
+            return int(noted[0].partition("-")[2])
+        block = next(block for block in count(len(child_names(spark, claims))) if claim(spark, f"{claims}/{block}"))
+        claim(spark, f"{notes}/{batch}-{block}")
+        return block
+
+
+def write_topic(records: DataFrame, topic: str, producer: str, every: str | None = None) -> None:
+    """Send each batch of a stream of records to a topic, keeping progress in the folder ``producer``."""
+    for_each_batch(records, Producer(topic, producer).send, producer, every)

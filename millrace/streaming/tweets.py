@@ -1,7 +1,7 @@
 """Jobs on the stream of tweet records. Each returns its stored output as it then stands.
 
-None sets a watermark unless asked to, because a record counts however late it comes. The windowed
-jobs hold one small row of state per window, whatever the number of tweets.
+None sets a watermark, because a record counts however late it comes. The windowed jobs hold
+one small row of state per window, whatever the number of tweets.
 """
 
 from collections.abc import Sequence
@@ -13,14 +13,13 @@ from millrace.functions.text import mentioned
 from millrace.operators.bursts import BURST_MATCHES, BURST_SHARE, window_shares
 from millrace.operators.dumps import latest_accounts
 from millrace.operators.sketches import HLL_BITS
-from millrace.operators.tweets import QUAKE_KEYWORDS, match_keywords, record_author, record_text, stamp_lines
+from millrace.operators.tweets import QUAKE_KEYWORDS, match_keywords, record_author, record_text
 from millrace.operators.words import merge_counts, word_counts
 from millrace.plans.checkpoints import checkpoint
 from millrace.plans.joins import Lookup, lookup_join
 from millrace.sources import schemas
 from millrace.sources.stored import Layout, latest_by
 from millrace.streaming.sinks import STATE_ON_DISK, append_files, merge_batches, upsert_aggregate
-from millrace.streaming.topics import write_topic
 
 WORD_COUNTS = Layout(schemas.WORD_COUNTS, merge_counts)
 # A window's count only ever rises, so it tells which version of the window is the newest.
@@ -40,30 +39,13 @@ AUTHORED_RECORDS = Layout(
 )
 
 
-def publish_tweets(lines: DataFrame, topic: str, producer: str, every: str | None = None) -> dict[str, int]:
-    """Publish a stream of cleaned tweet lines, keyed by tweet id and stamped with their own time.
+def drop_resent_records(records: DataFrame, output: str, every: str | None = None) -> DataFrame:
+    """Append each distinct key, value and event time once, however late it or its copies come.
 
-    Returns how many lines this run has ``published``, and how many it has skipped for ``bad_dates``.
-    """
-    has_time = F.col("event_ts").isNotNull()
-    records = stamp_lines(lines).observe(
-        "lines", F.count_if(has_time).alias("published"), F.count_if(~has_time).alias("bad_dates")
-    )
-    return write_topic(records.where(has_time), topic, producer, every)
-
-
-def drop_resent_records(
-    records: DataFrame, output: str, every: str | None = None, lateness: str | None = None
-) -> DataFrame:
-    """Append each distinct key, value and event time once.
-
-    The state lies on disk and keeps a 32-byte digest per record rather than its text. With ``lateness``,
-    such as ``"3 days"``, it forgets older records and drops any that come later than that.
+    The state lies on disk and keeps a 32-byte digest per record rather than its text.
     """
     content = F.to_json(F.struct("msg_key", "msg_value"))
     digested = records.select("msg_key", "msg_value", "event_ts", F.unhex(F.sha2(content, 256)).alias("digest"))
-    if lateness:
-        digested = digested.withWatermark("event_ts", lateness)
     first_copies = digested.dropDuplicates(["digest", "event_ts"]).drop("digest")
     return append_files(first_copies, output, every, settings=STATE_ON_DISK)
 

@@ -1,16 +1,21 @@
 """The jobs on tweets, accidents and the directory log. All tweets and accounts are made up."""
 
 import os
+import re
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from millrace.jobs import accidents, directory, tweets
+from millrace.sources.folders import BATCH_BYTES_SETTING
 from millrace.sources.schemas import TOPIC_RECORDS
 from millrace.streaming.directory import REFUSED_CALLS
-from tests.odd_tables import TWEET_LINES, USER_LINES, record, tweet_line
-from tests.support import assert_same_rows, write_file, write_table, written_lines
+from millrace.streaming.publisher import REJECTED_LINES
+from millrace.streaming.topics import stored_records
+from tests.odd_tables import RECORDS, TWEET_LINES, USER_LINES, event_time, record, tweet_line
+from tests.support import assert_same_rows, lose_commit, write_file, write_table, written_lines
 
 
 @pytest.fixture
@@ -33,19 +38,44 @@ def test_each_export_has_its_own_width(spark, tmp_path, output):
 
 def test_accounts_geo_data_and_uneven_lines(spark, tmp_path):
     tweet_dump, user_dump = write_file(tmp_path / "t.gz", TWEET_LINES), write_file(tmp_path / "u.gz", USER_LINES)
-    assert tweets.clean_users(spark, user_dump, str(tmp_path / "users")) == {"lines_written": 4, "uneven_lines": 1}
-    assert tweets.clean_geo(spark, tweet_dump, str(tmp_path / "geo")) == {"lines_written": 8, "uneven_lines": 3}
+    users, geo, seen = str(tmp_path / "users"), str(tmp_path / "geo"), "2021-03-08 10:00:00"
+    assert tweets.clean_users(spark, user_dump, users) == {"lines_written": 4, "uneven_lines": 1}
+    assert tweets.clean_geo(spark, tweet_dump, geo) == {"lines_written": 8, "uneven_lines": 3}
     assert tweets.quarantine_uneven_lines(spark, tweet_dump, user_dump, str(tmp_path / "all")) == {"uneven_lines": 4}
+    assert "\t".join(["7", "siete", *["NULL"] * 3, "1", *["NULL"] * 4, "Talca", "NULL", "1"]) in written_lines(users)
+    assert "\t".join([seen, seen, "1", "-33.4", "-70.6", "Curicó", "city", "CL"]) in written_lines(geo)
+    uneven = spark.read.parquet(str(tmp_path / "all")).select("line_no", "expected_fields", "found_fields")
+    assert_same_rows(uneven, [(9, 34, 35), (11, 34, 1), (12, 34, 0), (5, 20, 1)])
 
 
-def test_publishing_resumes_and_feeds_a_consumer(spark, tmp_path, output):
+def test_publishing_resumes_sets_bad_lines_aside_and_counts_every_batch(spark, tmp_path, output, configure):
+    configure({BATCH_BYTES_SETTING: "1", "spark.sql.streaming.numRecentProgressUpdates": "2"})
     source, topic, producer = (str(tmp_path / name) for name in ("cleaned", "tweets", "producer"))
-    write_file(tmp_path / "cleaned" / "1.gz", ["2017-09-19 00:07:03\tu\t42\tsismo", "bad\tu\t43", "x\ty"])
-    assert tweets.publish_tweets(spark, source, topic, producer) == {"published": 1, "bad_dates": 1}
-    write_file(tmp_path / "cleaned" / "2.gz", ["2017-09-19 00:07:04\tu\t44\ttemblor"])
-    assert tweets.publish_tweets(spark, source, topic, producer) == {"published": 1, "bad_dates": 0}
+    for number, line in enumerate(["2017-09-19 00:07:03\tu\t42\tsismo", "bad\tu\t43", "x\ty"]):
+        write_file(tmp_path / "cleaned" / f"{number}.gz", [line])
+    assert tweets.publish_tweets(spark, source, topic, producer) == {"published": 1, "bad_dates": 1, "short_lines": 1}
+    lose_commit(producer, 2)
+    write_file(tmp_path / "cleaned" / "3.gz", ["2017-09-19 00:07:04\tu\t44\ttemblor"])
+    assert tweets.publish_tweets(spark, source, topic, producer) == {"published": 2, "bad_dates": 1, "short_lines": 1}
+    rejected = REJECTED_LINES.at(spark, f"{producer}/rejected").read()
+    assert_same_rows(rejected, [("bad_date", "bad", "bad\tu\t43"), ("short_line", None, "x\ty")])
     tweets.watch_keywords(spark, topic, output)
-    assert_same_rows(spark.read.parquet(output).select("topic", "msg_key"), [("tweets", "42"), ("tweets", "44")])
+    tweets.describe_topic(spark, output, f"{output}-log")
+    described = [re.match(r"tweets \[\d+\] offset=\d+, key=(\d+),", line) for line in written_lines(f"{output}-log")]
+    assert sorted(match[1] for match in described) == ["42", "44"]
+
+
+def test_a_second_producer_appends_under_offsets_of_its_own(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    topic = str(tmp_path / "topic")
+    for name in ("north", "south"):
+        write_file(tmp_path / name / "export", [tweet_line(str(n % 5), name, str(n)) for n in range(30)])
+        report = tweets.publish_tweets(spark, str(tmp_path / name), topic, str(tmp_path / f"{name}-producer"), raw=True)
+        assert report["published"] == 30
+    records = stored_records(spark, topic).orderBy("msg_offset").collect()
+    assert len({record.msg_offset for record in records}) == 60
+    assert len({(record.msg_key, record.partition_no) for record in records}) == 5
+    assert [int(record.msg_value.split("\t")[6]) for record in records] == [*range(30)] * 2
 
 
 def test_consumers_are_independent_and_choose_where_to_start(spark, tmp_path):
@@ -60,22 +90,31 @@ def test_consumers_are_independent_and_choose_where_to_start(spark, tmp_path):
     assert sorted(line.split(",")[0] for line in written_lines(early)) == ["tweets [0] offset=0", "tweets [0] offset=1"]
 
 
-def test_resent_records_are_dropped_with_bounded_state(spark, topic, output):
-    tweets.drop_resent_records(spark, topic, output, lateness="3 days")
-    assert spark.read.parquet(output).count() == 10
+def test_resent_records_are_dropped(spark, topic, output):
+    tweets.drop_resent_records(spark, topic, output)
+    assert_same_rows(spark.read.parquet(output), {row[3:] for row in RECORDS})
+
 
+def at(minutes: int) -> datetime:
+    return event_time(minutes).replace(tzinfo=None)
 
-@pytest.mark.parametrize(
-    "job, rows",
-    [
-        (tweets.track_tweet_words, 10),
-        (tweets.track_keyword_counts, 6),
-        (tweets.track_bursts, 2),
-        (tweets.track_distinct_authors, 3),
+
+ONCE = ("earthquakes", "otro", "terremoto", "más", "sol", "tardío")
+TRACKED = {
+    tweets.track_tweet_words: {**dict.fromkeys(ONCE, 1), "sismo": 5, "y": 3, "temblor": 2, "lluvia": 2}.items(),
+    tweets.track_keyword_counts: [
+        *[(at(0), *entry) for entry in {"sismo": 3, "temblor": 2, "quake": 2, "terremoto": 1}.items()],
+        *[(at(minutes), "sismo", 1) for minutes in (70, -3000)],
     ],
-)
-def test_tracked_tables_are_exported(spark, topic, tmp_path, output, job, rows):
-    assert job(spark, topic, output, export=str(tmp_path / "export"))["rows_exported"] == rows
+    tweets.track_bursts: [(at(-5), 7, 5, 5 / 7), (at(0), 8, 6, 0.75)],
+    tweets.track_distinct_authors: [(at(0), 6, 2), (at(60), 1, 0), (at(-3000), 1, 1)],
+}
+
+
+@pytest.mark.parametrize("job", TRACKED)
+def test_tracked_tables_are_exported(spark, topic, tmp_path, output, job):
+    assert job(spark, topic, output, export=str(tmp_path / "export"))["rows_exported"] == len(TRACKED[job])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "export")), TRACKED[job])
 
 
 def test_authors_come_from_the_last_line_of_their_account(spark, topic, tmp_path, output):
@@ -84,9 +123,13 @@ def test_authors_come_from_the_last_line_of_their_account(spark, topic, tmp_path
     assert_same_rows(names, [("7", "siete_nuevo"), ("8", "ocho"), ("404", None), (None, None)])
 
 
-def test_a_saved_quake_model_scores_new_records(spark, topic, tmp_path, output):
-    assert 0 <= tweets.learn_quake_tweets(spark, topic, str(tmp_path / "model"))["area_under_roc"] <= 1
-    assert tweets.score_tweets(spark, str(tmp_path / "model"), topic, output) == {"records": 12}
+def test_a_saved_quake_model_scores_new_records(spark, tmp_path, output):
+    texts, model = ["sismo se mueve todo", "hoy se come bien"], str(tmp_path / "model")
+    known = write_table(tmp_path / "known", [record(n, n / 60, "7", texts[n % 2]) for n in range(40)], TOPIC_RECORDS)
+    assert tweets.learn_quake_tweets(spark, known, model) == {"area_under_roc": 1.0}
+    new = write_table(tmp_path / "new", [record(0, 0, "7", "se mueve"), record(1, 0, "7", "se come")], TOPIC_RECORDS)
+    assert tweets.score_tweets(spark, model, new, output) == {"records": 2}
+    assert_same_rows(spark.read.parquet(output).selectExpr("msg_offset", "round(p_quake, 1)"), [(0, 1.0), (1, 0.0)])
 
 
 @pytest.fixture
@@ -109,9 +152,14 @@ def test_accident_counts_are_written_as_tuples(spark, accident_file, tmp_path):
     assert sorted(written_lines(tmp_path / "severities")) == ["(2,1)", "(3,1)", "(Severity,1)"]
 
 
-def test_a_saved_severity_model_scores_new_accidents(spark, accident_file, tmp_path, output):
-    assert "area_under_roc" in accidents.learn_accident_severity(spark, accident_file, str(tmp_path / "model"))
-    assert accidents.score_accidents(spark, str(tmp_path / "model"), accident_file, output) == {"lines_written": 3}
+def test_a_saved_severity_model_scores_new_accidents(spark, tmp_path, output):
+    severities, model = {"WY": 4, "OH": 2}, str(tmp_path / "model")
+    lines = [f"A,{n},2021-03-{day:02} 12:00:00,{state}" for day in range(1, 29) for state, n in severities.items()]
+    assert accidents.learn_accident_severity(spark, write_file(tmp_path / "old", lines), model) == {"area_under_roc": 1}
+    new = write_file(tmp_path / "new", [f"B,1,2022-01-01 12:00:00,{state}" for state in severities])
+    assert accidents.score_accidents(spark, model, new, output) == {"lines_written": 2}
+    chances = dict(line.strip("()").split(",")[3:] for line in written_lines(output))
+    assert float(chances["OH"]) < 0.5 < float(chances["WY"])
 
 
 def test_refused_directory_calls_are_set_aside(spark, odd_folder, tmp_path, output):

@@ -1,5 +1,7 @@
 """Streams give the batch result however their input is cut, also when they stop and resume."""
 
+import os
+import time
 from datetime import datetime
 from pathlib import Path
 
@@ -16,9 +18,9 @@ from millrace.sources.schemas import ARTICLES, TABLES, TOPIC_RECORDS
 from millrace.sources.search_index import StoredIndex
 from millrace.streaming import directory, films, topics, tweets
 from millrace.streaming.search import extend_index
-from millrace.streaming.sinks import append_files, progress_path
+from millrace.streaming.sinks import append_files
 from tests.odd_tables import ODD_TABLES, event_time, record
-from tests.support import assert_same_rows, frame, run_sql, tuples, write_table
+from tests.support import assert_same_rows, frame, lose_commit, run_sql, tuples, write_table
 
 
 def watch_quakes(records, output):
@@ -42,12 +44,6 @@ STREAMS = [
 ]
 
 
-def lose_commit(output: str, batch: int) -> None:
-    """Leave a stream as if it had stopped after storing a batch but before recording that."""
-    for name in (f"{batch}", f".{batch}.crc"):
-        Path(progress_path(output), "commits", name).unlink()
-
-
 @pytest.mark.parametrize("job, table, sql", STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
 def test_a_stream_resumes_and_replays_without_changing_the_result(spark, tmp_path, odd_folder, job, table, sql):
     source, output, rows, schema = tmp_path / "in", str(tmp_path / "out"), ODD_TABLES[table], TABLES[table]
@@ -103,9 +99,36 @@ def test_broker_topics_are_told_from_folders():
     assert topics.broker_address("hdfs:///topics/tweets") is None
 
 
-def test_records_convert_to_and_from_broker_rows(spark):
-    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    records = topics.from_broker_rows(frame(spark, [(None, "añil".encode(), "t", 1, 2, event_time(0))], schema))
-    assert tuples(records) == [("t", 1, 2, None, "añil", datetime(2021, 3, 8, 10))]
-    sent = topics.to_broker_rows(records).select("key", "value", F.col("headers")[0])
-    assert tuples(sent) == [(None, "añil", ("epoch_ms", b"1615197600000"))]
+def test_event_time_survives_the_way_through_a_broker(spark):
+    sent = topics.to_broker_rows(frame(spark, [("t", 0, 0, None, "añil", event_time(0))], TOPIC_RECORDS))
+    assert tuples(sent) == [(None, "añil", (("epoch_ms", b"1615197600000"),))]
+    added_by_broker = {"topic": "t", "partition": 1, "offset": 2, "timestamp": event_time(60)}
+    received = sent.withColumns({name: F.lit(value) for name, value in added_by_broker.items()})
+    received = received.withColumns({name: F.col(name).cast("binary") for name in ("key", "value")})
+    assert tuples(topics.from_broker_rows(received)) == [("t", 1, 2, None, "añil", datetime(2021, 3, 8, 10))]
+    from_elsewhere = received.withColumn("headers", F.when(F.lit(False), F.col("headers")))
+    assert tuples(topics.from_broker_rows(from_elsewhere).select("event_ts")) == [(datetime(2021, 3, 8, 11),)]
+
+
+def test_a_file_dated_a_month_back_is_still_consumed(spark, tmp_path, deliver):
+    deliver(watch_quakes, [record(0, 0, "7", "sismo")])
+    backfill = write_table(tmp_path / "topic" / "old.parquet", [record(1, 0, "7", "sismo")], TOPIC_RECORDS)
+    os.utime(backfill, (0, time.time() - 30 * 86_400))
+    assert_same_rows(deliver(watch_quakes, [record(2, 0, "7", "sismo")]).select("msg_offset"), zip(range(3)))
+
+
+def test_a_first_copy_is_kept_however_late_it_comes(deliver):
+    deliver(tweets.drop_resent_records, [record(0, 0, "7", "hoy")])
+    assert deliver(tweets.drop_resent_records, [record(1, -10**6, "7", "hace años")] * 2).count() == 2
+
+
+def test_a_batch_that_broke_off_is_completed_under_the_same_offsets(spark, tmp_path, as_if_large):
+    source = write_table(tmp_path / "in" / "0.parquet", ODD_TABLES["tweet_topic"], TOPIC_RECORDS)
+    topic, producer = str(tmp_path / "topic"), str(tmp_path / "producer")
+    topics.write_topic(topics.read_topic(spark, source), topic, producer)
+    whole, files = tuples(topics.stored_records(spark, topic)), list(Path(topic).rglob("*.parquet"))
+    assert len(whole) == 12 and len(files) > 1
+    files[0].unlink()
+    lose_commit(producer, 0)
+    topics.write_topic(topics.read_topic(spark, source), topic, producer)
+    assert_same_rows(topics.stored_records(spark, topic), whole)
