@@ -6,7 +6,10 @@ from millrace.jobs._reports import Report, first_lines, set_aside, write_table
 from millrace.operators import links
 from millrace.operators import pagerank as ranking
 from millrace.operators.pagerank import DAMPING, ITERATIONS, Progress
+from millrace.operators.strong_components import rank_traps
+from millrace.operators.triangles import triangle_counts
 from millrace.sources.delimited import parse_records, read_complete_tsv, read_edges, write_tsv
+from millrace.sources.folders import bind_to_input
 from millrace.sources.lines import read_lines
 from millrace.sources.schemas import LINKS, PAGE_RANKS
 from millrace.sources.stored import Layout
@@ -37,6 +40,7 @@ def converge_pagerank(
     spark: SparkSession, edges: str, work: str, output: str, damping: float = DAMPING, tolerance: float = 1e-3
 ) -> Report:
     """Like pagerank, but until the ranks settle. It continues from the ranks kept in the work folder."""
+    bind_to_input(spark, work, edges)
     saved = Layout(PAGE_RANKS).at(spark, work)
     iterations = saved.last_batch()
     start = None if iterations is None else Progress(saved.read(), iterations)
@@ -55,6 +59,18 @@ def converge_pagerank(
     }
 
 
+def count_triangles(spark: SparkSession, edges: str, output: str) -> Report:
+    """Write each page with its neighbours, triangles and clustering. Short lines are set aside."""
+    graph, short_lines = read_edges(spark, edges)
+    return {"pages": write_tsv(triangle_counts(graph), output), "short_lines": set_aside(short_lines, output)}
+
+
+def find_rank_traps(spark: SparkSession, edges: str, output: str) -> Report:
+    """Write each page with its group of pages that reach one another, its size, and whether it traps PageRank."""
+    graph, short_lines = read_edges(spark, edges)
+    return {"pages": write_tsv(rank_traps(graph), output), "short_lines": set_aside(short_lines, output)}
+
+
 def sort_ranks(spark: SparkSession, ranks: str, output: str) -> Report:
     """Sort stored ranks, the most important page first, and show the top ten. Lines without a number are set aside."""
     table, unusable = read_complete_tsv(spark, ranks, PAGE_RANKS)

@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.links import edges, vertices
+from millrace.operators.links import numbered_graph
 from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure
-from millrace.plans.ids import unique_ids
 from millrace.plans.joins import lookup_join
 
 # Arrow batches that a task joins up at once: two million links at Spark's default batch size.
@@ -63,10 +62,7 @@ def component_leaders(ties: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -
 
 def connected_components(links: DataFrame, batches_at_once: int = BATCHES_AT_ONCE) -> DataFrame:
     """Each ``url`` with its ``component``, named by its smallest URL, and the ``component_size``."""
-    pages = checkpoint(vertices(links))
-    page_id = unique_ids(pages, "url")
-    ties = edges(links).select(page_id(F.col("src")).alias("src"), page_id(F.col("dst")).alias("dst"))
-    leaders = component_leaders(ties, batches_at_once).hint("merge")
-    members = checkpoint(pages.withColumn("id", page_id(F.col("url"))).join(leaders, "id").drop("id"))
+    pages, ties = numbered_graph(links)
+    members = checkpoint(pages.join(component_leaders(ties, batches_at_once).hint("merge"), "id").drop("id"))
     names = members.groupBy("leader").agg(F.min("url").alias("component"), F.count("*").alias("component_size"))
     return lookup_join(members, names, ["leader"]).drop("leader")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.plans.checkpoints import checkpoint
+from millrace.plans.ids import unique_ids
 from millrace.plans.joins import lookup_join
 
 
@@ -45,6 +47,14 @@ def vertices(links: DataFrame) -> DataFrame:
     return degrees(links).select("url")
 
 
+def numbered_graph(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every page's ``url`` and a random-looking ``id`` of its own, and the edges between those ids."""
+    pages = checkpoint(vertices(links))
+    page_id = unique_ids(pages, "url")
+    ties = edges(links).select(page_id(F.col("src")).alias("src"), page_id(F.col("dst")).alias("dst"))
+    return pages.withColumn("id", page_id(F.col("url"))), ties
+
+
 def graph_summary(links: DataFrame) -> DataFrame:
     """One row of exact counts that validate an edge list, from a single pass over it."""
     # All bad rows are folded into one link from null to null, and so into one page with a null url.

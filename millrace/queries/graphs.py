@@ -7,6 +7,8 @@ from millrace.operators import pagerank as ranking
 from millrace.operators.co_citations import co_citations
 from millrace.operators.components import connected_components
 from millrace.operators.indexing import build_documents
+from millrace.operators.strong_components import rank_traps
+from millrace.operators.triangles import triangle_counts
 from millrace.operators.tweets import match_keywords
 from millrace.sources.tables import read_table
 
@@ -64,6 +66,22 @@ def link_components(spark: SparkSession, folder: str) -> DataFrame:
     return connected_components(_links(spark, folder))
 
 
+def link_rank_traps(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of pages that all reach one another, and which of them trap PageRank.
+
+    No link leads out of a trap, so its pages gather more rank than their links earn.
+    """
+    return rank_traps(_links(spark, folder))
+
+
+def link_triangles(spark: SparkSession, folder: str) -> DataFrame:
+    """The triangles of links around every page.
+
+    Pages inside a tightly knit subject have a high clustering, hubs and index pages a low one.
+    """
+    return triangle_counts(_links(spark, folder))
+
+
 def pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """Every page's PageRank after ten updates.
 
