@@ -18,6 +18,7 @@ from millrace.operators.ratings import good_and_bad_counts, good_movie_counts
 from millrace.operators.words import count_order
 from millrace.plans.checkpoints import checkpoint
 from millrace.sources.delimited import read_complete_tsv, read_tsv, stream_tsv, write_split, write_tsv, write_tuples
+from millrace.sources.folders import bind_to_input
 from millrace.sources.lines import read_numbered_lines, write_lines
 from millrace.sources.schemas import CREDITS, RATINGS
 from millrace.sources.stored import Layout, Transform
@@ -95,8 +96,9 @@ def lists_to_top_stars(
 ) -> Report:
     """Go from the three raw lists to good-movie counts in <output>/actors and <output>/actresses.
 
-    The credits, ratings and quarantine tables are kept in the work folder, and reused after a stop.
+    The credits, ratings and quarantine tables are kept in the work folder, and reused for the same files.
     """
+    bind_to_input(spark, work, actors, actresses, ratings)
 
     @cache
     def cast_lines() -> DataFrame:
@@ -157,8 +159,9 @@ def count_costars(spark: SparkSession, source: str, output: str, from_pairs: boo
 def rank_costars(spark: SparkSession, credits: str, work: str, output: str) -> Report:
     """Write star1#star2 and count for all ordered pairs, the most frequent first.
 
-    The counts are kept in the work folder, so a run after a stop restarts at the sort.
+    The counts are kept in the work folder, so another run on the same files restarts at the sort.
     """
+    bind_to_input(spark, work, credits)
     counts = streams.PAIR_COUNTS.at(spark, f"{work}/pair-counts").build_once(
         lambda: costars.costar_counts(read_tsv(spark, credits, CREDITS), ordered=False)
     )

@@ -3,17 +3,18 @@
 An index is named by its folder. Queries are a text file with one search per line.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from millrace.jobs._reports import Report, write_table
 from millrace.models.article_topics import TOPICS, TopicModel
-from millrace.operators import search as scoring
-from millrace.operators.indexing import build_documents, document_json
+from millrace.operators import phrases
+from millrace.operators import search as keywords
+from millrace.operators.indexing import document_json
 from millrace.operators.pagerank import pagerank
-from millrace.operators.search import BOOSTS, HITS
+from millrace.operators.scoring import BOOSTS, HITS
 from millrace.sources.delimited import read_complete_tsv, read_edges, write_tsv
-from millrace.sources.folders import stream_files
+from millrace.sources.folders import bind_to_input, is_finished, stream_files
 from millrace.sources.lines import write_lines
 from millrace.sources.schemas import ARTICLES, PAGE_RANKS
 from millrace.sources.search_index import StoredIndex, read_articles, read_queries
@@ -21,28 +22,21 @@ from millrace.sources.stored import Layout
 from millrace.streaming import search as streams
 
 
-def _finished_index(spark: SparkSession, articles: str, path: str) -> StoredIndex:
-    index = StoredIndex(spark, path)
-    if index.last_batch() is None:
-        index.index_documents(index.documents() if index.has_documents() else _documents(spark, articles))
-    return index
-
-
-def _documents(spark: SparkSession, articles: str) -> DataFrame:
-    return build_documents(read_articles(spark, articles))
-
-
 def store_documents(spark: SparkSession, articles: str, index: str) -> Report:
-    """Store the articles as the documents of an index, and as JSON lines in <index>/json."""
-    stored = StoredIndex(spark, index)
-    stored.store_documents(_documents(spark, articles))
-    return {"documents": write_lines(stored.documents().select(document_json()), f"{index}/json")}
+    """Add the articles to the documents of an index, not searchable yet, and as JSON lines below <index>/json."""
+    stored, written = StoredIndex(spark, index), 0
+    stored.store_export(articles)
+    for batch, documents in stored.document_batches().items():
+        if not is_finished(spark, folder := f"{index}/json/batch-{batch}"):
+            written += write_lines(documents.select(document_json()), folder)
+    return {"documents": written}
 
 
 def build_index(spark: SparkSession, articles: str, index: str) -> Report:
-    """Store the documents, postings and statistics that searches read. Finished parts are not built again."""
-    fields = _finished_index(spark, articles, index).open().fields
-    return {"documents_by_field": dict(fields.select("field_name", "n_docs").collect())}
+    """Add article files to a new or existing index, which gives them ids. Files that it has already are skipped."""
+    stored = StoredIndex(spark, index)
+    stored.index_export(articles)
+    return {"documents_by_field": dict(stored.open().fields.select("field_name", "n_docs").collect())}
 
 
 def extend_index(spark: SparkSession, articles: str, index: str, every: str | None = None) -> Report:
@@ -64,14 +58,23 @@ def search(
     output: str,
     k: int = HITS,
     title_boost: float = BOOSTS["title"],
+    by_rank: bool = False,
     explain: bool = False,
 ) -> Report:
     """Answer the queries from a stored index, and write the hits, or the parts of their scores, to Parquet."""
-    answer = scoring.explain_scores if explain else scoring.search
+    if by_rank and explain:
+        raise ValueError("only text scores can be explained")
+    answer = keywords.search_ranked if by_rank else keywords.explain_scores if explain else keywords.search
     rows = answer(StoredIndex(spark, index).open(), read_queries(spark, queries), {**BOOSTS, "title": title_boost}, k)
     return {"rows_written": write_table(rows, output)}
 
 
+def search_phrases(spark: SparkSession, index: str, queries: str, output: str, k: int = HITS) -> Report:
+    """Answer the queries, each taken as one phrase, from a stored index, and write the hits to Parquet."""
+    hits = phrases.search_phrases(StoredIndex(spark, index).open(), read_queries(spark, queries), k=k)
+    return {"rows_written": write_table(hits, output)}
+
+
 def search_with_pagerank(
     spark: SparkSession,
     articles: str,
@@ -84,19 +87,22 @@ def search_with_pagerank(
 ) -> Report:
     """Answer the queries by text relevance combined with PageRank, and write the hits to Parquet.
 
-    The index and the ranks are kept in the work folder and reused by later runs.
+    The index and the ranks are kept in the work folder and reused by later runs on the same files.
     """
-    index = _finished_index(spark, articles, f"{work}/index")
+    bind_to_input(spark, work, articles, edges)
+    index = StoredIndex(spark, f"{work}/index")
+    index.index_export(articles)
     ranks = Layout(PAGE_RANKS).at(spark, f"{work}/ranks").build_once(lambda: pagerank(read_edges(spark, edges)[0]))
-    hits = scoring.search_ranked(index.open(), read_queries(spark, queries), ranks, k=k, weight=weight)
+    hits = keywords.search_ranked(index.open().with_ranks(ranks), read_queries(spark, queries), k=k, weight=weight)
     return {"rows_written": write_table(hits, output)}
 
 
 def learn_topics(spark: SparkSession, articles: str, model: str, output: str, topics: int = TOPICS) -> Report:
     """Learn topics from the abstracts, save the model, and write each topic's leading words."""
-    fitted = TopicModel.fit(read_articles(spark, articles), topics)
+    export = read_articles(spark, articles)
+    fitted = TopicModel.fit(export, topics)
     fitted.save(model)
-    return {"lines_written": write_tsv(fitted.leading_words(spark).orderBy("topic_id", "pos"), output)}
+    return {"lines_written": write_tsv(fitted.leading_words(export).orderBy("topic_id", "pos"), output)}
 
 
 def place_articles(spark: SparkSession, model: str, articles: str, output: str) -> Report:

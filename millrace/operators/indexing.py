@@ -1,16 +1,16 @@
 """Making articles searchable: documents, postings and their statistics."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.arrays import item_counts
+from millrace.functions.arrays import item_places
 from millrace.functions.fields import strip_end
 from millrace.functions.text import search_terms
 from millrace.functions.times import epoch_millis
-from millrace.plans.checkpoints import checkpoint
+from millrace.plans.checkpoints import checkpoint, observed
 from millrace.plans.joins import lookup_join
 
 INDEXED_FIELDS = ("title", "abstract")
@@ -37,24 +37,18 @@ def document_json() -> Column:
     return F.to_json(F.struct(*[F.col(name).alias(name.upper()) for name in names]), {"ignoreNullFields": "true"})
 
 
-def build_postings(
-    documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS, only_terms: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per field, term and document: ``tf`` occurrences among the field's ``dl`` terms.
+def build_postings(documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
+    """One row per field, term and document: ``tf`` occurrences among the field's ``dl`` terms, and their ``positions``.
 
-    Terms are counted inside each row, so this needs no shuffle and no term can be hot. Given
-    ``only_terms``, all the others count as one empty term, which keeps the statistics right.
+    Terms are gathered inside each row, so this needs no shuffle and no term can be hot.
     """
     texts = [F.struct(F.lit(name).alias("field_name"), F.col(name).alias("text")) for name in fields]
-    terms = search_terms("text")
-    if only_terms is not None:
-        terms = F.transform(terms, lambda term: F.when(term.isin(list(only_terms)), term).otherwise(""))
     return (
         documents.select("article_id", F.inline(F.array(*texts)))
-        .withColumn("terms", terms)
+        .withColumn("terms", search_terms("text"))
         .withColumn("dl", F.size("terms").cast("long"))
-        .select("field_name", "article_id", "dl", F.inline(item_counts(F.col("terms"))).alias("term", "tf"))
-        .select("field_name", "term", "article_id", "tf", "dl")
+        .select("field_name", "article_id", "dl", F.inline(item_places(F.col("terms"))).alias("term", "positions"))
+        .select("field_name", "term", "article_id", F.size("positions").cast("long").alias("tf"), "dl", "positions")
     )
 
 
@@ -75,11 +69,11 @@ def field_statistics(postings: DataFrame) -> DataFrame:
 
 
 def attach_ranks(documents: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Set each document's ``page_rank`` to that of its URL, or to null if the URL has none."""
-    documents = documents.drop("page_rank")
-    return lookup_join(documents, ranks.select("url", "page_rank"), ["url"], "left").select(
-        *documents.columns, "page_rank"
-    )
+    """Set each document's ``page_rank`` to that of its URL, or to null, and ``ranked_pages`` to the number of ranks."""
+    documents = documents.drop("page_rank", "ranked_pages")
+    counted, observation = observed(ranks.select("url", "page_rank"), pages=F.count("*"))
+    ranked = lookup_join(documents, counted, ["url"], "left").select(*documents.columns, "page_rank")
+    return ranked.withColumn("ranked_pages", F.lit(observation.get["pages"]).cast("long"))
 
 
 @dataclass(frozen=True)
@@ -92,9 +86,11 @@ class SearchIndex:
     fields: DataFrame
 
     @classmethod
-    def of(
-        cls, documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS, only_terms: Sequence[str] | None = None
-    ) -> "SearchIndex":
-        """An index for the length of one job, which may need ``only_terms``. ``StoredIndex`` keeps one for later."""
-        postings = checkpoint(build_postings(documents, fields, only_terms))
+    def of(cls, documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> "SearchIndex":
+        """An index for the length of one job. ``StoredIndex`` keeps the same one for later."""
+        postings = checkpoint(build_postings(documents, fields))
         return cls(documents, postings, term_statistics(postings), field_statistics(postings))
+
+    def with_ranks(self, ranks: DataFrame) -> "SearchIndex":
+        """The index with these ranks in place of any that it has stored."""
+        return replace(self, documents=attach_ranks(self.documents, ranks))

@@ -1,183 +1,127 @@
-"""Keyword search with BM25, for a whole table of queries at once.
-
-See Robertson and Zaragoza, "The Probabilistic Relevance Framework: BM25 and Beyond", 2009.
-"""
+"""Keyword search with BM25, for a whole table of queries at once."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.arrays import item_counts
 from millrace.functions.text import search_terms
-from millrace.operators.indexing import SearchIndex, attach_ranks
-from millrace.plans.joins import lookup_join
-from millrace.plans.ranking import Order, top_per_group
-
-# BM25's term saturation and length normalisation, the weight of each field, and the hits per query.
-K1 = 1.2
-B = 0.75
-BOOSTS = {"title": 5.0, "abstract": 1.0}
-HITS = 10
-
-# Scores are compared at this many decimals, so that the order of a sum cannot decide a tie.
-_SCORE_DECIMALS = 6
-# Up to this many distinct query terms become a scan filter, which lets Parquet skip postings.
-_MAX_FILTER_TERMS = 1_000
-
-
-def _idf() -> Column:
-    return F.log1p((F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
-
-
-def _by_field(values: Mapping[str, float]) -> Column:
-    entries = F.create_map(*[F.lit(item) for entry in values.items() for item in entry])
-    return entries.cast("map<string,double>")[F.col("field_name")]
-
-
-def _with_field_figures(rows: DataFrame, index: SearchIndex) -> DataFrame:
-    fields = index.fields.collect()  # One row per indexed field.
-    return rows.withColumns(
-        {
-            "n_docs": _by_field({field.field_name: field.n_docs for field in fields}).cast("long"),
-            "avg_dl": _by_field({field.field_name: field.total_dl / field.n_docs for field in fields}),
-        }
-    )
+from millrace.operators import scoring
+from millrace.operators.indexing import SearchIndex
+from millrace.operators.scoring import BOOSTS, HITS, best_hits
+from millrace.plans.joins import Lookup, lookup_join
+from millrace.plans.ranking import top_per_group
+
+
+@dataclass(frozen=True)
+class Matches:
+    """The ``postings`` that a table of queries asks for, and the ``weights`` of its terms."""
+
+    postings: DataFrame
+    weights: Lookup
+    boosts: Mapping[str, float]
+
+    @classmethod
+    def of(cls, index: SearchIndex, queries: DataFrame, boosts: Mapping[str, float] = BOOSTS) -> "Matches":
+        """Look up the terms of the queries."""
+        counted = F.inline(item_counts(search_terms("query_text"))).alias("term", "query_tf")
+        terms = Lookup.of(queries.select("query_id", counted))
+        asked = scoring.is_asked(terms, boosts)
+        weights = Lookup.of(scoring.term_weights(index, terms.rows, asked))
+        return cls(index.postings.where(asked).drop("positions"), weights, boosts)
+
+    def contributions(self, hits: DataFrame | None = None) -> DataFrame:
+        """One row per query, document, field and term that they share, with its ``contribution`` to the score.
+
+        Given ``hits``, rows of ``query_id`` and ``article_id``, the postings are narrowed to those first.
+        """
+        postings, keys = self.postings, ["field_name", "term"]
+        if hits is not None:
+            postings, keys = Lookup.of(hits).join_to_even(postings, ["article_id"]), ["query_id", *keys]
+        contribution = scoring.by_field(self.boosts) * F.col("query_tf") * F.col("idf") * scoring.saturation()
+        return self.weights.join_to(postings, keys).withColumn("contribution", contribution)
+
+    def text_scores(self) -> DataFrame:
+        """Every matching document of every query, with the ``text_score`` of its best field.
+
+        The postings of a document lie in one file, so its sums are all but complete before the shuffle.
+        """
+        field_scores = [F.sum(F.when(F.col("field_name") == name, F.col("contribution"))) for name in self.boosts]
+        best_field = F.array_max(F.array(*field_scores)).alias("text_score")
+        return self.contributions().groupBy("query_id", "article_id").agg(best_field)
+
+    def text_hits(self, documents: DataFrame, k: int) -> DataFrame:
+        """The ``k`` best documents of each query, with the text score as their ``score``."""
+        scored = self.text_scores().withColumnRenamed("text_score", "score")
+        return best_hits(scored, documents, k, self.weights.is_small)
+
+    def rescored(self, documents: DataFrame, weight: float) -> DataFrame:
+        """The ``text_scores`` with each document's ``page_rank``, and the ``score`` that both give."""
+        importance = F.log1p(F.col("ranked_pages") * F.col("page_rank")).alias("importance")
+        ranks = Lookup.of(documents.select("article_id", "page_rank", importance).dropna())
+        ranked = ranks.join_to_even(self.text_scores(), ["article_id"], "left").fillna(0.0, ["page_rank", "importance"])
+        return ranked.withColumn("score", F.col("text_score") * (1 + weight * F.col("importance")))
 
 
 def postings_with_statistics(index: SearchIndex) -> DataFrame:
     """Every posting with all that scoring needs: its term's ``df`` and its field's ``n_docs`` and ``avg_dl``."""
-    postings = lookup_join(index.postings, index.terms.drop("total_tf"), ["field_name", "term"])
-    return _with_field_figures(postings, index)
-
-
-def _query_terms(queries: DataFrame) -> DataFrame:
-    return queries.select("query_id", F.inline(item_counts(search_terms("query_text"))).alias("term", "query_tf"))
-
-
-def asked_terms(queries: DataFrame) -> list[str] | None:
-    """The distinct terms of the queries, or None if they are too many to serve as a filter."""
-    found = _query_terms(queries).select("term").distinct().take(_MAX_FILTER_TERMS + 1)
-    return [row.term for row in found] if len(found) <= _MAX_FILTER_TERMS else None
-
-
-def term_contributions(index: SearchIndex, queries: DataFrame, boosts: Mapping[str, float] = BOOSTS) -> DataFrame:
-    """One row per query, document, field and term that they share, with its ``contribution`` to the score."""
-    is_wanted = F.col("field_name").isin(*boosts)
-    if (asked := asked_terms(queries)) is not None:
-        is_wanted &= F.col("term").isin(asked)
-
-    weights = lookup_join(_query_terms(queries), index.terms.where(is_wanted).drop("total_tf"), ["term"])
-    weights = _with_field_figures(weights, index).withColumns({"idf": _idf(), "boost": _by_field(boosts)})
-    tf = F.col("tf")
-    saturation = tf * (K1 + 1) / (tf + K1 * (1 - B + B * F.col("dl") / F.col("avg_dl")))
-    contribution = (F.col("boost") * F.col("query_tf") * F.col("idf") * saturation).alias("contribution")
-    return lookup_join(index.postings.where(is_wanted), weights, ["field_name", "term"]).select(
-        "query_id", "article_id", "field_name", "term", "query_tf", "tf", "dl", "df", "idf", contribution
-    )
-
-
-def _candidates(contributions: DataFrame, documents: DataFrame, boosts: Mapping[str, float]) -> DataFrame:
-    """Every matching document of every query, with the ``text_score`` of its best field.
-
-    One shuffle by document serves both the sum and the join, and spreads a common term evenly.
-    """
-    field_scores = [F.sum(F.when(F.col("field_name") == name, F.col("contribution"))) for name in boosts]
-    return (
-        contributions.repartition("article_id")
-        .groupBy("query_id", "article_id")
-        .agg(F.array_max(F.array(*field_scores)).alias("text_score"))
-        .join(documents, "article_id")
-    )
-
-
-def _falling(score: str) -> Column:
-    # Spark's own rounding goes through a decimal, which would cost more than the score itself.
-    return F.floor(F.col(score) * 10**_SCORE_DECIMALS + 0.5).desc()
-
-
-def _best_first(score: str) -> Order:
-    return [_falling(score), "url", "article_id"]
-
-
-def _text_hits(index: SearchIndex, contributions: DataFrame, boosts: Mapping[str, float], k: int) -> DataFrame:
-    candidates = _candidates(contributions, index.documents.select("article_id", "url"), boosts)
-    return top_per_group(candidates, ["query_id"], _best_first("text_score"), k)
-
-
-def _rescored_candidates(
-    index: SearchIndex, queries: DataFrame, ranks: DataFrame, boosts: Mapping[str, float], weight: float
-) -> DataFrame:
-    documents = attach_ranks(index.documents.select("article_id", "url"), ranks).fillna({"page_rank": 0.0})
-    candidates = _candidates(term_contributions(index, queries, boosts), documents, boosts)
-    importance = F.log1p(ranks.count() * F.col("page_rank"))
-    return candidates.withColumn("score", F.col("text_score") * (1 + weight * importance))
+    postings = lookup_join(index.postings.drop("positions"), index.terms.drop("total_tf"), ["field_name", "term"])
+    return scoring.with_field_figures(postings, index)
 
 
 def search(index: SearchIndex, queries: DataFrame, boosts: Mapping[str, float] = BOOSTS, k: int = HITS) -> DataFrame:
     """The ``k`` best documents for each query, among those that hold any of its terms.
 
-    A query without a known term has no hits. Titles and abstracts are fetched for the hits only.
+    A query without a known term has no hits.
     """
-    hits = _text_hits(index, term_contributions(index, queries, boosts), boosts, k)
-    return lookup_join(index.documents.select("article_id", "title", "abstract"), hits, ["article_id"]).select(
-        "query_id", "pos", "article_id", "title", "url", "abstract", F.col("text_score").alias("score")
-    )
+    documents = index.documents.select("article_id", "title", "url", "abstract")
+    hits = Matches.of(index, queries, boosts).text_hits(documents, k)
+    return hits.select("query_id", "pos", *documents.columns, "score")
 
 
 def explain_scores(
     index: SearchIndex, queries: DataFrame, boosts: Mapping[str, float] = BOOSTS, k: int = HITS
 ) -> DataFrame:
-    """The ``term_contributions`` of each hit of ``search``, with the hit's ``pos``."""
-    contributions = term_contributions(index, queries, boosts)
-    hits = _text_hits(index, contributions, boosts, k).select("query_id", "pos", "article_id")
-    return lookup_join(contributions, hits, ["query_id", "article_id"]).select(
-        "query_id", "pos", *contributions.drop("query_id").columns
-    )
+    """The contribution of each field and term to each hit of ``search``, with the hit's ``pos``."""
+    matches = Matches.of(index, queries, boosts)
+    hits = matches.text_hits(index.documents.select("article_id", "url"), k).select("query_id", "pos", "article_id")
+    parts = ("field_name", "term", "query_tf", "tf", "dl", "df", "idf", "contribution")
+    return matches.contributions(hits).select(*hits.columns, *parts)
 
 
 def search_ranked(
-    index: SearchIndex,
-    queries: DataFrame,
-    ranks: DataFrame,
-    boosts: Mapping[str, float] = BOOSTS,
-    k: int = HITS,
-    weight: float = 1.0,
+    index: SearchIndex, queries: DataFrame, boosts: Mapping[str, float] = BOOSTS, k: int = HITS, weight: float = 1.0
 ) -> DataFrame:
-    """Like ``search``, by ``text_score * (1 + weight * ln(1 + pages * page_rank))``.
+    """Like ``search``, by ``text_score * (1 + weight * ln(1 + ranked_pages * page_rank))``, from the index's ranks.
 
     Every match is rescored before the cut. A document without a rank keeps its text score.
     """
-    candidates = _rescored_candidates(index, queries, ranks, boosts, weight)
-    hits = top_per_group(candidates, ["query_id"], _best_first("score"), k)
-    return lookup_join(index.documents.select("article_id", "title"), hits, ["article_id"]).select(
-        "query_id", "pos", "article_id", "url", "title", "text_score", "page_rank", "score"
-    )
+    matches, documents = Matches.of(index, queries, boosts), index.documents.select("article_id", "url", "title")
+    hits = best_hits(matches.rescored(index.documents, weight), documents, k, matches.weights.is_small)
+    return hits.select("query_id", "pos", *documents.columns, "text_score", "page_rank", "score")
 
 
 def compare_rankings(
-    index: SearchIndex,
-    queries: DataFrame,
-    ranks: DataFrame,
-    boosts: Mapping[str, float] = BOOSTS,
-    k: int = HITS,
-    weight: float = 1.0,
+    index: SearchIndex, queries: DataFrame, boosts: Mapping[str, float] = BOOSTS, k: int = HITS, weight: float = 1.0
 ) -> DataFrame:
     """Each hit's place in ``search``, ``pos_text``, and in ``search_ranked``, ``pos_ranked``, or null."""
-    scores = F.posexplode(F.array("text_score", "score")).alias("listing", "listed_score")
-    listed = _rescored_candidates(index, queries, ranks, boosts, weight).select("query_id", "article_id", "url", scores)
+    matches, documents = Matches.of(index, queries, boosts), index.documents.select("article_id", "url")
+    scores = F.posexplode(F.array("text_score", "score")).alias("listing", "score")
+    listed = matches.rescored(index.documents, weight).select("query_id", "article_id", scores)
     places = [
         F.max(F.when(F.col("listing") == listing, F.col("pos"))).alias(name)
         for listing, name in enumerate(("pos_text", "pos_ranked"))
     ]
-    hits = top_per_group(listed, ["query_id", "listing"], _best_first("listed_score"), k)
+    hits = best_hits(listed, documents, k, matches.weights.is_small, ["query_id", "listing"])
     return hits.groupBy("query_id", "article_id", "url").agg(*places)
 
 
 def match_counts(index: SearchIndex, queries: DataFrame) -> DataFrame:
     """For every query, also one without hits, all its ``matches`` and the ``title_matches`` among them."""
     in_title = F.bool_or(F.col("field_name") == "title").alias("in_title")
-    matches = term_contributions(index, queries).groupBy("query_id", "article_id").agg(in_title)
+    matches = Matches.of(index, queries).contributions().groupBy("query_id", "article_id").agg(in_title)
     return (
         matches.unionByName(queries.select("query_id"), allowMissingColumns=True)
         .groupBy("query_id")
@@ -188,9 +132,9 @@ def match_counts(index: SearchIndex, queries: DataFrame) -> DataFrame:
 def keywords(index: SearchIndex, field: str = "abstract", k: int = 5) -> DataFrame:
     """Each document's ``k`` most distinctive terms in a field, by ``weight``, which is tf times idf."""
     in_field = F.col("field_name") == field
-    rarity = _with_field_figures(index.terms.where(in_field), index).select("term", _idf().alias("idf"))
-    weighted = lookup_join(index.postings.where(in_field), rarity, ["term"]).select(
+    rarity = scoring.with_field_figures(index.terms.where(in_field), index).select("term", scoring.idf().alias("idf"))
+    weighted = lookup_join(index.postings.where(in_field).drop("positions"), rarity, ["term"]).select(
         "article_id", "term", (F.col("tf") * F.col("idf")).alias("weight")
     )
-    best = top_per_group(weighted, ["article_id"], [_falling("weight"), "term"], k)
+    best = top_per_group(weighted, ["article_id"], [scoring.rounded("weight").desc(), "term"], k)
     return best.select("article_id", "pos", "term", "weight")

@@ -16,18 +16,21 @@ def _halves(term: Column, length: Column) -> Column:
     return F.posexplode(halves).alias("side", "half")
 
 
-def spelling_suggestions(index: SearchIndex, queries: DataFrame) -> DataFrame:
+def spelling_suggestions(index: SearchIndex, queries: DataFrame, searches_column: str | None = None) -> DataFrame:
     """Each searched ``term`` that no document holds, with a ``suggestion`` one edit away, or null.
 
     The suggestion with the most ``occurrences`` wins, then the smallest. One edit leaves a half of a
-    term intact, so only the indexed terms that share a half with it are compared.
+    term intact, so only the indexed terms that share a half with it are compared. A ``searches_column``
+    gets the number of queries that hold the term.
     """
     vocabulary = checkpoint(index.terms.groupBy("term").agg(F.sum("total_tf").alias("occurrences")))
-    searched = queries.select(F.explode(search_terms("query_text")).alias("term")).distinct()
+    searched = queries.select(F.explode(F.array_distinct(search_terms("query_text"))).alias("term"))
+    searched = searched.groupBy("term").count()
+    searched = searched.toDF("term", searches_column) if searches_column else searched.select("term")
     unknown = checkpoint(searched.join(vocabulary.hint("merge"), "term", "left_anti"))
 
     term, suggestion, length = F.col("term"), F.col("suggestion"), F.col("length")
-    wanted = unknown.withColumn("length", F.length(term)).select("*", _halves(term, length))
+    wanted = unknown.select(term, F.length(term).alias("length")).select("*", _halves(term, length))
     offered = (
         vocabulary.withColumnRenamed("term", "suggestion")
         .withColumn("length", F.explode(F.sequence(F.length(suggestion) - 1, F.length(suggestion) + 1)))

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.models.article_topics import TopicModel
-from millrace.operators import search
+from millrace.operators import phrases, search
 from millrace.operators.indexing import SearchIndex, build_documents
 from millrace.operators.spelling import spelling_suggestions
-from millrace.plans.checkpoints import checkpoint, scratch_path
+from millrace.plans.checkpoints import scratch_path
 from millrace.queries.graphs import pagerank
 from millrace.sources.folders import spread
 from millrace.sources.search_index import StoredIndex
@@ -25,11 +25,6 @@ def _stored_index(spark: SparkSession, folder: str) -> SearchIndex:
     return index.open()
 
 
-def _index_for_queries(spark: SparkSession, folder: str) -> SearchIndex:
-    terms = search.asked_terms(_queries(spark, folder))
-    return SearchIndex.of(spread(build_search_documents(spark, folder)), only_terms=terms)
-
-
 def build_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that search returns, stamped with their indexing time.
 
@@ -63,22 +58,36 @@ def search_articles(spark: SparkSession, folder: str) -> DataFrame:
     return search.search(_stored_index(spark, folder), _queries(spark, folder))
 
 
+def search_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best articles for each phrase search, from the word positions in the stored index.
+
+    All terms of a search must follow one another within the title or within the abstract.
+    """
+    return phrases.search_phrases(_stored_index(spark, folder), read_table(spark, folder, "phrase_queries"))
+
+
 def explain_search_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each hit's score by field and query term.
 
     It answers why a hit has its place. The field that lost is shown too.
     """
-    return search.explain_scores(_index_for_queries(spark, folder), _queries(spark, folder))
+    return search.explain_scores(_stored_index(spark, folder), _queries(spark, folder))
 
 
 def search_match_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many articles each search matches in all, which shows the searches that find nothing."""
-    return search.match_counts(_index_for_queries(spark, folder), _queries(spark, folder))
+    return search.match_counts(_stored_index(spark, folder), _queries(spark, folder))
 
 
 def search_spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """For each searched term that no article holds, the most common indexed term one edit away."""
-    return spelling_suggestions(SearchIndex.of(spread(build_search_documents(spark, folder))), _queries(spark, folder))
+    return spelling_suggestions(_stored_index(spark, folder), _queries(spark, folder))
+
+
+def search_log_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The unknown terms in the log of searches, each with a suggestion and the number of searches it would mend."""
+    log = read_table(spark, folder, "search_log")
+    return spelling_suggestions(_stored_index(spark, folder), log, searches_column="searches")
 
 
 def article_keywords(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +117,8 @@ def search_with_pagerank(spark: SparkSession, folder: str) -> DataFrame:
 
     Every match is rescored, so an important page can rise from far down the text ranking.
     """
-    ranks = checkpoint(pagerank(spark, folder))
-    return search.search_ranked(_stored_index(spark, folder), _queries(spark, folder), ranks)
+    index = _stored_index(spark, folder).with_ranks(pagerank(spark, folder))
+    return search.search_ranked(index, _queries(spark, folder))
 
 
 def search_rank_comparison(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +126,8 @@ def search_rank_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
     A null place means that the article is in only one of the two lists.
     """
-    ranks = checkpoint(pagerank(spark, folder))
-    return search.compare_rankings(_index_for_queries(spark, folder), _queries(spark, folder), ranks)
+    index = _stored_index(spark, folder).with_ranks(pagerank(spark, folder))
+    return search.compare_rankings(index, _queries(spark, folder))
 
 
 def article_topics(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,10 @@ def _terms(text: str) -> str:
     return rf"lower(unnest(regexp_extract_all({text}, '[\p{{L}}\p{{Nd}}]+')))"
 
 
+def _term_list(text: str) -> str:
+    return rf"[lower(t) FOR t IN regexp_extract_all({text}, '[\p{{L}}\p{{Nd}}]+')]"
+
+
 def _place(score: str) -> str:
     return f"(row_number() OVER (PARTITION BY query_id ORDER BY round({score}, 6) DESC, url, article_id))::INT"
 
@@ -51,6 +55,30 @@ SEARCH_ARTICLES = f"""
 SELECT query_id, {_place("text_score")} AS pos, article_id, title, url, abstract, text_score AS score
 FROM ({_TEXT_SCORES}) QUALIFY pos <= 10"""
 
+SEARCH_PHRASES = f"""
+WITH phrases AS (SELECT query_id, {_term_list("query_text")} AS phrase FROM phrase_queries),
+texts AS (
+    SELECT article_id, unnest(['title', 'abstract']) AS field_name,
+           unnest([{_term_list("title")}, {_term_list("abstract")}]) AS terms FROM ({UNSTAMPED_DOCUMENTS})),
+asked AS (SELECT query_id, len(phrase) AS n, unnest(phrase) AS term, unnest(range(len(phrase))) AS step FROM phrases),
+held AS (
+    SELECT article_id, field_name, len(terms) AS dl, unnest(terms) AS term, unnest(range(len(terms))) AS place
+    FROM texts),
+starts AS (
+    SELECT query_id, article_id, field_name, dl FROM asked JOIN held USING (term)
+    GROUP BY query_id, article_id, field_name, dl, n, place - step HAVING count(*) = n),
+rarity AS (
+    SELECT query_id, field_name, avg_dl, sum({_IDF}) AS idf
+    FROM asked JOIN (SELECT DISTINCT field_name, term, df, n_docs, avg_dl FROM ({BUILD_SEARCH_INDEX})) USING (term)
+    GROUP BY ALL),
+scores AS (
+    SELECT query_id, article_id, sum(if(field_name = 'title', tf, 0))::BIGINT AS title_tf,
+           sum(if(field_name = 'abstract', tf, 0))::BIGINT AS abstract_tf,
+           max(if(field_name = 'title', 5, 1) * idf * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * dl / avg_dl))) AS score
+    FROM (SELECT *, count(*) AS tf FROM starts GROUP BY ALL) JOIN rarity USING (query_id, field_name) GROUP BY ALL)
+SELECT query_id, {_place("score")} AS pos, article_id, url, title, title_tf, abstract_tf, score
+FROM scores JOIN ({UNSTAMPED_DOCUMENTS}) USING (article_id) QUALIFY pos <= 10"""
+
 EXPLAIN_SEARCH_SCORES = f"""
 SELECT query_id, pos, article_id, field_name, term, query_tf, tf, dl, df, idf, contribution
 FROM ({SEARCH_ARTICLES}) JOIN ({_CONTRIBUTIONS}) USING (query_id, article_id)"""

@@ -4,15 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.fields import strip
-from millrace.operators.indexing import SearchIndex, attach_ranks, build_postings, field_statistics, term_statistics
-from millrace.plans.checkpoints import checkpoint_and_measure
+from millrace.operators.indexing import (
+    SearchIndex,
+    attach_ranks,
+    build_documents,
+    build_postings,
+    field_statistics,
+    term_statistics,
+)
+from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure
 from millrace.sources.delimited import parse_records
-from millrace.sources.lines import Paths, read_sequenced_lines
+from millrace.sources.folders import Paths, list_files, literal_path, spread
+from millrace.sources.lines import read_sequenced_lines
 from millrace.sources.stored import Layout, summed_by
 
-DOCUMENTS = Layout("article_id bigint, url string, title string, abstract string, modified bigint, page_rank double")
-POSTINGS = Layout("field_name string, term string, article_id bigint, tf bigint, dl bigint")
-TERMS = Layout("field_name string, term string, df bigint, total_tf bigint", summed_by("field_name", "term"))
+DELIVERIES = Layout("source string, version string")
+DOCUMENTS = Layout(
+    "article_id bigint, url string, title string, abstract string, modified bigint, "
+    "page_rank double, ranked_pages bigint"
+)
+POSTINGS = Layout(
+    "field_name string, term string, article_id bigint, tf bigint, dl bigint, positions array<int>", sorted_by="term"
+)
+TERMS = Layout("field_name string, term string, df bigint, total_tf bigint", summed_by("field_name", "term"), "term")
 FIELDS = Layout("field_name string, n_docs bigint, total_dl bigint", summed_by("field_name"))
 
 
@@ -30,51 +44,91 @@ def read_queries(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 class StoredIndex:
-    """Four stored tables that grow together, one batch of documents at a time.
+    """Stored tables that grow together, one batch of documents at a time and by one writer at a time.
 
     Each task writes the postings of its own documents, sorted by term. A search skips most of every
-    file by Parquet's statistics, and no common term is ever gathered in one place. A batch counts
-    once its field statistics are written, which happens last, so readers never see half of one.
+    file by Parquet's statistics, and no common term is ever gathered in one place.
+
+    A batch is written in a fixed order: where it came from, its documents, its postings, and last its
+    statistics. It counts as delivered once its documents are there, and as searchable once its
+    statistics are. So any step can be repeated after a stop, and readers never see half a batch.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._deliveries = DELIVERIES.at(spark, f"{path}/deliveries")
         self._documents = DOCUMENTS.at(spark, f"{path}/documents")
         self._postings = POSTINGS.at(spark, f"{path}/postings")
         self._terms = TERMS.at(spark, f"{path}/terms")
         self._fields = FIELDS.at(spark, f"{path}/fields")
 
-    def has_documents(self) -> bool:
-        """Whether documents are stored, be they searchable yet or not."""
-        return self._documents.last_batch() is not None
-
     def last_batch(self) -> int | None:
         """The number of the newest searchable batch, if there is one."""
         return self._fields.last_batch()
 
-    def store_documents(self, documents: DataFrame, batch: int = 0) -> None:
-        """Store a batch of documents, so far without ranks. A repeated batch changes nothing."""
-        self._documents.add(batch, documents.withColumn("page_rank", F.lit(None)))
+    def store_export(self, paths: Paths) -> None:
+        """Store the documents of those export files that are new to the index, under ids above all in use.
 
-    def index_documents(self, documents: DataFrame, batch: int = 0) -> None:
-        """Store a batch of documents and make it searchable, skipping the steps that are done already."""
-        self.store_documents(documents, batch)
-        self._postings.add(batch, build_postings(documents).sortWithinPartitions("term"))
-        postings = self._postings.read_batch(batch)
-        self._terms.add(batch, term_statistics(postings).sortWithinPartitions("term"))
-        self._fields.add(batch, field_statistics(postings))
+        A file that has changed since it was stored is refused, as its earlier documents are in the index.
+        """
+        delivered, files = self._delivered(), list_files(self._spark, paths).toDF("source", "version")
+        new_files = checkpoint(files.subtract(delivered))
+        if changed := new_files.join(delivered, "source", "left_semi").first():
+            raise ValueError(f"{changed.source} has changed since it was indexed; give a new export a new name")
+        if names := [literal_path(file.source) for file in new_files.collect()]:
+            documents = build_documents(read_articles(self._spark, names))
+            self._store(documents.withColumn("article_id", F.col("article_id") + self.highest_id()), new_files)
+
+    def store_documents(self, documents: DataFrame, delivery: tuple[str, str] | None = None) -> None:
+        """Store documents that have ids of their own. A null, repeated or taken id is refused.
+
+        A ``delivery`` of source and version that the index has had before changes nothing.
+        """
+        note = self._spark.range(1, numPartitions=1).select(*map(F.lit, delivery or ("", ""))).toDF("source", "version")
+        if delivery and note.subtract(self._delivered()).isEmpty():
+            return
+        self._refuse_taken_ids(documents.select("article_id"))
+        self._store(documents, note if delivery else None)
+
+    def make_searchable(self) -> None:
+        """Index all documents that are stored but not searchable yet, skipping the steps that are done."""
+        for batch in self._documents.batches(after=self.last_batch()):
+            self._postings.add(batch, build_postings(spread(self._documents.read_batch(batch))))
+            postings = self._postings.read_batch(batch)
+            self._terms.add(batch, term_statistics(postings))
+            self._fields.add(batch, field_statistics(postings))
+
+    def index_documents(self, documents: DataFrame, delivery: tuple[str, str] | None = None) -> None:
+        """``store_documents`` and ``make_searchable``."""
+        self.store_documents(documents, delivery)
+        self.make_searchable()
+
+    def index_export(self, paths: Paths) -> None:
+        """``store_export`` and ``make_searchable``."""
+        self.store_export(paths)
+        self.make_searchable()
 
     def documents(self) -> DataFrame:
         """All stored documents. ``page_rank`` is null where none has been set."""
         return self._documents.read()
 
+    def document_batches(self) -> dict[int, DataFrame]:
+        """The documents as they were stored, by the number of their batch."""
+        return {batch: self._documents.read_batch(batch) for batch in self._documents.batches()}
+
+    def highest_id(self) -> int:
+        """The highest id in use, and at least 0."""
+        return self.documents().agg(F.greatest(F.max("article_id"), F.lit(0))).first()[0]
+
     def set_ranks(self, ranks: DataFrame) -> int:
         """Give each stored document the rank of its URL, and return how many changed.
 
         If none did, nothing is written.
         """
+        rank = F.when(F.col("page_rank").isNotNull(), F.struct("page_rank", "ranked_pages"))
         ranked, measured = checkpoint_and_measure(
-            attach_ranks(self.documents().withColumnRenamed("page_rank", "old_rank"), ranks),
-            changed=F.count_if(~F.col("page_rank").eqNullSafe(F.col("old_rank"))),
+            attach_ranks(self.documents().withColumn("old_rank", rank), ranks),
+            changed=F.count_if(~rank.eqNullSafe(F.col("old_rank"))),
         )
         if measured["changed"]:
             self._documents.replace(self._documents.last_batch(), ranked)
@@ -87,3 +141,26 @@ class StoredIndex:
             raise FileNotFoundError(f"no finished index has its statistics in {self._fields.path}")
         tables = (self._documents, self._postings, self._terms, self._fields)
         return SearchIndex(*[table.read(through=last) for table in tables])
+
+    def _delivered(self) -> DataFrame:
+        last = self._documents.last_batch()
+        return self._deliveries.read(through=-1 if last is None else last)
+
+    def _store(self, documents: DataFrame, sources: DataFrame | None) -> None:
+        noted, stored = (table.next_batch() for table in (self._deliveries, self._documents))
+        if noted > stored:
+            # An earlier run stopped between noting a delivery and storing it, so that note is withdrawn.
+            self._deliveries.replace(noted - 1, self._delivered())
+        batch = max(noted, stored)
+        if sources is not None:
+            self._deliveries.add(batch, sources)
+        self._documents.add(batch, documents.withColumns(dict.fromkeys(("page_rank", "ranked_pages"), F.lit(None))))
+
+    def _refuse_taken_ids(self, ids: DataFrame) -> None:
+        article_id = F.col("article_id")
+        if self._documents.last_batch() is not None:
+            # New ids mostly lie above the stored ones, and then Parquet's statistics skip all of these.
+            in_range = article_id.between(*ids.agg(F.min(article_id), F.max(article_id)).first())
+            ids = ids.union(self.documents().where(in_range).select(article_id))
+        if clash := ids.groupBy(article_id).count().where((F.col("count") > 1) | article_id.isNull()).first():
+            raise ValueError(f"every document needs an id of its own, but {clash.article_id} is not one")

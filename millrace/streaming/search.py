@@ -4,25 +4,17 @@ from pyspark.sql import DataFrame
 
 from millrace.operators.indexing import build_documents
 from millrace.sources.search_index import StoredIndex
-from millrace.sources.stored import Layout
-from millrace.streaming.sinks import for_each_batch
+from millrace.streaming.sinks import for_each_batch, stream_id
 
 
 def extend_index(articles: DataFrame, index_path: str, every: str | None = None) -> StoredIndex:
-    """Index each batch of articles, whose ids must be new. The index may be empty or built already."""
+    """Index each batch of articles, and whatever else is stored but not searchable yet. A taken id stops the stream."""
     spark = articles.sparkSession
     index = StoredIndex(spark, index_path)
 
-    def next_free_batch() -> DataFrame:
-        last = index.last_batch()
-        free = 0 if last is None else last + 1
-        return spark.range(free, free + 1, numPartitions=1)
-
-    # The stream numbers its batches from 0, so it remembers where in the index its first one went.
-    first_batch = Layout("id bigint").at(spark, f"{index_path}/_first_batch").build_once(next_free_batch).first().id
-
     def store(batch: DataFrame, number: int) -> None:
-        index.index_documents(build_documents(batch), first_batch + number)
+        index.index_documents(build_documents(batch), delivery=(f"stream {stream_id(spark)}", str(number)))
 
+    index.make_searchable()
     for_each_batch(articles, store, index_path, every)
     return index

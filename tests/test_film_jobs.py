@@ -1,5 +1,7 @@
 """The film jobs, from files to files. All names and titles are made up."""
 
+from pathlib import Path
+
 import pytest
 
 from millrace.jobs import films
@@ -52,13 +54,16 @@ def test_malformed_list_lines_are_quarantined(spark, tmp_path, output):
     assert films.quarantine_film_lists(spark, output, ratings=ratings) == {"rejected": {"short_line": 1}}
 
 
-def test_finished_tables_are_reused_on_the_way_to_the_top_stars(spark, tmp_path, output):
+def test_finished_tables_are_reused_on_the_way_to_the_top_stars(spark, tmp_path, output, monkeypatch):
     actors = write_file(tmp_path / "actors", [""] * 239 + ["Al\tBad (2000)", "", "Bob\tGood (2000)", "\t?"])
     actresses = write_file(tmp_path / "actresses", [""] * 239 + ["Ana\tGood (2000)"])
     ratings = write_file(tmp_path / "ratings", [""] * 296 + [rating_line("10001", "7.8", "Good (2000)")])
-    work, gone = str(tmp_path / "work"), str(tmp_path / "gone")
+    work = str(tmp_path / "work")
     first = films.lists_to_top_stars(spark, actors, actresses, ratings, work, str(tmp_path / "first"))
-    assert films.lists_to_top_stars(spark, gone, gone, gone, work, output) == first
+    monkeypatch.delattr("millrace.jobs.films._read_lists")
+    assert films.lists_to_top_stars(spark, actors, actresses, ratings, work, output) == first
+    with pytest.raises(ValueError, match="other input"):
+        films.lists_to_top_stars(spark, actresses, actors, ratings, work, output)
     assert first == {"actors": 2, "actresses": 1, "rejected": {"bad_credit": 1}}
     assert written_lines(f"{output}/actors") == ["1\tBob\tMALE", "0\tAl\tMALE"]
 
@@ -83,9 +88,12 @@ def test_written_pairs_give_the_same_counts_as_the_credits(spark, credits, tmp_p
     assert sorted(written_lines(output)) == sorted(written_lines(direct)) == expected
 
 
-def test_the_ranking_restarts_from_stored_counts(spark, credits, tmp_path, output):
+def test_the_ranking_restarts_from_stored_counts(spark, credits, tmp_path, output, monkeypatch):
     films.rank_costars(spark, credits, str(tmp_path / "work"), str(tmp_path / "first"))
-    films.rank_costars(spark, str(tmp_path / "gone"), str(tmp_path / "work"), output)
+    monkeypatch.delattr("millrace.jobs.films.read_tsv")
+    films.rank_costars(spark, credits, str(tmp_path / "work"), output)
+    with pytest.raises(ValueError, match="other input"):
+        films.rank_costars(spark, write_file(Path(credits), CREDIT_LINES[1:]), str(tmp_path / "work"), output)
     assert written_lines(output) == ["Ana#Bob\t2", "Bob#Ana\t2", "Al#Bob\t1", "Bob#Al\t1"]
 
 

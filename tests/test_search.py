@@ -1,6 +1,7 @@
 """Scores worked out by hand, and the stored index."""
 
 import random
+import re
 import time
 from collections import Counter
 
@@ -9,11 +10,12 @@ import pytest
 from millrace.operators import search
 from millrace.operators.indexing import SearchIndex, build_documents
 from millrace.operators.spelling import spelling_suggestions
+from millrace.plans.joins import Lookup
 from millrace.queries import search as named
 from millrace.queries.search_sql import UNSTAMPED_DOCUMENTS
 from millrace.sources.schemas import ARTICLES, PAGE_RANKS, SEARCH_QUERIES
 from millrace.sources.search_index import StoredIndex
-from tests.support import assert_same_rows, frame, plan_text, run_sql, tuples
+from tests.support import assert_same_rows, executed_plan, frame, plan_text, run_sql, tuples
 
 RIVERS = [
     (1, "u1", "río azul", "un río largo"),
@@ -34,9 +36,16 @@ def queries(spark):
     return frame(spark, [(1, "Río"), (2, None), (3, "?")], SEARCH_QUERIES)
 
 
-@pytest.mark.parametrize("filter_terms", [0, 1000])
-def test_the_best_field_decides_the_score(index, queries, monkeypatch, filter_terms):
-    monkeypatch.setattr("millrace.operators.search._MAX_FILTER_TERMS", filter_terms)
+@pytest.fixture(scope="module")
+def stored(spark, tmp_path_factory):
+    index = StoredIndex(spark, str(tmp_path_factory.mktemp("index")))
+    with pytest.raises(FileNotFoundError):
+        index.open()
+    index.index_documents(build_documents(frame(spark, RIVERS, ARTICLES)))
+    return index.open()
+
+
+def test_the_best_field_decides_the_score(index, queries):
     hits = dict(tuples(search.search(index, queries).orderBy("pos").select("url", "score")))
     assert list(hits) == list(SCORES)
     assert hits == pytest.approx(SCORES, abs=1e-6)
@@ -44,15 +53,30 @@ def test_the_best_field_decides_the_score(index, queries, monkeypatch, filter_te
 
 def test_rank_is_applied_before_the_cut(spark, index, queries):
     ranks = frame(spark, [("u1", 0.8), ("u2", 0.1), ("u4", 0.1)], PAGE_RANKS)
-    assert tuples(search.search_ranked(index, queries, ranks, k=1).select("url")) == [("u1",)]
+    assert tuples(search.search_ranked(index.with_ranks(ranks), queries, k=1).select("url")) == [("u1",)]
 
 
-def test_query_terms_reach_the_scan_of_the_stored_postings(spark, queries, tmp_path):
-    stored = StoredIndex(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        stored.open()
-    stored.index_documents(build_documents(frame(spark, RIVERS, ARTICLES)))
-    assert "EqualTo(term,río)" in plan_text(search.term_contributions(stored.open(), queries))
+def test_a_tie_at_the_last_place_goes_by_url_and_then_by_id(spark, queries):
+    best = [(n, f"z{n}", "río", None) for n in range(9)]
+    tied = [(100 - n, f"u{n // 2:02}", "río largo", None) for n in range(40)]
+    hits = search.search(SearchIndex.of(build_documents(frame(spark, tied[::-1] + best, ARTICLES))), queries)
+    assert [hit.article_id for hit in hits.orderBy("pos").collect()] == [*range(9), 99]
+
+
+def test_thousands_of_query_terms_still_reach_the_scan_of_the_postings(spark, stored):
+    wordy = frame(spark, [(1, " ".join(["río", *(f"t{n}" for n in range(3000))]))], SEARCH_QUERIES)
+    assert "In(term, [río" in plan_text(search.Matches.of(stored, wordy).contributions())
+    assert dict(tuples(search.search(stored, wordy).select("url", "score"))) == pytest.approx(SCORES, abs=1e-6)
+
+
+def test_scores_are_summed_before_their_one_shuffle_and_only_finalists_get_a_url(stored, queries, monkeypatch):
+    matches, weighed, weigh = search.Matches.of(stored, queries), [], Lookup.of
+    monkeypatch.setattr(Lookup, "of", lambda rows: weighed.append(rows) or weigh(rows))
+    assert tuples(matches.text_hits(stored.documents, k=1).select("url")) == [("u3",)]
+    (finalists,) = weighed
+    plan = executed_plan(finalists)
+    assert finalists.count() == 1 and plan.count("FileScan") == 1
+    assert re.search(r"Exchange hashpartitioning\(query_id\S+ article_id.*\n.*partial_sum", plan)
 
 
 def test_documents_are_stamped_with_the_time_of_indexing(spark, odd_folder):

@@ -1,12 +1,21 @@
 """The search and graph jobs, from files to files."""
 
 import json
+import math
+from pathlib import Path
 
 import pytest
 
 from millrace.jobs import graphs, search
+from millrace.operators import search as keywords
+from millrace.operators.indexing import build_documents
+from millrace.sources.schemas import ARTICLES, SEARCH_QUERIES
 from millrace.sources.search_index import StoredIndex
-from tests.support import assert_same_rows, write_file, written_lines
+from tests.support import assert_same_rows, frame, tuples, write_file, write_table, written_lines
+
+ARTICLE_LINES = ["c\trío azul\tun río largo", "", "only-a-url", " b\trío \t", "x\tmonte\tun monte"]
+MORE_LINES = ["c\trío azul\tun río largo", "m\tmar\tel río va al mar"]
+STREAMED = (100, "s", "sierra", "monte y monte")
 
 
 @pytest.fixture
@@ -16,8 +25,7 @@ def edges(tmp_path):
 
 @pytest.fixture
 def articles(tmp_path):
-    lines = ["c\trío azul\tun río largo", "", "only-a-url", " b\trío \t", "x\tmonte\tun monte"]
-    return write_file(tmp_path / "articles.tsv.gz", lines)
+    return write_file(tmp_path / "articles.tsv.gz", ARTICLE_LINES)
 
 
 @pytest.fixture
@@ -41,7 +49,7 @@ def test_convergence_continues_from_stored_ranks(spark, edges, tmp_path, output)
     rough = graphs.converge_pagerank(spark, edges, work, str(tmp_path / "rough"), tolerance=0.5)
     fine = graphs.converge_pagerank(spark, edges, work, output, tolerance=0.05)
     assert fine["iterations"] > rough["iterations"] and fine["last_change"] < rough["last_change"]
-    assert all(folder.name.endswith("-0") for folder in (tmp_path / "work").iterdir())
+    assert all(folder.name.endswith("-0") for folder in (tmp_path / "work").glob("snapshot-*"))
 
 
 def test_ranks_are_sorted_as_numbers(spark, tmp_path, output):
@@ -69,11 +77,77 @@ def test_setting_ranks_twice_changes_nothing(spark, articles, tmp_path):
     assert_same_rows(stored, [("c", 0.5), ("b", None), ("x", None)])
 
 
-def test_ranked_search_reuses_its_index_and_ranks(spark, articles, edges, queries, tmp_path, output):
-    work, gone = str(tmp_path / "work"), str(tmp_path / "gone")
+def test_ranked_search_reuses_its_index_and_ranks(spark, articles, edges, queries, tmp_path, output, monkeypatch):
+    work = str(tmp_path / "work")
     search.search_with_pagerank(spark, articles, edges, queries, work, str(tmp_path / "first"))
-    search.search_with_pagerank(spark, gone, gone, queries, work, output, weight=10)
+    monkeypatch.delattr("millrace.jobs.search.pagerank")
+    monkeypatch.delattr("millrace.sources.search_index.read_articles")
+    search.search_with_pagerank(spark, articles, edges, queries, work, output, weight=10)
     assert_same_rows(spark.read.parquet(output).select("pos", "url"), [(1, "c"), (2, "b")])
+    with pytest.raises(ValueError, match="other input"):
+        search.search_with_pagerank(spark, articles, write_file(tmp_path / "other", ["b\tb"]), queries, work, output)
+
+
+def test_a_search_can_use_the_stored_ranks_or_word_positions(spark, articles, queries, tmp_path, output):
+    index, phrases = str(tmp_path / "index"), write_file(tmp_path / "phrases", ['"azul río"', '"un río'])
+    search.build_index(spark, articles, index)
+    search.set_ranks(spark, write_file(tmp_path / "ranks", ["c\t0.75", "z\t0.25"]), index)
+    search.search(spark, index, queries, output, by_rank=True)
+    lifts = spark.read.parquet(output).selectExpr("pos", "url", "score / text_score")
+    assert_same_rows(lifts, [(1, "c", 1 + math.log(1 + 2 * 0.75)), (2, "b", 1.0)])
+    search.search_phrases(spark, index, phrases, f"{output}-phrases")
+    assert_same_rows(spark.read.parquet(f"{output}-phrases").select("query_id", "url", "abstract_tf"), [(2, "c", 1)])
+
+
+def all_hits(spark, index: str) -> list[tuple]:
+    everything = frame(spark, [(1, "río monte mar")], SEARCH_QUERIES)
+    return tuples(keywords.search(StoredIndex(spark, index).open(), everything).select("url", "title", "score"))
+
+
+@pytest.fixture(scope="module")
+def hits_of_one_build(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("one-build")
+    lines = [*ARTICLE_LINES, *MORE_LINES, "\t".join(STREAMED[1:])]
+    search.build_index(spark, write_file(folder / "all", lines), str(folder / "index"))
+    return all_hits(spark, str(folder / "index"))
+
+
+@pytest.mark.parametrize("steps", ["store extend build append", "extend append store build"])
+def test_an_index_is_the_same_in_whatever_order_it_grows(spark, articles, tmp_path, hits_of_one_build, steps):
+    index, more = str(tmp_path / "index"), write_file(tmp_path / "more [2] é%.tsv", MORE_LINES)
+    streamed = write_table(tmp_path / "arrivals" / "new.parquet", [STREAMED], ARTICLES)
+    jobs = {
+        "store": (search.store_documents, articles),
+        "extend": (search.extend_index, streamed),
+        "build": (search.build_index, articles),
+        "append": (search.build_index, more),
+    }
+    for job, source in map(jobs.get, steps.split()):
+        job(spark, source, index)
+    assert len(hits_of_one_build) == 6
+    assert_same_rows(all_hits(spark, index), hits_of_one_build)
+
+
+@pytest.mark.parametrize("unfinished", [("fields", "terms"), ("fields", "terms", "postings", "documents")])
+def test_a_stopped_build_loses_and_repeats_nothing(spark, articles, tmp_path, hits_of_one_build, unfinished):
+    index = str(tmp_path / "index")
+    search.build_index(spark, articles, index)
+    for table in unfinished:
+        (tmp_path / "index" / table / "batch-0-0" / "_SUCCESS").unlink()
+    search.build_index(spark, write_file(tmp_path / "more", [*MORE_LINES, "\t".join(STREAMED[1:])]), index)
+    search.build_index(spark, articles, index)
+    assert_same_rows(all_hits(spark, index), hits_of_one_build)
+
+
+def test_taken_ids_and_changed_exports_are_refused(spark, articles, tmp_path):
+    index = StoredIndex(spark, str(tmp_path / "index"))
+    index.store_export(articles)
+    for ids in ([1], [50, 50], [None]):
+        with pytest.raises(ValueError, match="an id of its own"):
+            index.store_documents(build_documents(frame(spark, [(n, "u", "t", None) for n in ids], ARTICLES)))
+    with pytest.raises(ValueError, match="has changed"):
+        index.store_export(write_file(Path(articles), MORE_LINES))
+    assert index.documents().count() == 3
 
 
 def test_a_saved_topic_model_places_new_articles(spark, tmp_path, output):
