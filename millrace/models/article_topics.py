@@ -1,72 +1,73 @@
-"""Topics of articles: spherical k-means over the tf-idf vectors of their abstracts."""
+"""Topics of articles: spherical k-means over the tf-idf vectors of their abstracts.
+
+Words are hashed into a fixed number of features. Every word counts, however rare, and the model does not grow with
+the vocabulary.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.arrays import item_counts
 from millrace.functions.text import has_word, words
-from millrace.plans.checkpoints import checkpoint
+from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure, observed
+from millrace.plans.joins import lookup_join
+from millrace.plans.ranking import top_per_group
 
 TOPICS = 20
-# The model keeps this many of the most frequent words, which bounds its size.
-VOCABULARY_SIZE = 2**14
+HASHED_FEATURES = 2**16
 
 
 def _with_words(articles: DataFrame) -> DataFrame:
     return articles.where(has_word("abstract")).select("article_id", words("abstract").alias("words"))
 
 
-def _has_direction() -> Column:
-    return F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-
-
 @dataclass(frozen=True)
 class TopicModel:
-    """The fitted vocabulary, word weights and topic centres; none of them if there was nothing to learn."""
+    """The weights of the hashed words and the topics' centres; neither if there was no abstract to learn from."""
 
     fitted: PipelineModel
 
     @classmethod
     def fit(cls, articles: DataFrame, topics: int = TOPICS, iterations: int = 10, seed: int = 1) -> "TopicModel":
-        """Learn up to ``topics`` topics from the words that some abstracts share and others lack."""
-        texts = checkpoint(_with_words(articles))
-        if texts.isEmpty():
-            return cls(PipelineModel([]))
-        counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE, minDF=2).fit(texts)
-        counts = checkpoint(counter.transform(texts).select("counts"))
-        weigher = IDF(inputCol="counts", outputCol="features").fit(counts)
-        if not weigher.idf.numNonzeros():
+        """Learn up to ``topics`` topics from all words of all abstracts."""
+        hasher = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASHED_FEATURES)
+        counts, measured = checkpoint_and_measure(
+            hasher.transform(_with_words(articles)).select("counts"), articles=F.count("*")
+        )
+        if not measured["articles"]:
             return cls(PipelineModel([]))
-        vectors = weigher.transform(counts).where(_has_direction())
+        # Spark gives a word that all articles have a weight of 0, which could leave an article without a direction.
+        rarity = IDF(inputCol="counts").fit(counts).idf.toArray() + np.log1p(1 / measured["articles"])
+        weigher = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features")
         learner = KMeans(k=topics, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="topic_id")
-        return cls(PipelineModel([counter, weigher, learner.fit(vectors)]))
+        return cls(PipelineModel([hasher, weigher, learner.fit(weigher.transform(counts))]))
 
     def place(self, articles: DataFrame) -> DataFrame:
-        """The ``topic_id`` of each article whose abstract has a word; 0 if none of its words is known."""
-        texts, no_topic = _with_words(articles), F.lit(0).alias("topic_id")
-        if not self.fitted.stages:
-            return texts.select("article_id", no_topic)
-        counter, weigher, centres = self.fitted.stages
-        vectors = checkpoint(weigher.transform(counter.transform(texts)).select("article_id", "features"))
-        placed = centres.transform(vectors.where(_has_direction())).select("article_id", "topic_id")
-        return placed.union(vectors.where(~_has_direction()).select("article_id", no_topic))
-
-    def leading_words(self, spark: SparkSession, k: int = 10) -> DataFrame:
-        """The ``k`` words that weigh most in each topic's centre."""
-        stages = self.fitted.stages
-        vocabulary, centres = (stages[0].vocabulary, stages[-1].clusterCenters()) if stages else ([], [])
-        rows = [
-            (topic, pos, vocabulary[word], float(centre[word]))
-            for topic, centre in enumerate(centres)
-            for pos, word in enumerate(np.argsort(-centre)[:k], start=1)
-            if centre[word] > 0
-        ]
-        return spark.createDataFrame(rows, "topic_id int, pos int, word string, weight double")
+        """The ``topic_id`` of each article whose abstract has a word."""
+        return self._with_topic(articles).select("article_id", "topic_id")
+
+    def leading_words(self, articles: DataFrame, k: int = 10) -> DataFrame:
+        """Each topic's ``k`` words of most ``weight``: their shares of its abstracts, summed, times their rarity."""
+        placed, observation = observed(self._with_topic(articles), articles=F.count("*"))
+        usage = checkpoint(
+            placed.select("topic_id", F.size("words").alias("length"), F.inline(item_counts(F.col("words"))))
+            .groupBy("topic_id", F.col("item").alias("word"))
+            .agg(F.sum(F.col("cnt") / F.col("length")).alias("share"), F.count("*").alias("holders"))
+        )
+        rarity = usage.groupBy("word").agg(F.ln((observation.get["articles"] + 1) / F.sum("holders")).alias("rarity"))
+        weighted = lookup_join(usage, rarity, ["word"]).withColumn("weight", F.col("share") * F.col("rarity"))
+        leading = top_per_group(weighted, ["topic_id"], [F.desc("weight"), "word"], k)
+        return leading.select("topic_id", "pos", "word", "weight")
+
+    def _with_topic(self, articles: DataFrame) -> DataFrame:
+        texts = _with_words(articles)
+        return self.fitted.transform(texts) if self.fitted.stages else texts.withColumn("topic_id", F.lit(0))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""

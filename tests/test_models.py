@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import islice, product
 
 import numpy as np
 
@@ -12,7 +13,7 @@ from millrace.models.quake_tweets import QuakeTweetModel
 from millrace.queries import accidents, films, search, tweets
 from millrace.sources.schemas import ARTICLES, CREDITS, RATINGS, TABLES
 from tests.odd_tables import ODD_TABLES, credit, rating, record
-from tests.support import assert_same_rows, frame, plain_words, run_sql, sample_folder, tuples, write_table
+from tests.support import frame, plain_words, run_sql, sample_folder, tuples, write_table
 
 
 def area_under_roc(rows: list[tuple]) -> float:
@@ -140,6 +141,16 @@ def test_topics_on_odd_rows(spark, odd_folder):
     assert topics[4] == topics[4095]
 
 
-def test_abstracts_without_shared_words_form_one_topic(spark):
-    articles = frame(spark, [(1, "u", "t", "uno"), (2, "u", "t", "dos")], ARTICLES)
-    assert_same_rows(TopicModel.fit(articles).place(articles), [(1, 0), (2, 0)])
+@pytest.mark.parametrize("abstracts, n_topics", [(["uno", "dos"], 2), (["uno", "uno"], 1)])
+def test_words_of_one_article_or_of_all_count_too(spark, abstracts, n_topics):
+    articles = frame(spark, [(n, "u", "t", abstract) for n, abstract in enumerate(abstracts)], ARTICLES)
+    assert len({topic for _, topic in tuples(TopicModel.fit(articles, topics=2).place(articles))}) == n_topics
+
+
+def test_groups_that_differ_only_in_rare_words_get_different_topics(spark):
+    common = " ".join(islice(map("".join, product("bcdfghjklmnp", repeat=4)), 20_000))
+    groups = {common: 8, "mar ola": 4, "roca cima": 4}
+    abstracts = [abstract for abstract, size in groups.items() for _ in range(size)]
+    articles = frame(spark, [(n, "u", "t", abstract) for n, abstract in enumerate(abstracts)], ARTICLES)
+    placed = {(abstracts[n], topic) for n, topic in tuples(TopicModel.fit(articles, topics=3).place(articles))}
+    assert sorted(topic for _, topic in placed) == [0, 1, 2]
