@@ -46,7 +46,7 @@ def with_credit_fields(rows: DataFrame, credit: Column) -> DataFrame:
     fields = F.struct(
         F.nullif(title, F.lit("")).alias("title"),
         to_number(F.substring(marker, 2, 4), "int", INTEGER).alias("title_year"),
-        F.nullif(numeral, F.lit("")).alias("title_num"),
+        numeral.alias("title_num"),
         classify_title(text, details).alias("title_type"),
         F.when(is_television(text), first_between(details, "{", "}")).alias("episode"),
         to_number(first_between(details, "<", ">"), "int", INTEGER).alias("billing"),

@@ -18,7 +18,7 @@ def _with_credit_fields(rows: str) -> str:
     SELECT * EXCLUDE (c, p, tv),
         nullif(CASE WHEN tv THEN p.name[2 : -3] ELSE p.name[1 : -2] END, '') AS title,
         try_cast(p.marker[2 : 5] AS INT) AS title_year,
-        nullif(regexp_extract(p.marker, '(?s)/(.*)\)', 1), '') AS title_num,
+        CASE WHEN contains(p.marker, '/') THEN regexp_extract(p.marker, '(?s)/(.*)\)', 1) END AS title_num,
         CASE WHEN tv THEN if(contains(c, '(mini'), 'TV_MINI_SERIES', 'TV_SERIES')
              WHEN contains(p.details, '(TV)') THEN 'TV_MOVIE'
              WHEN contains(p.details, '(V)') THEN 'VIDEO_MOVIE'
