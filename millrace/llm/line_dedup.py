@@ -72,8 +72,7 @@ def remove_boilerplate(
     occurrences = _occurrences(docs, site)
     removed = _only(occurrences, _widespread(occurrences, min_sites, sketch_bits))
     cuts = Lookup.of(removed.groupBy("row_key").agg(F.collect_set("place").alias("places")))
-    # Row keys are evenly spread, so a large table of cuts needs no salt.
-    joined = keyed_rows(docs).join(cuts.rows.hint("broadcast" if cuts.is_small else "merge"), "row_key", "left")
+    joined = cuts.join_to_even(keyed_rows(docs), ["row_key"], "left")
 
     def remaining(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "places")

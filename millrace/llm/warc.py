@@ -78,8 +78,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int | None) -> DataFram
         .select("page", "original")
         .distinct()
     )
-    # Pages are evenly spread, so a large table of revisits needs no salt.
-    return keyed.join(revisits.rows.hint("broadcast" if revisits.is_small else "merge"), "page", "left")
+    return revisits.join_to_even(keyed, ["page"], "left")
 
 
 def _rendered(pages: DataFrame, date: datetime) -> DataFrame:

@@ -25,6 +25,7 @@ def are_similar(one: set, other: set, threshold: Fraction) -> bool:
 
 def every_pair(texts: list[str | None], width: int, threshold: Fraction) -> tuple[list[tuple], list[tuple]]:
     """The groups of documents numbered from 0, and the links between their first copies."""
+    texts = [text or "" for text in texts]
     sets, components = [shingles(text, width) for text in texts], list(range(len(texts)))
     links = [pair for pair in combinations(components, 2) if are_similar(sets[pair[0]], sets[pair[1]], threshold)]
     for pair in links:
