@@ -18,7 +18,9 @@ from millrace.sources.folders import child_names, is_finished
 # A table is consolidated after this many batches, which bounds the folders that a reader has to open.
 SNAPSHOT_INTERVAL = 32
 
-_FOLDER_NAME = re.compile(r"(?P<kind>batch|pack|snapshot)-(?P<batch>\d+)-(?P<attempt>\d+)")
+# The kinds of folder, from the one that holds least to the one that holds most.
+_KINDS = ("batch", "pack", "snapshot")
+_FOLDER_NAME = re.compile(rf"(?P<kind>{'|'.join(_KINDS)})-(?P<batch>\d+)-(?P<attempt>\d+)")
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -140,7 +142,7 @@ class StoredTable:
         names = child_names(self.spark, self.path, "*" if batch is None else f"*-{batch}-*")
         matches = filter(None, map(_FOLDER_NAME.fullmatch, names))
         writes = [_Write(match["kind"], int(match["batch"]), int(match["attempt"])) for match in matches]
-        return sorted(writes, key=lambda write: (write.batch, -write.first_batch, write.attempt), reverse=True)
+        return sorted(writes, key=lambda write: (write.batch, _KINDS.index(write.kind), write.attempt), reverse=True)
 
     def _folder(self, write: _Write) -> str:
         return f"{self.path}/{write.kind}-{write.batch}-{write.attempt}"

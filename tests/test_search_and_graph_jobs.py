@@ -62,7 +62,7 @@ def test_ranks_are_sorted_as_numbers(spark, tmp_path, output):
 def test_a_stored_index_answers_later_searches(spark, articles, queries, tmp_path, output):
     index = str(tmp_path / "index")
     assert search.store_documents(spark, articles, index) == {"documents": 3}
-    keys = {document["URL"]: set(document) for document in map(json.loads, written_lines(f"{index}/json"))}
+    keys = {document["URL"]: set(document) for document in map(json.loads, written_lines(f"{index}/json/batch-0"))}
     assert keys["b"] == {"URL", "TITLE", "MODIFIED"} and keys["c"] == {*keys["b"], "ABSTRACT"}
     assert search.build_index(spark, articles, index) == {"documents_by_field": {"title": 3, "abstract": 2}}
     search.search(spark, index, queries, output)
@@ -114,7 +114,8 @@ def hits_of_one_build(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("steps", ["store extend build append", "extend append store build"])
 def test_an_index_is_the_same_in_whatever_order_it_grows(spark, articles, tmp_path, hits_of_one_build, steps):
-    index, more = str(tmp_path / "index"), write_file(tmp_path / "more [2] é%.tsv", MORE_LINES)
+    index, more = str(tmp_path / "index"), str(tmp_path / "more")
+    write_file(tmp_path / "more" / "export [2] é%.tsv", MORE_LINES)
     streamed = write_table(tmp_path / "arrivals" / "new.parquet", [STREAMED], ARTICLES)
     jobs = {
         "store": (search.store_documents, articles),
