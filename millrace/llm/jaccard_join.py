@@ -1,13 +1,12 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Equal texts become one, ``jaccard_blocks`` deals the texts that may have a partner into blocks, and a task searches
-each block with DivideSkip. A block too large for a task is cut into slices, and every two slices make a tile. Tiles
-report a spanning forest and link counts, so the pairs of a crowd of near copies are never written out.
+Equal texts become one, ``jaccard_blocks`` deals the texts that may have a partner into blocks, and ``jaccard_tiles``
+searches each block with DivideSkip. Tasks report a spanning forest and link counts, so the pairs of a crowd of near
+copies are never written out.
 
 Shingles are compared as 64-bit hashes. Nothing else is approximate, and no list, block or candidate set is capped.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -18,78 +17,44 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import apply_in_slices
 from millrace.llm.corpus import WORD, one_row_per_key, row_key, text_digest, whole_text
-from millrace.llm.divide_skip import JaccardIndex
 from millrace.llm.jaccard_blocks import ID_BITS, block_members, private_shingles
+from millrace.llm.jaccard_tiles import (
+    SLICE_SHINGLES,
+    clique_stars,
+    deal_tiles,
+    linked_pairs,
+    spanning_forests,
+    with_cliques,
+    without_cliques,
+)
 from millrace.llm.shingles import shingle_sets
 from millrace.operators.components import component_leaders
 from millrace.plans.checkpoints import checkpoint_and_measure, checkpoint_as_table, observed
 from millrace.plans.ids import unique_ids
 from millrace.plans.joins import with_group_aggregates
 from millrace.plans.skew import FAIR_SLICE, HotKeys
-from millrace.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# The shingles in a slice of a block. Each text counts for some more than it has, which bounds the texts as well.
-SLICE_SHINGLES = 500_000
-_TEXT_OVERHEAD = 250
 # So many candidates, at 8 bytes each, are broadcast to pick their texts from the scan. More take a shuffle join.
 BROADCAST_CANDIDATES = 4_000_000
 
 
-def _search_tile(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-    """Each querying row of a tile with the earlier rows similar to it. The rows must be in the order of their slices.
-
-    Texts that share several blocks are compared only in the first of them, so every link is found exactly once.
-    """
-    shingles, earlier = tile["shingles"].combine_chunks(), tile["earlier_blocks"].to_pylist()
-    index = JaccardIndex(shingles.flatten().to_numpy(), shingles.value_lengths().to_numpy().astype(np.int64), threshold)
-    met_in: dict[int, list[int]] = {}
-    for row, blocks in enumerate(earlier):
-        for block in blocks:
-            met_in.setdefault(block, []).append(row)
-    met_rows = {block: np.array(rows) for block, rows in met_in.items()}
-    slices = tile["slice"].to_numpy()
-    is_diagonal = tile["low_slice"][0] == tile["high_slice"][0]
-    n_low = 0 if is_diagonal else int(np.count_nonzero(slices == tile["low_slice"][0].as_py()))
-    for row in range(n_low, len(tile)):
-        allowed = np.ones(len(tile), bool)
-        for block in earlier[row]:
-            allowed[met_rows[block]] = False
-        allowed = allowed[: row if is_diagonal else n_low]
-        if allowed.any() and len(partners := index.similar(row, allowed)):
-            yield row, partners
-
-
-def _summarise_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked text of a tile, a ``root`` that is the same within a component, and the documents it links to."""
-    ids, copies = tile["text_id"].to_numpy(), tile["copies"].to_numpy()
-    roots, links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for row, partners in _search_tile(tile, threshold):
-        links[row] += copies[partners].sum()
-        links[partners] += copies[row]
-        is_joined = np.zeros(len(tile), bool)
-        is_joined[roots[partners]] = True
-        roots[is_joined[roots]] = roots[row]
-    return pa.table({"text_id": ids, "root": ids[roots], "n_links": links}).filter(links > 0)
-
-
-def _list_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    found = list(_search_tile(tile, threshold))
-    rows = np.repeat(np.array([row for row, _ in found], np.int64), [len(partners) for _, partners in found])
-    partners = np.concatenate([rows[:0], *(partners for _, partners in found)])
-    return pa.table({"one": tile["first_id"].take(rows), "other": tile["first_id"].take(partners)})
-
-
 @dataclass(frozen=True)
 class JaccardJoin:
-    """A prepared join. Get it from ``jaccard_join``."""
+    """A prepared join. Get it from ``jaccard_join``.
+
+    It has the ``text_id`` of all ``rows``, the distinct ``texts``, the shingle ``sets`` of those that may have a
+    partner, and the ``members`` of the blocks in which these meet.
+    """
 
     docs: DataFrame
     threshold: Fraction
+    slice_shingles: int
     rows: DataFrame
     texts: DataFrame
-    tiles: DataFrame
+    sets: DataFrame
+    members: DataFrame
 
     def groups(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``first_id``.
@@ -113,8 +78,7 @@ class JaccardJoin:
 
         Unlike the other results, this one grows with the square of a crowd of near copies.
         """
-        id_type = self.tiles.schema["first_id"].dataType.simpleString()
-        pairs = self._for_each_tile(_list_tile, f"one {id_type}, other {id_type}")
+        pairs = linked_pairs(deal_tiles(without_cliques(self.members), self.sets, self.slice_shingles), self.threshold)
         return pairs.select(F.least("one", "other").alias("doc_id1"), F.greatest("one", "other").alias("doc_id2"))
 
     def representatives(self) -> DataFrame:
@@ -123,16 +87,11 @@ class JaccardJoin:
         unlinkable = self.docs.where(~whole_text().rlike(WORD))
         return one_row_per_key(self.docs, winners.select("winner.row_key")).union(unlinkable)
 
-    def _for_each_tile(self, search: Callable[[pa.Table, Fraction], pa.Table], schema: str) -> DataFrame:
-        # The number of partitions is pinned, as a tile costs more than adaptive execution would guess from its size.
-        keys, threshold = ("block", "low_slice", "high_slice"), self.threshold
-        tiles = self.tiles.repartition(shuffle_partitions(self.tiles.sparkSession), *keys).groupBy(*keys)
-        return tiles.applyInArrow(lambda tile: search(tile.sort_by("slice"), threshold), schema)
-
     def _components(self) -> DataFrame:
         """The texts with ``n_links`` to documents of other texts, and the ``winner`` of their component."""
-        found = self._for_each_tile(_summarise_tile, "text_id bigint, root bigint, n_links bigint")
-        found = checkpoint_as_table(found, "forests")
+        members = with_cliques(self.members, self.sets, self.threshold, self.slice_shingles)
+        found = spanning_forests(deal_tiles(members, self.sets, self.slice_shingles), self.threshold)
+        found = checkpoint_as_table(found.union(clique_stars(members, self.sets)), "forests")
         leaders = component_leaders(found.select("text_id", "root")).toDF("text_id", "leader")
         linked = found.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
         linked = linked.join(leaders.hint("merge"), "text_id").join(self.texts.hint("merge"), "text_id")
@@ -166,35 +125,14 @@ def _candidate_sets(named: DataFrame, texts: DataFrame, width: int, threshold: F
     return checkpoint_as_table(picked.withColumn("shingles", shingles).drop("text"), "sets")
 
 
-def _tiles(sets: DataFrame, threshold: Fraction, slice_shingles: int) -> DataFrame:
-    """Each set once for every tile that it is in, with its own ``slice`` and its ``earlier_blocks``."""
-    members = checkpoint_as_table(block_members(sets, threshold), "blocks")
-    n_slices = F.least(F.count("*"), F.ceil(F.sum(F.col("n_shingles") + _TEXT_OVERHEAD) / slice_shingles)).cast("int")
-    blocks = (
-        with_group_aggregates(members, ["block"], "size", min_size=2, n_slices=n_slices)
-        .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "n_slices"))).alias("blocks"))
-    )
-    placed = sets.join(blocks.hint("merge"), "text_id").select("*", F.posexplode("blocks").alias("place", "own"))
-    own_slice = F.pmod("text_id", "own.n_slices").cast("int")
-    return placed.withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("own.n_slices") - 1))).select(
-        "own.block",
-        F.least(own_slice, "other_slice").alias("low_slice"),
-        F.greatest(own_slice, "other_slice").alias("high_slice"),
-        own_slice.alias("slice"),
-        F.slice("blocks.block", 1, F.col("place")).alias("earlier_blocks"),
-        *sets.columns,
-    )
-
-
 def jaccard_join(
     docs: DataFrame, width: int = SHINGLE_WORDS, threshold: float = THRESHOLD, slice_shingles: int = SLICE_SHINGLES
 ) -> JaccardJoin:
     """Link every two documents whose sets of ``width``-word shingles have a similarity of ``threshold`` or more.
 
-    The threshold is taken as the decimal fraction it is written as, and a pair exactly on it is linked. A null text,
-    or one without words, has no shingles and is linked to nothing. Repeated rows are linked to each other, and a null
-    id counts as larger than any other. Other columns are left alone, and an empty table gives empty results.
+    The threshold is taken as the decimal fraction it is written as, and a pair exactly on it is linked. A null text is
+    empty, and a text without words has no shingles and no link. Repeated rows are linked to each other, and a null id
+    counts as larger than any other. Other columns are left alone, and an empty table gives empty results.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
@@ -215,4 +153,5 @@ def jaccard_join(
     texts = checkpoint_as_table(texts, "texts")
     named = docs.select("doc_id", text_id(text_digest()).alias("text_id"), whole_text().alias("text"))
     sets = _candidate_sets(named, texts, width, fraction, seen.get["shingles"] or 0)
-    return JaccardJoin(docs, fraction, rows.drop("n_shingles"), texts, _tiles(sets, fraction, slice_shingles))
+    members = checkpoint_as_table(block_members(sets, fraction), "blocks")
+    return JaccardJoin(docs, fraction, slice_shingles, rows.drop("n_shingles"), texts, sets, members)
