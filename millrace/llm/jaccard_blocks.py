@@ -26,6 +26,7 @@ _SEVERAL = np.iinfo(np.int64).max
 _BUCKET_POSTINGS = 1_000_000
 # Private shingles are looked for in a part of the hash range, this many times the share that a text needs to leave.
 _SEARCH_MARGIN = 1.7
+_PACKETS = "bucket bigint, owners array<bigint>, values array<int>"
 
 
 def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,17 +38,31 @@ def _sole_owners(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.n
     return keys[starts], np.where(lowest == highest, lowest, _SEVERAL)
 
 
+def _packets(buckets: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket, with its owners and values as lists. Sorting by owner makes them compress well."""
+    order = np.lexsort((owners, buckets))
+    used, starts = np.unique(buckets[order], return_index=True)
+    ends = np.append(starts, len(order))
+    lists = [pa.ListArray.from_arrays(ends, part[order]) for part in (owners, values.astype(np.int32))]
+    return pa.record_batch([used, *lists], ["bucket", "owners", "values"])
+
+
+def _unpacked(packets: pa.Table) -> list[np.ndarray]:
+    return [packets[name].combine_chunks().flatten().to_numpy() for name in ("owners", "values")]
+
+
 def private_shingles(texts: DataFrame, width: int, threshold: Fraction, n_shingles: int) -> DataFrame:
     """``text_id`` and ``n_private``, a lower bound on the shingles that only this text has; no row for none.
 
     ``texts`` has ``text_id`` and ``text`` and may repeat rows; ``n_shingles`` is the total over its distinct texts.
-    Postings are combined within each slice of texts and travel in one packet per bucket, with 32 bits of their hash.
-    A shingle left out or a clash of fingerprints lowers the bound, which only sends a text on to the search.
+    Postings are combined within each slice of texts and travel in one packet per bucket, with 32 bits of their hash;
+    the counts travel back to their texts in the same way. A shingle left out or a clash of fingerprints lowers the
+    bound, which only sends a text on to the search.
     """
     share = min(1.0, max(0.05, _SEARCH_MARGIN * float(1 - threshold)))
     highest_hash = np.uint64(min(int(share * 2**64), 2**64 - 1))
     partitions = shuffle_partitions(texts.sparkSession)
-    n_buckets = max(2 * partitions, int(n_shingles * share) // _BUCKET_POSTINGS)
+    n_buckets = max(partitions, int(n_shingles * share) // _BUCKET_POSTINGS)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,25 +70,21 @@ def private_shingles(texts: DataFrame, width: int, threshold: Fraction, n_shingl
                 shingles, offsets = shingle_sets(batch["text"][rows], width)
                 owners = np.repeat(batch["text_id"][rows].to_numpy(), np.diff(offsets))
                 shingles, owners = _sole_owners(shingles[searched := shingles <= highest_hash], owners[searched])
-                buckets = (shingles >> np.uint64(32)).astype(np.int64) % n_buckets
-                order = np.lexsort((owners, buckets))
-                used, starts = np.unique(buckets[order], return_index=True)
-                ends = np.append(starts, len(order))
-                packets = [pa.ListArray.from_arrays(ends, part[order]) for part in (shingles.astype(np.int32), owners)]
-                yield pa.record_batch([used, *packets], ["bucket", "fingerprints", "owners"])
-
-    def count(packets: pa.Table) -> pa.Table:
-        postings = (packets[name].combine_chunks().flatten().to_numpy() for name in ("fingerprints", "owners"))
-        _, owners = _sole_owners(*postings)
-        return pa.table(list(np.unique(owners[owners != _SEVERAL], return_counts=True)), ["text_id", "n_private"])
-
-    return (
-        texts.mapInArrow(post, "bucket bigint, fingerprints array<int>, owners array<bigint>")
-        .groupBy("bucket")
-        .applyInArrow(count, "text_id bigint, n_private bigint")
-        .groupBy("text_id")
-        .agg(F.sum("n_private").alias("n_private"))
-    )
+                yield _packets((shingles >> np.uint64(32)).astype(np.int64) % n_buckets, owners, shingles)
+
+    def count(postings: pa.Table) -> pa.Table:
+        owners, fingerprints = _unpacked(postings)
+        _, owners = _sole_owners(fingerprints, owners)
+        owners, counts = np.unique(owners[owners != _SEVERAL], return_counts=True)
+        return pa.table(_packets(owners % n_buckets, owners, counts))
+
+    def add_up(partial_counts: pa.Table) -> pa.Table:
+        owners, counts = _unpacked(partial_counts)
+        owners, which = np.unique(owners, return_inverse=True)
+        return pa.table({"text_id": owners, "n_private": np.bincount(which, counts).astype(np.int64)})
+
+    partial_counts = texts.mapInArrow(post, _PACKETS).groupBy("bucket").applyInArrow(count, _PACKETS)
+    return partial_counts.groupBy("bucket").applyInArrow(add_up, "text_id bigint, n_private bigint")
 
 
 def block_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
