@@ -1,3 +1,3 @@
-"""Text, film, stream, search and graph analytics as PySpark jobs."""
+"""Text, film, stream, search, graph and training-corpus analytics as PySpark jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

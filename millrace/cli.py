@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from millrace.discovery import public_functions
 from millrace.jobs import accidents, directory, films, graphs, search, tables, text, tweets
@@ -71,9 +71,9 @@ PARAMETER_HELP = {
 }
 
 
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter, meaning: str) -> None:
     """A parameter without a default is positional, and any other is an option."""
-    annotation, meaning = parameter.annotation, PARAMETER_HELP[parameter.name]
+    annotation = parameter.annotation
     if annotation is bool:
         form = {"action": argparse.BooleanOptionalAction}
     else:
@@ -88,22 +88,24 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     command.add_argument("--" + parameter.name.replace("_", "-"), default=parameter.default, help=meaning, **form)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="millrace", description="Run a job and print its report as JSON.")
+def build_parser(
+    program: str = "millrace", jobs: Mapping[str, Callable] = JOBS, meanings: Mapping[str, str] = PARAMETER_HELP
+) -> argparse.ArgumentParser:
+    """A parser with a command for each job."""
+    parser = argparse.ArgumentParser(prog=program, description="Run a job and print its report as JSON.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name.replace("_", "-"), help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_argument(command, parameter)
+            _add_argument(command, parameter, meanings[parameter.name])
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars((parser or build_parser()).parse_args(argv))
     job: Callable = arguments.pop("job")
     report = job(build_session(f"millrace {job.__name__}"), **arguments)
     print(json.dumps(report, ensure_ascii=False, indent=2))

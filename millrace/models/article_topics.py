@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.arrays import item_counts
 from millrace.functions.text import has_word, words
-from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure, observed
+from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure
 from millrace.plans.joins import lookup_join
 from millrace.plans.ranking import top_per_group
 
@@ -54,13 +54,13 @@ class TopicModel:
 
     def leading_words(self, articles: DataFrame, k: int = 10) -> DataFrame:
         """Each topic's ``k`` words of most ``weight``: their shares of its abstracts, summed, times their rarity."""
-        placed, observation = observed(self._with_topic(articles), articles=F.count("*"))
+        placed, n_articles = self._with_topic(articles), _with_words(articles).count()
         usage = checkpoint(
             placed.select("topic_id", F.size("words").alias("length"), F.inline(item_counts(F.col("words"))))
             .groupBy("topic_id", F.col("item").alias("word"))
             .agg(F.sum(F.col("cnt") / F.col("length")).alias("share"), F.count("*").alias("holders"))
         )
-        rarity = usage.groupBy("word").agg(F.ln((observation.get["articles"] + 1) / F.sum("holders")).alias("rarity"))
+        rarity = usage.groupBy("word").agg(F.ln((n_articles + 1) / F.sum("holders")).alias("rarity"))
         weighted = lookup_join(usage, rarity, ["word"]).withColumn("weight", F.col("share") * F.col("rarity"))
         leading = top_per_group(weighted, ["topic_id"], [F.desc("weight"), "word"], k)
         return leading.select("topic_id", "pos", "word", "weight")

@@ -43,6 +43,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Mark a folder that tasks have written by themselves, as Spark's writers do."""
+    claim(spark, f"{path}/_SUCCESS")
+
+
 def child_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]:
     """The names in a folder that match a glob pattern; none if the folder does not exist."""
     storage, location = _locate(spark, path)
