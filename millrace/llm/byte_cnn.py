@@ -33,6 +33,8 @@ ECHO = PADDING + 1
 _CHUNKS_AT_ONCE = 128
 _BATCH_TEXTS = 16
 _LEARNING_RATE = 0.02
+# Keeps a network with few examples from learning their words by heart.
+_EMBEDDING_DECAY = 0.001
 # Training passes over its texts until it has read about so many bytes, within these numbers of epochs.
 _TRAINING_EFFORT = 16 * 2**20
 _EPOCHS = (3, 60)
@@ -163,6 +165,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ByteCnn:
     for step, batch in enumerate(batches, start=1):
         rate = _LEARNING_RATE * min(1, 2 - 2 * (step - 1) / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         slopes = gradients(network, texts.take(batch), labels[batch], weights[batch])
+        slopes = slopes._replace(embedding=slopes.embedding + _EMBEDDING_DECAY * network.embedding)
         for part, slope, (mean, square) in zip(network, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
