@@ -52,7 +52,8 @@ class BoostedTrees:
             def descend(node: Column, _: Column) -> Column:
                 return 2 * node + 1 + (features[tree["features"][node]] > tree["thresholds"][node]).cast("int")
 
-            return tree["leaves"][F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend) + 1 - 2**self.depth]
+            node = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)
+            return tree["leaves"][node - F.size(tree["features"])]
 
         trees = F.from_json(F.lit(json.dumps(self.trees)), _TREES)
         margin = F.aggregate(trees, F.lit(0.0), lambda sofar, tree: sofar + leaf(tree))
@@ -75,7 +76,8 @@ def fit_trees(
 ) -> BoostedTrees:
     """Boost the logistic loss by Newton steps, growing each tree level by level from histograms of the features."""
     n_rows, n_features = features.shape
-    edges = np.array([np.quantile(np.unique(column), np.linspace(0, 1, _BINS), method="lower") for column in features.T])
+    shares = np.linspace(0, 1, _BINS)
+    edges = np.array([np.quantile(np.unique(column), shares, method="lower") for column in features.T])
     bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, features.T)])
     margins, trees = np.zeros(n_rows), []
     for _ in range(n_trees):

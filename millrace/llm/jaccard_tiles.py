@@ -133,7 +133,7 @@ def _for_each_tile(tiles: DataFrame, search: Callable[[pa.Table], pa.Table], sch
 
 
 def spanning_forests(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``text_id`` with links in a tile: a ``root`` that they lead to, and the documents they reach, ``n_links``."""
+    """Each ``text_id`` with links in a tile: a ``root`` that they lead to, and their number, ``n_links``."""
 
     def summarise(tile: pa.Table) -> pa.Table:
         ids, copies = tile["text_id"].to_numpy(), tile["copies"].to_numpy()

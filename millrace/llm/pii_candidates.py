@@ -58,7 +58,7 @@ GENERATORS = (
     Generator("ip", ":", rf"(?<![\w:])(?:{_HEX}{{1,4}}+::?+){{1,7}}+{_HEX}{{1,4}}+(?![\w:])"),
     Generator("card", "0-9", r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"),
     Generator("phone", "0-9", r"(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)(?:[0-9]{2,4}[ .-]?){1,3}[0-9]{2,4}+"),
-    Generator("phone", "+", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9])"),
+    Generator("phone", "+", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{3,4}){2}(?![0-9])"),
     Generator("ssn", "0-9", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
     Generator("iban", "0-9", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
     Generator("secret", "0-9", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),
@@ -93,7 +93,7 @@ def _matches(text: Column, generator: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """An array of ``kind``, ``is_base``, ``start``, ``end``, the ``value``, and the text ``before`` and ``after`` it."""
+    """An array of ``kind``, ``is_base``, ``start``, ``end``, the ``value``, and the text ``before`` and ``after``."""
     table = F.array(*[F.struct(*[F.lit(v).alias(name) for name, v in row._asdict().items()]) for row in GENERATORS])
     clues = F.lit(sorted({generator.clues for generator in GENERATORS}))
 
@@ -143,7 +143,7 @@ def _cue_pattern(cues: str) -> str:
 
 
 def features(candidate: Column) -> Column:
-    """An array of doubles that describes the kind, the format and the context of a candidate."""
+    """An array of doubles that describes a candidate: a flag for each of the kinds, its format and its context."""
     kind, value, before, after = (candidate[name] for name in ("kind", "value", "before", "after"))
     of_format = [
         is_well_formed(candidate),
@@ -162,4 +162,5 @@ def features(candidate: Column) -> Column:
         after.rlike(r"^(?:\w|[.,:/-]\w)"),
         after.rlike(r"^ [0-9]{1,4}\b(?!\.[0-9])"),
     ]
-    return F.array(*[feature.cast("double") for feature in (*[kind == name for name in KINDS], *of_format, *of_context)])
+    of_kind = [kind == name for name in KINDS]
+    return F.array(*[feature.cast("double") for feature in (*of_kind, *of_format, *of_context)])

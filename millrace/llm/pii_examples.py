@@ -49,7 +49,7 @@ FORMS = (
     Form("card", (f"4{'#' * 14}{_LUHN}", f"5### #### #### ###{_LUHN}", f"4###-####-####-###{_LUHN}"), _ANYWHERE),
     Form("card", (f"37{'#' * 12}{_LUHN}", f"6###.####.####.###{_LUHN}", f"{'#' * 15}{_LUHN}"), _ANYWHERE),
     Form("card", ("4" + "#" * 15, "5### #### #### ####"), (_ANNOUNCED,), _UNANNOUNCED),
-    Form("card", ("#" * 13, "#" * 16, "#" * 18, "#" * 24, "978-#-###-#####-#", "####-####-####-####"), (), _UNANNOUNCED),
+    Form("card", ("#" * 13, "#" * 16, "#" * 18, "#" * 24, "978-#-###-#####-#", "####-" * 3 + "####"), (), _UNANNOUNCED),
     Form("phone", ("(%##) %##-####", "+1 (###) %##-####", "+%# ## #### ####", "+%#########"), _ANYWHERE),
     Form("phone", ("%##-%##-####", "%##.%##.####", "0% ## ## ## ##", "0%# #### ####"), _ANYWHERE, (_HARMLESS,)),
     Form("phone", ("%#########", "0%## #######", "%##-####", "%## ### ###"), (_ANNOUNCED,), _UNANNOUNCED),

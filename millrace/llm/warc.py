@@ -31,7 +31,7 @@ from millrace.llm.warc_files import (
 from millrace.plans.checkpoints import checkpoint, checkpoint_as_table
 from millrace.plans.joins import Lookup, with_group_aggregates
 from millrace.session import shuffle_partitions
-from millrace.sources.folders import make_folder
+from millrace.sources.folders import is_finished, make_folder, mark_finished
 
 # The compressed bytes that are fetched and inflated at a time.
 RANGE_BYTES = 8 * 2**20
@@ -146,11 +146,15 @@ def normalise_archives(
             reports = [normalise(path, target, level, salvage) for path in batch["file_path"].to_pylist()]
             yield pa.RecordBatch.from_pylist(reports, schema)
 
-    return checkpoint(files.select("_metadata.file_path").mapInArrow(rewrite, _REPORT))
+    report = checkpoint(files.select("_metadata.file_path").mapInArrow(rewrite, _REPORT))
+    mark_finished(spark, folder)
+    return report
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """A row per record of normalised archives: ``archive``, ``offset``, ``length``, its type, id and ``url``."""
+    if not is_finished(spark, folder):
+        raise FileNotFoundError(f"{folder} is not a folder of archives that were normalised to the end")
     entries = spark.read.schema(_INDEX).json(folder, mode="FAILFAST", pathGlobFilter=f"*{INDEX_SUFFIX}")
     path = F.col("_metadata.file_path")
     return entries.select(F.left(path, F.length(path) - len(INDEX_SUFFIX)).alias("archive"), "*")

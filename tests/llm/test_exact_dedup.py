@@ -46,7 +46,8 @@ def test_the_kept_rows_come_back_unchanged(spark):
     docs = with_clashing_columns(frame(spark, [(1, "a"), (2, "A"), (2, "A"), (3, None), (None, "b")], DOCS), "kept")
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text", "row_key"), [(2, "A", "mine"), (3, None, "mine"), (None, "b", "mine")])
+    expected = [(2, "A", "mine"), (3, None, "mine"), (None, "b", "mine")]
+    assert_same_rows(kept.select("doc_id", "text", "row_key"), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -1,9 +1,7 @@
 """The Jaccard join and its search, against comparing every pair."""
 
 import random
-from collections import Counter
 from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -11,32 +9,11 @@ import pytest
 from millrace.llm.divide_skip import InvertedLists, JaccardIndex
 from millrace.llm.jaccard_join import jaccard_join
 from millrace.llm.jaccard_tiles import TILE, deal_tiles, with_cliques, without_cliques
-from tests.llm.support import DOCS, ascii_words, corpus, folded, prose, with_clashing_columns
+from tests.llm.plain import are_similar, every_pair
+from tests.llm.support import DOCS, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
 
-def shingles(text: str | None, width: int) -> set[tuple]:
-    words = ascii_words(folded(text))
-    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} - {()}
-
-
-def are_similar(one: set, other: set, threshold: Fraction) -> bool:
-    return bool(one) and len(one & other) >= threshold * len(one | other)
-
-
-def every_pair(texts: list[str | None], width: int, threshold: Fraction) -> tuple[list[tuple], list[tuple]]:
-    """The groups of documents numbered from 0, and the links between their first copies."""
-    texts = [text or "" for text in texts]
-    sets, components = [shingles(text, width) for text in texts], list(range(len(texts)))
-    links = [pair for pair in combinations(components, 2) if are_similar(sets[pair[0]], sets[pair[1]], threshold)]
-    for pair in links:
-        low, high = sorted(components[end] for end in pair)
-        components = [low if component == high else component for component in components]
-    degrees, firsts = Counter(end for pair in links for end in pair), [texts.index(text) for text in texts]
-    groups = [(n, len(sets[n]), components[n], degrees[n], firsts[n]) for n in range(len(texts))]
-    return groups, [pair for pair in links if all(firsts[end] == end for end in pair)]
-
-
 def edited(text: str, edits: int, chance: random.Random) -> str:
     words = text.split()
     for _ in range(edits):
@@ -109,7 +86,8 @@ def test_pages_from_one_template_are_linked_without_meeting_in_tiles(spark):
 def test_a_pair_on_the_threshold_is_linked_and_long_texts_count_to_their_end(spark):
     words, long = [f"w{n}" for n in range(23)], prose(100_000, 3)
     others = [word.replace("w", "v") for word in words]
-    texts = [*map(" ".join, (words, words[:20], others, others[:19])), long, f"{long} end", f"{long} {prose(30_000, 4)}"]
+    texts = [*map(" ".join, (words, words[:20], others, others[:19]))]
+    texts += [long, f"{long} end", f"{long} {prose(30_000, 4)}"]
     groups = jaccard_join(corpus(spark, texts), width=4, threshold=0.85).groups().orderBy("doc_id")
     assert [row.component_id for row in groups.collect()] == [0, 0, 2, 3, 4, 4, 6]
 

@@ -21,8 +21,8 @@ def documents_of(sizes: dict[str | None, int]) -> list[tuple]:
     return rows
 
 
-# The weights are 5, 2, 1, 5 and 2, and the budget is 9,150 words. "B", "empty" and then the null source fill up at twice
-# their size, which leaves 6,950 words to share as 2 to 5; that fills "é" too, and "a" gets the last 2,950.
+# The weights are 5, 2, 1, 5 and 2, and the budget is 9,150 words. "B" and "empty" are full at once, at twice their
+# size. Resharing the rest fills "é" and then the null source, and "a" gets the last 2,950.
 SIZES = {"B": 100, "a": 3000, "é": 2000, None: 1000}
 TARGETS = {"B": 200, "a": 2950, "empty": 0, "é": 4000, None: 2000}
 ROWS = [*documents_of(SIZES), (9000, None, "empty"), (9001, " \n", "a"), (None, "", None)]

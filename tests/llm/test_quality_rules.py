@@ -1,25 +1,15 @@
 """The quality rules, against plain Python and against texts that each break one rule. All texts are made up."""
 
 import random
-from collections import Counter
 
 from millrace.llm.quality_rules import Rule, apply_rules, drop_rejected
-from tests.llm.support import DOCS, ascii_words, corpus, prose, runs_in_the_jvm, with_clashing_columns
+from tests.llm.plain import base_counts
+from tests.llm.support import DOCS, corpus, prose, runs_in_the_jvm, with_clashing_columns
 from tests.support import assert_same_rows, frame, plan_text, tuples
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
 
-def base_counts(text: str | None) -> tuple:
-    words, lines = ascii_words(text), [line for line in (text or "").split("\n") if ascii_words(line)]
-    windows = list(zip(words, words[1:], words[2:]))
-    seen = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-    n_symbols = sum(character in "#*$%&|<>" for character in text or "")
-    failed = len(words) < 50 or 2 * len(repeated) > len(words)
-    return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
-
-
 def test_base_counts_equal_plain_python(spark):
     chance, pieces = random.Random(1), ["a", "A", "b", "😀", "#", "<", "\xa0", " ", " ", " ", "\n", "\r\n", "\v", "\x1c"]
     random_texts = ["".join(chance.choices(pieces, k=chance.randrange(200))) for _ in range(300)]

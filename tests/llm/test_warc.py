@@ -1,8 +1,6 @@
 """Writing, normalising and reading web archives. All pages and the damaged archives are made up."""
 
-import base64
 import gzip
-import hashlib
 import json
 import zlib
 from pathlib import Path
@@ -12,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm import warc
 from millrace.llm.warc_files import DamagedArchive, normalise
+from tests.llm.plain import payload_facts
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
 
@@ -24,11 +23,6 @@ def foreign_record(number: int, block: bytes) -> bytes:
     return f"{head}content-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
-def payload_facts(html: str | None) -> tuple[int, str]:
-    payload = (html or "").encode()
-    return len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
-
-
 def round_trip(pages, folder: Path, **options):
     warc.write_archives(pages, str(folder / "as written"), **options)
     warc.normalise_archives(pages.sparkSession, str(folder / "as written"), str(folder / "normalised é"))
@@ -102,6 +96,8 @@ def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert tuples(warc.as_pages(round_trip(frame(spark, [], PAGES), tmp_path))) == []
 
 
-def test_an_existing_folder_is_left_alone(spark, tmp_path):
+def test_an_existing_folder_is_not_written_and_an_unfinished_one_is_not_read(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        warc.read_records(spark, str(tmp_path))
     with pytest.raises(FileExistsError):
         warc.write_archives(frame(spark, [], PAGES), str(tmp_path))
