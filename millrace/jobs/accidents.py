@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs._reports import Report
+from millrace.jobs.reports import Report
 from millrace.models.accident_severity import SeverityModel, split_accidents
 from millrace.models.classification import area_under_roc
 from millrace.operators.accidents import count_by, with_weekday

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from millrace.jobs._reports import Report, set_aside, tracked, write_table
+from millrace.jobs.reports import Report, set_aside, tracked, write_table
 from millrace.operators.directory import current_state, refused_calls
 from millrace.sources.folders import stream_files
 from millrace.sources.schemas import DIRECTORY_CALLS

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.records import fits_tsv
 from millrace.functions.titles import GOOD_SCORE, GOOD_VOTES
-from millrace.jobs._reports import Report, set_aside, tracked, write_table
+from millrace.jobs.reports import Report, set_aside, tracked, write_table
 from millrace.models.movie_scores import CastModel, cast_shares, split_movies
 from millrace.operators import costars, film_lists, series
 from millrace.operators.credits import display_text

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from millrace.jobs._reports import Report, first_lines, set_aside, write_table
+from millrace.jobs.reports import Report, first_lines, set_aside, write_table
 from millrace.operators import links
 from millrace.operators import pagerank as ranking
 from millrace.operators.pagerank import DAMPING, ITERATIONS, Progress

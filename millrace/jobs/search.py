@@ -6,7 +6,7 @@ An index is named by its folder. Queries are a text file with one search per lin
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs._reports import Report, write_table
+from millrace.jobs.reports import Report, write_table
 from millrace.models.article_topics import TOPICS, TopicModel
 from millrace.operators import phrases
 from millrace.operators import search as keywords

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from millrace.jobs._reports import Report, write_table
+from millrace.jobs.reports import Report, write_table
 from millrace.queries.catalog import QUERIES
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import WORD, check_ngram_size
-from millrace.jobs._reports import Report, first_lines, set_aside, write_table
+from millrace.jobs.reports import Report, first_lines, set_aside, write_table
 from millrace.models.next_word import likeliest_next_words
 from millrace.operators import abstracts, lines, ngrams, words
 from millrace.plans.checkpoints import checkpoint, observed

@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs._reports import Report, set_aside, tracked, write_table
+from millrace.jobs.reports import Report, set_aside, tracked, write_table
 from millrace.models.classification import area_under_roc
 from millrace.models.quake_tweets import QuakeTweetModel, split_tweets
 from millrace.operators import dumps

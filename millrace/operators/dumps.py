@@ -65,7 +65,9 @@ def measure_lines(lines: DataFrame, first_lines: DataFrame | None = None) -> Dat
 
     Callers who have a cheap way to the ``first_lines`` of the files may pass them.
     """
-    found, first_lines = field_count(F.col("line_text")), near_start(lines, 1) if first_lines is None else first_lines
+    if first_lines is None:
+        first_lines = near_start(lines, 1)
+    found = field_count(F.col("line_text"))
     widths = first_lines.groupBy("file_name").agg(F.min_by(found, "line_no").alias("expected_fields"))
     return lookup_join(lines, widths, ["file_name"]).select(
         *FILE_ORDER, "expected_fields", found.alias("found_fields"), "line_text"

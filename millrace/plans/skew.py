@@ -67,6 +67,8 @@ class HotKeys:
             slice_rows = max(_SMALLEST_SLICE, (seen.get["total"] or 0) // shuffle_partitions(sizes.sparkSession))
             if (seen.get["most"] or 0) <= slice_rows:
                 return cls(keys)
+            # Fewer keys than there are partitions can have more than a partition's share.
+            sizes = sizes.where(F.col("count") > slice_rows).repartition(1)
         slice_counts, measured = checkpoint_and_measure(
             sizes.where(F.col("count") > slice_rows)
             .groupBy("_key_hash")
@@ -74,7 +76,7 @@ class HotKeys:
             keys=F.count("*"),
         )
         if measured["keys"] <= BROADCAST_KEYS:
-            return cls(keys, key_hash, slice_counts.coalesce(1) if measured["keys"] else None)
+            return cls(keys, key_hash, slice_counts if measured["keys"] else None)
         hottest = checkpoint(slice_counts.orderBy(F.desc("_slices"), "_key_hash").limit(BROADCAST_KEYS))
         return cls(keys, key_hash, hottest, slice_counts)
 

@@ -80,14 +80,10 @@ def read_numbered_lines(spark: SparkSession, paths: Paths, skip: int = 0) -> Dat
     return number_lines(read_placed_lines(spark, paths)).where(F.col("line_no") > skip)
 
 
-def in_sequence(placed: DataFrame) -> DataFrame:
-    """``position`` from 1 and ``line_text`` for placed lines read as one file, in the order of the files' names."""
-    return number_lines(placed, restart_at=()).select(F.col("line_no").alias("position"), "line_text")
-
-
 def read_sequenced_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The lines of the files ``in_sequence``."""
-    return in_sequence(read_placed_lines(spark, paths))
+    """``position`` from 1 and ``line_text`` for the files read as one, in the order of their names."""
+    numbered = number_lines(read_placed_lines(spark, paths), restart_at=())
+    return numbered.select(F.col("line_no").alias("position"), "line_text")
 
 
 def read_first_lines(spark: SparkSession, paths: Paths, k: int) -> DataFrame:

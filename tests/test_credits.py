@@ -38,7 +38,7 @@ def parsed_by_hand(credit: str) -> tuple | None:
     if quoted:
         kind = "TV_MINI_SERIES" if "(mini" in credit else "TV_SERIES"
     year = None if "?" in marker[0] else int(marker[0][1:5])
-    numeral = marker[0][:-1].partition("/")[2] or None
+    numeral = marker[0][:-1].partition("/")[2] if "/" in marker[0] else None
     billing = int(inside("<>")) if re.fullmatch("-?[0-9]+", inside("<>") or "") else None
     return (title, year, numeral, kind, inside("{}") if quoted else None, billing, inside("[]")) if title else None
 
