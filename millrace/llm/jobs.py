@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.jobs._reports import Report, set_aside, write_table
+from millrace.jobs.reports import Report, set_aside, write_table
 from millrace.llm import exact_dedup, language_id, line_dedup, quality_classifier, warc
 from millrace.llm.jaccard_join import SHINGLE_WORDS, THRESHOLD, jaccard_join
 from millrace.llm.mixing import named_weights, plan_mix
