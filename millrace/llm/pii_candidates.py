@@ -4,7 +4,10 @@ Generators aim at recall, and their spans may overlap. Their patterns are posses
 characters does, so they take linear time and no stack on any text.
 """
 
+import json
 import operator
+from collections.abc import Sequence
+from string import digits
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -28,16 +31,17 @@ KINDS = tuple(CUES)
 HARMLESS_CUES = "order|invoice|ref|reference|isbn|serial|sku|part|tracking|version|build|commit|checksum|sha|md5|total"
 _SECRET_PREFIX = "AKIA|ASIA|AIza|gh[opsu]_|glpat-|sk-|[sr]k_live_|xox[abp]-"
 _CONTEXT_CHARACTERS = 32
+_GENERATORS = "array<struct<kind: string, clues: array<string>, pattern: string, is_base: boolean>>"
 
 
 class Generator(NamedTuple):
-    """A pattern for one kind. It is only tried on texts with one of the ``clues``, the inside of a character class.
+    """A pattern for one kind. It is only tried on texts that hold one of the ``clues``.
 
     A match of a base generator that passes the check of its kind is personal data whatever the trees say.
     """
 
     kind: str
-    clues: str
+    clues: Sequence[str]
     pattern: str
     is_base: bool = False
 
@@ -47,24 +51,24 @@ _HEX = "[0-9A-Fa-f]"
 _SPELT = r" ?[\[({{](?i:{})[\])}}] ?"
 GENERATORS = (
     Generator("email", "@", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", True),
-    Generator("ip", "0-9", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", True),
-    Generator("card", "0-9", r"[0-9](?:[ -]?[0-9])++", True),
+    Generator("ip", digits, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", True),
+    Generator("card", digits, r"[0-9](?:[ -]?[0-9])++", True),
     Generator("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", True),
     Generator(
         "email",
-        r"\[({",
+        "[({",
         rf"(?<!{_MAILBOX}){_MAILBOX}++{_SPELT.format('at')}[\w-]++(?:(?:\.|{_SPELT.format('dot')})[\w-]++)++",
     ),
     Generator("ip", ":", rf"(?<![\w:])(?:{_HEX}{{1,4}}+::?+){{1,7}}+{_HEX}{{1,4}}+(?![\w:])"),
-    Generator("card", "0-9", r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"),
-    Generator("phone", "0-9", r"(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)(?:[0-9]{2,4}[ .-]?){1,3}[0-9]{2,4}+"),
+    Generator("card", digits, r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}([ .-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])"),
+    Generator("phone", digits, r"(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)(?:[0-9]{2,4}[ .-]?){1,3}[0-9]{2,4}+"),
     Generator("phone", "+", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[ .-]?[0-9]{3,4}){2}(?![0-9])"),
-    Generator("ssn", "0-9", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
-    Generator("iban", "0-9", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
-    Generator("secret", "0-9", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),
-    Generator("secret", "A", r"(?<!\w)A[KS]IA[A-Z]{16}(?!\w)"),
+    Generator("ssn", digits, r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
+    Generator("iban", digits, r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"),
+    Generator("secret", digits, r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),
+    Generator("secret", ("AKIA", "ASIA"), r"(?<!\w)A[KS]IA[A-Z]{16}(?!\w)"),
     Generator("secret", "=:", r"""(?<=[=:] ?["'])[^\s"']{6,200}+(?=["'])"""),
-    Generator("birth_date", "0-9", r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{4})"),
+    Generator("birth_date", digits, r"(?<![0-9])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1[0-9]{4})"),
 )
 
 
@@ -94,14 +98,15 @@ def _matches(text: Column, generator: Column) -> Column:
 
 def candidates(text: Column) -> Column:
     """An array of ``kind``, ``is_base``, ``start``, ``end``, the ``value``, and the text ``before`` and ``after``."""
-    table = F.array(*[F.struct(*[F.lit(v).alias(name) for name, v in row._asdict().items()]) for row in GENERATORS])
-    clues = F.lit(sorted({generator.clues for generator in GENERATORS}))
+    rows = json.dumps([generator._replace(clues=list(generator.clues))._asdict() for generator in GENERATORS])
+    table = F.from_json(F.lit(rows), _GENERATORS)
+    clues = F.lit(sorted({clue for generator in GENERATORS for clue in generator.clues}))
 
     def generate(present: Column) -> Column:
-        promising = F.filter(table, lambda generator: F.array_contains(present, generator["clues"]))
+        promising = F.filter(table, lambda generator: F.arrays_overlap(present, generator["clues"]))
         return F.flatten(F.transform(promising, lambda generator: _matches(text, generator)))
 
-    return let(F.filter(clues, lambda clue: F.rlike(text, F.concat(F.lit("["), clue, F.lit("]")))), generate)
+    return let(F.filter(clues, lambda clue: text.contains(clue)), generate)
 
 
 def _count(value: Column, pattern: str) -> Column:
@@ -109,9 +114,10 @@ def _count(value: Column, pattern: str) -> Column:
 
 
 def _passes_luhn(value: Column) -> Column:
-    digits = F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0)).cast("array<int>")
+    backwards = F.reverse(F.regexp_extract_all(value, F.lit("[0-9]"), 0)).cast("array<int>")
     doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    return total(F.transform(digits, lambda digit, at: F.when(at % 2 == 1, doubled[digit]).otherwise(digit))) % 10 == 0
+    terms = F.transform(backwards, lambda digit, at: F.when(at % 2 == 1, doubled[digit]).otherwise(digit))
+    return total(terms) % 10 == 0
 
 
 def _passes_mod_97(value: Column) -> Column:
