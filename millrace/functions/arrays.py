@@ -46,8 +46,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, scan)
 
 
-def _for_each_run(ordered: Column, describe: Callable[[Column, Column], Column]) -> Column:
-    """``describe(start, length)`` for each run of equal items in an array variable, with ``start`` from 0."""
+def for_each_run(ordered: Column, describe: Callable[[Column, Column], Column]) -> Column:
+    """``describe(start, length)`` for each run of equal items in an array column or variable, with ``start`` from 0."""
 
     def describe_all(ends: Column) -> Column:
         def describe_run(end: Column, run: Column) -> Column:
@@ -64,24 +64,8 @@ def item_counts(items: Column) -> Column:
     """The distinct items of an array without nulls, as ``struct<item, cnt>`` in item order."""
 
     def count_runs(ordered: Column) -> Column:
-        return _for_each_run(
+        return for_each_run(
             ordered, lambda start, length: F.struct(ordered[start].alias("item"), length.cast("long").alias("cnt"))
         )
 
     return let(F.sort_array(items), count_runs)
-
-
-def item_places(items: Column) -> Column:
-    """The distinct items of an array without nulls, as ``struct<item, places>``. Places ascend from 0."""
-
-    def gather(unzipped: Column) -> Column:
-        ordered, places = unzipped["items"], unzipped["places"]
-        return _for_each_run(
-            ordered,
-            lambda start, length: F.struct(
-                ordered[start].alias("item"), F.slice(places, start + 1, length).alias("places")
-            ),
-        )
-
-    placed = F.sort_array(F.transform(items, lambda item, place: F.struct(item.alias("item"), place.alias("place"))))
-    return let(let(placed, lambda pairs: F.struct(pairs.item.alias("items"), pairs.place.alias("places"))), gather)

@@ -57,9 +57,9 @@ def first_words(text: Column | str, count: int) -> Column:
 
 def last_words(text: Column | str, count: int) -> Column:
     """The last ``count`` of ``words(text)``, found without splitting the others."""
-    ending = F.right(text, F.lit(_CHARACTERS_PER_WORD * (count + 1)))
-    enough = F.coalesce(F.when(F.regexp_count(ending, F.lit(WORD)) > count, ending), text)
-    return words(F.reverse(_through_word(F.reverse(enough), count)))
+    ending = F.reverse(F.right(text, F.lit(_CHARACTERS_PER_WORD * count)))
+    within_ending = F.regexp_extract(ending, rf"^(?:\P{{L}}*+\p{{L}}++){{{count}}}\P{{L}}", 0)
+    return words(F.reverse(F.coalesce(F.nullif(within_ending, F.lit("")), _through_word(F.reverse(text), count))))
 
 
 def check_ngram_size(n: int) -> None:

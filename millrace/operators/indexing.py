@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.arrays import item_places
+from millrace.functions.arrays import for_each_run
 from millrace.functions.fields import strip_end
 from millrace.functions.text import search_terms
 from millrace.functions.times import epoch_millis
@@ -37,21 +37,34 @@ def document_json() -> Column:
     return F.to_json(F.struct(*[F.col(name).alias(name.upper()) for name in names]), {"ignoreNullFields": "true"})
 
 
-def build_postings(documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
-    """One row per field, term and document: ``tf`` occurrences among the field's ``dl`` terms, and their ``positions``.
+def term_positions(rows: DataFrame, text: str) -> DataFrame:
+    """Replace a text by a row for each distinct ``term``, with its ``positions`` from 0 among all ``dl`` terms.
 
     Terms are gathered inside each row, so this needs no shuffle and no term can be hot.
     """
-    texts = [F.struct(F.lit(name).alias("field_name"), F.col(name).alias("text")) for name in fields]
+    others, terms, dl = rows.drop(text).columns, F.col("terms"), F.col("dl")
+    places = F.slice(F.sequence(F.lit(0), dl), 1, dl).alias("places")
+
+    def describe(start: Column, length: Column) -> Column:
+        return F.struct(terms[start].alias("term"), F.slice("places", start + 1, length).alias("positions"))
+
     return (
-        documents.select("article_id", F.inline(F.array(*texts)))
-        .withColumn("terms", search_terms("text"))
-        .withColumn("dl", F.size("terms").cast("long"))
-        .select("field_name", "article_id", "dl", F.inline(item_places(F.col("terms"))).alias("term", "positions"))
-        .select("field_name", "term", "article_id", F.size("positions").cast("long").alias("tf"), "dl", "positions")
+        rows.withColumn("terms", search_terms(text))
+        .withColumn("dl", F.size(terms))
+        .withColumn("in_order", F.sort_array(F.arrays_zip(terms, places)))
+        .select(*others, dl, "in_order.terms", "in_order.places")
+        .select(*others, dl.cast("long"), F.inline(for_each_run(terms, describe)))
     )
 
 
+def build_postings(documents: DataFrame, fields: Sequence[str] = INDEXED_FIELDS) -> DataFrame:
+    """One row per field, term and document: ``tf`` occurrences among the field's ``dl`` terms, at ``positions``."""
+    texts = [F.struct(F.lit(name).alias("field_name"), F.col(name).alias("text")) for name in fields]
+    gathered = term_positions(documents.select("article_id", F.inline(F.array(*texts))), "text")
+    tf = F.size("positions").cast("long").alias("tf")
+    return gathered.select("field_name", "term", "article_id", tf, "dl", "positions")
+
+
 def term_statistics(postings: DataFrame) -> DataFrame:
     """Per field and term, the documents that hold it, ``df``, and its occurrences, ``total_tf``."""
     return postings.groupBy("field_name", "term").agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))

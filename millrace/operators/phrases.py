@@ -5,10 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.arrays import item_places
-from millrace.functions.text import search_terms
 from millrace.operators import scoring
-from millrace.operators.indexing import SearchIndex
+from millrace.operators.indexing import SearchIndex, term_positions
 from millrace.operators.scoring import BOOSTS, HITS, best_hits
 from millrace.plans.joins import Lookup
 
@@ -63,9 +61,8 @@ def search_phrases(
     Quotes and punctuation only separate terms. Overlapping occurrences all count, and a phrase never spans fields.
     It scores like one term whose rarity is the sum of its terms' rarities.
     """
-    listed = queries.withColumn("terms", search_terms("query_text")).withColumn("length", F.size("terms"))
-    offsets = F.inline(item_places(F.col("terms"))).alias("term", "offsets")
-    terms = Lookup.of(listed.select("query_id", "length", offsets))
+    listed = term_positions(queries.select("query_id", "query_text"), "query_text")
+    terms = Lookup.of(listed.withColumnsRenamed({"dl": "length", "positions": "offsets"}))
     asked = scoring.is_asked(terms, boosts)
     phrases = _phrases(index, terms.rows, asked)
     counts = {f"{name}_tf": F.sum(F.when(F.col("field_name") == name, F.col("tf")).otherwise(0)) for name in boosts}

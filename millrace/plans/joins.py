@@ -60,7 +60,10 @@ class Lookup:
         """Checkpoint the rows and compare their measured size with the session's broadcast limit."""
         row_bytes = sum(_byte_size(F.col(field.name), field.dataType) for field in rows.schema)
         saved, measured = checkpoint_and_measure(rows, size=F.sum(row_bytes))
-        return cls(saved, (measured["size"] or 0) <= broadcast_limit(rows.sparkSession))
+        if (measured["size"] or 0) > broadcast_limit(rows.sparkSession):
+            return cls(saved, is_small=False)
+        # However many partitions computed it, a small table is read in one wave of tasks.
+        return cls(saved.coalesce(rows.sparkSession.sparkContext.defaultParallelism), is_small=True)
 
     def renamed(self, *columns: str) -> "Lookup":
         """The same table under other column names."""

@@ -21,7 +21,7 @@ def _queries(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stored_index(spark: SparkSession, folder: str) -> SearchIndex:
     index = StoredIndex(spark, scratch_path(spark, "index"))
-    index.index_documents(spread(build_search_documents(spark, folder)))
+    index.index_documents(build_search_documents(spark, folder))
     return index.open()
 
 
@@ -46,8 +46,7 @@ def index_update_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     The index ends up as if all articles had been indexed at once, so it never needs a rebuild.
     """
-    articles = spread(stream_table(spark, folder, "wiki_articles"), read_table(spark, folder, "wiki_articles"))
-    return extend_index(articles, scratch_path(spark, "index")).open().terms
+    return extend_index(stream_table(spark, folder, "wiki_articles"), scratch_path(spark, "index")).open().terms
 
 
 def search_articles(spark: SparkSession, folder: str) -> DataFrame:

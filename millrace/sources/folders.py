@@ -18,8 +18,13 @@ BATCH_BYTES_SETTING = "spark.millrace.stream.batchBytes"
 _ANY_FILE_AGE = "1000000d"
 
 
+def _java_class(spark: SparkSession, name: str):
+    # Going there by attributes would search the class path once for each part of the name.
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -53,10 +58,10 @@ def child_names(spark: SparkSession, path: str, pattern: str = "*") -> list[str]
     storage, location = _locate(spark, path)
     if not storage.exists(location):
         return []
-    children = storage.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    children = storage.listStatus(location, _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern))
     # The paths come over as one string, since a call to the JVM for each would take longer than the listing.
-    apache = spark._jvm.org.apache
-    listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(children))[1:-1]
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(children)
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
     return f",{listing}".split(f",{children[0].getPath().getParent().toString()}/")[1:] if listing else []
 
 
@@ -101,7 +106,7 @@ def stream_files(spark: SparkSession, path: str, schema: str, file_format: str =
 def _split_count(spark: SparkSession, uri: str) -> int:
     if uri.endswith(".gz"):
         return 1
-    storage, location = _locate(spark, spark._jvm.java.net.URI(uri))
+    storage, location = _locate(spark, _java_class(spark, "java.net.URI")(uri))
     return storage.getFileStatus(location).getLen() // _SPLIT_BYTES + 1
 
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import islice, product
 
 import numpy as np
+import pytest
 
 from millrace.models.article_topics import TopicModel
 from millrace.models.movie_scores import CastModel, cast_shares, split_movies
