@@ -22,16 +22,15 @@ from millrace.llm.jaccard_tiles import (
     SLICE_SHINGLES,
     clique_stars,
     deal_tiles,
+    find_cliques,
     linked_pairs,
     spanning_forests,
-    with_cliques,
-    without_cliques,
 )
 from millrace.llm.shingles import shingle_sets
 from millrace.operators.components import component_leaders
-from millrace.plans.checkpoints import checkpoint_and_measure, checkpoint_as_table, observed
+from millrace.plans.checkpoints import checkpoint_as_table, observed
 from millrace.plans.ids import unique_ids
-from millrace.plans.joins import with_group_aggregates
+from millrace.plans.joins import lookup_join
 from millrace.plans.skew import FAIR_SLICE, HotKeys
 
 SHINGLE_WORDS = 5
@@ -62,8 +61,7 @@ class JaccardJoin:
         ``component_id`` is the smallest id reachable through links, and ``n_links`` the number of other rows similar
         to this one. ``first_id`` is the smallest id with the very same text, which stands for it in ``links``.
         """
-        texts = checkpoint_as_table(self._components(), "components")
-        rows = HotKeys.among(texts, ["text_id"], "copies", FAIR_SLICE).join(self.rows, texts)
+        rows = HotKeys.among(self.texts, ["text_id"], "copies", FAIR_SLICE).join(self.rows, self._components())
         has_words = F.col("n_shingles") > 0
         return rows.select(
             "row_key.doc_id",
@@ -78,7 +76,7 @@ class JaccardJoin:
 
         Unlike the other results, this one grows with the square of a crowd of near copies.
         """
-        pairs = linked_pairs(deal_tiles(without_cliques(self.members), self.sets, self.slice_shingles), self.threshold)
+        pairs = linked_pairs(deal_tiles(self.members, self.sets, self.slice_shingles), self.threshold)
         return pairs.select(F.least("one", "other").alias("doc_id1"), F.greatest("one", "other").alias("doc_id2"))
 
     def representatives(self) -> DataFrame:
@@ -89,13 +87,14 @@ class JaccardJoin:
 
     def _components(self) -> DataFrame:
         """The texts with ``n_links`` to documents of other texts, and the ``winner`` of their component."""
-        members = with_cliques(self.members, self.sets, self.threshold, self.slice_shingles)
-        found = spanning_forests(deal_tiles(members, self.sets, self.slice_shingles), self.threshold)
-        found = checkpoint_as_table(found.union(clique_stars(members, self.sets)), "forests")
+        cliques = find_cliques(self.members, self.sets, self.threshold, self.slice_shingles)
+        found = spanning_forests(deal_tiles(self.members, self.sets, self.slice_shingles, cliques), self.threshold)
+        found = checkpoint_as_table(found.union(clique_stars(cliques, self.sets)) if cliques else found, "forests")
         leaders = component_leaders(found.select("text_id", "root")).toDF("text_id", "leader")
         linked = found.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
         linked = linked.join(leaders.hint("merge"), "text_id").join(self.texts.hint("merge"), "text_id")
-        linked = with_group_aggregates(checkpoint_as_table(linked, "linked"), ["leader"], "size", winner=F.min("first"))
+        linked = checkpoint_as_table(linked, "linked")
+        linked = lookup_join(linked, linked.groupBy("leader").agg(F.min("first").alias("winner")), ["leader"])
         texts = self.texts.join(linked.select("text_id", "n_links", "winner").hint("merge"), "text_id", "left")
         return texts.withColumns({"n_links": F.coalesce("n_links", F.lit(0)), "winner": F.coalesce("winner", "first")})
 
@@ -110,15 +109,16 @@ def _candidate_sets(named: DataFrame, texts: DataFrame, width: int, threshold: F
     private = private_shingles(named.select("text_id", "text"), width, threshold, n_shingles)
     size = F.col("n_shingles")
     could_share = size - F.coalesce("n_private", F.lit(0))
-    candidates, measured = checkpoint_and_measure(
+    candidates, seen = observed(
         texts.join(private.hint("merge"), "text_id", "left")
         .where((size > 0) & (could_share * threshold.denominator >= size * threshold.numerator))
         .select("text_id", F.col("first.row_key.doc_id").alias("first_id"), "copies", "n_shingles"),
         count=F.count("*"),
     )
+    candidates = checkpoint_as_table(candidates, "candidates")
     # Asking for one document of each text keeps its copies out of the join.
     wanted = candidates.select(F.xxhash64("text_id", "first_id").alias("wanted"))
-    wanted = wanted.hint("broadcast" if measured["count"] <= BROADCAST_CANDIDATES else "merge")
+    wanted = wanted.hint("broadcast" if seen.get["count"] <= BROADCAST_CANDIDATES else "merge")
     picked = named.join(wanted, F.xxhash64("text_id", "doc_id") == F.col("wanted"), "left_semi")
     picked = picked.select("text_id", "text").dropDuplicates(["text_id"]).join(candidates.hint("merge"), "text_id")
     shingles = apply_in_slices(as_sets, F.col("text"), "array<bigint>")
@@ -143,15 +143,15 @@ def jaccard_join(
 
     sized = docs.select(row_key(), apply_in_slices(set_sizes, whole_text(), "long")).toDF("row_key", "n_shingles")
     sized = checkpoint_as_table(sized, "sizes")
-    text_id = unique_ids(sized.select("row_key.digest").distinct(), "digest", ID_BITS)
-    rows = sized.withColumn("text_id", text_id(F.col("row_key.digest")))
     precedence = F.struct(F.col("row_key.doc_id").isNull().alias("lacks_id"), "row_key")
-    texts, seen = observed(
-        rows.groupBy("text_id", "n_shingles").agg(F.count("*").alias("copies"), F.min(precedence).alias("first")),
-        shingles=F.sum("n_shingles"),
-    )
+    first, copies = F.min(precedence).alias("first"), F.count("*").alias("copies")
+    texts, seen = observed(sized.groupBy("row_key.digest", "n_shingles").agg(first, copies), total=F.sum("n_shingles"))
     texts = checkpoint_as_table(texts, "texts")
+
+    text_id = unique_ids(texts, "digest", ID_BITS)
+    texts = texts.withColumn("text_id", text_id(F.col("digest"))).drop("digest")
+    rows = sized.select("row_key", text_id(F.col("row_key.digest")).alias("text_id"))
     named = docs.select("doc_id", text_id(text_digest()).alias("text_id"), whole_text().alias("text"))
-    sets = _candidate_sets(named, texts, width, fraction, seen.get["shingles"] or 0)
+    sets = _candidate_sets(named, texts, width, fraction, seen.get["total"] or 0)
     members = checkpoint_as_table(block_members(sets, fraction), "blocks")
-    return JaccardJoin(docs, fraction, slice_shingles, rows.drop("n_shingles"), texts, sets, members)
+    return JaccardJoin(docs, fraction, slice_shingles, rows, texts, sets, members)

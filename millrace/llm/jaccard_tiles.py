@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from millrace.llm.divide_skip import JaccardIndex
 from millrace.plans.checkpoints import checkpoint_as_table
-from millrace.plans.joins import Lookup, lookup_join, with_group_aggregates
+from millrace.plans.joins import Lookup, lookup_join
 from millrace.session import shuffle_partitions
 
 # The shingles in a slice. Each text counts for some more than it has, which bounds the texts in a slice as well.
 SLICE_SHINGLES = 500_000
 _TEXT_OVERHEAD = 250
+# Up to so many slices, comparing them all costs less than looking for a clique.
+_PLAIN_SLICES = 4
 TILE = ("block", "low_slice", "high_slice")
 
 
@@ -29,13 +31,8 @@ def _n_slices(slice_shingles: int, among: Column) -> Column:
     return F.least(F.count_if(among), F.ceil(load / slice_shingles)).cast("int")
 
 
-def without_cliques(members: DataFrame) -> DataFrame:
-    """The members of the blocks, such that every pair of them is searched."""
-    return members.withColumns({"clique": F.lit(None).cast("long"), "is_settled": F.lit(False)})
-
-
-def with_cliques(members: DataFrame, sets: DataFrame, threshold: Fraction, slice_shingles: int) -> DataFrame:
-    """Add each text's one ``clique``, if it has any, and whether that is its block's largest, as ``is_settled``.
+def find_cliques(members: DataFrame, sets: DataFrame, threshold: Fraction, slice_shingles: int) -> Lookup | None:
+    """Each ``text_id`` that is close to the core of a crowd, with its one ``clique``; None if there is no crowd.
 
     A crowd's core is what most texts of its first slice hold. Any core would be correct; a good one saves most work.
     """
@@ -45,21 +42,26 @@ def with_cliques(members: DataFrame, sets: DataFrame, threshold: Fraction, slice
         return pa.table({"block": voters["block"][:1], "core": [shingles[2 * votes > len(voters)]]})
 
     sizes = members.groupBy("block").agg(_n_slices(slice_shingles, F.lit(True)).alias("n_slices"))
-    crowds = Lookup.of(sizes.where(F.col("n_slices") > 1))
-    if crowds.rows.isEmpty():
-        return without_cliques(members)
-    crowded = crowds.join_to(members, ["block"]).join(sets.select("text_id", "shingles").hint("merge"), "text_id")
+    if not (crowds := sizes.where(F.col("n_slices") > _PLAIN_SLICES)).count():
+        return None
+    crowded = lookup_join(members, crowds, ["block"]).join(sets.select("text_id", "shingles").hint("merge"), "text_id")
     voters = crowded.where(F.pmod("text_id", "n_slices") == 0).select("block", "shingles")
     cores = voters.groupBy("block").applyInArrow(majority, "block bigint, core array<bigint>")
 
     (part, whole), size = threshold.as_integer_ratio(), F.col("n_shingles")
     distance = size + F.size("core") - 2 * F.size(F.array_intersect("shingles", "core"))
-    cliques = Lookup.of(
+    return Lookup.of(
         lookup_join(crowded, cores, ["block"])
         .where(distance * (whole + part) <= size * (whole - part))
         .groupBy("text_id")
         .agg(F.max(F.struct("n_slices", "block"))["block"].alias("clique"))
     )
+
+
+def _with_cliques(members: DataFrame, cliques: Lookup | None) -> DataFrame:
+    """Add each member's ``clique``, if it has one, and whether that is its block's largest, as ``is_settled``."""
+    if cliques is None:
+        return members.withColumns({"clique": F.lit(None).cast("long"), "is_settled": F.lit(False)})
     members = cliques.join_to_even(members, ["text_id"], "left")
     largest = members.dropna().groupBy("block").agg(F.mode("clique", deterministic=True).alias("largest"))
     is_settled = F.coalesce(F.col("clique") == F.col("largest"), F.lit(False))
@@ -67,15 +69,17 @@ def with_cliques(members: DataFrame, sets: DataFrame, threshold: Fraction, slice
     return checkpoint_as_table(marked.drop("largest"), "cliques")
 
 
-def deal_tiles(members: DataFrame, sets: DataFrame, slice_shingles: int) -> DataFrame:
+def deal_tiles(members: DataFrame, sets: DataFrame, slice_shingles: int, cliques: Lookup | None = None) -> DataFrame:
     """Each set once for every tile that it is in, with its own ``slice``, its ``clique`` and its ``earlier_blocks``.
 
     The slices of a block's settled members come after the open ones, and do not meet each other.
     """
     is_settled, n_open, n_settled = F.col("is_settled"), F.col("n_open"), F.col("n_settled")
     slices = {"n_open": _n_slices(slice_shingles, ~is_settled), "n_settled": _n_slices(slice_shingles, is_settled)}
+    members = _with_cliques(members, cliques)
+    cuts = members.groupBy("block").agg(F.count("*").alias("size"), *[n.alias(name) for name, n in slices.items()])
     blocks = (
-        with_group_aggregates(members, ["block"], "size", min_size=2, **slices)
+        lookup_join(members, cuts.where(F.col("size") > 1).drop("size"), ["block"])
         .groupBy("text_id", "clique")
         .agg(F.sort_array(F.collect_list(F.struct("block", is_settled, *slices))).alias("blocks"))
     )
@@ -149,9 +153,9 @@ def spanning_forests(tiles: DataFrame, threshold: Fraction) -> DataFrame:
     return _for_each_tile(tiles, summarise, "text_id bigint, root bigint, n_links bigint")
 
 
-def clique_stars(members: DataFrame, sets: DataFrame) -> DataFrame:
+def clique_stars(cliques: Lookup, sets: DataFrame) -> DataFrame:
     """The same for the links within cliques."""
-    inside = members.select("text_id", "clique").dropna().distinct().join(sets.select("text_id", "copies"), "text_id")
+    inside = cliques.join_to_even(sets.select("text_id", "copies"), ["text_id"])
     totals = inside.groupBy("clique").agg(F.min("text_id").alias("root"), F.sum("copies").alias("total"))
     n_links = (F.col("total") - F.col("copies")).alias("n_links")
     return lookup_join(inside, totals, ["clique"]).select("text_id", "root", n_links)

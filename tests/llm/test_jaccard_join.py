@@ -8,7 +8,7 @@ import pytest
 
 from millrace.llm.divide_skip import InvertedLists, JaccardIndex
 from millrace.llm.jaccard_join import jaccard_join
-from millrace.llm.jaccard_tiles import TILE, deal_tiles, with_cliques, without_cliques
+from millrace.llm.jaccard_tiles import TILE, deal_tiles, find_cliques
 from tests.llm.plain import are_similar, every_pair
 from tests.llm.support import DOCS, corpus, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
@@ -70,8 +70,9 @@ def test_a_crowd_cut_into_tiles_loses_no_link(spark, as_if_large, monkeypatch):
     groups, _ = every_pair(texts, 5, Fraction(4, 5))
     assert_same_rows(joined.groups(), groups)
     assert_same_rows(joined.representatives().select("doc_id"), {(component,) for _, _, component, _, _ in groups})
-    tiles = deal_tiles(without_cliques(joined.members), joined.sets, joined.slice_shingles)
+    tiles = deal_tiles(joined.members, joined.sets, joined.slice_shingles)
     assert max(size for *_, size in tuples(tiles.groupBy(*TILE).count())) < 60
+    assert find_cliques(joined.members, joined.sets, joined.threshold, joined.slice_shingles).rows.count() > 1
 
 
 def test_pages_from_one_template_are_linked_without_meeting_in_tiles(spark):
@@ -79,8 +80,8 @@ def test_pages_from_one_template_are_linked_without_meeting_in_tiles(spark):
     texts = [f"{template} page {n}" for n in range(size)] + [f"{template} {prose(15, 7)}"]
     joined = jaccard_join(corpus(spark, texts), slice_shingles=20_000)
     assert tuples(joined.groups().select("component_id", "n_links").distinct()) == [(0, size)]
-    members = with_cliques(joined.members, joined.sets, joined.threshold, joined.slice_shingles)
-    assert deal_tiles(members, joined.sets, joined.slice_shingles).count() < 3 * size
+    cliques = find_cliques(joined.members, joined.sets, joined.threshold, joined.slice_shingles)
+    assert deal_tiles(joined.members, joined.sets, joined.slice_shingles, cliques).count() < 3 * size
 
 
 def test_a_pair_on_the_threshold_is_linked_and_long_texts_count_to_their_end(spark):
