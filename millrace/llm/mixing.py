@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.corpus import BLANK, WORD, whole_text
-from millrace.plans.checkpoints import checkpoint, checkpoint_as_table
+from millrace.plans.checkpoints import checkpoint_as_table, observed
 from millrace.plans.joins import Lookup
 from millrace.plans.ranking import number_rows
 from millrace.session import shuffle_partitions
@@ -95,6 +95,7 @@ class Mix:
     seed: int
     sizes: DataFrame
     cuts: Lookup
+    cuts_repeated_rows: bool
 
     def allocation(self) -> DataFrame:
         """Per input row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
@@ -121,18 +122,20 @@ class Mix:
     def _with_shares(self, keyed: DataFrame) -> DataFrame:
         """Add the whole ``copies`` taken of each row, and the words that one more copy is ``cut_to``."""
         rows = self.cuts.join_to(keyed, ["group"])
-        at_cut = F.col("key").eqNullSafe(F.col("cut_key"))
-        before_cut = F.coalesce(F.col("key") < F.col("cut_key"), F.lit(False))
-        plain = rows.where(~at_cut).withColumns({"extra": before_cut, "cut_to": F.lit(0)})
-        # Repeated rows share a key, so those at the cut are put in an order of their own to share its words.
-        tied = rows.where(at_cut).withColumn("tie", F.xxhash64(F.monotonically_increasing_id()))
-        tied = checkpoint_as_table(tied, "ties")
-        left = F.col("cut_words") - F.col("before")
-        shared = _with_words_before(tied, "tie").withColumns(
-            {"extra": left >= F.col("size"), "cut_to": F.when(left.between(1, F.col("size") - 1), left).otherwise(0)}
+        key, cut_key, size = F.col("key"), F.col("cut_key"), F.col("size")
+        placed = rows.withColumn("before", F.lit(0))
+        if self.cuts_repeated_rows:
+            # Repeated rows share a key, so those at the cut are put in an order of their own to share its words.
+            tied = rows.where(key == cut_key).withColumn("tie", F.xxhash64(F.monotonically_increasing_id()))
+            tied = _with_words_before(checkpoint_as_table(tied, "ties"), "tie").drop("tie")
+            placed = placed.where(~key.eqNullSafe(cut_key)).unionByName(tied)
+        left = F.when(key == cut_key, F.col("cut_words") - F.col("before"))
+        return placed.withColumns(
+            {
+                "copies": F.col("epochs") + F.when((key < cut_key) | (left >= size), 1).otherwise(0),
+                "cut_to": F.when((left > 0) & (left < size), left).otherwise(0),
+            }
         )
-        both = plain.unionByName(shared.drop("tie", "before"))
-        return both.withColumn("copies", F.col("epochs") + F.col("extra").cast("long"))
 
 
 def plan_mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_epochs: float = 4.0, seed: int = 0) -> Mix:
@@ -148,11 +151,11 @@ def plan_mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_epoc
     if share < 0 or max_epochs < 0:
         raise ValueError("share and max_epochs cannot be negative")
     sizes = checkpoint_as_table(_keyed(docs, seed, "doc_id", _size(whole_text()).alias("size")), "sizes")
-    sources = checkpoint(sizes.groupBy("group.source").agg(F.sum("size").alias("source_size")))
+    sources = checkpoint_as_table(sizes.groupBy("group.source").agg(F.sum("size").alias("source_size")), "sources")
     budget = F.least(F.round("target").cast("long"), F.floor(F.col("source_size") * float(max_epochs)))
     epoch_words = F.greatest("source_size", F.lit(1))
     budgets = Lookup.of(
-        _targets(checkpoint_as_table(weighting(sources), "sources"), share, max_epochs).select(
+        _targets(checkpoint_as_table(weighting(sources), "weights"), share, max_epochs).select(
             F.struct("source").alias("group"),
             "source_size",
             "target",
@@ -160,14 +163,15 @@ def plan_mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_epoc
             (budget % epoch_words).alias("rest"),
         )
     )
-    keys = sizes.groupBy("group", "key").agg(F.sum("size").alias("size"))
+    keys = sizes.groupBy("group", "key").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
     cut_words = F.col("rest") - F.col("before")
     cuts = (
         budgets.join_to(_with_words_before(keys, "key"), ["group"])
         .where(cut_words.between(1, F.col("size")))
-        .select("group", F.col("key").alias("cut_key"), cut_words.alias("cut_words"))
+        .select("group", F.col("key").alias("cut_key"), cut_words.alias("cut_words"), "rows")
     )
-    return Mix(docs, seed, sizes, Lookup.of(budgets.rows.join(cuts, "group", "left")))
+    cuts, seen = observed(budgets.rows.join(cuts, "group", "left"), repeated=F.count_if(F.col("rows") > 1))
+    return Mix(docs, seed, sizes, Lookup.of(cuts.drop("rows")), bool(seen.get["repeated"]))
 
 
 def standard_mix(docs: DataFrame) -> Mix:
