@@ -65,8 +65,8 @@ def _named(items: DataFrame, buckets: int, hot: HotKeys) -> DataFrame:
     return named.drop("bucket", "content")
 
 
-def _identities(docs: DataFrame, block_bytes: int, buckets: int) -> DataFrame:
-    """``row_key``, ``text_sha256`` and the final ``level`` and ``name`` of every row."""
+def _levels(docs: DataFrame, block_bytes: int, buckets: int) -> list[DataFrame]:
+    """The saved names of the blocks, of their pairs, of the pairs of those, and so on."""
     if block_bytes < 1:
         raise ValueError("a block holds at least one byte")
     levels, items, may_be_hot = [], _blocks(docs, block_bytes), True
@@ -77,14 +77,17 @@ def _identities(docs: DataFrame, block_bytes: int, buckets: int) -> DataFrame:
         named, seen = observed(_named(items, buckets, hot), last=F.max("last"))
         levels.append(checkpoint_as_table(named, "names"))
         if not seen.get["last"]:
-            break
+            return levels
         items, may_be_hot = _pairs(levels[-1]), bool(hot)
+
+
+def _identities(levels: list[DataFrame]) -> DataFrame:
+    """Each ``row_key``, at least once, with the ``level`` on which one ``name`` is left of its text."""
     finished = [
         named.where(F.col("last") == 0).select("row_key", F.lit(level).alias("level"), "name")
         for level, named in enumerate(levels)
     ]
-    rows = levels[0].where(F.col("place") == 0).select("row_key", "text_sha256")
-    return rows.join(reduce(DataFrame.unionByName, finished).dropDuplicates(["row_key"]).hint("merge"), "row_key")
+    return reduce(DataFrame.unionByName, finished)
 
 
 def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, buckets: int = SORT_BUCKETS) -> DataFrame:
@@ -94,7 +97,10 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, buckets: int =
     text equals an empty one. Exactly one row of each group is kept, that with the largest ``doc_id``, also when that
     row repeats. A null id is the smallest. Other columns are ignored, and an empty table gives no rows.
     """
-    rows = checkpoint_as_table(_identities(docs, block_bytes, buckets), "identities")
+    levels = _levels(docs, block_bytes, buckets)
+    rows = levels[0].where(F.col("place") == 0).select("row_key", "text_sha256")
+    identities = _identities(levels).dropDuplicates(["row_key"])
+    rows = checkpoint_as_table(rows.join(identities.hint("merge"), "row_key"), "identities")
     grouped = with_group_aggregates(rows, ["level", "name"], "group_size", winner=F.max("row_key"))
     is_first = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")) == 1
     return grouped.select(
@@ -108,5 +114,5 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, buckets: int =
 
 def drop_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, buckets: int = SORT_BUCKETS) -> DataFrame:
     """The rows that ``find_copies`` keeps, unchanged and with all their columns."""
-    winners = _identities(docs, block_bytes, buckets).groupBy("level", "name").agg(F.max("row_key").alias("row_key"))
-    return one_row_per_key(docs, winners)
+    groups = _identities(_levels(docs, block_bytes, buckets)).groupBy("level", "name")
+    return one_row_per_key(docs, groups.agg(F.max("row_key").alias("row_key")))
