@@ -106,5 +106,5 @@ def normalise_archives(spark: SparkSession, archives: str, output: str, salvage:
 
 
 def read_archives(spark: SparkSession, archives: str, output: str) -> Report:
-    """Write the responses and revisits in normalised archives as a table of pages."""
-    return {"pages": write_table(warc.as_pages(warc.read_records(spark, archives)), output)}
+    """Write the responses and revisits in normalised archives as a table of pages, each with its html."""
+    return {"pages": write_table(warc.restore_revisits(warc.as_pages(warc.read_records(spark, archives))), output)}

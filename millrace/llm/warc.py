@@ -23,13 +23,13 @@ from millrace.llm.warc_files import (
     ARCHIVE_SUFFIX,
     INDEX_SUFFIX,
     RECORD_END,
-    header_fields,
     normalise,
     read_members,
+    split_message,
     write_monolithic,
 )
 from millrace.plans.checkpoints import checkpoint, checkpoint_as_table
-from millrace.plans.joins import Lookup, with_group_aggregates
+from millrace.plans.joins import Lookup, lookup_join, with_group_aggregates
 from millrace.session import shuffle_partitions
 from millrace.sources.folders import is_finished, make_folder, mark_finished
 
@@ -164,7 +164,7 @@ def fetch_records(ranges: DataFrame) -> DataFrame:
     """The records at some rows of the index, or in any other ``archive``, ``offset`` and ``length`` of whole members.
 
     Returns ``archive``, the ``fields`` of the header, ``http_fields`` and ``payload``. Field names are in lower case.
-    A block that is no HTTP message is the payload as a whole.
+    A payload is as the server sent it, not unchunked or unpacked. A block that is no HTTP message is one as a whole.
     """
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
@@ -173,8 +173,8 @@ def fetch_records(ranges: DataFrame) -> DataFrame:
         for wanted in chain.from_iterable(batch.to_pylist() for batch in batches):
             for record in read_members(**wanted):
                 is_http = record.fields.get("content-type", "").startswith("application/http")
-                head, _, payload = record.block.partition(b"\r\n\r\n") if is_http else (b"", b"", record.block)
-                rows.append(dict(zip(schema.names, (wanted["archive"], record.fields, header_fields(head), payload))))
+                http_fields, payload = split_message(record.block) if is_http else ({}, record.block)
+                rows.append(dict(zip(schema.names, (wanted["archive"], record.fields, http_fields, payload))))
                 if (size := size + len(record.head) + len(record.block)) >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
@@ -199,7 +199,7 @@ def as_pages(records: DataFrame) -> DataFrame:
     """The responses and revisits: ``page_id``, ``url``, ``html``, ``record_type`` and the page that one ``refers_to``.
 
     ``payload_bytes`` and ``payload_digest`` are computed from the payload of a response. A revisit has no ``html``,
-    and its headers tell both.
+    and its headers tell both; ``restore_revisits`` fills it in.
     """
     fields, payload = F.col("fields"), F.col("payload")
     is_response = fields["warc-type"] == "response"
@@ -214,3 +214,14 @@ def as_pages(records: DataFrame) -> DataFrame:
         fields["warc-type"].alias("record_type"),
         fields["refers-to-page-id"].try_cast("long").alias("refers_to"),
     )
+
+
+def restore_revisits(pages: DataFrame) -> DataFrame:
+    """The rows of ``as_pages``, in which each revisit has the ``html`` of a response with its ``payload_digest``.
+
+    It stays null if that response is not among the rows. The revisits of a very common payload are shared among tasks.
+    """
+    pages, key = checkpoint_as_table(pages, "pages"), ["payload_digest"]
+    responses, revisits = (pages.where(F.col("record_type") == kind) for kind in ("response", "revisit"))
+    revisited = lookup_join(responses.select(*key, "html"), revisits.select(*key).distinct(), key, "left_semi")
+    return responses.unionByName(lookup_join(revisits.drop("html"), revisited.dropDuplicates(key), key, "left"))

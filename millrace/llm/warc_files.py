@@ -5,6 +5,7 @@ import hashlib
 import io
 import json
 import posixpath
+import re
 import string
 import uuid
 import zlib
@@ -19,6 +20,7 @@ from pyarrow.fs import FileSystem
 ARCHIVE_SUFFIX = ".warc.gz"
 INDEX_SUFFIX = ".idx"
 RECORD_END = b"\r\n\r\n"
+_HEADER_END = re.compile(rb"\r?\n\r?\n")
 _BUFFER_BYTES = 2**20
 
 
@@ -45,8 +47,13 @@ def _publish(uri: str) -> Iterator[BinaryIO]:
     """Write under a hidden name and rename when done, so that a task can die or run twice at any point."""
     storage, path = _storage(uri)
     draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-    with storage.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as file:
-        yield file
+    file = storage.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with file:
+            yield file
+    except Exception:
+        storage.delete_file(draft)
+        raise
     storage.move(draft, path)
 
 
@@ -57,6 +64,23 @@ def header_fields(head: bytes) -> dict[str, str]:
     return {name.lower(): value.strip(" \t") for name, colon, value in lines if colon}
 
 
+def split_message(block: bytes) -> tuple[dict[str, str], bytes]:
+    """The header fields and the body of an HTTP message. Some servers end their lines with a bare line feed."""
+    head, *body = _HEADER_END.split(block, maxsplit=1)
+    return header_fields(head), b"".join(body)
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    # A damaged header may state any length, so memory is taken only as the bytes arrive.
+    parts = []
+    while length:
+        if not (part := stream.read(min(length, _BUFFER_BYTES))):
+            raise DamagedArchive("the last record is cut off")
+        parts.append(part)
+        length -= len(part)
+    return b"".join(parts)
+
+
 def _next_record(stream: BinaryIO) -> Record | None:
     while (first_line := stream.readline(_BUFFER_BYTES)).isspace():
         continue
@@ -71,10 +95,7 @@ def _next_record(stream: BinaryIO) -> Record | None:
     fields = header_fields(head)
     if not lines[-1] or not fields.get("content-length", "").isdecimal():
         raise DamagedArchive("a header is cut off or has no Content-Length")
-    block = stream.read(length := int(fields["content-length"]))
-    if len(block) < length:
-        raise DamagedArchive("the last record is cut off")
-    return Record(head, fields, block)
+    return Record(head, fields, _read_block(stream, int(fields["content-length"])))
 
 
 def inflate_records(file: BinaryIO) -> Iterator[Record]:

@@ -91,4 +91,4 @@ def test_pages_go_through_the_archive_jobs(spark, command, tmp_path, output):
     report = command("normalise-archives", tmp_path / "whole", tmp_path / "seekable")
     assert (report["records"], report["damaged"]) == (2, 0)
     assert command("read-archives", tmp_path / "seekable", output) == {"pages": 2}
-    assert_same_rows(spark.read.parquet(output).select("html", "refers_to"), [("<p>", None), (None, 1)])
+    assert_same_rows(spark.read.parquet(output).select("html", "refers_to"), [("<p>", None), ("<p>", 1)])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm import warc
-from millrace.llm.warc_files import DamagedArchive, normalise
+from millrace.llm.warc_files import DamagedArchive, normalise, split_message
 from tests.llm.plain import payload_facts
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, tuples
@@ -56,6 +56,21 @@ def test_small_payloads_can_stay_responses_and_a_common_one_is_revisited_by_all(
     assert_same_rows(counts, [(url, "response", None, 4), (url, "revisit", 3, 396)])
 
 
+def test_revisits_get_their_html_back_unless_the_response_is_missing(spark, tmp_path, as_if_large):
+    rows = [(1, "u:1", "<p>é"), (2, "u:2", "<p>é"), (2, "u:2", "<p>é"), (3, "u:3", ""), (4, "u:4", ""), (5, "u:5", "x")]
+    pages = warc.as_pages(round_trip(frame(spark, [*rows, rows[0], (6, "u:6", "y"), (7, "u:7", "y")], PAGES), tmp_path))
+    restored = warc.restore_revisits(pages.where(F.col("page_id") != 6))
+    assert restored.columns == pages.columns
+    assert_same_rows(restored.select("page_id", "url", "html"), [*rows, rows[0], (7, "u:7", None)])
+
+
+@pytest.mark.parametrize("line_end", [b"\r\n", b"\n"])
+def test_a_body_starts_after_the_first_empty_line_of_either_kind(line_end):
+    head, body = line_end.join([b"HTTP/1.0 200 OK", b"Server: old"]), b"\none\r\n\r\ntwo\n\n"
+    assert split_message(head + 2 * line_end + body) == ({"server": "old"}, body)
+    assert split_message(head) == ({"server": "old"}, b"")
+
+
 def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
     records = [foreign_record(number, bytes(range(256)) * number) for number in range(6)]
     whole = b"".join(records)
@@ -77,8 +92,14 @@ def test_every_record_becomes_a_member_at_its_indexed_offset(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "damage",
-    [gzip.compress(foreign_record(2, b"cut off")[:-8]), gzip.compress(b"junk"), gzip.compress(b"x" * 99)[:-9], b"junk"],
-    ids=["short block", "no record", "short member", "no member"],
+    [
+        gzip.compress(foreign_record(2, b"cut off")[:-8]),
+        gzip.compress(b"WARC/1.0\r\nContent-Length: 999999999999999999\r\n\r\nshort"),
+        gzip.compress(b"junk"),
+        gzip.compress(b"x" * 99)[:-9],
+        b"junk",
+    ],
+    ids=["short block", "huge length", "no record", "short member", "no member"],
 )
 def test_a_damaged_archive_fails_or_is_salvaged(tmp_path, damage):
     source, target = tmp_path / "crawl.warc.gz", tmp_path / "out"
@@ -86,7 +107,7 @@ def test_a_damaged_archive_fails_or_is_salvaged(tmp_path, damage):
     target.mkdir()
     with pytest.raises(DamagedArchive, match="after 1 records"):
         normalise(source.as_uri(), target.as_uri(), level=1, salvage=False)
-    assert list(target.glob("*.warc.gz*")) == []
+    assert list(target.iterdir()) == []
     first, again = (normalise(source.as_uri(), target.as_uri(), level=1, salvage=True) for _ in range(2))
     assert first == again and first["n_records"] == 1 and first["damage"]
     assert len(list(target.glob("*.warc.gz*"))) == 2
