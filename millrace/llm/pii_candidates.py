@@ -52,7 +52,7 @@ _SPELT = r" ?[\[({{](?i:{})[\])}}] ?"
 GENERATORS = (
     Generator("email", "@", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", True),
     Generator("ip", digits, r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", True),
-    Generator("card", digits, r"[0-9](?:[ -]?[0-9])++", True),
+    Generator("card", digits, r"[0-9](?:[ -]?[0-9]){11,}+", True),
     Generator("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", True),
     Generator(
         "email",
@@ -92,8 +92,12 @@ def _matches(text: Column, generator: Column) -> Column:
         steps = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
         return F.transform(running(steps, operator.add), describe)
 
-    values, gaps = F.regexp_extract_all(text, generator["pattern"], 0), F.split(text, generator["pattern"])
-    return let(F.struct(values.alias("values"), gaps.alias("gaps")), place)
+    def with_gaps(values: Column) -> Column:
+        # Most patterns match nowhere, and then the text is searched only once.
+        gaps = F.when(F.size(values) > 0, F.split(text, generator["pattern"]))
+        return F.struct(values.alias("values"), gaps.alias("gaps"))
+
+    return let(let(F.regexp_extract_all(text, generator["pattern"], 0), with_gaps), place)
 
 
 def candidates(text: Column) -> Column:
@@ -109,8 +113,8 @@ def candidates(text: Column) -> Column:
     return let(F.filter(clues, lambda clue: text.contains(clue)), generate)
 
 
-def _count(value: Column, pattern: str) -> Column:
-    return F.regexp_count(value, F.lit(pattern))
+def _count(value: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(value, f"[^{characters}]+", ""))
 
 
 def _passes_luhn(value: Column) -> Column:
@@ -134,8 +138,8 @@ def is_well_formed(candidate: Column) -> Column:
     dotted = F.forall(F.split(value, r"\."), lambda part: part.try_cast("double") <= 255)
     checks = {
         "ip": F.when(value.contains(":"), value.contains("::") | (_count(value, ":") == 7)).otherwise(dotted),
-        "card": _count(value, "[0-9]").between(12, 19) & _passes_luhn(value),
-        "phone": _count(value, "[0-9]").between(9, 15),
+        "card": _count(value, "0-9").between(12, 19) & _passes_luhn(value),
+        "phone": _count(value, "0-9").between(9, 15),
         "ssn": ~value.rlike(r"^(?:000|666|9)|^[0-9]{3}\D?00|0000$"),
         "iban": _passes_mod_97(value),
         "secret": value.rlike(f"^(?:{_SECRET_PREFIX})"),
@@ -154,7 +158,8 @@ def features(candidate: Column) -> Column:
     of_format = [
         is_well_formed(candidate),
         F.length(value),
-        *[_count(value, pattern) for pattern in ("[0-9]", "[0-9]+", "[a-z]", "[A-Z]", " ", "-", r"\.")],
+        *[_count(value, characters) for characters in ("0-9", "a-z", "A-Z", " ", "-", ".")],
+        F.regexp_count(value, F.lit("[0-9]+")),
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
         F.length(F.regexp_extract(F.reverse(value), "[0-9]+", 0)),
         F.size(F.array_distinct(F.split(value, ""))),
