@@ -2,6 +2,7 @@
 
 import heapq
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
@@ -9,6 +10,7 @@ from millrace.llm.batches import offsets_of
 
 # A word needs a round per merge, so rounds are quadratic in its length. Longer ones, which are rare, use a heap.
 LONGEST_ROUND_WORD = 512
+_KNOWN_PAIRS = 2**16
 _PLACE_BITS = 32
 _NO_RANK = 2**30
 _GONE = -1
@@ -70,33 +72,39 @@ def _merge_in_rounds(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable
     return final
 
 
-def _merge_long_word(word: np.ndarray, table: MergeTable) -> list[int]:
-    """The same for a single word, in n log n steps."""
-    symbols, end = word.tolist(), len(word)
-    before, after = list(range(-1, end)), list(range(1, end + 1))
-    known: dict[tuple[int, int], tuple[int, int]] = {}
-    queue: list[tuple[int, int, tuple[int, int]]] = []
+def _merge_long_word(word: np.ndarray, table: MergeTable) -> np.ndarray:
+    """The same for a single word, in n log n steps.
+
+    A pair waits as one number of rank and place, and is passed over if its place has another rank by then. The pairs
+    of the unmerged word are sorted once, so the heap holds only those that merges bring about.
+    """
+    word, end = word.astype(np.int64), len(word)
+    first_entries = np.append(table.find(word[:-1], word[1:]), table.no_merge)
+    in_order = np.sort(table.ranks[first_entries] << _PLACE_BITS | np.arange(end))
+    symbols, entries, ranks, results = map(memoryview, (word, first_entries, table.ranks, table.results))
+    before, after = memoryview(np.arange(-1, end)), memoryview(np.arange(1, end + 1))
+    find, no_merge = lru_cache(_KNOWN_PAIRS)(lambda left, right: int(table.find(left, right))), table.no_merge
+    queue: list[int] = []
 
     def offer(at: int) -> None:
-        if at >= 0 and after[at] < end:
-            pair = symbols[at], symbols[after[at]]
-            if pair not in known:
-                entry = table.find(*pair)
-                known[pair] = int(table.ranks[entry]), int(table.results[entry])
-            if known[pair][0] != _NO_RANK:
-                heapq.heappush(queue, (known[pair][0], at, pair))
-
-    for at in range(end):
-        offer(at)
-    while queue:
-        _, at, pair = heapq.heappop(queue)
-        right = after[at]
-        if right < end and (symbols[at], symbols[right]) == pair:
-            symbols[at], symbols[right] = known[pair][1], _GONE
-            after[at], before[after[right]] = after[right], at
-            offer(before[at])
-            offer(at)
-    return symbols
+        entries[at] = find(symbols[at], symbols[after[at]]) if after[at] < end else no_merge
+        if entries[at] != no_merge:
+            heapq.heappush(queue, ranks[entries[at]] << _PLACE_BITS | at)
+
+    for pair in memoryview(in_order):
+        while queue and queue[0] < pair:
+            rank, at = divmod(heapq.heappop(queue), 1 << _PLACE_BITS)
+            if ranks[entries[at]] == rank:
+                right = after[at]
+                symbols[at], symbols[right], entries[right] = results[entries[at]], _GONE, no_merge
+                after[at], before[after[right]] = after[right], at
+                offer(at)
+                if at:
+                    offer(before[at])
+        if pair >> _PLACE_BITS == _NO_RANK:
+            break
+        heapq.heappush(queue, pair)
+    return word
 
 
 def merge_words(symbols: np.ndarray, lengths: np.ndarray, table: MergeTable) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,15 @@ def test_tied_ranks_merge_from_the_left(monkeypatch, longest_round_word):
     assert [word.tolist() for word in np.split(symbols, offsets[1:-1])] == [*map(one_at_a_time, words)]
 
 
+def test_a_long_word_takes_memory_in_proportion_to_its_length():
+    table, length = MergeTable.of([(0, 0, 0, 1), (1, 1, 1, 2)]), 40_001
+    tracemalloc.start()
+    symbols, _ = merge_words(np.zeros(length, np.int32), np.array([length]), table)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert symbols.tolist() == [2] * 10_000 + [0] and peak < 100 * length
+
+
 def test_odd_and_very_long_rows_round_trip_like_the_library(spark, model, library):
     rows = [*enumerate([None, *ODD_TEXTS, *LONG_TEXTS]), (None, "twice"), (None, "twice")]
     expected = [(doc_id, ids := library.encode(text or ""), library.decode(ids), "mine") for doc_id, text in rows]
