@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Working arrays take some tens of bytes for each byte of a slice. A longer text is a slice of its own.
 SLICE_BYTES = 2**21
+# Code that can stop in the middle of a text goes through a slice in windows of this size. Most slices are one window.
+WINDOW_BYTES = 2 * SLICE_BYTES
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -26,6 +28,11 @@ def bounded_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice
     return (slice(start, stop) for start, stop in pairwise([*starts, len(values)]))
 
 
+def byte_windows(n_bytes: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of each of the windows that cover so many bytes."""
+    return pairwise([*range(0, n_bytes, WINDOW_BYTES), n_bytes])
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts without nulls, end to end, and the offsets of the texts in them."""
     texts = texts.cast(pa.large_binary())

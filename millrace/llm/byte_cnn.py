@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from millrace.llm.batches import flat_bytes, offsets_of
+from millrace.llm.batches import byte_windows, flat_bytes, offsets_of
 
 EMBEDDING_SIZE = 6
 FILTER_BYTES = 6
@@ -67,9 +67,12 @@ def _echoes(data: np.ndarray, byte_offsets: np.ndarray) -> np.ndarray:
     opens_text = np.zeros(len(data) + 1, bool)
     opens_text[byte_offsets] = True
     starts = np.flatnonzero(opens_text | np.append(True, data <= ord(" ")))
-    lengths = np.diff(starts)
-    distances = np.repeat(np.roll(lengths, 1) * ~opens_text[starts[:-1]], lengths)
-    return (distances > 0) & (data == data[np.arange(len(data)) - distances])
+    previous_lengths, echoes = np.roll(np.diff(starts), 1) * ~opens_text[starts[:-1]], np.empty(len(data), bool)
+    for start, stop in byte_windows(len(data)):
+        first, end = np.searchsorted(starts, start, "right") - 1, np.searchsorted(starts, stop)
+        distances = np.repeat(previous_lengths[first:end], np.diff(starts[first : end + 1].clip(start, stop)))
+        echoes[start:stop] = (distances > 0) & (data[start:stop] == data[np.arange(start, stop) - distances])
+    return echoes
 
 
 def _symbol_table(network: ByteCnn) -> np.ndarray:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from millrace.llm.batches import flat_bytes
+from millrace.llm.batches import byte_windows, flat_bytes
 
 MAX_ORDER = 7
 # The 256 bytes and one symbol that is never coded, so that the last escape always has somewhere to go.
@@ -23,16 +23,22 @@ _START = 0xFF
 _BYTE = np.uint64(8)
 
 
-def grams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte packed with the ``order`` bytes before it, and the offsets of the texts among them."""
+def grams_of(texts: pa.Array, order: int, start: int = 0, stop: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte packed with the ``order`` bytes before it, and the offsets of the texts among them.
+
+    ``start`` and ``stop`` pick a window of the texts' bytes, laid end to end.
+    """
     data, offsets = flat_bytes(texts)
+    lead = min(start, order)
+    data = data[start - lead : stop]
+    offsets = (offsets - start + lead).clip(0, len(data))
     grams = data.astype(np.uint64)
     for back in range(1, order + 1):
         earlier = np.roll(data, back)
         too_early = (offsets[:-1, None] + np.arange(back)).ravel()
         earlier[too_early[too_early < len(data)]] = _START
         grams |= earlier.astype(np.uint64) << np.uint64(8 * back)
-    return grams, offsets
+    return grams[lead:], (offsets - lead).clip(0)
 
 
 def _last_bytes(grams: np.ndarray, count: int) -> np.ndarray:
@@ -99,11 +105,15 @@ class ContextTree:
 
 
 def text_code_lengths(trees: list[ContextTree], texts: pa.Array) -> np.ndarray:
-    """The bits of each whole text (rows) under each tree (columns). Each distinct gram descends a tree once."""
-    grams, offsets = grams_of(texts, len(trees[0].depths) - 1)
-    coded = pa.array(grams).dictionary_encode()
-    distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
-    bits, has_bytes = np.zeros((len(texts), len(trees))), np.diff(offsets) > 0
-    for column, tree in enumerate(trees):
-        bits[has_bytes, column] = np.add.reduceat(tree.code_lengths(distinct)[which], offsets[:-1][has_bytes])
+    """The bits of each whole text (rows) under each tree (columns).
+
+    They are summed window by window, and each distinct gram of a window descends a tree once.
+    """
+    bits = np.zeros((len(texts), len(trees)))
+    for start, stop in byte_windows(len(flat_bytes(texts)[0])):
+        grams, offsets = grams_of(texts, len(trees[0].depths) - 1, start, stop)
+        coded, has_bytes = pa.array(grams).dictionary_encode(), np.diff(offsets) > 0
+        distinct, which = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+        for column, tree in enumerate(trees):
+            bits[has_bytes, column] += np.add.reduceat(tree.code_lengths(distinct)[which], offsets[:-1][has_bytes])
     return bits

@@ -50,7 +50,9 @@ def tree_of(training: list[str], order: int) -> ContextTree:
 
 
 @pytest.mark.parametrize("order", [0, 1, 4, 7])
-def test_code_lengths_equal_those_of_a_plain_coder(order):
+@pytest.mark.parametrize("window_bytes", [3, 50, 2**22])
+def test_code_lengths_equal_those_of_a_plain_coder(monkeypatch, order, window_bytes):
+    monkeypatch.setattr("millrace.llm.batches.WINDOW_BYTES", window_bytes)
     training = [speech("ka", 40, 1), "", "x", speech("ру", 9, 2)]
     texts = ["", "k", "\0😀?", speech("ka", 30, 3), "", speech("ak", 30, 4), speech("ру", 5, 5), ""]
     bits = text_code_lengths([tree_of(training, order)], pa.array(texts))[:, 0]

@@ -42,7 +42,9 @@ def test_the_chunks_hold_every_window_of_a_text(length):
     assert set().union(*map(windows, map(bytes, own))) == windows(text.encode())
 
 
-def test_only_bytes_that_repeat_the_word_before_are_echoes():
+@pytest.mark.parametrize("window_bytes", [1, 2, 3, 7, 2**22])
+def test_only_bytes_that_repeat_the_word_before_are_echoes(monkeypatch, window_bytes):
+    monkeypatch.setattr("millrace.llm.batches.WINDOW_BYTES", window_bytes)
     chunks, _ = byte_cnn.cut_chunks(pa.array(["ab ", "ab ab ax"]))
     assert (chunks[:, :8] >= byte_cnn.ECHO).astype(int).tolist() == [[0] * 8, [0, 0, 0, 1, 1, 1, 1, 0]]
 
