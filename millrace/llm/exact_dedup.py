@@ -95,7 +95,8 @@ def find_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES, buckets: int =
 
     Texts are equal when they are identical after lower-casing A to Z; the digest is that of the folded text. A null
     text equals an empty one. Exactly one row of each group is kept, that with the largest ``doc_id``, also when that
-    row repeats. A null id is the smallest. Other columns are ignored, and an empty table gives no rows.
+    row repeats. A null id is the smallest. Texts of any length are compared whole, with one more level for each
+    doubling of the longest. Other columns are ignored, and an empty table gives no rows.
     """
     levels = _levels(docs, block_bytes, buckets)
     rows = levels[0].where(F.col("place") == 0).select("row_key", "text_sha256")

@@ -132,7 +132,8 @@ def jaccard_join(
 
     The threshold is taken as the decimal fraction it is written as, and a pair exactly on it is linked. A null text is
     empty, and a text without words has no shingles and no link. Repeated rows are linked to each other, and a null id
-    counts as larger than any other. Other columns are left alone, and an empty table gives empty results.
+    counts as larger than any other. All shingles of a text count, however long it is. Other columns are left alone,
+    and an empty table gives empty results.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")

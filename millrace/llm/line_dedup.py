@@ -64,7 +64,8 @@ def remove_boilerplate(
     one site repeats a line does not matter, and a null site is not counted, though its rows are cleaned too. A text
     that is itself copied to that many sites becomes empty, so remove copies first to keep one.
 
-    Every row comes back, repeated rows as often as they came, with its other columns. A null text stays null, and an
+    Every row comes back, repeated rows as often as they came, also without an id, and with its other columns but for
+    one named like the added one. Lines and texts of any length count whole. A null or empty text stays as it is, and an
     empty table gives no rows.
     """
     if min_sites < 1:

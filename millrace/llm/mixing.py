@@ -146,7 +146,8 @@ def plan_mix(docs: DataFrame, weighting: Weighting, share: float = 1.0, max_epoc
     order or partitioning.
 
     Null is a source like any other. A null text has no words, and a source without words gives none. Null ids are
-    allowed, and repeated rows count separately. An empty table gives an empty mix.
+    allowed, and repeated rows count separately. A text that is longer than its source's whole target is cut like any
+    other. Further columns pass through, whatever their names, and an empty table gives an empty mix.
     """
     if share < 0 or max_epochs < 0:
         raise ValueError("share and max_epochs cannot be negative")

@@ -166,7 +166,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequ
     Stop words count in lower case and capitalised.
 
     Every row is judged on its own, so repeated rows agree. A null text is empty: its counts and ratios are 0, and it
-    fails for having too few words. Other columns pass through, unless they have the name of an added one.
+    fails for having too few words. No default rule limits the length, and a measure exactly on a threshold passes.
+    Other columns pass through, unless they have the name of an added one, and an empty table stays empty.
     """
     return with_fields(docs, compile_rules(whole_text(), rules, stop_words))
 
