@@ -1,7 +1,8 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes a session, what the stage before it kept, and the folder of tables. All but the last return the
-columns of ``documents``.
+columns of ``documents``, extra ones included whatever their names. Every stage reads texts whole, however long, and
+gives no rows for an empty table. Nulls in columns that a stage does not mention pass through.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,29 +20,48 @@ from millrace.sources.tables import table_path
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule.
+
+    Null and empty texts have too few words and go. Repeated rows stay or go together, and a measure exactly on a
+    threshold passes.
+    """
     return drop_rejected(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of each group of equal texts."""
+    """Keep the document with the largest id of each group of equal texts.
+
+    Null and empty texts are one group. A null id is the smallest, and of repeated rows one stays.
+    """
     return drop_copies(spread(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the document with the smallest id of each group linked by a similarity of 0.8 on five-word shingles.
+
+    A pair at exactly 0.8 is linked. A null id is the largest, and of repeated rows one stays. Texts without words,
+    null ones too, are similar to nothing and all stay.
+    """
     return jaccard_join(spread(docs)).representatives()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the standard mix asks, under its own id. One per source may be cut short."""
+    """Take each document as often as the standard mix asks, under its own id. One per source may be cut short.
+
+    ``n_chars`` is counted anew. Null is a source of its own, repeated rows count separately, and texts without words,
+    null ones too, are not taken.
+    """
     mixed = standard_mix(spread(docs)).documents()
     recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return mixed.withColumns(recounted)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ``ids`` of each document, and whether decoding them gives its text back."""
+    """The SentencePiece ``ids`` of each document, and whether decoding them gives its text back.
+
+    Every row gives one, repeated or not. A null text is empty and has no ids. Of the input's columns only ``doc_id``
+    and ``source`` stay.
+    """
     return encode_and_decode(spread(docs), read_model()).select(
         "doc_id",
         "source",
