@@ -3,7 +3,8 @@
 Each page learns the smallest id that reaches it and the smallest id that it reaches. Pages of one group agree on both,
 so every link between pages that disagree is cut, and a page for which the two are the same has found its group's
 leader. What is left is split again. Ids are random, so the pieces shrink quickly, as in quicksort (Fleischer,
-Hendrickson and Pinar, "On Identifying Strongly Connected Components in Parallel", 2000).
+Hendrickson and Pinar, "On Identifying Strongly Connected Components in Parallel", 2000). Before each split, the pages
+that no link enters or none leaves are trimmed away, which is far cheaper and disposes of most that is left.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from millrace.plans.skew import LOOKUP_SLICE, HotKeys
 from millrace.session import moved_to
 
 _NODE = ["forwards", "id"]
+# Trimming goes on while a pass removes this share of the links. A long chain, which loses two a pass, is split instead.
+_WORTH_TRIMMING = 0.1
 
 
 def _smallest_ids(arcs: DataFrame, n_arcs: int) -> DataFrame:
@@ -64,17 +67,30 @@ def _at_both_ends(arcs: DataFrame, values: Lookup) -> DataFrame:
     return arcs
 
 
+def _trimmed(arcs: DataFrame) -> tuple[DataFrame, int]:
+    """The links, without many that lie on no cycle since an end of theirs is a source or a sink, and their number."""
+    n_arcs = arcs.count()
+    while n_before := n_arcs:
+        ends = arcs.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
+        pages = ends.groupBy("id").agg((F.min("end") != F.max("end")).alias("is_passable"))
+        passable = _at_both_ends(arcs, Lookup.of(pages.where("is_passable")))
+        arcs = checkpoint_as_table(passable.select("src", "dst"), "arcs")
+        if (n_arcs := arcs.count()) > (1 - _WORTH_TRIMMING) * n_before:
+            break
+    return arcs, n_arcs
+
+
 def _leaders(arcs: DataFrame) -> DataFrame:
     """``id`` and the smallest id of its group as ``leader``, for at least the pages in groups of two or more."""
     leaders = arcs.limit(0).toDF("id", "leader")
-    arcs = arcs.where(F.col("src") != F.col("dst"))
-    while n_arcs := arcs.count():
+    arcs, n_arcs = _trimmed(arcs.where(F.col("src") != F.col("dst")))
+    while n_arcs:
         marks = Lookup.of(_smallest_ids(arcs, n_arcs))
         settled = marks.rows.where(F.col("marks")[0] == F.col("marks")[1])
         leaders = leaders.union(settled.select("id", F.col("marks")[0]))
         own = F.col("src_value")
         undecided = _at_both_ends(arcs, marks).where((own == F.col("dst_value")) & (own[0] != own[1]))
-        arcs = checkpoint_as_table(undecided.select("src", "dst"), "arcs")
+        arcs, n_arcs = _trimmed(checkpoint_as_table(undecided.select("src", "dst"), "arcs"))
     return leaders
 
 

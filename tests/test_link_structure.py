@@ -52,6 +52,12 @@ def test_groups_and_traps_equal_those_from_following_every_path(spark):
     assert_same_rows(rank_traps(frame(spark, links, LINKS)), expected)
 
 
+def test_a_tree_is_trimmed_away_without_spreading_any_label(spark, monkeypatch):
+    monkeypatch.delattr("millrace.operators.strong_components._smallest_ids")
+    links = [(f"p{n // 3}", f"p{n}") for n in range(1, 27)] + [("p26", "p26")]
+    assert_same_rows(rank_traps(frame(spark, links, LINKS)), [(f"p{n}", f"p{n}", 1, n == 26) for n in range(27)])
+
+
 def test_the_jobs_write_a_line_per_page(spark, tmp_path, output):
     edges = write_file(tmp_path / "edges", ["a\tb", "b\tc", "c\ta", "short"])
     assert graphs.count_triangles(spark, edges, output) == {"pages": 3, "short_lines": 1}
