@@ -5,25 +5,36 @@ so every link between pages that disagree is cut, and a page for which the two a
 leader. What is left is split again. Ids are random, so the pieces shrink quickly, as in quicksort (Fleischer,
 Hendrickson and Pinar, "On Identifying Strongly Connected Components in Parallel", 2000). Before each split, the pages
 that no link enters or none leaves are trimmed away, which is far cheaper and disposes of most that is left.
+
+A page passes its label on again whenever it learns a smaller one. So the best linked page counts as the smallest of all
+and its label goes first, which crosses most links just once (Slota, Rajamanickam and Madduri, IPDPS 2014).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.links import numbered_graph
 from millrace.plans.checkpoints import checkpoint, checkpoint_as_table, observed
-from millrace.plans.iteration import fixed_layout
+from millrace.plans.iteration import PartitionedTable, fixed_layout
 from millrace.plans.joins import Lookup, lookup_join
 from millrace.plans.skew import LOOKUP_SLICE, HotKeys
 from millrace.session import moved_to
 
 _NODE = ["forwards", "id"]
-# Trimming goes on while a pass removes this share of the links. A long chain, which loses two a pass, is split instead.
+# Trimming goes on while sources and sinks hold this share of the links. A long chain has just two and is split instead.
 _WORTH_TRIMMING = 0.1
+# The share where the pages are too many to broadcast. A pass then shuffles the links twice, as much as a split does.
+_WORTH_SHUFFLING = 0.5
+# The most rounds in which the first label spreads alone. It advances one link in each, too slowly for a long path.
+_HEAD_START = 10
+
 
+def _is_passable() -> Column:
+    return (F.col("out_degree") > 0) & (F.col("in_degree") > 0)
 
-def _smallest_ids(arcs: DataFrame, n_arcs: int) -> DataFrame:
-    """Each ``id`` with its ``marks``: the smallest id that reaches it, and the smallest that it reaches.
+
+def _smallest_ids(arcs: DataFrame, degrees: DataFrame) -> DataFrame:
+    """Each passable ``id`` with its ``marks``: the smallest id that reaches it, and the smallest that it reaches.
 
     Both directions spread in the same rounds. Besides passing its label along its links, a page takes the label of the
     page that its own label names, so a path of n links is crossed in about log n rounds.
@@ -31,25 +42,55 @@ def _smallest_ids(arcs: DataFrame, n_arcs: int) -> DataFrame:
     ways = [(True, "src", "dst"), (False, "dst", "src")]
     both_ways = [F.struct(F.lit(way), F.col(one).alias("id"), F.col(other).alias("target")) for way, one, other in ways]
     steps = arcs.select(F.inline(F.array(*both_ways)).alias(*_NODE, "target"))
-    nodes = steps.select("forwards", F.explode(F.array("id", "target")).alias("id")).distinct()
+    nodes = degrees.withColumn("forwards", F.explode(F.lit([True, False])))
+    nodes = nodes.withColumn("steps", F.when(F.col("forwards"), F.col("out_degree")).otherwise(F.col("in_degree")))
+    best_linked = F.max(F.struct(F.col("out_degree").cast("double") * F.col("in_degree"), "id"))["id"]
+    n_arcs, hub, first_label = degrees.agg(F.sum("out_degree"), best_linked, F.min("id") - 1).first()
+    label = F.when(F.col("id") == hub, first_label).otherwise(F.col("id")).alias("label")
     with fixed_layout(arcs.sparkSession, 2 * n_arcs) as hold:
-        held = hold(steps, HotKeys.find(steps, _NODE, LOOKUP_SLICE))
-        labels = nodes.withColumn("label", F.col("id"))
-        offers = held.rows.select("forwards", "target", "id")
+        held = hold(steps, HotKeys.among(nodes, _NODE, "steps", LOOKUP_SLICE))
+        finished, labels = _head_start(held, nodes.where(_is_passable()).select(*_NODE, label), first_label)
+        offers = _passed_on(held, labels)
         while True:
-            candidates = offers.toDF(*_NODE, "label").unionByName(labels.withColumn("old", F.col("label")), True)
-            updated, seen = observed(
-                candidates.groupBy(*_NODE).agg(F.min("label").alias("label"), F.min("old").alias("old")),
-                changes=F.count_if(has_changed := F.col("label") != F.col("old")),
-            )
-            updated = checkpoint_as_table(updated, "labels")
-            labels = updated.drop("old")
-            if not seen.get["changes"]:
+            updated, changes = _take_smallest(labels, offers)
+            labels = updated.drop("has_changed")
+            if not changes:
                 break
-            passed_on = held.join(updated.where(has_changed)).select("forwards", "target", "label")
-            offers = passed_on.union(_shortcuts(labels))
-    marks = [F.min(F.when(F.col("forwards") == way, F.col("label"))) for way, _, _ in ways]
-    return moved_to(arcs.sparkSession, labels).groupBy("id").agg(F.array(*marks).alias("marks"))
+            offers = _passed_on(held, updated.where("has_changed")).union(_shortcuts(labels))
+    named = F.when(F.col("label") == first_label, hub).otherwise(F.col("label"))
+    marks = [F.min(F.when(F.col("forwards") == way, named)) for way, _, _ in ways]
+    return moved_to(arcs.sparkSession, labels.union(finished)).groupBy("id").agg(F.array(*marks).alias("marks"))
+
+
+def _head_start(steps: PartitionedTable, labels: DataFrame, first_label: int) -> tuple[DataFrame, DataFrame]:
+    """Spread only the smallest label. Gives the nodes that have passed it on, which are finished, and all others."""
+    has_it = F.col("label") == first_label
+    finished = labels.limit(0)
+    for _ in range(_HEAD_START):
+        frontier = labels.where(has_it)
+        finished = finished.union(frontier)
+        updated, changes = _take_smallest(labels.where(~has_it), _passed_on(steps, frontier))
+        labels = updated.drop("has_changed")
+        if not changes:
+            break
+    return finished, labels
+
+
+def _passed_on(steps: PartitionedTable, labels: DataFrame) -> DataFrame:
+    """The labels at the far ends of their nodes' links, but for those that the target's own id beats."""
+    return steps.join(labels).where(F.col("label") < F.col("target")).select("forwards", "target", "label")
+
+
+def _take_smallest(labels: DataFrame, offers: DataFrame) -> tuple[DataFrame, int]:
+    """The nodes of ``labels`` with the smallest label on offer and whether it ``has_changed``, and how many have."""
+    candidates = offers.toDF(*_NODE, "label").unionByName(labels.withColumn("old", F.col("label")), True)
+    updated, seen = observed(
+        candidates.groupBy(*_NODE)
+        .agg(F.min("label").alias("label"), (F.min("label") != F.min("old")).alias("has_changed"))
+        .where(F.col("has_changed").isNotNull()),
+        changes=F.count_if("has_changed"),
+    )
+    return checkpoint_as_table(updated, "labels"), seen.get["changes"]
 
 
 def _shortcuts(labels: DataFrame) -> DataFrame:
@@ -61,36 +102,51 @@ def _shortcuts(labels: DataFrame) -> DataFrame:
 
 
 def _at_both_ends(arcs: DataFrame, values: Lookup) -> DataFrame:
-    """Add ``src_value`` and ``dst_value`` from a table of id and value."""
+    """Add ``src_value`` and ``dst_value`` from a table of id and value.
+
+    The hubs of both ends are counted in the saved ``arcs``, so nothing has to be saved between the two joins.
+    """
+    joined = arcs
     for end in ("src", "dst"):
-        arcs = values.renamed(end, f"{end}_value").join_to(arcs, [end])
-    return arcs
-
-
-def _trimmed(arcs: DataFrame) -> tuple[DataFrame, int]:
-    """The links, without many that lie on no cycle since an end of theirs is a source or a sink, and their number."""
-    n_arcs = arcs.count()
-    while n_before := n_arcs:
-        ends = arcs.select(F.posexplode(F.array("src", "dst")).alias("end", "id"))
-        pages = ends.groupBy("id").agg((F.min("end") != F.max("end")).alias("is_passable"))
-        passable = _at_both_ends(arcs, Lookup.of(pages.where("is_passable")))
-        arcs = checkpoint_as_table(passable.select("src", "dst"), "arcs")
-        if (n_arcs := arcs.count()) > (1 - _WORTH_TRIMMING) * n_before:
-            break
-    return arcs, n_arcs
+        at_end = values.renamed(end, f"{end}_value")
+        if at_end.is_small:
+            joined = at_end.join_to(joined, [end])
+        else:
+            hubs = HotKeys.find(arcs, [end], LOOKUP_SLICE)
+            joined = hubs.join(joined, at_end.rows)
+    return joined
+
+
+def _trimmed(arcs: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The links, without many that lie on no cycle since an end of theirs is a source or a sink, and the degrees.
+
+    None if no link is left.
+    """
+    while n_arcs := arcs.count():
+        ends, leaves = arcs.select(F.posexplode(F.array("src", "dst")).alias("end", "id")), F.col("end") == 0
+        degrees, seen = observed(
+            ends.groupBy("id").agg(F.count_if(leaves).alias("out_degree"), F.count_if(~leaves).alias("in_degree")),
+            loose_ends=F.sum(F.when(_is_passable(), 0).otherwise(F.col("out_degree") + F.col("in_degree"))),
+        )
+        degrees = checkpoint_as_table(degrees, "degrees")
+        passable = Lookup.of(degrees.where(_is_passable()).select("id", "out_degree"))
+        if seen.get["loose_ends"] < (_WORTH_TRIMMING if passable.is_small else _WORTH_SHUFFLING) * n_arcs:
+            return arcs, degrees
+        arcs = checkpoint_as_table(_at_both_ends(arcs, passable).select("src", "dst"), "arcs")
+    return None
 
 
 def _leaders(arcs: DataFrame) -> DataFrame:
-    """``id`` and the smallest id of its group as ``leader``, for at least the pages in groups of two or more."""
+    """``id`` and the ``leader`` that stands for its group, for at least the pages in groups of two or more."""
     leaders = arcs.limit(0).toDF("id", "leader")
-    arcs, n_arcs = _trimmed(arcs.where(F.col("src") != F.col("dst")))
-    while n_arcs:
-        marks = Lookup.of(_smallest_ids(arcs, n_arcs))
-        settled = marks.rows.where(F.col("marks")[0] == F.col("marks")[1])
-        leaders = leaders.union(settled.select("id", F.col("marks")[0]))
-        own = F.col("src_value")
-        undecided = _at_both_ends(arcs, marks).where((own == F.col("dst_value")) & (own[0] != own[1]))
-        arcs, n_arcs = _trimmed(checkpoint_as_table(undecided.select("src", "dst"), "arcs"))
+    arcs = arcs.where(F.col("src") != F.col("dst"))
+    while graph := _trimmed(arcs):
+        arcs, degrees = graph
+        marks = checkpoint_as_table(_smallest_ids(arcs, degrees), "marks")
+        is_settled = F.col("marks")[0] == F.col("marks")[1]
+        leaders = leaders.union(marks.where(is_settled).select("id", F.col("marks")[0]))
+        marked = _at_both_ends(arcs, Lookup.of(marks.where(~is_settled)))
+        arcs = checkpoint_as_table(marked.where(F.col("src_value") == F.col("dst_value")).select("src", "dst"), "arcs")
     return leaders
 
 
@@ -101,7 +157,7 @@ def rank_traps(links: DataFrame) -> DataFrame:
     and a page without any link is not.
     """
     pages, arcs = numbered_graph(links)
-    arcs = checkpoint_as_table(arcs.distinct(), "arcs")
+    arcs = checkpoint_as_table(arcs, "arcs")
     members = pages.join(_leaders(arcs).hint("merge"), "id", "left").withColumn("leader", F.coalesce("leader", "id"))
     members = checkpoint(members)
     traps = (

@@ -11,7 +11,7 @@ from millrace.operators.strong_components import rank_traps
 from millrace.operators.triangles import triangle_counts
 from millrace.sources.schemas import LINKS
 from tests.odd_tables import LINKS as ODD_LINKS
-from tests.support import assert_same_rows, frame, write_file, written_lines
+from tests.support import assert_same_rows, frame, saved_bytes, write_file, written_lines
 
 
 def random_links(pages: int, count: int) -> list[tuple]:
@@ -58,6 +58,22 @@ def test_a_tree_is_trimmed_away_without_spreading_any_label(spark, monkeypatch):
     assert_same_rows(rank_traps(frame(spark, links, LINKS)), [(f"p{n}", f"p{n}", 1, n == 26) for n in range(27)])
 
 
+def test_a_large_graph_is_not_saved_again_for_every_join(spark, as_if_large):
+    pages = [f"p{n}" for n in range(200)]
+    links = [(source, target) for source in pages for target in pages]
+    expected = [(page, "p0", 200, True) for page in pages]
+    saved = saved_bytes(spark, lambda: assert_same_rows(rank_traps(frame(spark, links, LINKS)), expected))
+    assert saved < 16 * len(links)
+
+
+def test_a_group_may_reach_beyond_the_head_start_of_its_hub(spark, monkeypatch):
+    monkeypatch.setattr("millrace.operators.strong_components._HEAD_START", 2)
+    links = [*pairwise("abcdefa"), *pairwise("xyxa"), *pairwise("auvu")]
+    groups = {"abcdef": False, "xy": False, "uv": True}
+    expected = [(page, group[0], len(group), is_trap) for group, is_trap in groups.items() for page in group]
+    assert_same_rows(rank_traps(frame(spark, links, LINKS)), expected)
+
+
 def test_the_jobs_write_a_line_per_page(spark, tmp_path, output):
     edges = write_file(tmp_path / "edges", ["a\tb", "b\tc", "c\ta", "short"])
     assert graphs.count_triangles(spark, edges, output) == {"pages": 3, "short_lines": 1}
