@@ -3,8 +3,13 @@
 Functions that read the texts as one take an ``order``: columns that together identify a row.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -26,6 +31,15 @@ from millrace.plans.checkpoints import checkpoint_and_measure
 from millrace.plans.joins import Lookup
 from millrace.plans.ranking import Order, number_rows
 from millrace.plans.scans import checkpoint_with_span, items_after, position_span, scan, sum_before
+from millrace.session import input_bytes, shuffle_partitions
+
+# Arrow batches that a task counts at once: a million n-grams at Spark's default batch size.
+_BATCHES_AT_ONCE = 100
+# A bucket is added up at once. It stands for this much input, which holds about a million different n-grams.
+_INPUT_BYTES_PER_BUCKET = 2 << 20
+# Buckets fall to tasks by hash, so it takes a few for each to load them evenly.
+_FEWEST_BUCKETS_PER_TASK = 4
+_MOST_BUCKETS_PER_TASK = 16
 
 
 def word_windows(texts: DataFrame, column: str, n: int) -> DataFrame:
@@ -90,9 +104,64 @@ def ngram_sequence(texts: DataFrame, column: str, order: Sequence[str], n: int =
     )
 
 
+def _packed_counts(occurrences: DataFrame, buckets: int) -> DataFrame:
+    """For every chunk of occurrences, a packet per ``bucket`` with the ``n`` and ``cnt`` of its n-grams.
+
+    The n-grams are the lines of a compressed ``text`` of ``size`` bytes. Those of two and three words, of four and five
+    and so on lie side by side there if they begin alike, so that their common words are stored once.
+    """
+    batches_at_once = _BATCHES_AT_ONCE
+
+    # An inner function travels to the executors as a whole, so they do not need this package.
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, batches_at_once)):
+            groups = pa.Table.from_batches(chunk).group_by(["stem", "n", "ngram"], use_threads=False)
+            counts = groups.aggregate([([], "count_all")])
+            counts = counts.take(np.argsort(counts["stem"].to_numpy()))
+            stem, n, ngram, cnt = (counts[name].combine_chunks() for name in ("stem", "n", "ngram", "count_all"))
+            bucket = ((stem.to_numpy().astype(np.int64) + 2**31) * buckets) >> 32
+            # A value that is null or has a line break of its own is packed alone.
+            alone = pc.match_substring(ngram, "\n").fill_null(True).to_numpy(zero_copy_only=False)
+            borders = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | alone[1:] | alone[:-1], True])
+            n, ngram, cnt = (pa.ListArray.from_arrays(borders, items) for items in (n, ngram, cnt.cast(pa.int32())))
+            texts = pc.binary_join(ngram, pa.scalar("\n", ngram.type.value_type))
+            packed = [pa.compress(text.as_buffer(), "zstd", asbytes=True) if text.is_valid else None for text in texts]
+            content = {"text": pa.array(packed, pa.binary()), "size": pc.binary_length(texts).cast(pa.int64())}
+            yield pa.record_batch({"bucket": bucket[borders[:-1]], "n": n, "cnt": cnt, **content})
+
+    stem = F.hash(F.expr("substring_index(ngram, ' ', greatest(n - n % 2, 1))")).alias("stem")
+    keyed = occurrences.select(stem, F.col("n").cast("int"), "ngram")
+    return keyed.mapInArrow(pack, "bucket bigint, n array<int>, cnt array<int>, text binary, size bigint")
+
+
+def _added_up(packets: DataFrame) -> DataFrame:
+    """``n``, ``ngram`` and ``cnt`` from the packets of each bucket."""
+
+    def unpack(text: bytes | None, size: int | None, lines: int) -> pa.Array:
+        values = [None] if text is None else pa.decompress(text, size, "zstd", asbytes=True).split(b"\n", lines - 1)
+        return pa.array(values, pa.binary()).view(pa.string())
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        texts = (column.to_pylist() for column in (bucket["text"], bucket["size"], pc.list_value_length(bucket["n"])))
+        n, cnt = (pc.list_flatten(bucket[name]) for name in ("n", "cnt"))
+        counts = pa.table({"n": n, "ngram": pa.concat_arrays(map(unpack, *texts)), "cnt": cnt})
+        sums = counts.group_by(["n", "ngram"], use_threads=False).aggregate([("cnt", "sum")])
+        # In this order the counts take less room wherever they are written.
+        return sums.sort_by("ngram").rename_columns({"cnt_sum": "cnt"})
+
+    return packets.groupBy("bucket").applyInArrow(add_up, "n int, ngram string, cnt bigint")
+
+
 def count_ngrams(occurrences: DataFrame) -> DataFrame:
-    """``n``, ``ngram`` and ``cnt`` from n-gram occurrences."""
-    return occurrences.groupBy("n", "ngram").agg(F.count("*").alias("cnt"))
+    """``n``, ``ngram`` and ``cnt`` from n-gram occurrences.
+
+    Most n-grams are rare, so a plain grouping would hold nearly all of a task's input and shuffle a row for each.
+    They are counted in bounded chunks instead and travel in packets, to as many buckets as the input's size calls for.
+    """
+    needed = math.ceil(input_bytes(occurrences) / _INPUT_BYTES_PER_BUCKET)
+    tasks = max(shuffle_partitions(occurrences.sparkSession), math.ceil(needed / _MOST_BUCKETS_PER_TASK))
+    packets = _packed_counts(occurrences, max(needed, tasks * _FEWEST_BUCKETS_PER_TASK))
+    return _added_up(packets.repartition(tasks, "bucket"))
 
 
 def ngram_counts(texts: DataFrame, column: str, order: Sequence[str], n: int = 2) -> DataFrame:

@@ -49,6 +49,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are computed from, as Spark has listed them. Checkpoints do not count."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(source.relation().sizeInBytes() for source in sources if source.nodeName() == "LogicalRelation")
+
+
 def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same executors and caches, with the settings of ``spark`` and some of its own on top."""
     side = spark.newSession()

@@ -153,3 +153,15 @@ def largest_share(result: DataFrame) -> float:
     """The share of the rows that lies in the fullest partition."""
     sizes = [size for _, size in tuples(result.groupBy(F.spark_partition_id()).count())]
     return max(sizes) / sum(sizes)
+
+
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run a DataFrame that is planned without adaptive execution, and return how much its shuffles wrote."""
+
+    def written(step) -> int:
+        metric, inputs = step.metrics().get("shuffleBytesWritten"), step.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(inputs.apply(place)) for place in range(inputs.size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())

@@ -9,7 +9,7 @@ import pytest
 from millrace.operators import film_lists, lines, ngrams
 from millrace.sources.schemas import DOCUMENTS, FILM_LISTS, NUMBERED_LINES
 from tests.odd_tables import numbered
-from tests.support import assert_same_rows, frame, plain_words
+from tests.support import assert_same_rows, frame, plain_words, shuffled_bytes
 
 TEXTS = list(enumerate(random.Random(5).choices([None, "", "42", "a", "B", "a, b", "c a b c a"], k=60)))
 
@@ -31,6 +31,26 @@ def test_ngrams_that_span_several_texts_are_counted_once(spark, tiny_cells):
     assert_same_rows(ngrams.count_ngrams(occurrences), expected)
 
 
+def test_counting_ngrams_shuffles_far_less_than_a_row_for_each(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    chance = random.Random(7)
+    # Made-up words, so that nearly every n-gram is new.
+    texts = [(number, "".join(chance.choices("abcdefghijkl  ", k=2000))) for number in range(40)]
+    occurrences = ngrams.ngrams_within_texts(frame(spark, texts, DOCUMENTS), "text", [2, 3])
+    counts, plain = ngrams.count_ngrams(occurrences), occurrences.groupBy("n", "ngram").count()
+    assert shuffled_bytes(counts) < 0.65 * shuffled_bytes(plain)
+    assert_same_rows(counts, plain)
+
+
+def test_ngram_counts_add_up_over_chunks_whatever_the_ngrams_hold(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr("millrace.operators.ngrams._BATCHES_AT_ONCE", 2)
+    kinds = [(2, "a b"), (3, "a b"), (3, "a b c"), (3, "a b \n"), (3, "a b ñ"), (1, ""), (2, None), (None, "a")]
+    occurrences = random.Random(7).choices(kinds, k=300)
+    expected = [(*kind, count) for kind, count in Counter(occurrences).items()]
+    assert_same_rows(ngrams.count_ngrams(frame(spark, occurrences, "n int, ngram string")), expected)
+
+
 def test_runs_span_cells_but_not_files(spark, tiny_cells):
     rows = numbered("one", ["a"] * 50 + ["b", "a", "", ""] + ["a"] * 9) + numbered("two", "aab", step=30)
     runs = [list(run) for _, run in groupby(rows, lambda row: (row[0], row[2]))]
