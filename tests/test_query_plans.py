@@ -1,5 +1,7 @@
 """The shape of the plans: what is read, and how often it is shuffled."""
 
+import math
+import os
 import re
 
 import pytest
@@ -7,9 +9,9 @@ import pytest
 from millrace.operators import directory, film_lists, lines
 from millrace.operators.random_walk import Ranks, random_walk
 from millrace.queries.catalog import QUERIES
-from millrace.sources.schemas import DIRECTORY_CALLS, NUMBERED_LINES
+from millrace.sources.schemas import ARTICLES, DIRECTORY_CALLS, NUMBERED_LINES
 from millrace.sources.tables import read_table
-from tests.support import assert_same_rows, executed_plan, frame, largest_share, plan_text, sample_folder
+from tests.support import assert_same_rows, executed_plan, frame, largest_share, plan_text, sample_folder, write_table
 
 
 def shuffles(plan: str) -> list[str]:
@@ -53,6 +55,17 @@ def test_an_export_line_is_split_once(spark, odd_folder):
     assert plan_text(QUERIES["clean_geo"](spark, odd_folder)).count("split(") == 1
 
 
+def test_no_task_holds_the_ngrams_of_a_fixed_share_of_the_corpus(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("millrace.operators.ngrams._INPUT_BYTES_PER_BUCKET", 10, raising=False)
+    articles = [(number, "url", "Title", "a b c") for number in range(50)]
+    size = os.path.getsize(write_table(tmp_path / "wiki_articles.parquet", articles, ARTICLES))
+    figures = QUERIES["corpus_stats"](spark, str(tmp_path))
+    plan = plan_text(figures)
+    assert not re.search(r"Keys \[\d+\]: .*ngram", plan)
+    assert re.findall(r"Arguments: hashpartitioning\(bucket#\w+, (\d+)\)", plan) == [str(math.ceil(size / 160))]
+    assert_same_rows(figures, [(n, 151 - n, 3) for n in range(1, 5)])
+
+
 def test_a_pagerank_step_shuffles_only_the_partial_sums(spark):
     with random_walk(read_table(spark, sample_folder("sf0.01"), "wiki_links"), 0.85) as walk:
         ranks = Ranks.saved(walk.step(walk.start().rows, 0.0))
