@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.costar_votes import Ballot
+from millrace.operators.costar_votes import Ballot, voting_layout
 from millrace.operators.costars import casts
 from millrace.operators.pagerank import DAMPING, ITERATIONS
 from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure
@@ -78,7 +78,7 @@ def communities(credits: DataFrame, iterations: int = 10, crowd_size: int = FAN_
     cast = graph.cast.withColumn("credits", F.lit(1))
     labels = graph.stars.select("star", F.col("star").alias("label"))
     winner = F.min(F.struct(-F.col("votes"), "label"))["label"].alias("label")
-    with fixed_layout(credits.sparkSession, graph.size) as hold:
+    with voting_layout(graph.movies, crowd_size) as hold:
         by_star = hold(cast, graph.prolific_stars())
         ballot = Ballot(cast, graph.large_casts(crowd_size), hold)
         for _ in range(iterations):

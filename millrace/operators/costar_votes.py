@@ -1,20 +1,29 @@
 """Letting every star's partners vote, without listing the pairs of a huge cast."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.costars import casts
 from millrace.plans.checkpoints import checkpoint, checkpoint_as_table
-from millrace.plans.iteration import Holder, PartitionedTable
+from millrace.plans.iteration import HELD_ROWS, Holder, PartitionedTable, fixed_layout
 from millrace.plans.joins import Lookup, lookup_join
 from millrace.plans.ranking import top_per_group
 from millrace.plans.skew import FAN_OUT_SLICE, HotKeys
+from millrace.session import moved_to
 
 
 def _totals(votes: DataFrame) -> DataFrame:
     return votes.groupBy("star", "label").agg(F.sum("votes").alias("votes"))
 
 
+def voting_layout(movies: DataFrame, crowd_size: int) -> AbstractContextManager[Holder]:
+    """A ``fixed_layout`` sized for the votes in movies with so many ``stars``, which far outnumber the credits."""
+    votes = movies.agg(F.sum(F.col("stars") * (F.least("stars", F.lit(crowd_size)) + 1))).first()[0]
+    return fixed_layout(movies.sparkSession, votes or 0, HELD_ROWS)
+
+
 class Ballot:
     """A vote in which partners back their own label, with the product of the two stars' credits as weight.
 
@@ -60,6 +69,9 @@ class Ballot:
 def top_costars(credits: DataFrame, k: int = 3, crowd_size: int = FAN_OUT_SLICE) -> DataFrame:
     """Each star's ``k`` most frequent partners, with the co-star count. The smaller name wins a tie."""
     cast = checkpoint(casts(credits))
-    ballot = Ballot(cast, HotKeys.find(cast, ["movie"], crowd_size))
-    partners = ballot.contenders(cast.withColumn("label", F.col("star")), k).toDF("star", "partner", "cnt")
-    return top_per_group(partners, ["star"], [F.desc("cnt"), "partner"], k).select("star", "pos", "partner", "cnt")
+    movies = checkpoint(cast.groupBy("movie").agg(F.count("*").alias("stars")))
+    with voting_layout(movies, crowd_size) as hold:
+        ballot = Ballot(cast, HotKeys.among(movies, ["movie"], "stars", crowd_size), hold)
+        partners = ballot.contenders(cast.withColumn("label", F.col("star")), k).toDF("star", "partner", "cnt")
+        best = checkpoint(top_per_group(partners, ["star"], [F.desc("cnt"), "partner"], k))
+    return moved_to(credits.sparkSession, best).select("star", "pos", "partner", "cnt")

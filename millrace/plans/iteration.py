@@ -14,6 +14,8 @@ from millrace.session import moved_to, shuffle_partitions, side_session
 # one task per core is enough.
 _SMALL_PARTITION_ROWS = 10_000
 _LARGE_PARTITION_ROWS = 4_000_000
+# Rows for a task that holds them all at once, to sort or to sum them: some 200 MB.
+HELD_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -38,21 +40,21 @@ class PartitionedTable:
 Holder = Callable[[DataFrame, HotKeys], PartitionedTable]
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """A fitting number of partitions for so many rows."""
+def partitions_for(spark: SparkSession, rows: int, most_rows: int = _LARGE_PARTITION_ROWS) -> int:
+    """A fitting number of partitions for so many rows, with up to ``most_rows`` in each."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _SMALL_PARTITION_ROWS))
-    return max(1, busy_cores, math.ceil(rows / _LARGE_PARTITION_ROWS))
+    return max(1, busy_cores, math.ceil(rows / most_rows))
 
 
 @contextmanager
-def fixed_layout(spark: SparkSession, rows: int) -> Iterator[Holder]:
+def fixed_layout(spark: SparkSession, rows: int, most_rows: int = _LARGE_PARTITION_ROWS) -> Iterator[Holder]:
     """A function that partitions tables alike, sized for one of so many rows, and caches them until the block ends.
 
     The tables live in a session of their own, and so does whatever is derived from them; ``spark`` is left as it is.
     That session has adaptive execution off. A checkpoint then remembers how it is partitioned, and the next iteration
     joins it without a shuffle. Spark rebuilds the cached partitions of a lost executor from their lineage.
     """
-    partitions = partitions_for(spark, rows)
+    partitions = partitions_for(spark, rows, most_rows)
     loop = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)})
     with ExitStack() as cleanup:
 

@@ -6,11 +6,12 @@ from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.operators import costar_graph, costars
 from millrace.operators.co_citations import co_citations
 from millrace.operators.components import connected_components
-from millrace.operators.costar_votes import top_costars
+from millrace.operators.costar_votes import Ballot, top_costars
 from millrace.operators.pagerank import converged_pagerank, pagerank
 from millrace.queries import graphs, graphs_sql
 from millrace.sources.schemas import CREDITS, LINKS, RATINGS
@@ -137,6 +138,22 @@ def test_communities_are_exact_in_crowds(spark):
     assert_same_rows(result, [(star, label, sizes[label]) for star, label in labels.items()])
 
 
+@pytest.mark.parametrize("operator", [costar_graph.communities, top_costars])
+def test_votes_are_summed_by_as_many_tasks_as_their_number_needs(spark, monkeypatch, operator):
+    monkeypatch.setattr("millrace.operators.costar_votes.HELD_ROWS", 200, raising=False)
+    contenders, loads = Ballot.contenders, []
+
+    def watched(*arguments):
+        totals = contenders(*arguments)
+        loads.extend(load for _, load in totals.groupBy(F.spark_partition_id()).count().collect())
+        return totals
+
+    monkeypatch.setattr(Ballot, "contenders", watched)
+    roles = [credit(f"s{star}", f"m{star // 20}") for star in range(100)]
+    assert operator(frame(spark, roles, CREDITS), 1).count() == 100
+    assert sum(loads) == 100 * 19 and max(loads) < 300
+
+
 def test_good_movie_costars_count_the_crowds_that_they_share(spark):
     roles, good = crowded_casts(), {f"m{movie}" for movie in range(1, 20)}
     shared, shared_good = partner_counts(set(roles)), partner_counts({role for role in roles if role[1] in good})
