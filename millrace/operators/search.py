@@ -11,6 +11,8 @@ from millrace.functions.text import search_terms
 from millrace.operators import scoring
 from millrace.operators.indexing import SearchIndex
 from millrace.operators.scoring import BOOSTS, HITS, best_hits
+from millrace.plans.checkpoints import checkpoint_and_measure
+from millrace.plans.iteration import HELD_ROWS, partitions_for
 from millrace.plans.joins import Lookup, lookup_join
 from millrace.plans.ranking import top_per_group
 
@@ -130,11 +132,19 @@ def match_counts(index: SearchIndex, queries: DataFrame) -> DataFrame:
 
 
 def keywords(index: SearchIndex, field: str = "abstract", k: int = 5) -> DataFrame:
-    """Each document's ``k`` most distinctive terms in a field, by ``weight``, which is tf times idf."""
+    """Each document's ``k`` most distinctive terms in a field, by ``weight``, which is tf times idf.
+
+    All postings are sorted, so their number decides on the partitions, not the far smaller size of the files.
+    """
     in_field = F.col("field_name") == field
-    rarity = scoring.with_field_figures(index.terms.where(in_field), index).select("term", scoring.idf().alias("idf"))
-    weighted = lookup_join(index.postings.where(in_field).drop("positions"), rarity, ["term"]).select(
-        "article_id", "term", (F.col("tf") * F.col("idf")).alias("weight")
+    terms, measured = checkpoint_and_measure(index.terms.where(in_field), postings=F.sum("df"))
+    partitions = partitions_for(terms.sparkSession, measured["postings"] or 0, HELD_ROWS)
+    rarity = scoring.with_field_figures(terms, index).select("term", scoring.idf().alias("idf"))
+    postings = index.postings.where(in_field).select("term", "article_id", "tf")
+    weighted = (
+        lookup_join(postings, rarity, ["term"], partitions=partitions)
+        .select("article_id", "term", (F.col("tf") * F.col("idf")).alias("weight"))
+        .repartition(partitions, "article_id")
     )
     best = top_per_group(weighted, ["article_id"], [scoring.rounded("weight").desc(), "term"], k)
     return best.select("article_id", "pos", "term", "weight")

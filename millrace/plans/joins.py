@@ -27,11 +27,16 @@ def _byte_size(value: Column, value_type: DataType) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", slice_rows: int = LOOKUP_SLICE
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    slice_rows: int = LOOKUP_SLICE,
+    partitions: int | None = None,
 ) -> DataFrame:
     """A shuffle join, inner or any left kind, that spreads the hot keys of ``rows`` over many tasks."""
     rows = rereadable(rows)
-    return HotKeys.find(rows, keys, slice_rows).join(rows, other, how)
+    return HotKeys.find(rows, keys, slice_rows).join(rows, other, how, partitions)
 
 
 def with_group_aggregates(
@@ -69,23 +74,27 @@ class Lookup:
         """The same table under other column names."""
         return Lookup(self.rows.toDF(*columns), self.is_small)
 
-    def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", partitions: int | None = None
+    ) -> DataFrame:
         """Join ``rows``, however skewed, to the table; inner or any left kind.
 
         A small table is broadcast and ``rows`` stay where they are. For a large one the join is salted.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), list(keys), how)
-        return salted_join(rows, self.rows, keys, how)
+        return salted_join(rows, self.rows, keys, how, partitions=partitions)
 
     def join_to_even(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Like ``join_to`` for rows in which no key can be hot, so that they need not be counted first."""
         return rows.join(self.rows.hint("broadcast" if self.is_small else "merge"), list(keys), how)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", partitions: int | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``Lookup`` that is needed only once."""
-    return Lookup.of(lookup).join_to(rows, keys, how)
+    return Lookup.of(lookup).join_to(rows, keys, how, partitions)
 
 
 def many_to_many_join(

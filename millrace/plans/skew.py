@@ -120,9 +120,14 @@ class HotKeys:
         """Copy each row into every slice of its key."""
         return self._sliced(rows, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
 
-    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
-        """A shuffle join, inner or any left kind, in which each slice of ``rows`` meets its own copy of ``other``."""
-        return self.scatter(rows).join(self.replicate(other).hint("merge"), self.columns, how).drop(self.slice_column)
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner", partitions: int | None = None) -> DataFrame:
+        """A shuffle join, inner or any left kind, in which each slice of ``rows`` meets its own copy of ``other``.
+
+        It runs in so many ``partitions``, or else in as many as the session chooses.
+        """
+        sides = self.scatter(rows), self.replicate(other)
+        slices, copies = (side.repartition(partitions, *self.columns) if partitions else side for side in sides)
+        return slices.join(copies.hint("merge"), self.columns, how).drop(self.slice_column)
 
     def _sliced(self, rows: DataFrame, number: Column) -> DataFrame:
         if not self:

@@ -101,3 +101,13 @@ def test_spelling_suggestions_equal_a_search_through_all_edits(spark):
     index = SearchIndex.of(build_documents(frame(spark, articles, ARTICLES)))
     queries = frame(spark, enumerate([*searched, None, ""]), SEARCH_QUERIES)
     assert_same_rows(spelling_suggestions(index, queries), expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_keywords_are_ranked_by_as_many_tasks_as_the_postings_need(spark, configure, monkeypatch, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr("millrace.operators.search.HELD_ROWS", 50, raising=False)
+    articles = [(number, f"u{number}", "Title", f"common rare{number}") for number in range(300)]
+    best = search.keywords(SearchIndex.of(build_documents(frame(spark, articles, ARTICLES))), k=1)
+    assert set(re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\),", plan_text(best))) == {"12"}
+    assert_same_rows(best.drop("weight"), [(number, 1, f"rare{number}") for number in range(300)])
