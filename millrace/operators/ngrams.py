@@ -27,7 +27,7 @@ from millrace.functions.text import (
     window_ngram,
     words,
 )
-from millrace.plans.checkpoints import checkpoint_and_measure
+from millrace.plans.checkpoints import checkpoint_and_measure, observed
 from millrace.plans.joins import Lookup
 from millrace.plans.ranking import Order, number_rows
 from millrace.plans.scans import checkpoint_with_span, items_after, position_span, scan, sum_before
@@ -77,9 +77,10 @@ def ngrams_across_texts(texts: DataFrame, column: str, order: Sequence[str], siz
     if reach == 0:
         return inside
     head, tail = first_words(column, reach).alias("head"), last_words(column, reach).alias("tail")
-    ends = _in_reading_order(texts.where(has_word(column)), order, head, tail)
+    ends, seen = observed(_in_reading_order(texts.where(has_word(column)), order, head, tail), texts=F.count("*"))
     ends, span = checkpoint_with_span(ends, "_position")
-    seams = scan(ends, "_position", [], {"following": items_after(F.col("head"), reach)}, span=span)
+    folds = {"following": items_after(F.col("head"), reach)}
+    seams = scan(ends, "_position", [], folds, span=span, row_count=seen.get["texts"])
 
     def spanning(n: int) -> Column:
         return ngrams(F.concat(last_items(F.col("tail"), n - 1), first_items(F.col("following"), n - 1)), n)
@@ -107,44 +108,52 @@ def ngram_sequence(texts: DataFrame, column: str, order: Sequence[str], n: int =
 def _packed_counts(occurrences: DataFrame, buckets: int) -> DataFrame:
     """For every chunk of occurrences, a packet per ``bucket`` with the ``n`` and ``cnt`` of its n-grams.
 
-    The n-grams are the lines of a compressed ``text`` of ``size`` bytes. Those of two and three words, of four and five
-    and so on lie side by side there if they begin alike, so that their common words are stored once.
+    The n-grams are the lines of a compressed ``text`` of ``size`` bytes. They come in runs of equal ``n`` and ``cnt``,
+    so these are stored once for each run, beside its number of ``lines``.
     """
     batches_at_once = _BATCHES_AT_ONCE
 
-    # An inner function travels to the executors as a whole, so they do not need this package.
+    # Inner functions travel to the executors as a whole, so they do not need this package.
+    def changes(numbers: pa.Array) -> np.ndarray:
+        return np.r_[True, np.diff(numbers.to_numpy(zero_copy_only=False)) != 0, True]
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, batches_at_once)):
-            groups = pa.Table.from_batches(chunk).group_by(["stem", "n", "ngram"], use_threads=False)
+            groups = pa.Table.from_batches(chunk).group_by(["bucket", "n", "ngram"], use_threads=False)
             counts = groups.aggregate([([], "count_all")])
-            counts = counts.take(np.argsort(counts["stem"].to_numpy()))
-            stem, n, ngram, cnt = (counts[name].combine_chunks() for name in ("stem", "n", "ngram", "count_all"))
-            bucket = ((stem.to_numpy().astype(np.int64) + 2**31) * buckets) >> 32
+            counts = counts.sort_by([(name, "ascending") for name in ("bucket", "n", "count_all")])
+            bucket, n, ngram, cnt = (counts[name].combine_chunks() for name in ("bucket", "n", "ngram", "count_all"))
             # A value that is null or has a line break of its own is packed alone.
             alone = pc.match_substring(ngram, "\n").fill_null(True).to_numpy(zero_copy_only=False)
-            borders = np.flatnonzero(np.r_[True, (bucket[1:] != bucket[:-1]) | alone[1:] | alone[:-1], True])
-            n, ngram, cnt = (pa.ListArray.from_arrays(borders, items) for items in (n, ngram, cnt.cast(pa.int32())))
-            texts = pc.binary_join(ngram, pa.scalar("\n", ngram.type.value_type))
+            is_border = changes(bucket) | np.r_[alone, True] | np.r_[True, alone]
+            borders, runs = np.flatnonzero(is_border), np.flatnonzero(is_border | changes(n) | changes(cnt))
+            per_run = {"n": n.take(runs[:-1]), "cnt": cnt.take(runs[:-1]), "lines": pa.array(np.diff(runs))}
+            offsets = np.searchsorted(runs, borders)
+            lists = {name: pa.ListArray.from_arrays(offsets, items.cast(pa.int32())) for name, items in per_run.items()}
+            texts = pc.binary_join(pa.ListArray.from_arrays(borders, ngram), pa.scalar("\n", ngram.type))
             packed = [pa.compress(text.as_buffer(), "zstd", asbytes=True) if text.is_valid else None for text in texts]
             content = {"text": pa.array(packed, pa.binary()), "size": pc.binary_length(texts).cast(pa.int64())}
-            yield pa.record_batch({"bucket": bucket[borders[:-1]], "n": n, "cnt": cnt, **content})
+            yield pa.record_batch({"bucket": bucket.take(borders[:-1]), **lists, **content})
 
-    stem = F.hash(F.expr("substring_index(ngram, ' ', greatest(n - n % 2, 1))")).alias("stem")
-    keyed = occurrences.select(stem, F.col("n").cast("int"), "ngram")
-    return keyed.mapInArrow(pack, "bucket bigint, n array<int>, cnt array<int>, text binary, size bigint")
+    # All words decide on the bucket. By the first ones alone, a pair like "of the" would fill one without bound.
+    keyed = occurrences.select(F.pmod(F.xxhash64("ngram"), buckets).alias("bucket"), F.col("n").cast("int"), "ngram")
+    schema = "bucket bigint, n array<int>, cnt array<int>, lines array<int>, text binary, size bigint"
+    return keyed.mapInArrow(pack, schema)
 
 
 def _added_up(packets: DataFrame) -> DataFrame:
     """``n``, ``ngram`` and ``cnt`` from the packets of each bucket."""
 
-    def unpack(text: bytes | None, size: int | None, lines: int) -> pa.Array:
-        values = [None] if text is None else pa.decompress(text, size, "zstd", asbytes=True).split(b"\n", lines - 1)
+    def unpack(text: bytes | None, size: int | None, lines: list[int]) -> pa.Array:
+        breaks = sum(lines) - 1
+        values = [None] if text is None else pa.decompress(text, size, "zstd", asbytes=True).split(b"\n", breaks)
         return pa.array(values, pa.binary()).view(pa.string())
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        texts = (column.to_pylist() for column in (bucket["text"], bucket["size"], pc.list_value_length(bucket["n"])))
-        n, cnt = (pc.list_flatten(bucket[name]) for name in ("n", "cnt"))
-        counts = pa.table({"n": n, "ngram": pa.concat_arrays(map(unpack, *texts)), "cnt": cnt})
+        texts = (bucket[name].to_pylist() for name in ("text", "size", "lines"))
+        n, cnt, lines = (pc.list_flatten(bucket[name]) for name in ("n", "cnt", "lines"))
+        run = np.repeat(np.arange(len(lines)), lines.to_numpy())
+        counts = pa.table({"n": n.take(run), "ngram": pa.concat_arrays(map(unpack, *texts)), "cnt": cnt.take(run)})
         sums = counts.group_by(["n", "ngram"], use_threads=False).aggregate([("cnt", "sum")])
         # In this order the counts take less room wherever they are written.
         return sums.sort_by("ngram").rename_columns({"cnt_sum": "cnt"})

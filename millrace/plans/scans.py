@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.arrays import first_items
 from millrace.plans.checkpoints import checkpoint_and_measure
+from millrace.plans.iteration import partitions_for
 from millrace.plans.skew import HotKeys
 
 # A cell spans 2**ROW_CELL_BITS positions of the rows, or 2**SUMMARY_CELL_BITS cells below it.
 ROW_CELL_BITS = 12
 SUMMARY_CELL_BITS = 16
+# A task sorts all its cells at once. It gets about so many rows, if their number is known.
+_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -130,19 +133,21 @@ def scan(
     groups: Sequence[str],
     *passes: Mapping[str, Fold],
     span: tuple[int, int] | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Add one column per fold, computed along ``position`` within each group.
 
     ``position`` is an integer that is never null and is unique in its group; it may have gaps.
     A pass may use the columns of earlier passes, and all passes share one shuffle of the rows.
     ``span`` is any range that covers the positions, for callers who have a cheap way to one.
+    With a ``row_count``, more rows get more tasks, whatever number the session shuffles into.
     """
     span = span or position_span(rows, position)
     if not groups:
-        return _scan_level(rows, position, [], passes, span, ROW_CELL_BITS)
+        return _scan_level(rows, position, [], passes, span, row_count, ROW_CELL_BITS)
     # As a struct, a group joins to itself even if it holds a null.
     grouped = rows.withColumn("_group", F.struct(*groups))
-    return _scan_level(grouped, position, ["_group"], passes, span, ROW_CELL_BITS).drop("_group")
+    return _scan_level(grouped, position, ["_group"], passes, span, row_count, ROW_CELL_BITS).drop("_group")
 
 
 def scan_short_groups(rows: DataFrame, position: str, groups: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
@@ -163,13 +168,14 @@ def _fold_in_cells(rows: DataFrame, position: str, cell: Sequence[str], folds: M
     return rows.withColumns({name: folded(fold) for name, fold in folds.items()})
 
 
-def _shuffled_once(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+def _shuffled_once(rows: DataFrame, cell: Sequence[str], row_count: int) -> DataFrame:
     """The rows partitioned by cell, such that all readers in one plan share that shuffle.
 
     Spark reuses only identical shuffles, and would prune each reader's to its own columns. Passing
     the columns through a generator keeps pruning and filters from reaching the shuffle.
     """
-    return rows.repartition(*cell).select(*cell, F.inline(F.array(F.struct(*rows.drop(*cell).columns))))
+    tasks = [partitions_for(rows.sparkSession, row_count, _ROWS_PER_TASK)] if row_count > _ROWS_PER_TASK else []
+    return rows.repartition(*tasks, *cell).select(*cell, F.inline(F.array(F.struct(*rows.drop(*cell).columns))))
 
 
 def _scan_level(
@@ -178,6 +184,7 @@ def _scan_level(
     groups: Sequence[str],
     passes: Sequence[Mapping[str, Fold]],
     span: tuple[int, int],
+    row_count: int,
     bits: int,
 ) -> DataFrame:
     first_cell, last_cell = (end >> bits for end in span)
@@ -185,7 +192,8 @@ def _scan_level(
     number = F.coalesce(F.shiftright(F.col(position).cast("long"), bits) - first_cell, F.lit(0))
     rows, cell, cell_span = rows.withColumn("_cell", number), ["_cell", *groups], (0, last_cell - first_cell)
     if first_cell != last_cell:
-        rows = _shuffled_once(rows, cell)
+        rows = _shuffled_once(rows, cell, row_count)
+    most_cells = row_count if groups else min(row_count, last_cell - first_cell + 1)
     for folds in passes:
         summaries = rows.groupBy(F.col("_cell").alias("_number"), *groups).agg(
             *[fold.summarise(fold.value, F.col(position)).alias(name) for name, fold in folds.items()]
@@ -194,7 +202,7 @@ def _scan_level(
         if first_cell == last_cell:
             continue
         over_cells = {name: replace(fold, value=F.col(name)) for name, fold in folds.items()}
-        scanned = _scan_level(summaries, "_number", groups, [over_cells], cell_span, SUMMARY_CELL_BITS)
+        scanned = _scan_level(summaries, "_number", groups, [over_cells], cell_span, most_cells, SUMMARY_CELL_BITS)
         beyond = scanned.select(F.col("_number").alias("_cell"), *groups, F.struct(*folds).alias("_beyond"))
         extended = {name: fold.extend(F.col(name), F.col("_beyond")[name]) for name, fold in folds.items()}
         rows = rows.join(beyond.hint("merge"), cell).withColumns(extended).drop("_beyond")

@@ -9,7 +9,7 @@ import pytest
 from millrace.operators import film_lists, lines, ngrams
 from millrace.sources.schemas import DOCUMENTS, FILM_LISTS, NUMBERED_LINES
 from tests.odd_tables import numbered
-from tests.support import assert_same_rows, frame, plain_words, shuffled_bytes
+from tests.support import assert_same_rows, frame, largest_share, plain_words, shuffled_bytes
 
 TEXTS = list(enumerate(random.Random(5).choices([None, "", "42", "a", "B", "a, b", "c a b c a"], k=60)))
 
@@ -51,6 +51,24 @@ def test_ngram_counts_add_up_over_chunks_whatever_the_ngrams_hold(spark, configu
     assert_same_rows(ngrams.count_ngrams(frame(spark, occurrences, "n int, ngram string")), expected)
 
 
+def test_ngrams_that_begin_alike_are_added_up_by_several_tasks(spark):
+    occurrences = [(3, f"of the {number}") for number in range(2000)]
+    counts = ngrams.count_ngrams(frame(spark, occurrences * 2, "n int, ngram string"))
+    assert_same_rows(counts, [(*occurrence, 2) for occurrence in occurrences])
+    assert largest_share(counts) < 0.5
+
+
+@pytest.mark.parametrize("count, gap", [(200, 1), (800, 1), (200, 9)])
+def test_a_task_gets_no_more_seams_from_more_texts(spark, monkeypatch, count, gap):
+    monkeypatch.setattr("millrace.plans.scans.ROW_CELL_BITS", 2)
+    monkeypatch.setattr("millrace.plans.scans.SUMMARY_CELL_BITS", 5)
+    monkeypatch.setattr("millrace.plans.scans._ROWS_PER_TASK", 50, raising=False)
+    texts = frame(spark, [(number * gap, "ab"[number % 2]) for number in range(count)], DOCUMENTS)
+    at_seams = ngrams.ngrams_across_texts(texts, "text", ["doc_id"], [2]).checkpoint()
+    assert_same_rows(at_seams, [(2, "b a" if number % 2 else "a b") for number in range(count - 1)])
+    assert largest_share(at_seams) * count < 100
+
+
 def test_runs_span_cells_but_not_files(spark, tiny_cells):
     rows = numbered("one", ["a"] * 50 + ["b", "a", "", ""] + ["a"] * 9) + numbered("two", "aab", step=30)
     runs = [list(run) for _, run in groupby(rows, lambda row: (row[0], row[2]))]
