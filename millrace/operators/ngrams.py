@@ -40,6 +40,11 @@ _INPUT_BYTES_PER_BUCKET = 2 << 20
 # Buckets fall to tasks by hash, so it takes a few for each to load them evenly.
 _FEWEST_BUCKETS_PER_TASK = 4
 _MOST_BUCKETS_PER_TASK = 16
+# A pair of words is common if the n-grams that begin with it could fill a twentieth of a bucket.
+_COMMON_PAIR_COUNT = 50_000
+# Common pairs are recognised in this share of all passages, so that long texts weigh by their length.
+_PROBED_SHARE = 0.01
+_PASSAGE_CHARACTERS = 1_000
 
 
 def word_windows(texts: DataFrame, column: str, n: int) -> DataFrame:
@@ -105,11 +110,41 @@ def ngram_sequence(texts: DataFrame, column: str, order: Sequence[str], n: int =
     )
 
 
-def _packed_counts(occurrences: DataFrame, buckets: int) -> DataFrame:
+def _first_pair() -> Column:
+    return F.xxhash64(F.substring_index("ngram", " ", 2)).alias("pair")
+
+
+def common_pairs(texts: DataFrame, column: str) -> Lookup:
+    """The hash of each ``pair`` of words that seems too common to keep its n-grams together in ``count_ngrams``."""
+    starts = F.sequence(F.lit(1), F.length(column) + 1, F.lit(_PASSAGE_CHARACTERS))
+    passages = (
+        texts.select(column, F.explode(starts).alias("_start"))
+        .sample(_PROBED_SHARE, seed=0)
+        .select(F.substring(column, F.col("_start"), _PASSAGE_CHARACTERS).alias(column))
+    )
+    counts = ngrams_within_texts(passages, column, [2]).groupBy(_first_pair()).count()
+    return Lookup.of(counts.where(F.col("count") > _COMMON_PAIR_COUNT * _PROBED_SHARE).select("pair"))
+
+
+def _with_bucket(occurrences: DataFrame, buckets: int, common: Lookup | None) -> DataFrame:
+    """Add a ``bucket``, chosen by the first two words where these are known not to be common, or else by all words.
+
+    By its first two words alone, a pair like "of the" would fill a bucket without bound.
+    """
+    key = F.xxhash64("ngram")
+    if common is not None and common.is_small:
+        marked = F.broadcast(common.rows.withColumn("is_common", F.lit(True)))
+        occurrences = occurrences.select("n", "ngram", _first_pair()).join(marked, "pair", "left")
+        key = F.when(F.col("is_common"), key).otherwise(F.col("pair"))
+    return occurrences.select(F.pmod(key, buckets).alias("bucket"), F.col("n").cast("int"), "ngram")
+
+
+def _packed_counts(occurrences: DataFrame) -> DataFrame:
     """For every chunk of occurrences, a packet per ``bucket`` with the ``n`` and ``cnt`` of its n-grams.
 
     The n-grams are the lines of a compressed ``text`` of ``size`` bytes. They come in runs of equal ``n`` and ``cnt``,
-    so these are stored once for each run, beside its number of ``lines``.
+    so these are stored once for each run, beside its number of ``lines``. Here ``n`` leaves out the spaces in the
+    line. That puts an n-gram and the longer ones that begin with it side by side, where they compress best.
     """
     batches_at_once = _BATCHES_AT_ONCE
 
@@ -121,7 +156,10 @@ def _packed_counts(occurrences: DataFrame, buckets: int) -> DataFrame:
         while chunk := list(islice(batches, batches_at_once)):
             groups = pa.Table.from_batches(chunk).group_by(["bucket", "n", "ngram"], use_threads=False)
             counts = groups.aggregate([([], "count_all")])
-            counts = counts.sort_by([(name, "ascending") for name in ("bucket", "n", "count_all")])
+            less_spaces = pc.subtract(counts["n"], pc.count_substring(counts["ngram"], " ").fill_null(0))
+            # Strings are compared much faster once those of a bucket lie together.
+            counts = counts.drop_columns("n").append_column("n", less_spaces).sort_by("bucket")
+            counts = counts.sort_by([(name, "ascending") for name in ("bucket", "n", "count_all", "ngram")])
             bucket, n, ngram, cnt = (counts[name].combine_chunks() for name in ("bucket", "n", "ngram", "count_all"))
             # A value that is null or has a line break of its own is packed alone.
             alone = pc.match_substring(ngram, "\n").fill_null(True).to_numpy(zero_copy_only=False)
@@ -135,10 +173,8 @@ def _packed_counts(occurrences: DataFrame, buckets: int) -> DataFrame:
             content = {"text": pa.array(packed, pa.binary()), "size": pc.binary_length(texts).cast(pa.int64())}
             yield pa.record_batch({"bucket": bucket.take(borders[:-1]), **lists, **content})
 
-    # All words decide on the bucket. By the first ones alone, a pair like "of the" would fill one without bound.
-    keyed = occurrences.select(F.pmod(F.xxhash64("ngram"), buckets).alias("bucket"), F.col("n").cast("int"), "ngram")
     schema = "bucket bigint, n array<int>, cnt array<int>, lines array<int>, text binary, size bigint"
-    return keyed.mapInArrow(pack, schema)
+    return occurrences.mapInArrow(pack, schema)
 
 
 def _added_up(packets: DataFrame) -> DataFrame:
@@ -153,7 +189,9 @@ def _added_up(packets: DataFrame) -> DataFrame:
         texts = (bucket[name].to_pylist() for name in ("text", "size", "lines"))
         n, cnt, lines = (pc.list_flatten(bucket[name]) for name in ("n", "cnt", "lines"))
         run = np.repeat(np.arange(len(lines)), lines.to_numpy())
-        counts = pa.table({"n": n.take(run), "ngram": pa.concat_arrays(map(unpack, *texts)), "cnt": cnt.take(run)})
+        ngram = pa.concat_arrays(map(unpack, *texts))
+        with_spaces = pc.add(n.take(run), pc.count_substring(ngram, " ").fill_null(0))
+        counts = pa.table({"n": with_spaces, "ngram": ngram, "cnt": cnt.take(run)})
         sums = counts.group_by(["n", "ngram"], use_threads=False).aggregate([("cnt", "sum")])
         # In this order the counts take less room wherever they are written.
         return sums.sort_by("ngram").rename_columns({"cnt_sum": "cnt"})
@@ -161,15 +199,18 @@ def _added_up(packets: DataFrame) -> DataFrame:
     return packets.groupBy("bucket").applyInArrow(add_up, "n int, ngram string, cnt bigint")
 
 
-def count_ngrams(occurrences: DataFrame) -> DataFrame:
+def count_ngrams(occurrences: DataFrame, common: Lookup | None = None) -> DataFrame:
     """``n``, ``ngram`` and ``cnt`` from n-gram occurrences.
 
     Most n-grams are rare, so a plain grouping would hold nearly all of a task's input and shuffle a row for each.
     They are counted in bounded chunks instead and travel in packets, to as many buckets as the input's size calls for.
+
+    Given the ``common_pairs`` of the texts, n-grams that begin with any other pair share a packet, which then spells
+    out that pair only once. This pays where several sizes are counted together. The counts do not depend on it.
     """
     needed = math.ceil(input_bytes(occurrences) / _INPUT_BYTES_PER_BUCKET)
     tasks = max(shuffle_partitions(occurrences.sparkSession), math.ceil(needed / _MOST_BUCKETS_PER_TASK))
-    packets = _packed_counts(occurrences, max(needed, tasks * _FEWEST_BUCKETS_PER_TASK))
+    packets = _packed_counts(_with_bucket(occurrences, max(needed, tasks * _FEWEST_BUCKETS_PER_TASK), common))
     return _added_up(packets.repartition(tasks, "bucket"))
 
 

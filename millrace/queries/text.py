@@ -119,7 +119,8 @@ def ngram_count_per_document(spark: SparkSession, folder: str) -> DataFrame:
     Use this where documents are unrelated, so that a phrase across two of them would mean nothing.
     """
     documents = spread(read_table(spark, folder, "documents"))
-    return ngrams.count_ngrams(ngrams.ngrams_within_texts(documents, "text", [2, 3]))
+    occurrences = ngrams.ngrams_within_texts(documents, "text", [2, 3])
+    return ngrams.count_ngrams(occurrences, ngrams.common_pairs(documents, "text"))
 
 
 def corpus_stats(spark: SparkSession, folder: str) -> DataFrame:

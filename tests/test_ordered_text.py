@@ -7,9 +7,11 @@ from itertools import groupby
 import pytest
 
 from millrace.operators import film_lists, lines, ngrams
+from millrace.queries.text import ngram_count_per_document
 from millrace.sources.schemas import DOCUMENTS, FILM_LISTS, NUMBERED_LINES
+from millrace.sources.tables import read_table
 from tests.odd_tables import numbered
-from tests.support import assert_same_rows, frame, largest_share, plain_words, shuffled_bytes
+from tests.support import assert_same_rows, frame, largest_share, plain_words, plan_text, shuffled_bytes, write_table
 
 TEXTS = list(enumerate(random.Random(5).choices([None, "", "42", "a", "B", "a, b", "c a b c a"], k=60)))
 
@@ -19,6 +21,11 @@ def all_ngrams(n: int) -> list[str]:
     return [" ".join(words[start : start + n]) for start in range(len(words) - n + 1)]
 
 
+def made_up_words(count: int, seed: int) -> list[str]:
+    chance = random.Random(seed)
+    return ["".join(chance.choices("abcdefghijklmnop", k=7)) for _ in range(count)]
+
+
 @pytest.mark.parametrize("n", [1, 4])
 def test_ngram_sequence_reads_through_short_and_empty_texts(spark, tiny_cells, n):
     sequence = ngrams.ngram_sequence(frame(spark, TEXTS, DOCUMENTS), "text", ["doc_id"], n)
@@ -58,6 +65,41 @@ def test_ngrams_that_begin_alike_are_added_up_by_several_tasks(spark):
     assert largest_share(counts) < 0.5
 
 
+def test_a_bigram_and_the_trigrams_that_begin_with_it_are_shuffled_together(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    for number in range(4):
+        document = (number, " ".join(made_up_words(5000, number)))
+        write_table(tmp_path / "documents.parquet" / f"{number}.parquet", [document], DOCUMENTS)
+    occurrences = ngrams.ngrams_within_texts(read_table(spark, str(tmp_path), "documents"), "text", [2, 3])
+    together, apart = ngram_count_per_document(spark, str(tmp_path)), ngrams.count_ngrams(occurrences)
+    assert shuffled_bytes(together) < 0.85 * shuffled_bytes(apart)
+    assert_same_rows(together, apart)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_pair_that_fills_one_long_text_is_added_up_by_several_tasks(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    texts = frame(spark, [(1, " of the ".join(made_up_words(150_000, 1)))], DOCUMENTS)
+    counts = ngrams.count_ngrams(ngrams.ngrams_within_texts(texts, "text", [3]), ngrams.common_pairs(texts, "text"))
+    assert ("Broadcast" in plan_text(counts)) == (broadcast_limit != "-1")
+    assert largest_share(counts.where(counts.ngram.startswith("of the "))) < 0.5
+
+
+@pytest.mark.parametrize("common_from", [0, 20, 10**6])
+def test_odd_texts_are_counted_alike_whichever_pairs_are_common(spark, monkeypatch, tmp_path, common_from):
+    monkeypatch.setattr("millrace.operators.ngrams._PROBED_SHARE", 1.0, raising=False)
+    monkeypatch.setattr("millrace.operators.ngrams._COMMON_PAIR_COUNT", common_from, raising=False)
+    texts = [*TEXTS, *TEXTS, (None, "Año\nb  c")]
+    write_table(tmp_path / "documents.parquet", texts, DOCUMENTS)
+    expected = Counter(
+        (n, " ".join(words[start : start + n]))
+        for words in (plain_words(text) for _, text in texts)
+        for n in (2, 3)
+        for start in range(len(words) - n + 1)
+    )
+    assert_same_rows(ngram_count_per_document(spark, str(tmp_path)), [(*key, cnt) for key, cnt in expected.items()])
+
+
 @pytest.mark.parametrize("count, gap", [(200, 1), (800, 1), (200, 9)])
 def test_a_task_gets_no_more_seams_from_more_texts(spark, monkeypatch, count, gap):
     monkeypatch.setattr("millrace.plans.scans.ROW_CELL_BITS", 2)
