link_triangles: shuffle short lists of page ranks instead of ids

Symptom: Counting the triangles of 0.03 GB of links wrote and read 490 MB of shuffle.
Evidence: The join that closes triangles read 269 MB, because every link carried its page's whole neighbour list as 64-bit hashes, which do not compress.
Fix: Name pages by their rank in the order of link counts. Neighbour lists become sorted sets of small numbers, so a link carries only the part of the list that can still close a triangle, and repeated links need no shuffle of their own. Ranks and lists are broadcast only when measured to be small, and hubs are still sliced.
Effect: at 1 GB of input CPU 921 -> 713 s, shuffle 8.35 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 235 -> 273 MB; at 6 GB of input CPU 4330 -> 3515 s, shuffle 53.53 -> 22.34 GB, spill 0.00 -> 0.11 GB, read 3.82 -> 3.82 GB, longest task 42 -> 21 s, peak JVM execution memory of a task 470 -> 445 MB; with hot keys, at 1 GB of input CPU 842 -> 819 s, shuffle 6.85 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 206 -> 304 MB.

@@ -1,8 +1,11 @@
 """Exact triangle counts of a link graph, with links taken in either direction.
 
-Every tie points from the page with fewer neighbours to the one with more (Suri and Vassilvitskii, "Counting Triangles
-and the Curse of the Last Reducer", WWW 2011). Among m ties no page then points to more than the root of 2m others,
+Every tie points from the page with fewer links to the one with more (Suri and Vassilvitskii, "Counting Triangles
+and the Curse of the Last Reducer", WWW 2011). Among m links no page then points to more than the root of 2m others,
 however many neighbours it has, so the list of those fits a row even for a hub.
+
+These lists are most of what is shuffled. They name each page by its rank in that order, which takes half the room of
+an id and shows which part of a list can close a triangle.
 """
 
 from pyspark.sql import DataFrame
@@ -10,38 +13,74 @@ from pyspark.sql import functions as F
 
 from millrace.functions.arrays import computed_once
 from millrace.operators.links import numbered_graph
-from millrace.plans.checkpoints import checkpoint
+from millrace.plans.checkpoints import checkpoint, checkpoint_and_measure
 from millrace.plans.joins import Lookup
+from millrace.plans.ranking import number_rows
 
+_LARGEST_INT = 2**31 - 1
 
-def triangle_counts(links: DataFrame) -> DataFrame:
-    """Each ``url`` with its distinct ``neighbours``, the ``triangles`` among them, and their share as ``clustering``.
 
-    Repeated links count once and self-links not at all.
-    """
-    pages, arcs = numbered_graph(links)
-    ends = arcs.where(F.col("src") != F.col("dst")).select(F.least("src", "dst"), F.greatest("src", "dst"))
-    ties = checkpoint(ends.toDF("id1", "id2").distinct())
-    degrees = Lookup.of(ties.select(F.explode(F.array("id1", "id2")).alias("id")).groupBy("id").count())
-    for side in "12":
-        ties = degrees.renamed(f"id{side}", f"degree{side}").join_to(ties, [f"id{side}"])
-    in_order = F.when(F.col("degree1") <= F.col("degree2"), F.array("id1", "id2")).otherwise(F.array("id2", "id1"))
-    lists = Lookup.of(ties.groupBy(in_order[0].alias("first")).agg(F.collect_list(in_order[1]).alias("after_first")))
-
-    wedges = lists.rows.where(F.size("after_first") > 1).withColumn("second", F.explode("after_first"))
+def _ranks(arcs: DataFrame) -> Lookup:
+    """The ``id`` and ``rank`` of every linked page, from the one with the fewest links upwards."""
+    ends = arcs.select(F.explode(F.array("src", "dst")).alias("id"))
+    degrees, measured = checkpoint_and_measure(ends.groupBy("id").count(), pages=F.count("*"))
+    rank = F.col("rank").cast("int" if measured["pages"] <= _LARGEST_INT else "long")
+    return Lookup.of(number_rows(degrees, ["count", "id"], name="rank").select("id", rank))
+
+
+def _higher_neighbours(arcs: DataFrame, ranks: Lookup) -> Lookup:
+    """For each rank ``first``, the distinct higher ranks that it is tied to, rising, as ``after_first``."""
+    for end in ("src", "dst"):
+        arcs = ranks.renamed(end, f"{end}_rank").join_to(arcs, [end]).drop(end)
+    higher = F.sort_array(F.collect_set(F.greatest("src_rank", "dst_rank"))).alias("after_first")
+    return Lookup.of(arcs.groupBy(F.least("src_rank", "dst_rank").alias("first")).agg(higher))
+
+
+def _neighbours(lists: Lookup) -> DataFrame:
+    """Rows that add up to the ``neighbours`` of each ``rank``."""
+    members = F.posexplode(F.concat(F.array("first"), "after_first")).alias("place", "rank")
+    own_ties = F.when(F.col("place") == 0, F.col("ties")).otherwise(1).alias("neighbours")
+    return lists.rows.select(F.size("after_first").alias("ties"), members).select("rank", own_ties)
+
+
+def _triangles(lists: Lookup) -> DataFrame:
+    """Rows that add up to the ``triangles`` of each ``rank``."""
+    # The third corner has the highest rank, so the second needs only the part of the list that follows it.
+    following = F.slice("after_first", F.col("place") + 2, F.size("after_first")).alias("following")
+    wedges = (
+        lists.rows.select("*", F.posexplode("after_first").alias("place", "second"))
+        .where(F.col("place") + 1 < F.size("after_first"))
+        .select("first", "second", following)
+    )
     closed = (
         lists.renamed("second", "after_second")
         .join_to(wedges, ["second"])
-        .withColumn("thirds", computed_once(F.array_intersect("after_first", "after_second")))
+        .withColumn("thirds", computed_once(F.array_intersect("following", "after_second")))
         .withColumn("found", F.size("thirds"))
         .where(F.col("found") > 0)
     )
-    corners = F.posexplode(F.concat(F.array("first", "second"), "thirds")).alias("corner", "id")
-    own_triangles = F.sum(F.when(F.col("corner") < 2, F.col("found")).otherwise(1)).alias("triangles")
-    counts = closed.select("found", corners).groupBy("id").agg(own_triangles)
+    corners = F.posexplode(F.concat(F.array("first", "second"), "thirds")).alias("corner", "rank")
+    own_triangles = F.when(F.col("corner") < 2, F.col("found")).otherwise(1).alias("triangles")
+    return closed.select("found", corners).select("rank", own_triangles)
+
+
+def triangle_counts(links: DataFrame) -> DataFrame:
+    """Each ``url`` with its distinct ``neighbours``, the ``triangles`` among them, and their share as ``clustering``.
+
+    Repeated links count once and self-links not at all.
+    """
+    pages, arcs = numbered_graph(links)
+    arcs = checkpoint(arcs.where(F.col("src") != F.col("dst")))
+    ranks = _ranks(arcs)
+    lists = _higher_neighbours(arcs, ranks)
+    counts = (
+        _neighbours(lists)
+        .unionByName(_triangles(lists), allowMissingColumns=True)
+        .groupBy("rank")
+        .agg(*[F.sum(name).alias(name) for name in ("neighbours", "triangles")])
+    )
 
-    counted = degrees.renamed("id", "neighbours").join_to_even(pages, ["id"], "left")
-    counted = counted.join(counts.hint("merge"), "id", "left").fillna(0)
+    counted = pages.join(ranks.join_to_even(counts, ["rank"]).hint("merge"), "id", "left").fillna(0)
     possible = F.col("neighbours") * (F.col("neighbours") - 1.0) / 2
     clustering = F.coalesce(F.try_divide("triangles", possible), F.lit(0.0)).alias("clustering")
     return counted.select("url", "neighbours", "triangles", clustering)

@@ -11,7 +11,7 @@ from millrace.operators.strong_components import rank_traps
 from millrace.operators.triangles import triangle_counts
 from millrace.sources.schemas import LINKS
 from tests.odd_tables import LINKS as ODD_LINKS
-from tests.support import assert_same_rows, frame, saved_bytes, write_file, written_lines
+from tests.support import assert_same_rows, frame, saved_bytes, shuffled_bytes, write_file, written_lines
 
 
 def random_links(pages: int, count: int) -> list[tuple]:
@@ -39,6 +39,23 @@ def test_triangles_equal_the_linked_pairs_of_neighbours(spark, configure, broadc
     assert_same_rows(triangle_counts(frame(spark, links, LINKS)), expected)
 
 
+@pytest.mark.parametrize("largest_int", [2**31 - 1, 2])
+def test_repeats_loops_and_missing_ends_add_no_triangles(spark, as_if_large, monkeypatch, largest_int):
+    monkeypatch.setattr("millrace.operators.triangles._LARGEST_INT", largest_int, raising=False)
+    repeats = [*pairwise("acba"), *[("leaf", "a")] * 20]
+    no_ties = [("a", "a"), ("alone", "alone"), ("a", None), (None, "lost"), ("", "b"), (None, None)]
+    counts = triangle_counts(frame(spark, [*pairwise("abca"), *repeats, *no_ties], LINKS))
+    expected = [("a", 3, 1, 1 / 3), ("b", 2, 1, 1.0), ("c", 2, 1, 1.0), ("leaf", 1, 0, 0.0), ("alone", 0, 0, 0.0)]
+    assert_same_rows(counts, expected)
+    assert [kind for _, kind in counts.dtypes] == ["string", "bigint", "bigint", "double"]
+
+
+def test_closing_triangles_does_not_shuffle_a_whole_list_of_ids_for_every_link(spark, as_if_large, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    links = random_links(1000, 20_000)
+    assert shuffled_bytes(triangle_counts(frame(spark, links, LINKS))) < 120 * len(links)
+
+
 def test_groups_and_traps_equal_those_from_following_every_path(spark):
     ring = [f"ring{n % 150}" for n in range(151)]
     links = [*random_links(30, 45), *pairwise(["p0", *"abcde", *ring]), *ODD_LINKS]
