search_phrases: bound what each task sorts

Symptom: The sorts behind a phrase search grow with the articles until they spill to disk.
Evidence: On 0.02 GB of articles the matching sorted 6.0 million rows for its join, 88 MB in a task, and then regrouped 3.7 million position lists twice, in partitions not sized by those rows. Indexing sorted the postings of a whole file of documents in one task, 84 MB.
Fix: Shuffle the postings once by document and field, into as many partitions as the index's statistics call for, match the phrases there and save the scores. Store documents in small row groups and index about 8 MB of them per task.
Effect: at 1 GB of input CPU 1254 -> 847 s, shuffle 2.86 -> 0.61 GB, spill 0.64 -> 0.00 GB, read 1.29 -> 1.06 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 5648 -> 3081 s, shuffle 16.65 -> 3.60 GB, spill 5.60 -> 0.00 GB, read 7.79 -> 6.32 GB, longest task 80 -> 13 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 1211 -> 773 s, shuffle 2.86 -> 0.61 GB, spill 0.52 -> 0.00 GB, read 1.29 -> 1.06 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -5,18 +5,28 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.arrays import computed_once, let
 from millrace.operators import scoring
 from millrace.operators.indexing import SearchIndex, term_positions
 from millrace.operators.scoring import BOOSTS, HITS, best_hits
+from millrace.plans.checkpoints import checkpoint
+from millrace.plans.iteration import partitions_for
 from millrace.plans.joins import Lookup
 
+_FIELD_OF_DOCUMENT = ["article_id", "field_name"]
+# Postings and candidates that one task matches. With their positions and terms they take some 100 MB.
+_ROWS_PER_TASK = 500_000
+
 
 def _common(arrays: Column) -> Column:
     return F.aggregate(F.slice(arrays, 2, F.size(arrays)), arrays[0], F.array_intersect)
 
 
 def _phrases(index: SearchIndex, terms: DataFrame, asked: Column) -> Lookup:
-    """Each phrase once for every field that knows all its ``terms``, with its ``idf`` and its ``rarest`` term."""
+    """Each phrase once for every field that knows all its ``terms``, with its ``idf`` and its ``rarest`` term.
+
+    ``candidates`` is the number of documents that hold that term in the field.
+    """
     repeats = F.size("offsets")
     return Lookup.of(
         scoring.term_weights(index, terms, asked)
@@ -25,34 +35,63 @@ def _phrases(index: SearchIndex, terms: DataFrame, asked: Column) -> Lookup:
             F.sum(repeats).alias("known"),
             F.sum(repeats * F.col("idf")).alias("idf"),
             F.min_by("term", "df").alias("rarest"),
+            F.min("df").alias("candidates"),
             F.collect_list(F.struct("term", "offsets")).alias("terms"),
         )
         .where(F.col("known") == F.col("length"))
     )
 
 
-def _occurrences(postings: DataFrame, phrases: Lookup) -> DataFrame:
-    """The ``tf`` of each phrase in each field of a document that has it.
+def _partitions(asked_terms: DataFrame, phrases: Lookup) -> int:
+    """As many partitions as the postings and candidates need, both known from the index's statistics."""
+    rows = asked_terms.select("df").union(phrases.rows.select("candidates")).agg(F.sum("df")).first()[0]
+    return partitions_for(asked_terms.sparkSession, rows or 0, _ROWS_PER_TASK)
+
 
-    Only documents with a phrase's rarest term ask for its other terms, so the postings of a stop word are shuffled
-    once, however many phrases hold it. Each term allows some places for the phrase to start, and all must agree.
+def _fields(postings: DataFrame, partitions: int) -> DataFrame:
+    """One row per field of a document, with its ``dl`` and the ``positions`` of each term in these postings.
+
+    A missing id, or one that lists a term twice, names no single document and is left out.
     """
-    field_of_document = ["article_id", "field_name"]
-    anchors = postings.select(*field_of_document, F.col("term").alias("rarest"))
-    wanted = phrases.join_to(anchors, ["field_name", "rarest"]).select(
-        "query_id", *field_of_document, "idf", "avg_dl", F.size("terms").alias("n_terms"), F.inline("terms")
-    )
-    starts = F.transform("offsets", lambda offset: F.transform("positions", lambda position: position - offset))
     return (
-        wanted.join(postings.hint("merge"), [*field_of_document, "term"])
-        .groupBy("query_id", *field_of_document, "idf", "avg_dl", "dl", "n_terms")
-        .agg(F.collect_list(starts).alias("starts"))
-        .where(F.size("starts") == F.col("n_terms"))
-        .withColumn("tf", F.size(_common(F.flatten("starts"))).cast("long"))
-        .where(F.col("tf") > 0)
+        postings.where(F.col("article_id").isNotNull())
+        .repartition(partitions, *_FIELD_OF_DOCUMENT)
+        .groupBy(*_FIELD_OF_DOCUMENT, "dl")
+        .agg(F.collect_list(F.struct("term", "positions")).alias("entries"))
+        .where(F.size(F.array_distinct("entries.term")) == F.size("entries"))
+        .select(*_FIELD_OF_DOCUMENT, "dl", F.map_from_entries("entries").alias("positions"))
     )
 
 
+def _candidates(postings: DataFrame, phrases: Lookup, partitions: int) -> DataFrame:
+    """Each phrase beside each of the ``_fields`` that holds its rarest term.
+
+    The postings of a stop word are shuffled once, however many phrases hold it.
+    """
+    fields, anchor = _fields(postings, partitions), ["field_name", "rarest"]
+    if phrases.is_small:
+        return phrases.join_to(fields.withColumn("rarest", F.explode(F.map_keys("positions"))), anchor)
+    # A shuffle by term would copy a field for each of its terms, so the phrases travel to the fields instead.
+    anchors = postings.select(*_FIELD_OF_DOCUMENT, F.col("term").alias("rarest"))
+    wanted = phrases.join_to(anchors, anchor, partitions=partitions).repartition(partitions, *_FIELD_OF_DOCUMENT)
+    return wanted.join(fields.hint("merge"), _FIELD_OF_DOCUMENT)
+
+
+def _occurrences(postings: DataFrame, phrases: Lookup, partitions: int) -> DataFrame:
+    """The ``tf`` of each phrase in each field of a document that has it.
+
+    Each term allows some places for the phrase to start, and all must agree.
+    """
+    positions = F.col("positions")
+
+    def starts(entry: Column) -> Column:
+        return F.transform(entry.offsets, lambda offset: F.transform(positions[entry.term], lambda at: at - offset))
+
+    has_all_terms = F.forall("terms", lambda entry: positions[entry.term].isNotNull())
+    tf = F.when(has_all_terms, F.size(let(F.flatten(F.transform("terms", starts)), _common))).cast("long")
+    return _candidates(postings, phrases, partitions).withColumn("tf", computed_once(tf)).where(F.col("tf") > 0)
+
+
 def search_phrases(
     index: SearchIndex, queries: DataFrame, boosts: Mapping[str, float] = BOOSTS, k: int = HITS
 ) -> DataFrame:
@@ -68,10 +107,11 @@ def search_phrases(
     counts = {f"{name}_tf": F.sum(F.when(F.col("field_name") == name, F.col("tf")).otherwise(0)) for name in boosts}
     score = F.max(scoring.by_field(boosts) * F.col("idf") * scoring.saturation()).alias("score")
     scored = (
-        _occurrences(index.postings.where(asked), phrases)
+        _occurrences(index.postings.where(asked), phrases, _partitions(index.terms.where(asked), phrases))
         .groupBy("query_id", "article_id")
         .agg(score, *[count.alias(name) for name, count in counts.items()])
     )
     documents = index.documents.select("article_id", "url", "title")
-    hits = best_hits(scored, documents, k, phrases.is_small)
+    # The scores are read twice. Those of many queries are saved by ``best_hits`` itself.
+    hits = best_hits(checkpoint(scored) if phrases.is_small else scored, documents, k, phrases.is_small)
     return hits.select("query_id", "pos", *documents.columns, *counts, "score")

@@ -19,9 +19,11 @@ from millrace.sources.lines import read_sequenced_lines
 from millrace.sources.stored import Layout, summed_by
 
 DELIVERIES = Layout("source string, version string")
+# A task sorts the postings of all documents that it reads, which take some twenty times their stored size.
 DOCUMENTS = Layout(
     "article_id bigint, url string, title string, abstract string, modified bigint, "
-    "page_rank double, ranked_pages bigint"
+    "page_rank double, ranked_pages bigint",
+    task_bytes=8 << 20,
 )
 POSTINGS = Layout(
     "field_name string, term string, article_id bigint, tf bigint, dl bigint, positions array<int>", sorted_by="term"

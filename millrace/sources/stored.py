@@ -4,6 +4,7 @@ Every write goes to a new subfolder and counts only once Spark has marked it fin
 renamed, overwritten or deleted, so the layout is safe on object stores and under concurrent readers.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
@@ -13,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.session import input_bytes, moved_to, side_session
 from millrace.sources.folders import child_names, is_finished
 
 # A table is consolidated after this many batches, which bounds the folders that a reader has to open.
 SNAPSHOT_INTERVAL = 32
+# A task reads whole row groups, so it takes a few for each to load the tasks evenly.
+_ROW_GROUPS_PER_TASK = 4
 
 # The kinds of folder, from the one that holds least to the one that holds most.
 _KINDS = ("batch", "pack", "snapshot")
@@ -50,12 +54,14 @@ class Layout:
 
     A keyed table has a ``merge`` function, which reduces rows from several batches to one per key; a
     batch must be reduced already. Storing a batch thus costs only its own size. Files are sorted by
-    ``sorted_by``, which lets a filter on that column skip most of each.
+    ``sorted_by``, which lets a filter on that column skip most of each. With ``task_bytes``, a batch is
+    read in pieces of about that size at most, for rows that grow a lot in the task that reads them.
     """
 
     schema: str
     merge: Transform | None = None
     sorted_by: str | None = None
+    task_bytes: int | None = None
 
     def at(self, spark: SparkSession, path: str) -> "StoredTable":
         """The table of this layout in a folder, which need not exist yet."""
@@ -118,7 +124,14 @@ class StoredTable:
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that were stored as the numbered batch."""
         attempts = [write for write in self._newest_first(batch) if write.kind == "batch"]
-        return self._rows(filter(self._is_finished, attempts))
+        finished = list(filter(self._is_finished, attempts))
+        rows = self._rows(finished)
+        tasks = math.ceil(input_bytes(rows) / self.layout.task_bytes) if self.layout.task_bytes else 0
+        if tasks <= self.spark.sparkContext.defaultParallelism:
+            return rows
+        # Files are split by the settings of the session that opened them.
+        side = side_session(self.spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+        return moved_to(self.spark, self.layout.at(side, self.path)._rows(finished))
 
     def build_once(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored table, built first unless an earlier run has finished it. See also ``bind_to_input``."""
@@ -157,7 +170,10 @@ class StoredTable:
         rows = rows.select(*columns)
         if self.layout.sorted_by:
             rows = rows.sortWithinPartitions(self.layout.sorted_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(write))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if self.layout.task_bytes:
+            writer = writer.option("parquet.block.size", self.layout.task_bytes // _ROW_GROUPS_PER_TASK)
+        writer.parquet(self._folder(write))
 
 
 def summed_by(*keys: str) -> Transform:
